@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import clock
 from postpulse.operators.areas import match_areas, unusable_areas
 from postpulse.operators.decoding import decode_messages, if_accepted, is_accepted
+from postpulse.operators.joins import Lookup
 from postpulse.operators.posts import matched_by
 from postpulse.sources.feed import lines_as_messages
 from postpulse.sources.folders import Folder
@@ -45,7 +46,8 @@ class FeedArchive:
         """
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", load):
             raise ValueError(f"a load is named with letters, digits, '_', '.' and '-'; got {load!r}")
-        rows = decode_messages(lines_as_messages(lines)).select(
+        further = ("post_id", "ts", "lang", "coordinates", "place")
+        rows = decode_messages(lines_as_messages(lines), *further).select(
             F.col("msg_id").alias("line_id"),
             F.col("msg_ts").alias("received_at"),
             "reject_reason",
@@ -89,12 +91,13 @@ class PostArchive:
         """Take in a load of deliveries, unless a load of that name has been taken in.
 
         The name is recorded in the same step as the rows, so a load that is stopped or repeated
-        counts once. Only the days that the load's posts belong to, or are stored in, are rewritten.
+        counts once. New posts are added to their days. A day is rewritten only if it holds a post
+        that came again, and its other rows are then copied without a shuffle.
         """
         merged_loads = self._table.note().get("loads", [])
         if load in merged_loads:
             return
-        arriving = deliveries.withColumns(
+        rows = deliveries.withColumns(
             {
                 "utc_day": clock.utc_day("ts"),
                 "first_received": F.col("received_at"),
@@ -102,18 +105,27 @@ class PostArchive:
                 "deliveries": F.lit(1),
             }
         ).select(self._table.columns)
-        known = self.read().join(arriving.select("post_id").distinct(), "post_id", "left_semi")
-        touched = known.select("utc_day").union(arriving.select("utc_day"))
-        days = touched.agg(F.collect_set(F.col("utc_day").cast("string"))).first()[0]
 
-        posts = arriving.unionByName(self._table.read(days)).groupBy("post_id").agg(
+        stored_ids = self.read().select("post_id", F.col("utc_day").cast("string").alias("day"))
+        known = Lookup.of(
+            stored_ids.join(rows.select("post_id").distinct(), "post_id", "left_semi"),
+            days=F.collect_set("day"),
+        )
+        days = {*known.measured["days"], *self._table.crowded_keys()}
+        stored = self._table.read(days)
+        merged = self._one_per_post(rows.unionByName(known.join_to(stored, ["post_id"], "left_semi")))
+        written = merged.unionByName(known.join_to(stored, ["post_id"], "left_anti"))
+        note = {"loads": [*merged_loads, load]}
+        self._table.commit(self._table.next_batch_id(), written, days, note)
+
+    def _one_per_post(self, rows: DataFrame) -> DataFrame:
+        posts = rows.groupBy("post_id").agg(
             F.min_by(F.struct(*self._CONTENT), "first_received").alias("first"),
             F.min("first_received").alias("first_received"),
             F.max("last_received").alias("last_received"),
             F.sum("deliveries").alias("deliveries"),
         )
-        rows = posts.select("*", "first.*").select(self._table.columns)
-        self._table.commit(self._table.next_batch_id(), rows, days, {"loads": [*merged_loads, load]})
+        return posts.select("*", "first.*").select(self._table.columns)
 
     def read(self) -> DataFrame:
         """The archive."""

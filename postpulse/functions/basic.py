@@ -42,15 +42,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def once(*values: Column) -> Column:
-    """Generator: these named values as columns of the same row, computed a single time.
-
-    Spark pushes a filter below a projection by copying the projected expressions into it. Nothing
-    is pushed below the generator it depends on, so costly parsing is not repeated for each test.
-    """
-    return F.inline(F.array(F.struct(*values)))
-
-
 def recode(value: ColumnOrName, mapping: Mapping[str, object]) -> Column:
     """Look `value` up in a short mapping; null if it is not there."""
     entries = F.create_map(*map(F.lit, chain.from_iterable(mapping.items())))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
+from collections.abc import Callable
 from decimal import ROUND_HALF_UP, Decimal
 from functools import reduce
 from typing import NamedTuple
@@ -11,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postpulse.functions.basic import ColumnOrName, clamp, column
+from postpulse.functions.basic import ColumnOrName, bind, clamp, column
 from postpulse.settings import Box
 
 EARTH_RADIUS_M = 6_371_000
@@ -44,13 +45,13 @@ class Extent(NamedTuple):
     north: Column
 
     @classmethod
-    def of(cls, prefix: str = "") -> Extent:
-        """The rectangle held in the columns `<prefix>west` to `<prefix>north`."""
-        return cls(*(F.col(prefix + side) for side in SIDES))
+    def of(cls, struct: ColumnOrName | None = None) -> Extent:
+        """The rectangle held in the fields of a struct, or else in the columns named `SIDES`."""
+        return cls(*(F.col(side) if struct is None else column(struct)[side] for side in SIDES))
 
-    def named(self, prefix: str = "") -> list[Column]:
-        """The four columns, ready for `select`."""
-        return [value.alias(prefix + side) for side, value in zip(SIDES, self)]
+    def packed(self) -> Column:
+        """The four sides as one struct."""
+        return F.struct(*(value.alias(side) for side, value in zip(SIDES, self)))
 
 
 def has_point(coordinates: ColumnOrName = "coordinates") -> Column:
@@ -65,31 +66,39 @@ def exact_point(coordinates: ColumnOrName = "coordinates") -> Position:
     return Position(F.when(complete, F.get(pair, 0)), F.when(complete, F.get(pair, 1)))
 
 
-def _corners(place: ColumnOrName) -> tuple[list[Column], list[Column], Column]:
-    """Longitudes and latitudes of the first four corners, and whether all eight are there."""
+def _from_corners(place: ColumnOrName, build: Callable[..., Column]) -> Column:
+    """`build(lons, lats)` of a place's first four corners; null unless all eight numbers exist."""
+
+    def checked(numbers: Column) -> Column:
+        values = [numbers[index] for index in range(8)]
+        complete = reduce(operator.and_, (value.isNotNull() for value in values))
+        return F.when(complete, build(values[:4], values[4:]))
+
     ring = F.get(column(place)["bounding_box"]["coordinates"], 0)
     corners = [F.get(ring, index) for index in range(4)]
-    lons, lats = ([F.get(corner, axis) for corner in corners] for axis in (0, 1))
-    return lons, lats, reduce(operator.and_, (value.isNotNull() for value in lons + lats))
+    return bind(F.array(*(F.get(corner, axis) for axis in (0, 1) for corner in corners)), checked)
+
+
+def _spanned(lons: list[Column], lats: list[Column]) -> Extent:
+    return Extent(F.least(*lons), F.least(*lats), F.greatest(*lons), F.greatest(*lats))
 
 
 def place_centre(place: ColumnOrName = "place") -> Position:
     """The mean of the first four corners of a place. A fifth, closing corner is ignored."""
-    lons, lats, complete = _corners(place)
-    return Position(*(F.when(complete, reduce(operator.add, axis) / 4) for axis in (lons, lats)))
+    means = _from_corners(place, lambda *axes: F.array(*(reduce(operator.add, a) / 4 for a in axes)))
+    return Position(means[0], means[1])
 
 
-def place_extent(place: ColumnOrName = "place") -> Extent:
-    """The rectangle that the first four corners of a place span, in whatever order they come."""
-    lons, lats, complete = _corners(place)
-    sides = (F.least(*lons), F.least(*lats), F.greatest(*lons), F.greatest(*lats))
-    return Extent(*(F.when(complete, side) for side in sides))
+def in_place(position: Position, place: ColumnOrName = "place") -> Column:
+    """Whether the position lies in the rectangle that a place's corners span, in any order."""
+    return _from_corners(place, lambda *axes: contains(_spanned(*axes), position))
 
 
-def post_extent(coordinates: ColumnOrName = "coordinates", place: ColumnOrName = "place") -> Extent:
-    """Where a post may have been written: its exact point if it has one, else its place box."""
+def post_extent(coordinates: ColumnOrName = "coordinates", place: ColumnOrName = "place") -> Column:
+    """Where a post may have been written, as a packed `Extent`: its point, or else its place."""
     lon, lat = exact_point(coordinates)
-    return Extent(*map(F.coalesce, (lon, lat, lon, lat), place_extent(place)))
+    spanned = _from_corners(place, lambda *axes: _spanned(*axes).packed())
+    return F.when(has_point(coordinates), Extent(lon, lat, lon, lat).packed()).otherwise(spanned)
 
 
 def contains(box: Box | Extent, position: Position) -> Column:
@@ -109,8 +118,8 @@ def overlaps(box: Box | Extent, extent: Extent) -> Column:
 
 def in_fence(fence: Box) -> Column:
     """Whether a post is located in the fence. Its point decides; without one its place box does."""
-    by_point, by_place = contains(fence, exact_point()), overlaps(fence, place_extent())
-    return F.coalesce(by_point, by_place, F.lit(False))
+    by_place = _from_corners("place", lambda *axes: overlaps(fence, _spanned(*axes)))
+    return F.coalesce(contains(fence, exact_point()), by_place, F.lit(False))
 
 
 def distance_m(a: Position, b: Position) -> Column:

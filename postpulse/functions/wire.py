@@ -50,11 +50,15 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(column(text).rlike(_NUMBER), column(text).try_cast("double"))
 
 
-def encode_feed(wire_format: str) -> Column:
-    """The sentiment message for the columns `lon`, `lat`, `polarity` and `sentiment`."""
+def encode_feed(wire_format: str, rounded: bool = False) -> Column:
+    """The sentiment message for the columns `lon`, `lat`, `polarity` and `sentiment`.
+
+    Numbers are written so that they read back unchanged, or if `rounded` as `decimal_text`.
+    """
     require_choice("wire_format", wire_format, WIRE_FORMATS)
     *numbers, label = FEED_FIELDS
-    return F.format_string(_FEED_LAYOUTS[wire_format], *map(decimal_text, numbers), label)
+    texts = (decimal_text(name) if rounded else F.col(name).cast("string") for name in numbers)
+    return F.format_string(_FEED_LAYOUTS[wire_format], *texts, label)
 
 
 def split_feed(message: ColumnOrName, wire_format: str) -> Column:

@@ -5,25 +5,93 @@ from __future__ import annotations
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postpulse.functions import clock
 from postpulse.functions.text import plain_words
-from postpulse.sources.scratch import materialize
+from postpulse.operators.projection import compute_once
+from postpulse.sources.scratch import materialize_with
+from postpulse.sources.tables import empty_table
+
+_RESULT = "utc_day DATE, rank BIGINT, topic BIGINT, words STRING, n_posts BIGINT, share DOUBLE"
+_NOT_PROSE = r"https?://\S+|@\S+|&\w+;"
+_WORD_LETTERS = (3, 40)
+_MIN_POSTS_PER_WORD = 2
+_WORDS_SHOWN = 8
+
+_UPDATES = 12
+_MIN_POSTS_PER_UPDATE = 8_000
 
 
 def daily_topics(
-    posts: DataFrame, topics: int = 12, vocabulary: int = 10_000, passes: int = 10, seed: int = 0
+    posts: DataFrame, topics: int = 12, vocabulary_size: int = 20_000, seed: int = 0
 ) -> DataFrame:
-    prose = F.regexp_replace("text", r"https?://\S+|@\S+|&\w+;", " ")
-    words = StopWordsRemover(inputCol="all", outputCol="words", caseSensitive=True).transform(
-        posts.dropna(subset="text").select(clock.utc_day("ts").alias("utc_day"), plain_words(prose).alias("all"))
+    """Learn topics from all posts, and rank them for each day.
+
+    One row per `utc_day` and `topic`: its most likely `words`, the `n_posts` that are mainly about
+    it, their `share` of the day's posts with a topic, and its `rank` by them.
+
+    The model knows the `vocabulary_size` most widespread content words, which bounds its size. A
+    post without any of them has no topic. Training is online (Hoffman, Blei and Bach, 2010): its
+    updates add up to one pass over a large table, and to several over a small one.
+    """
+    documents, totals = materialize_with(
+        posts.select(clock.utc_day("ts").alias("utc_day"), "text")
+        .dropna()
+        .select("utc_day", _content_words("text").alias("words")),
+        posts=F.count("*"),
+    )
+    vocabulary = _vocabulary(documents, vocabulary_size)
+    if not vocabulary:
+        return empty_table(posts.sparkSession, StructType.fromDDL(_RESULT))
+
+    # Inference costs far more per byte than reading does, so even a small table is spread out.
+    spread = documents.repartition(max(len(documents.inputFiles()), _cores(posts)))
+    bags = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(spread)
+    rate = min(1.0, max(1 / _UPDATES, _MIN_POSTS_PER_UPDATE / totals["posts"]))
+    lda = LDA(k=topics, maxIter=_UPDATES, subsamplingRate=rate, learningOffset=1.0, seed=seed)
+    model = lda.fit(bags)
+    names = [
+        " ".join(vocabulary[index] for index in row["termIndices"])
+        for row in sorted(model.describeTopics(_WORDS_SHOWN).take(topics))
+    ]
+
+    mixture = F.col("mixture")
+    counts = (
+        compute_once(model.transform(bags), mixture=vector_to_array("topicDistribution"))
+        .where(F.array_max(mixture) > 0)
+        .groupBy("utc_day", (F.array_position(mixture, F.array_max(mixture)) - 1).alias("topic"))
+        .agg(F.count("*").alias("n_posts"))
+    )
+    day = Window.partitionBy("utc_day")
+    return counts.select(
+        "utc_day",
+        F.row_number().over(day.orderBy(F.desc("n_posts"), "topic")).cast("long").alias("rank"),
+        "topic",
+        F.get(F.lit(names), F.col("topic").cast("int")).alias("words"),
+        "n_posts",
+        (F.col("n_posts") / F.sum("n_posts").over(day)).alias("share"),
     )
-    words = materialize(words.drop("all").repartition(8))
-    known = [r[0] for r in words.select(F.explode("words").alias("word")).groupBy("word").count().where("count>=5").orderBy(F.desc("count"), "word").take(vocabulary)]
-    bags = CountVectorizerModel.from_vocabulary(known, "words", "features", binary=True).transform(words)
-    model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(bags)
-    for r in model.describeTopics(10).collect():
-        print([known[i] for i in r.termIndices])
-    return model.transform(bags)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _content_words(text: str) -> Column:
+    """The distinct words of a text, without links, mentions, markup and stop words."""
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    stop_words = sorted({*english, *(word.replace("'", "") for word in english)})
+
+    def is_content(word: Column) -> Column:
+        return F.length(word).between(*_WORD_LETTERS) & ~word.isin(stop_words)
+
+    return F.array_distinct(F.filter(plain_words(F.regexp_replace(text, _NOT_PROSE, " ")), is_content))
+
+
+def _vocabulary(documents: DataFrame, size: int) -> list[str]:
+    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    widespread = counts.where(F.col("count") >= _MIN_POSTS_PER_WORD).orderBy(F.desc("count"), "word")
+    return [row["word"] for row in widespread.take(size)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import plain_words
 from postpulse.models.bayes import class_sizes, training_reviews
-from postpulse.operators.scoring import POLAR
+from postpulse.sources.lexicon import POLAR
 
 _NEUTRAL_REVIEWS = 2
 

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import clock, geo, text
-from postpulse.functions.basic import clamp, once
+from postpulse.functions.basic import clamp
 from postpulse.functions.polarity import mean_polarity
 from postpulse.operators.boards import top_tokens
 from postpulse.operators.joins import Lookup
+from postpulse.operators.projection import compute_once
 
 # Widths in degrees of the grids that posts and areas meet on. The last has one cell for the world.
 _GRID_WIDTHS = (1 / 16, 1.0, 16.0, 512.0)
@@ -37,15 +38,18 @@ def match_areas(posts: DataFrame, areas: DataFrame) -> DataFrame:
     and an area meet on the coarser of their two home grids, and count only in the cell that
     holds the south-west corner of their overlap, so no match is found twice.
     """
-    post, area = geo.Extent.of("_post_"), geo.Extent.of("_area_")
+    post, area = geo.Extent.of("_post"), geo.Extent.of("_area")
     usable = areas.where(box_fault().isNull()).select(
-        "area_id", "area_name", F.col("languages").alias("_wanted"), *geo.Extent.of().named("_area_")
+        "area_id",
+        "area_name",
+        F.col("languages").alias("_wanted"),
+        geo.Extent.of().packed().alias("_area"),
     )
     # At home an area meets all posts that are there; elsewhere only those that are at home.
     meets = F.when(F.col("_is_home"), F.lit([True, False])).otherwise(F.lit([True]))
     index = _on_grids(usable, area).withColumn("_post_is_home", F.explode(meets)).drop("_is_home")
 
-    located = posts.select("*", once(*geo.post_extent().named("_post_")))
+    located = compute_once(posts, _post=geo.post_extent())
     probes = _on_grids(located, post).withColumnRenamed("_is_home", "_post_is_home")
     in_corner_cell = (F.col("_x") == _grid_cell(F.greatest(post.west, area.west))) & (
         F.col("_y") == _grid_cell(F.greatest(post.south, area.south))

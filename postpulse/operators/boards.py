@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import clock
+from postpulse.functions.text import account_name
 from postpulse.functions.wire import board_payload
 from postpulse.operators.ordering import number_rows, top_per_group
 from postpulse.operators.posts import token_rows
-from postpulse.settings import KINDS, LIVE_BOARD, BoardSpec
+from postpulse.settings import HOUR, KINDS, LIVE_BOARD, BoardSpec
 
 
 def board_order() -> list[Column]:
@@ -20,25 +21,42 @@ def board_order() -> list[Column]:
     return [F.desc("n"), F.asc("token")]
 
 
-def window_counts(
+def last_window(
     posts: DataFrame,
     spec: BoardSpec = LIVE_BOARD,
-    kinds: tuple[str, ...] = KINDS,
+    keep: Column | None = None,
     window_end: datetime | None = None,
 ) -> DataFrame:
-    """`window_end`, `kind`, `token` and `n`: the occurrences of each token in one window of `ts`.
+    """The posts that meet `keep` and have their `ts` in one window, with its `window_end`.
 
-    The window ends at `window_end`, by default at the first tick after the newest post. Its
-    edges reach the scan as constants, so only texts inside it are read and cut into tokens.
+    By default the window ends at the first tick after the newest of those posts. Its edges reach
+    the scan as constants, so files and row groups outside it are skipped.
     """
     if window_end is None:
-        newest = F.unix_micros(clock.tick_after(F.max("ts"), spec.slide))
-        end = clock.instant(posts.agg(newest).first()[0])
+        end = clock.instant(_newest_tick(posts, spec, keep))
     else:
         end = clock.instant(clock.micros(window_end))
-    tokens = token_rows(posts.where(clock.in_window("ts", end, spec.length)), kinds=kinds)
-    counts = tokens.groupBy("kind", "token").agg(F.count("*").alias("n"))
-    return counts.select(end.alias("window_end"), "kind", "token", "n")
+    inside = posts.where(clock.in_window("ts", end, spec.length)).withColumn("window_end", end)
+    return inside if keep is None else inside.where(keep)
+
+
+def _newest_tick(posts: DataFrame, spec: BoardSpec, keep: Column | None) -> int | None:
+    """Older posts need to be put to the test `keep` only if none of the last hour meets it."""
+
+    def newest(rows: DataFrame) -> int | None:
+        return rows.agg(F.unix_micros(clock.tick_after(F.max("ts"), spec.slide))).first()[0]
+
+    tick = newest(posts)
+    if keep is None or tick is None:
+        return tick
+    tick = newest(posts.where(clock.in_window("ts", clock.instant(tick), HOUR) & keep))
+    return newest(posts.where(keep)) if tick is None else tick
+
+
+def window_counts(window: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+    """`window_end`, `kind`, `token` and `n`: the occurrences of each token in a `last_window`."""
+    tokens = token_rows(window, "window_end", kinds=kinds)
+    return tokens.groupBy("window_end", "kind", "token").agg(F.count("*").alias("n"))
 
 
 def top_tokens(counts: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
@@ -46,19 +64,25 @@ def top_tokens(counts: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return top_per_group(counts, keys, board_order(), size)
 
 
-def leaderboard(
-    posts: DataFrame, kind: str, spec: BoardSpec = LIVE_BOARD, window_end: datetime | None = None
-) -> DataFrame:
-    """The board of one kind for one window: `window_end`, `rank`, `token` and `n`."""
-    board = top_tokens(window_counts(posts, spec, (kind,), window_end), ["kind"], spec.size)
+def leaderboard(window: DataFrame, kind: str, size: int = LIVE_BOARD.size) -> DataFrame:
+    """The board of one kind for a `last_window`: `window_end`, `rank`, `token` and `n`."""
+    board = top_tokens(window_counts(window, (kind,)), ["kind"], size)
     return board.select("window_end", "rank", "token", "n")
 
 
-def full_ranking(
-    posts: DataFrame, spec: BoardSpec = LIVE_BOARD, window_end: datetime | None = None
-) -> DataFrame:
+def full_ranking(window: DataFrame) -> DataFrame:
     """`window_counts` with the `rank` of every token within its kind."""
-    return number_rows(window_counts(posts, spec, KINDS, window_end), ["kind"], board_order())
+    return number_rows(window_counts(window), ["kind"], board_order())
+
+
+def boards_by_authors(window: DataFrame, size: int = LIVE_BOARD.size) -> DataFrame:
+    """Both boards of a `last_window` by `n_authors`, on which no account counts more than once."""
+    tokens = token_rows(window, "window_end", account_name("screen_name").alias("author"))
+    counts = tokens.groupBy("window_end", "kind", "token").agg(
+        F.count_distinct("author").alias("n_authors"), F.count("*").alias("n")
+    )
+    boards = top_per_group(counts, ["kind"], [F.desc("n_authors"), "token"], size)
+    return boards.select("window_end", "kind", "rank", "token", "n_authors", "n")
 
 
 def as_lists(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The mood of posts on the grid of 0.01-degree map cells, and how well places locate them."""
+"""Posts on the grid of 0.01-degree map cells, and how well places locate them."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import geo
-from postpulse.functions.basic import once
 from postpulse.functions.polarity import (
     CLASS_COLUMNS,
     MILD,
@@ -17,12 +16,15 @@ from postpulse.functions.polarity import (
     hundredths,
     mean_of_hundredths,
 )
+from postpulse.functions.text import account_name
 from postpulse.operators.graph import connected_components
 from postpulse.operators.joins import Lookup
-from postpulse.operators.ordering import with_preceding
+from postpulse.operators.ordering import top_per_group, with_preceding
+from postpulse.operators.posts import token_rows
+from postpulse.operators.projection import compute_once
 from postpulse.operators.scoring import Scorer
-from postpulse.settings import CITY_FENCE, Box
-from postpulse.sources.scratch import materialize
+from postpulse.settings import CITY_FENCE, HASHTAG, Box
+from postpulse.sources.scratch import materialize, materialize_with
 
 _NEGLIGIBLE_POLARITY = 1e-12
 
@@ -78,10 +80,9 @@ def spread_moods(posts: DataFrame, scorer: Scorer, fence: Box = CITY_FENCE) -> D
     the fence is listed, so a place as large as a country costs no more than the fence.
     """
     shown, span = geo.cell_range(fence), geo.Extent.of()
-    in_cells = geo.Extent(*map(geo.cell_index, geo.post_extent()))
-    located = posts.where(F.col("text").isNotNull()).select(
-        "text", geo.has_point().alias("exact"), once(*in_cells.named())
-    )
+    extents = compute_once(posts.dropna(subset="text"), box=geo.post_extent(), exact=geo.has_point())
+    in_cells = geo.Extent(*map(geo.cell_index, geo.Extent.of("box")))
+    located = compute_once(extents, **in_cells._asdict())
     area = (span.east - span.west + 1).cast("double") * (span.north - span.south + 1)
     rectangles = (
         scorer.score(located.where(geo.overlaps(shown, span)))
@@ -103,6 +104,32 @@ def spread_moods(posts: DataFrame, scorer: Scorer, fence: Box = CITY_FENCE) -> D
     )
 
 
+def typical_hashtags(posts: DataFrame, size: int = 3, min_authors: int = 2) -> DataFrame:
+    """The hashtags that set each cell apart, from the posts with an exact point.
+
+    An author counts once per cell and hashtag. `expected` is the count that the cell would have
+    if it used hashtags like the whole map does; hashtags rank by how far `n_authors` exceeds it,
+    in standard deviations of such a count.
+    """
+    cell, n = ["cell_x", "cell_y"], F.col("n_authors")
+    uses = token_rows(
+        posts.where(geo.has_point() & F.col("screen_name").isNotNull()),
+        *geo.cell_of(geo.exact_point()),
+        account_name("screen_name").alias("author"),
+        kinds=(HASHTAG,),
+    )
+    counts, totals = materialize_with(
+        uses.groupBy(*cell, "token").agg(F.count_distinct("author").alias("n_authors")), n=F.sum(n)
+    )
+    compared = counts.where(n >= min_authors)
+    for keys, name in ((cell, "in_cell"), (["token"], "with_token")):
+        compared = Lookup.of(counts.groupBy(keys).agg(F.sum(n).alias(name))).join_to(compared, keys)
+    expected = F.col("in_cell").cast("double") * F.col("with_token") / F.lit(totals["n"])
+    above = compared.where(n > expected).withColumn("expected", expected)
+    best = top_per_group(above, cell, [((n - expected) / F.sqrt(expected)).desc(), "token"], size)
+    return best.select(*cell, "rank", "token", "n_authors", "expected")
+
+
 def centre_errors(posts: DataFrame) -> DataFrame:
     """Per place: how far, in metres, its centre lies from the exact points of its posts.
 
@@ -111,17 +138,19 @@ def centre_errors(posts: DataFrame) -> DataFrame:
     """
     place = ["place_name", "place_type"]
     point, centre = geo.exact_point(), geo.place_centre()
+    measured = compute_once(
+        posts.where(geo.has_point()),
+        metres=F.floor(geo.distance_m(point, centre) + 0.5),
+        inside=geo.in_place(point),
+    )
     distances = materialize(
-        posts.where(geo.has_point() & centre.lon.isNotNull())
+        measured.where(F.col("inside").isNotNull())
         .groupBy(
             F.coalesce("place.full_name", F.lit("unknown")).alias("place_name"),
             F.coalesce("place.place_type", F.lit("unknown")).alias("place_type"),
-            F.floor(geo.distance_m(point, centre) + 0.5).alias("metres"),
-        )
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(~geo.contains(geo.place_extent(), point)).alias("outside"),
+            "metres",
         )
+        .agg(F.count("*").alias("rows"), F.count_if(~F.col("inside")).alias("outside"))
     )
     sizes = Lookup.of(distances.groupBy(place).agg(F.sum("rows").alias("n")))
     counted = with_preceding(distances, place, ["metres"], F.sum, F.col("rows"), "nearer")

@@ -5,45 +5,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.basic import once
 from postpulse.functions.geo import exact_point
 from postpulse.functions.wire import json_object, utf8_text
+from postpulse.operators.projection import compute_once
 from postpulse.sources.tables import PLACE_TYPE, POINT_TYPE
 
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
 
-# The fields that are read from a payload. `limit` marks a rate-limit notice of the feed.
-PAYLOAD_FIELDS = (
-    "id: BIGINT, timestamp_ms: STRING, lang: STRING, text: STRING, "
-    f"user: STRUCT<screen_name: STRING>, coordinates: {POINT_TYPE}, place: {PLACE_TYPE}, "
-    "limit: STRING"
-)
+# The schema of a payload: the fields that make it a post, and those behind each further column.
+_POST_FIELDS = "text: STRING, user: STRUCT<screen_name: STRING>"
+_FURTHER_FIELDS = {
+    "post_id": ("id", "BIGINT"),
+    "ts": ("timestamp_ms", "STRING"),
+    "lang": ("lang", "STRING"),
+    "coordinates": ("coordinates", POINT_TYPE),
+    "place": ("place", PLACE_TYPE),
+    "limit_notice": ("limit", "STRING"),
+}
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the fields of the post in `msg_value`, named as in the posts table, to every message.
+def decode_messages(messages: DataFrame, *columns: str) -> DataFrame:
+    """Add `reject_reason`, `screen_name`, `text` and further `columns` from each `msg_value`.
 
     `reject_reason` is `malformed` unless the value is one complete JSON object in UTF-8,
-    `missing_field` if that has no author or no text, and null for a post. Fields are filled in
-    as far as they are there, also in rejected messages. `is_limit` marks rate-limit notices.
+    `missing_field` if that has no author or no text, and null for a post. The other columns are
+    filled in as far as their fields are there, also in rejected messages.
+
+    The further columns are `post_id`, `ts`, `lang`, `coordinates` and `place`, as in the posts
+    table, and `limit_notice`. The parser skips the fields of those that are not asked for.
     """
-    payload = json_object(utf8_text("msg_value"), PAYLOAD_FIELDS)
-    parsed = messages.select("*", once(payload.alias("_payload")))
-    post = F.col("_payload")
+    further = {name: _FURTHER_FIELDS[name] for name in columns}
+    schema = ", ".join([_POST_FIELDS, *(f"{field}: {kind}" for field, kind in further.values())])
+    parsed = compute_once(messages, _post=json_object(utf8_text("msg_value"), schema))
+
+    post = F.col("_post")
     author = post["user"]["screen_name"]
-    reason = F.when(post.isNull(), MALFORMED).when(
-        author.isNull() | post["text"].isNull(), MISSING_FIELD
-    )
-    return parsed.select(
-        *messages.columns,
-        reason.alias("reject_reason"),
-        post["id"].alias("post_id"),
-        _written_at(post["timestamp_ms"], F.col("msg_ts")).alias("ts"),
-        author.alias("screen_name"),
-        *(post[name].alias(name) for name in ("lang", "text", "coordinates", "place")),
-        post["limit"].isNotNull().alias("is_limit"),
-    )
+    incomplete = author.isNull() | post["text"].isNull()
+    values = {
+        "reject_reason": F.when(post.isNull(), MALFORMED).when(incomplete, MISSING_FIELD),
+        "screen_name": author,
+        "text": post["text"],
+        **{name: post[field] for name, (field, _) in further.items()},
+    }
+    if "ts" in values:
+        values["ts"] = _written_at(values["ts"], F.col("msg_ts"))
+    return parsed.withColumns(values).drop("_post")
 
 
 def _written_at(timestamp_ms: Column, arrived: Column) -> Column:
@@ -68,6 +75,7 @@ def if_accepted(*names: str) -> list[Column]:
 
 def typed_posts(messages: DataFrame) -> DataFrame:
     """One flat row per message: either the post with its exact point, or why there is none."""
-    decoded = decode_messages(messages).select("*", *exact_point().named())
+    decoded = decode_messages(messages, "post_id", "ts", "lang", "coordinates")
+    located = decoded.select("*", *exact_point().named())
     fields = if_accepted("post_id", "ts", "screen_name", "lang", "text", "lon", "lat")
-    return decoded.select("msg_id", "topic", "reject_reason", *fields)
+    return located.select("msg_id", "topic", "reject_reason", *fields)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -93,7 +93,7 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     for hops in count():
         layers.append(layer.rows.withColumn("hops", F.lit(hops).cast("long")))
         reached = reduce(DataFrame.unionByName, layers)
-        if not layer.count:
+        if not layer.measured["count"]:
             return reached
         if len(layers) == _LAYERS_PER_WRITE:
             reached = materialize(reached)
@@ -117,13 +117,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and the tolerance above 0")
-    shares, nodes = _prepare_ranking(edges, damping)
+    nodes, spread = _prepare_ranking(edges, damping)
     x, held = F.col("x"), F.col("held")
     scale = 1.0
     while True:
         nodes = nodes.withColumn("x", x * scale)
         for _ in range(_DOUBLE_STEPS_PER_WRITE):
-            stepped = _spread(_spread(nodes.withColumn("held", x), shares), shares)
+            stepped = spread(spread(nodes.withColumn("held", x)))
             nodes = stepped.withColumns(
                 {"x": held + (x - held) / (1 - F.col("echo")), "change": F.abs(x - held)}
             )
@@ -140,47 +140,50 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         scale = totals["count"] / totals["kept"]
 
 
-def _prepare_ranking(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
-    """The edges with their damped `share`, and the nodes with their start values.
-
-    The edges of a busy source are dealt into `shards`, so they never meet in one task. Every
-    node also gets a link to itself without a share, which carries its columns through a step.
-    """
+def _prepare_ranking(
+    edges: DataFrame, damping: float
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The nodes with their start values, and the step x <- 1 + Ax for them."""
     sources = edges.groupBy("source").agg(
         F.sum("n").alias("out"), F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards")
     )
+    share = (damping * F.col("n") / F.col("out")).alias("share")
     shares = materialize(
-        Lookup.of(sources)
-        .join_to(edges, ["source"])
-        .select("source", "target", "shards", (damping * F.col("n") / F.col("out")).alias("share"))
+        Lookup.of(sources).join_to(edges, ["source"]).select("source", "target", share, "shards")
     )
-    back = shares.select(
-        F.col("target").alias("source"), F.col("source").alias("target"), F.col("share").alias("back")
-    )
-    as_source = shares.join(back, ["source", "target"], "left").select(
+    returned = shares.select("target", "source", "share").toDF("source", "target", "back")
+    as_source = shares.join(returned, ["source", "target"], "left").select(
         F.col("source").alias("node"), "shards", (F.col("share") * F.col("back")).alias("echo")
     )
-    nodes = materialize(
-        as_source.unionByName(shares.select(F.col("target").alias("node")), allowMissingColumns=True)
+    as_target = shares.select(F.col("target").alias("node"))
+    nodes, most = materialize_with(
+        as_source.unionByName(as_target, allowMissingColumns=True)
         .fillna(0, ["shards", "echo"])
         .groupBy("node")
-        .agg(F.max("shards").alias("shards"), F.sum("echo").alias("echo"), F.lit(1.0).alias("x"))
+        .agg(F.max("shards").alias("shards"), F.sum("echo").alias("echo"), F.lit(1.0).alias("x")),
+        sharded=F.max("shards") > 1,
     )
-    sharded = shares.select(
-        "source", "target", "share", F.pmod(F.xxhash64("target"), "shards").alias("shard")
+
+    # The edges of a busy source are dealt into shards, so they never meet in one task. Every node
+    # also gets a link to itself without a share, which carries its columns through a step.
+    shard = F.pmod(F.xxhash64("target"), "shards").alias("shard")
+    links = shares.select("source", "target", "share", shard).union(
+        nodes.select("node", "node", F.lit(None), F.lit(0))
     )
-    own = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    return sharded.unionByName(own.withColumn("shard", F.lit(0)), allowMissingColumns=True), nodes
+    return nodes, partial(_spread, links=links, sharded=most["sharded"])
 
 
-def _spread(nodes: DataFrame, shares: DataFrame) -> DataFrame:
-    """One step x <- 1 + Ax. It reads `nodes` once, so steps chain without the plan doubling."""
-    last_shard = F.greatest(F.col("shards") - 1, F.lit(0))
-    senders = nodes.withColumnRenamed("node", "source").withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), last_shard))
-    )
+def _spread(nodes: DataFrame, links: DataFrame, sharded: bool) -> DataFrame:
+    """One step. It reads `nodes` once, so steps chain without the plan doubling.
+
+    Without shards the nodes leave one step partitioned as the next needs them.
+    """
+    senders, keys = nodes.withColumnRenamed("node", "source"), ["source"]
+    if sharded:
+        shards = F.sequence(F.lit(0), F.greatest(F.col("shards") - 1, F.lit(0)))
+        senders, keys = senders.withColumn("shard", F.explode(shards)), ["source", "shard"]
     own = F.col("share").isNull()
-    received = senders.join(shares, ["source", "shard"]).groupBy(F.col("target").alias("node"))
+    received = links.join(senders.hint("shuffle_hash"), keys).groupBy(F.col("target").alias("node"))
     return received.agg(
         F.sum(F.when(own, 1.0).otherwise(F.col("x") * F.col("share"))).alias("x"),
         *(F.max(F.when(own, F.col(name))).alias(name) for name in ("shards", "echo", "held")),

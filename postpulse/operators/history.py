@@ -44,7 +44,7 @@ def boards_by_tick(posts: DataFrame, spec: BoardSpec = HOURLY_BOARD) -> DataFram
         .groupBy("kind", "token", "tick")
         .agg(F.sum("n").alias("n"))
     )
-    return top_tokens(totals, ["kind", "tick"], spec.size)
+    return top_tokens(totals, ["tick", "kind"], spec.size)
 
 
 def _without_long_tail(counts: DataFrame, spec: BoardSpec) -> DataFrame:
@@ -53,11 +53,11 @@ def _without_long_tail(counts: DataFrame, spec: BoardSpec) -> DataFrame:
     The last place of a period's own top list sets a bar for every window that holds the period.
     A token that misses the bar even with all its counts in reach of those windows is on none.
     """
-    last_places = top_tokens(counts, ["kind", "period"], spec.size).where(F.col("rank") == spec.size)
+    last_places = top_tokens(counts, ["period", "kind"], spec.size).where(F.col("rank") == spec.size)
     bars = Lookup.of(last_places.select("kind", "period", F.col("n").alias("bar")))
     reach = spec.length // spec.slide - 1
-    nearby = Window.partitionBy("kind", "token").orderBy("period").rangeBetween(-reach, reach)
-    judged = bars.join_to(counts, ["kind", "period"], "left").withColumn(
+    nearby = Window.partitionBy("token", "kind").orderBy("period").rangeBetween(-reach, reach)
+    judged = bars.join_to(counts, ["period", "kind"], "left").withColumn(
         "at_most", F.sum("n").over(nearby)
     )
     return judged.where(F.col("at_most") >= F.coalesce("bar", F.lit(0))).select(counts.columns)
@@ -65,7 +65,7 @@ def _without_long_tail(counts: DataFrame, spec: BoardSpec) -> DataFrame:
 
 def board_history(posts: DataFrame, spec: BoardSpec = HOURLY_BOARD) -> DataFrame:
     """Both boards at every tick, with each token's `previous_rank` if it was on the board before."""
-    tick_before = Window.partitionBy("kind", "token").orderBy("tick").rangeBetween(-1, -1)
+    tick_before = Window.partitionBy("token", "kind").orderBy("tick").rangeBetween(-1, -1)
     return boards_by_tick(posts, spec).select(
         clock.time_of("tick", spec.slide).alias("window_end"),
         "kind",
@@ -78,7 +78,7 @@ def board_history(posts: DataFrame, spec: BoardSpec = HOURLY_BOARD) -> DataFrame
 
 def board_spells(posts: DataFrame, spec: BoardSpec = HOURLY_BOARD) -> DataFrame:
     """One row per unbroken run of ticks at which a token is on its board."""
-    in_order = Window.partitionBy("kind", "token").orderBy("tick")
+    in_order = Window.partitionBy("token", "kind").orderBy("tick")
     spells = (
         boards_by_tick(posts, spec)
         .withColumn("spell", F.col("tick") - F.row_number().over(in_order))

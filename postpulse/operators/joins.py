@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,19 +23,17 @@ class Lookup:
     """A stored table of measured size, for the unique side of a join."""
 
     rows: DataFrame
-    count: int
-    size: int
+    measured: Mapping[str, Any]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Lookup:
-        """Store the rows and measure them on the way."""
-        row_bytes = sum(map(_bytes_of, rows.schema), F.lit(0))
-        stored, measured = materialize_with(rows, count=F.count("*"), size=F.sum(row_bytes))
-        return cls(stored, measured["count"], measured["size"] or 0)
+    def of(cls, rows: DataFrame, **aggregates: Column) -> Lookup:
+        """Store the rows. Their `count`, `bytes` and any `aggregates` are measured on the way."""
+        size = F.coalesce(F.sum(sum(map(_bytes_of, rows.schema), F.lit(0))), F.lit(0))
+        return cls(*materialize_with(rows, count=F.count("*"), bytes=size, **aggregates))
 
     def select(self, *columns: Column | str) -> Lookup:
         """The same table with some of its columns, or with other names for them."""
-        return Lookup(self.rows.select(*columns), self.count, self.size)
+        return Lookup(self.rows.select(*columns), self.measured)
 
     def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """`facts.join(self.rows, keys, how)`, for inner, left, semi and anti joins.
@@ -44,7 +43,7 @@ class Lookup:
         tasks as they came from. No other key can hold more than 1 / `HOT_KEYS` of the rows.
         """
         keys = list(keys)
-        if self.size <= BROADCAST_BYTES:
+        if self.measured["bytes"] <= BROADCAST_BYTES:
             return facts.join(F.broadcast(self.rows), keys, how)
 
         ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import geo, wire
-from postpulse.functions.basic import once, recode
+from postpulse.functions.basic import recode
 from postpulse.functions.polarity import CLASS_COLUMNS, CLASSES, class_counts, mean_of_decimals
 from postpulse.operators.ordering import top_per_group
+from postpulse.operators.projection import compute_once
 from postpulse.settings import CITY_FENCE, Box
 
 # How a marker is drawn: outline and fill colour by class, opacity of the fill, radius in metres.
@@ -36,14 +37,14 @@ def decode_feed(messages: DataFrame, wire_format: str = "tuple") -> DataFrame:
     """
     fields = wire.split_feed(F.col("msg_value").cast("string"), wire_format)
     lon, lat, polarity, sentiment = (F.trim(F.get("_fields", index)) for index in range(4))
-    values = once(
-        wire.parse_number(lon).alias("lon"),
-        wire.parse_number(lat).alias("lat"),
-        wire.parse_number(polarity).alias("polarity"),
-        sentiment.alias("sentiment"),
-        polarity.alias("polarity_text"),
+    decoded = compute_once(
+        messages.withColumn("_fields", fields),
+        lon=wire.parse_number(lon),
+        lat=wire.parse_number(lat),
+        polarity=wire.parse_number(polarity),
+        sentiment=sentiment,
+        polarity_text=polarity,
     )
-    decoded = messages.withColumn("_fields", fields).select("*", values)
     drawable = (
         geo.contains(Box(-180, -90, 180, 90), geo.Position.of())
         & F.col("polarity").between(-1, 1)

@@ -23,10 +23,10 @@ def hourly_health(lines: DataFrame) -> DataFrame:
         F.when(F.btrim(F.col("msg_value").cast("string"), F.lit(" \t\r\n")) == "", "blank")
         .when(F.col("reject_reason") == MALFORMED, "malformed")
         .when(is_accepted(), "posts")
-        .when(F.col("is_limit"), "limit")
+        .when(F.col("limit_notice").isNotNull(), "limit")
         .otherwise("other")
     )
-    classed = decode_messages(lines_as_messages(lines)).select(
+    classed = decode_messages(lines_as_messages(lines), "post_id", "limit_notice").select(
         clock.period_start("msg_ts", HOUR).alias("hour_start"),
         line_class.alias("class"),
         F.when(is_accepted(), F.col("post_id")).alias("post_id"),
@@ -67,10 +67,12 @@ def pauses(
     watched = Lookup.of(gaps.select("pause_start", "pause_end", F.explode(slots).alias("slot")))
     messages = lines_as_messages(lines).withColumn("slot", clock.period_index("msg_ts", backlog))
     last_words = F.when(F.col("msg_ts") == F.col("pause_start"), F.col("msg_value"))
-    nearby = decode_messages(watched.join_to(messages, ["slot"]).withColumn("msg_value", last_words))
+    nearby = watched.join_to(messages, ["slot"]).withColumn("msg_value", last_words)
     in_backlog = clock.in_window("msg_ts", clock.shift("pause_end", backlog), backlog)
-    return nearby.groupBy("pause_start", "pause_end").agg(
-        F.bool_or("is_limit").alias("after_limit"), F.count_if(in_backlog).alias("n_backlog")
+    by_gap = decode_messages(nearby, "limit_notice").groupBy("pause_start", "pause_end")
+    return by_gap.agg(
+        (F.count("limit_notice") > 0).alias("after_limit"),
+        F.count_if(in_backlog).alias("n_backlog"),
     )
 
 

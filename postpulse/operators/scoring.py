@@ -13,10 +13,7 @@ from postpulse.functions.basic import bind, clamp, nearest_div
 from postpulse.functions.polarity import rounded_polarity, sentiment_class
 from postpulse.functions.text import ascii_clean, plain_words
 from postpulse.operators.word_table import WordTable
-
-POLAR = "polar"
-INTENSIFIER = "intensifier"
-NEGATOR = "negator"
+from postpulse.sources.lexicon import INTENSIFIER, NEGATOR, POLAR
 
 # Word scores are integers in these parts of 1: hundredths, times percent, times halves.
 SCORE_UNITS = 100 * 100 * 2

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import clock
 from postpulse.functions.basic import floor_div
+from postpulse.functions.text import token_kind
 from postpulse.operators.boards import as_lists, top_tokens
 from postpulse.operators.history import last_tick
 from postpulse.operators.joins import Lookup
@@ -47,12 +48,12 @@ def board_changes(
     ticks = edges.where(F.col("tick") <= last_tick(posts, spec, time))
     per_period = Lookup.of(ticks.groupBy("kind", "period").agg(F.collect_set("tick").alias("ticks")))
     totals = (
-        per_period.join_to(spans, ["kind", "period"])
+        per_period.join_to(spans, ["period", "kind"])
         .withColumn("tick", F.explode("ticks"))
         .where((F.col("tick") >= F.col("since")) & (F.col("tick") < F.col("until")))
         .select("kind", "tick", "token", "n")
     )
-    boards = as_lists(top_tokens(totals, ["kind", "tick"], spec.size), ["kind", "tick"])
+    boards = as_lists(top_tokens(totals, ["tick", "kind"], spec.size), ["tick", "kind"])
     compared = with_preceding(boards, ["kind"], ["tick"], F.max, F.struct("tick", "labels"), "before")
     return compared.where(~F.col("labels").eqNullSafe(F.col("before.labels"))).select(
         clock.time_of("tick", spec.slide).alias("window_end"), "kind", "labels", "counts"
@@ -67,35 +68,43 @@ def _total_spans(posts: DataFrame, time: str, spec: BoardSpec) -> DataFrame:
     token gives a task no more than two rows per tick of a block.
     """
     length = spec.length // spec.slide
-    entered, count, block = F.col("entered"), F.col("count"), F.col("block")
-    own_block = floor_div(entered, length)
+    tick, move, block = F.col("tick"), F.col("move"), F.col("block")
+    moves = (
+        token_rows(posts, (clock.period_index(time, spec.slide) + 1).alias("tick"))
+        .groupBy("token", "tick")
+        .agg(F.count("*").alias("move"))
+        .select("token", F.stack(F.lit(2), tick, move, tick + length, -move).alias("tick", "move"))
+        .withColumn("block", floor_div(tick, length))
+    )
+    in_block = Window.partitionBy("token", "block").orderBy(tick)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    walked = moves.withColumns(
+        {
+            # What leaves during a block is exactly what was in the window when the block began.
+            "opening": F.sum(F.greatest(-move, F.lit(0))).over(whole_block),
+            "moved": F.sum(move).over(in_block),
+            "tick_before": F.lag(tick).over(in_block),
+            "move_before": F.lag(move).over(in_block),
+            "tick_after": F.lead(tick).over(in_block),
+        }
+    )
 
-    def step(tick: Column, amount: Column, change: Column) -> Column:
-        return F.struct(tick.alias("since"), amount.alias("step"), change.alias("change"))
+    def span(*values: Column) -> Column:
+        return F.struct(*values).cast("STRUCT<since: LONG, until: LONG, n: LONG, change: LONG>")
 
-    entering = F.array(step(entered, count, count))
-    carried_and_leaving = F.array(
-        step(block * length, count, F.lit(0).cast("long")), step(entered + length, -count, -count)
-    )
-    steps = (
-        token_rows(posts, (clock.period_index(time, spec.slide) + 1).alias("entered"))
-        .groupBy("kind", "token", "entered")
-        .count()
-        .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
-        .repartition("kind", "token", "block")
-        .select("*", F.inline(F.when(block == own_block, entering).otherwise(carried_and_leaving)))
-        .groupBy("kind", "token", "block", "since")
-        .agg(F.sum("step").alias("step"), F.sum("change").alias("change"))
+    opening, tick_before = F.col("opening"), F.col("tick_before")
+    before_first_move = span(F.when(tick_before.isNull(), block * length), tick, opening, F.lit(0))
+    after_move = span(
+        tick,
+        F.coalesce("tick_after", (block + 1) * length),
+        opening + F.col("moved"),
+        move + F.when(tick_before == tick, F.col("move_before")).otherwise(0),
     )
-    in_block = Window.partitionBy("kind", "token", "block").orderBy("since")
-    return steps.where(F.col("since") <= last_tick(posts, spec, time)).select(
-        "kind",
-        "token",
-        "since",
-        F.coalesce(F.lead("since").over(in_block), (block + 1) * length).alias("until"),
-        F.sum("step").over(in_block).alias("n"),
-        "change",
+    spans = walked.select(
+        token_kind("token").alias("kind"), "token", F.inline(F.array(before_first_move, after_move))
     )
+    since = F.col("since")
+    return spans.where((since < F.col("until")) & (since <= last_tick(posts, spec, time)))
 
 
 def _contenders(spans: DataFrame, period_ticks: int, size: int) -> DataFrame:
@@ -118,11 +127,11 @@ def _contenders(spans: DataFrame, period_ticks: int, size: int) -> DataFrame:
         .where(F.col("ticks") == period_ticks)
     )
     bars = (
-        top_tokens(floors, ["kind", "period"], size)
+        top_tokens(floors, ["period", "kind"], size)
         .where(F.col("rank") == size)
         .select("kind", "period", F.col("n").alias("bar"), F.col("token").alias("bar_token"))
     )
     n, bar = F.col("n"), F.col("bar")
     reaches_bar = bar.isNull() | (n > bar) | ((n == bar) & (F.col("token") <= F.col("bar_token")))
-    judged = Lookup.of(bars).join_to(pieces, ["kind", "period"], "left")
+    judged = Lookup.of(bars).join_to(pieces, ["period", "kind"], "left")
     return judged.where(reaches_bar).drop("bar", "bar_token")

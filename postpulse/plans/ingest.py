@@ -34,7 +34,7 @@ def _collect_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     lines = stream_table(spark, data_dir, "feed_lines")
     await_all(start_collector(runner, lines, topics, only=[topic]))
     value = F.col("msg_value").cast("string").alias("value")
-    return decode_messages(topics.read(topic)).select("topic", "post_id", value)
+    return decode_messages(topics.read(topic), "post_id").select("topic", "post_id", value)
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:

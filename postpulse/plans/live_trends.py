@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.operators.boards import as_rows
+from postpulse.operators.boards import as_payloads, as_rows
 from postpulse.plans import inputs
 from postpulse.settings import HASHTAG, KINDS, MENTION
 from postpulse.sources.receivers import Receiver, log_receiver
@@ -21,31 +21,40 @@ def trending_hashtags_live(
     spark: SparkSession, data_dir: str, receiver: Receiver = log_receiver
 ) -> DataFrame:
     """Keep the 24-hour hashtag board up to date from the all-posts topic, and push it on."""
-    return _last_boards(spark, data_dir, (HASHTAG,), "arrival", receiver).drop("kind")
+    return as_rows(_run_boards(spark, data_dir, receiver, (HASHTAG,)).current()).drop("kind")
 
 
 def influencers_live(
     spark: SparkSession, data_dir: str, receiver: Receiver = log_receiver
 ) -> DataFrame:
     """Keep the 24-hour mention board up to date from the all-posts topic, and push it on."""
-    return _last_boards(spark, data_dir, (MENTION,), "arrival", receiver).drop("kind")
+    return as_rows(_run_boards(spark, data_dir, receiver, (MENTION,)).current()).drop("kind")
 
 
 def stream_event_time_boards(
     spark: SparkSession, data_dir: str, receiver: Receiver = log_receiver
 ) -> DataFrame:
     """Keep both live boards by the posts' own time, so that late posts count where they belong."""
-    return _last_boards(spark, data_dir, KINDS, "event", receiver)
+    return as_rows(_run_boards(spark, data_dir, receiver, time="event").current())
 
 
-def _last_boards(
-    spark: SparkSession, data_dir: str, kinds: tuple[str, ...], time: str, receiver: Receiver
-) -> DataFrame:
+def leaderboard_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the JSON that a dashboard gets from the store which the live boards keep up to date."""
+    return as_payloads(_run_boards(spark, data_dir, None).read())
+
+
+def _run_boards(
+    spark: SparkSession,
+    data_dir: str,
+    receiver: Receiver | None,
+    kinds: tuple[str, ...] = KINDS,
+    time: str = "arrival",
+) -> BoardStore:
     runner = Runner.for_replay(spark)
     store = BoardStore(runner.workspace / "boards")
     messages = inputs.post_topics_log(spark, data_dir).subscribe(inputs.TOPICS.all_posts)
     await_all(start_boards(runner, messages, store, kinds=kinds, time=time, receiver=receiver))
-    return as_rows(store.current())
+    return store
 
 
 def token_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

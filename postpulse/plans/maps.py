@@ -28,6 +28,11 @@ def mood_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.cell_regions(inputs.scored_points(spark, data_dir))
 
 
+def local_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each map cell with the hashtags that its authors use far more than others do."""
+    return cells.typical_hashtags(inputs.all_posts(spark, data_dir))
+
+
 def approx_area_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many authors shape each cell's mood, and how divided that mood is."""
     return sketches.cell_profiles(inputs.scored_points(spark, data_dir))

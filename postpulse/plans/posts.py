@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.geo import exact_point
 from postpulse.operators import posts
@@ -10,7 +13,7 @@ from postpulse.operators.authors import author_profiles
 from postpulse.operators.cells import centre_errors
 from postpulse.plans import inputs
 from postpulse.sources.replay import await_all
-from postpulse.streaming.enrichment import enriched_log, start_place_posts
+from postpulse.streaming.enrichment import enriched_log, start_place_posts, start_point_posts
 from postpulse.streaming.runner import Runner
 
 
@@ -38,10 +41,21 @@ def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_posts_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the all-posts topic with the centre of the place, clean text and sentiment."""
+    return _enrich_topic(spark, data_dir, inputs.TOPICS.all_posts, start_place_posts)
+
+
+def point_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the exact-point topic with the point itself, clean text and sentiment."""
+    return _enrich_topic(spark, data_dir, inputs.TOPICS.point_posts, start_point_posts)
+
+
+def _enrich_topic(
+    spark: SparkSession, data_dir: str, topic: str, start: Callable[..., StreamingQuery]
+) -> DataFrame:
     runner = Runner.for_replay(spark)
     enriched = enriched_log(runner.workspace / "enriched")
-    messages = inputs.post_topics_log(spark, data_dir).subscribe(inputs.TOPICS.all_posts)
-    await_all(start_place_posts(runner, messages, inputs.word_list(spark, data_dir), enriched))
+    messages = inputs.post_topics_log(spark, data_dir).subscribe(topic)
+    await_all(start(runner, messages, inputs.word_list(spark, data_dir), enriched))
     return enriched.read()
 
 

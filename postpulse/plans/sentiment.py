@@ -55,7 +55,9 @@ def full_text_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the position and sentiment of each post with a point in both wire formats."""
     return inputs.scored_points(spark, data_dir).select(
-        "post_id", encode_feed("tuple").alias("tuple_text"), encode_feed("json").alias("json_text")
+        "post_id",
+        encode_feed("tuple", rounded=True).alias("tuple_text"),
+        encode_feed("json", rounded=True).alias("json_text"),
     )
 
 

@@ -7,23 +7,33 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import hashtags
 from postpulse.operators import boards, history, sketches, sliding, tokens
+from postpulse.operators.posts import is_wanted
 from postpulse.plans import inputs
 from postpulse.settings import HASHTAG, MENTION
 
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten most used hashtags of the city's English posts of the last 24 hours."""
-    return boards.leaderboard(inputs.city_posts(spark, data_dir), HASHTAG)
+    return boards.leaderboard(_city_window(spark, data_dir), HASHTAG)
 
 
 def top_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten most mentioned users of the city's English posts of the last 24 hours."""
-    return boards.leaderboard(inputs.city_posts(spark, data_dir), MENTION)
+    return boards.leaderboard(_city_window(spark, data_dir), MENTION)
+
+
+def top_tokens_by_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the city's hashtags and mentions by distinct authors, which no one account can inflate."""
+    return boards.boards_by_authors(_city_window(spark, data_dir))
+
+
+def _city_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boards.last_window(inputs.all_posts(spark, data_dir), keep=is_wanted())
 
 
 def sorted_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every hashtag and every mention of the last 24 hours."""
-    return boards.full_ranking(inputs.all_posts(spark, data_dir))
+    return boards.full_ranking(boards.last_window(inputs.all_posts(spark, data_dir)))
 
 
 def sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:

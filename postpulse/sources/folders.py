@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -90,16 +93,34 @@ class OwnFolders:
             folder._files.delete(folder._location, True)
 
 
+_scope: ContextVar[OwnFolders | None] = ContextVar("scratch_scope", default=None)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder below `spark.checkpoint.dir`, removed when the Spark application ends.
+    """A new folder below `spark.checkpoint.dir`, which all executors reach and which outlives them.
 
-    All executors can reach it and it outlives any of them.
+    It is removed at the end of the enclosing `scratch_scope`, or else of the Spark application.
     """
     folder = (Folder(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}").create()
-    folder._files.deleteOnExit(folder._location)
+    if made := _scope.get():
+        made.add(folder)
+    else:
+        folder._files.deleteOnExit(folder._location)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders that this thread has made inside."""
+    made = OwnFolders()
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        made.remove_except(set())
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -23,6 +23,9 @@ from postpulse.streaming.enrichment import SENTIMENT_JOB, start_sentiment_feed
 from postpulse.streaming.runner import Runner
 from postpulse.streaming.serving import MARKERS_JOB, marker_layer, start_markers
 
+BOARDS_FOLDER = "boards"
+MARKERS_FOLDER = "markers"
+
 
 @dataclass(frozen=True)
 class Application:
@@ -41,29 +44,31 @@ class Application:
     @cached_property
     def boards(self) -> BoardStore:
         """The stored boards."""
-        return BoardStore(self.runner.workspace / "boards")
+        return BoardStore(self.runner.workspace / BOARDS_FOLDER)
 
     @cached_property
     def markers(self) -> AppendLog:
         """The stored marker layer."""
-        return marker_layer(self.runner.workspace / "markers")
+        return marker_layer(self.runner.workspace / MARKERS_FOLDER)
 
-    def run(self, lines: DataFrame) -> None:
-        """Run all stages on a stream of feed lines.
+    def run(self, lines: DataFrame | None) -> None:
+        """Run all stages on a stream of feed lines, or with None on topics that others fill.
 
-        A live runner keeps them going side by side until one is stopped or fails. Otherwise each
-        stage catches up with the one before it, and the call returns when the last has.
+        A live runner keeps the stages going side by side until they are stopped or one fails.
+        Otherwise each catches up with the one before it, and the call returns when the last has.
         """
-        stages = (lambda: [self.start_collection(lines)], self.start_analysis, self.start_serving)
+        stages = [self.start_analysis, self.start_serving]
+        if lines is not None:
+            stages.insert(0, lambda: self.start_collection(lines))
         if self.runner.refresh is None:
             for start in stages:
                 await_all(start())
         else:
             await_all(query for start in reversed(stages) for query in start())
 
-    def start_collection(self, lines: DataFrame) -> StreamingQuery:
+    def start_collection(self, lines: DataFrame) -> list[StreamingQuery]:
         """Fill both post topics from the feed."""
-        return start_collector(self.runner, lines, self.topics, self.settings)
+        return [start_collector(self.runner, lines, self.topics, self.settings)]
 
     def start_analysis(self, source: TopicSource | None = None) -> list[StreamingQuery]:
         """Start both boards and the sentiment feed, on the post topics of `source` if given."""

@@ -67,7 +67,7 @@ def start_boards(
             for board in published.take(len(kinds)):
                 push_board(receiver, board["kind"], board["labels"], board["counts"])
 
-    checked = decode_messages(messages).select(*messages.columns, "reject_reason", "ts", "text")
+    checked = decode_messages(messages, "ts").drop("screen_name")
     if time == "arrival":
         checked = runner.with_heartbeat(checked, "msg_ts")
     return runner.start_checked(BOARDS_JOB, checked, refresh)

@@ -36,7 +36,7 @@ def start_collector(
         settings.topics.point_posts: F.col("wanted").isNotNull() & F.col("has_coordinates"),
     }
     messages = lines_as_messages(lines.where(F.col("payload").rlike(r"[^ \t\r\n]")))
-    checked = decode_messages(messages).select(
+    checked = decode_messages(messages, "lang", "coordinates", "place").select(
         *messages.columns,
         F.nullif("reject_reason", F.lit(MISSING_FIELD)).alias("reject_reason"),
         F.when(is_wanted(settings.fence, settings.languages), F.col("msg_value")).alias("wanted"),

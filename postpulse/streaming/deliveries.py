@@ -47,7 +47,8 @@ def start_redelivery_filter(
         if not output.has(batch_id):
             if remembered.now() is not None:
                 ids = Lookup.of(rows.select("post_id").distinct())
-                known = Lookup.of(ids.join_to(remembered.read(), ["post_id"], "left_semi"))
+                passes = ids.join_to(remembered.read(), ["post_id"], "left_semi").groupBy("post_id")
+                known = Lookup.of(passes.agg(F.max("passed_at").alias("passed_at")))
                 rows = _not_blocked(known.join_to(rows, ["post_id"], "left"), horizon)
             output.append(batch_id, first_deliveries(rows, horizon))
         passed = output.read(batch_id).withColumnRenamed("received_at", "passed_at")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.geo import has_point
@@ -14,9 +15,10 @@ from postpulse.settings import Settings
 from postpulse.sources.folders import Folder
 from postpulse.sources.stores import AppendLog
 from postpulse.sources.topics import TopicSink
-from postpulse.streaming.runner import ProcessBatch, Runner, also_reject
+from postpulse.streaming.runner import ProcessBatch, Runner
 
 PLACE_JOB = "place-posts"
+POINT_JOB = "point-posts"
 SENTIMENT_JOB = "sentiment"
 NO_POINT = "no_point"
 
@@ -39,7 +41,20 @@ def start_place_posts(
         output.append(batch_id, place_posts(posts, scorer).select(output.columns))
         runner.show(PLACE_JOB, batch_id, output.read(batch_id))
 
-    return runner.start_checked(PLACE_JOB, decode_messages(messages), store)
+    checked = decode_messages(messages, "post_id", "ts", "place")
+    return runner.start_checked(PLACE_JOB, checked, store)
+
+
+def start_point_posts(
+    runner: Runner, messages: DataFrame, scorer: Scorer, output: AppendLog
+) -> StreamingQuery:
+    """Store each post that has an exact point with its author, its clean text and sentiment."""
+
+    def store(posts: DataFrame, batch_id: int) -> None:
+        output.append(batch_id, point_posts(posts, scorer).select(output.columns))
+        runner.show(POINT_JOB, batch_id, output.read(batch_id))
+
+    return runner.start_checked(POINT_JOB, _with_points(messages, "post_id", "ts"), store)
 
 
 def start_sentiment_feed(
@@ -69,5 +84,10 @@ def start_sentiment_feed(
         finally:
             scored.unpersist()
 
-    checked = also_reject(decode_messages(messages).drop("place"), ~has_point(), NO_POINT)
-    return runner.start_checked(SENTIMENT_JOB, checked, publish)
+    return runner.start_checked(SENTIMENT_JOB, _with_points(messages), publish)
+
+
+def _with_points(messages: DataFrame, *columns: str) -> DataFrame:
+    """The decoded messages, with the posts that have no exact point rejected too."""
+    reason = F.coalesce("reject_reason", F.when(~has_point(), NO_POINT))
+    return decode_messages(messages, "coordinates", *columns).withColumn("reject_reason", reason)

@@ -7,14 +7,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions import clock
 from postpulse.operators.decoding import is_accepted
 from postpulse.settings import TICK
-from postpulse.sources.folders import Folder, scratch_folder
+from postpulse.sources.folders import Folder, scratch_folder, scratch_scope
 from postpulse.sources.stores import AppendLog
 
 log = logging.getLogger(__name__)
@@ -66,16 +66,16 @@ class Runner:
         """Hand the first rows of a batch's output to the preview."""
         self.preview(job, batch_id, rows.limit(PREVIEW_ROWS))
 
-    def with_heartbeat(self, stream: DataFrame, *time_columns: str) -> DataFrame:
-        """In a live run, add a row each second that holds only the time, in `time_columns`.
+    def with_heartbeat(self, stream: DataFrame, time: str) -> DataFrame:
+        """Add a row to each batch that holds only the time of the clock, in the column `time`.
 
         Spark runs no batch while a source is idle, so nothing would expire without these rows.
+        Outside a live run their time is null; they stay so that both modes share a checkpoint.
         """
-        if self.refresh is None:
-            return stream
-        beats = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-        times = (F.col("timestamp").alias(name) for name in time_columns)
-        return stream.unionByName(beats.select(*times), allowMissingColumns=True)
+        source = stream.sparkSession.readStream.format("rate-micro-batch")
+        beats = source.load(rowsPerBatch=1, numPartitions=1)
+        now = F.when(F.lit(self.refresh is not None), F.current_timestamp())
+        return stream.unionByName(beats.select(now.alias(time)), allowMissingColumns=True)
 
     def start(
         self, job: str, stream: DataFrame, process: ProcessBatch, output_mode: str = "append"
@@ -85,7 +85,8 @@ class Runner:
         def process_cached(rows: DataFrame, batch_id: int) -> None:
             rows.persist()
             try:
-                process(rows, batch_id)
+                with scratch_scope():
+                    process(rows, batch_id)
             finally:
                 rows.unpersist()
 
@@ -115,11 +116,6 @@ class Runner:
         return self.start(job, slim, process_accepted)
 
 
-def also_reject(checked: DataFrame, condition: Column, reason: str) -> DataFrame:
-    """Give `reason` to the rows that meet the condition and have no `reject_reason` yet."""
-    return checked.withColumn("reject_reason", F.coalesce("reject_reason", F.when(condition, reason)))
-
-
 def advance_window(rows: DataFrame, time: str, slide: timedelta, end: int | None) -> int | None:
     """Where a window ends, in microseconds, once it has seen these rows. It never moves back."""
     newest = F.unix_micros(clock.tick_after(F.max(time), slide))

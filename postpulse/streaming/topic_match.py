@@ -71,7 +71,8 @@ class TopicMatch:
         return rows
 
     def _side(self, messages: DataFrame, name: str) -> DataFrame:
-        located = decode_messages(messages).where(is_accepted() & has_point()).dropna(subset="post_id")
+        decoded = decode_messages(messages, "post_id", "coordinates")
+        located = decoded.where(is_accepted() & has_point()).dropna(subset="post_id")
         renamed = located.select("post_id", "msg_id", "msg_ts").toDF(
             f"{name}_post_id", f"{name}_msg_id", f"{name}_ts"
         )
