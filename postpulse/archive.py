@@ -45,7 +45,8 @@ class FeedArchive:
         on which it was written, any other line to the day on which it arrived.
         """
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", load):
-            raise ValueError(f"a load is named with letters, digits, '_', '.' and '-'; got {load!r}")
+            raise ValueError(f"name a load with letters, digits, '_', '.' and '-', not {load!r}")
+        filed_at = F.when(is_accepted(), F.col("ts")).otherwise(F.col("msg_ts"))
         further = ("post_id", "ts", "lang", "coordinates", "place")
         rows = decode_messages(lines_as_messages(lines), *further).select(
             F.col("msg_id").alias("line_id"),
@@ -55,10 +56,10 @@ class FeedArchive:
             *if_accepted(*self._POST),
             F.lit(load).alias("load"),
             F.when(is_accepted(), ARCHIVE).otherwise(QUARANTINE).alias("destination"),
-            clock.utc_day(F.when(is_accepted(), F.col("ts")).otherwise(F.col("msg_ts"))).alias("utc_day"),
+            clock.utc_day(filed_at).alias("utc_day"),
         )
         balanced = rows.hint("rebalance", "destination", "utc_day")
-        self._table.commit(self._table.next_batch_id(), balanced, replace={load})
+        self._table.overwrite_keys(self._table.next_batch_id(), balanced, also={load})
 
     def lines(self) -> DataFrame:
         """All lines, each with its `destination`."""
@@ -111,12 +112,16 @@ class PostArchive:
             stored_ids.join(rows.select("post_id").distinct(), "post_id", "left_semi"),
             days=F.collect_set("day"),
         )
-        days = {*known.measured["days"], *self._table.crowded_keys()}
+        days = known.measured["days"]
         stored = self._table.read(days)
-        merged = self._one_per_post(rows.unionByName(known.join_to(stored, ["post_id"], "left_semi")))
-        written = merged.unionByName(known.join_to(stored, ["post_id"], "left_anti"))
-        note = {"loads": [*merged_loads, load]}
-        self._table.commit(self._table.next_batch_id(), written, days, note)
+        again = known.join_to(stored, ["post_id"], "left_semi")
+        unchanged = known.join_to(stored, ["post_id"], "left_anti")
+        self._table.append(
+            self._table.next_batch_id(),
+            self._one_per_post(rows.unionByName(again)).unionByName(unchanged),
+            drop=days,
+            note={"loads": [*merged_loads, load]},
+        )
 
     def _one_per_post(self, rows: DataFrame) -> DataFrame:
         posts = rows.groupBy("post_id").agg(
@@ -145,11 +150,11 @@ class AreaArchive:
 
     def route(self, posts: DataFrame, areas: DataFrame) -> None:
         """File the posts under their areas, in place of the last run, and report unusable areas."""
-        self._faults.commit(self._faults.next_batch_id(), unusable_areas(areas))
+        self._faults.overwrite(self._faults.next_batch_id(), unusable_areas(areas))
         if faulty := self.unusable().count():
             log.warning("%d areas have an unusable box; see %s", faulty, self._faults.folder.path)
         matched = match_areas(posts, areas).select("*", matched_by()).select(self._posts.columns)
-        self._posts.commit(self._posts.next_batch_id(), matched.hint("rebalance", "area_id"))
+        self._posts.overwrite(self._posts.next_batch_id(), matched.hint("rebalance", "area_id"))
 
     def read(self, area_id: int | None = None) -> DataFrame:
         """The posts of all areas, or of one."""

@@ -85,7 +85,7 @@ def _spanned(lons: list[Column], lats: list[Column]) -> Extent:
 
 def place_centre(place: ColumnOrName = "place") -> Position:
     """The mean of the first four corners of a place. A fifth, closing corner is ignored."""
-    means = _from_corners(place, lambda *axes: F.array(*(reduce(operator.add, a) / 4 for a in axes)))
+    means = _from_corners(place, lambda lons, lats: F.array(sum(lons) / 4, sum(lats) / 4))
     return Position(means[0], means[1])
 
 

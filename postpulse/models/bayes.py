@@ -59,7 +59,7 @@ class BayesModel:
         )
         positive, negative = training.agg(*class_sizes()).first()
         prior = (positive + 1) / (positive + negative + 2)
-        self._table.commit(self._table.next_batch_id(), words, note={"prior": prior})
+        self._table.overwrite(self._table.next_batch_id(), words, note={"prior": prior})
         return self
 
     def prior(self) -> float:
@@ -88,10 +88,11 @@ class BayesScorer(Scorer):
 
     def _with_polarity(self, rows: DataFrame, text: str, prefix: str) -> DataFrame:
         probability = 1 / (1 + F.exp(-(F.col("_log_odds") + self._prior_log_odds)))
+        floored = F.when(probability < _SMALLEST_PROBABILITY, 0.0).otherwise(probability)
         name = f"{prefix}p_positive"
         return (
             self._words.with_total(rows, text, "_log_odds")
-            .withColumn(name, F.when(probability < _SMALLEST_PROBABILITY, 0.0).otherwise(probability))
+            .withColumn(name, floored)
             .withColumn(f"{prefix}polarity", rounded_polarity(2 * F.col(name) - 1))
             .drop("_log_odds")
         )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ from postpulse.settings import CITY_FENCE, Box
 from postpulse.sources.scratch import materialize
 
 Centre = tuple[float, float]
+Number = TypeVar("Number", float, Column)
+
+# Positions that differ by no more degrees than this are one spot.
+_SAME_SPOT = 1e-9
 
 
 def cluster_markers(
@@ -40,31 +46,36 @@ def cluster_markers(
     pieces = _summarize(inside.withColumns({"cluster": _piece(fence, grid), "cost": F.lit(0.0)}))
     centres = [(piece["lon"], piece["lat"]) for piece in pieces] or [(fence.west, fence.south)]
     while True:
-        assigned = inside.withColumn("nearest", _nearest(centres, squeeze)).select("*", "nearest.*")
+        assigned = _with_nearest(inside, centres, squeeze)
         clusters = _summarize(assigned)
         gain = sum(
             row["n"] * _squared_distance(centres[row["cluster"]], row["lon"], row["lat"], squeeze)
             for row in clusters
         )
-        # A centre without markers is given to the marker that its own centre serves worst.
+        settled = gain <= max(tolerance * sum(row["cost"] for row in clusters), _SAME_SPOT**2)
+        # A centre without markers is given to a marker that its own centre serves worst.
         strays = sorted((row["worst"] for row in clusters if row["is_spread"]), reverse=True)
         added = [(stray["lon"], stray["lat"]) for stray in strays[: wanted - len(clusters)]]
-        if not added and gain <= tolerance * sum(row["cost"] for row in clusters):
+        if settled and not added:
             break
         centres = [(row["lon"], row["lat"]) for row in clusters] + added
 
+    def of_cluster(values: Iterable[float]) -> Column:
+        return F.get(F.lit(list(values)), F.col("cluster").cast("int"))
+
     moods = {row["cluster"]: row["polarity"] for row in clusters}
-    per_cluster = {
-        "centre_lon": [lon for lon, _ in centres],
-        "centre_lat": [lat for _, lat in centres],
-        "cluster_polarity": [moods.get(index, 0.0) for index in range(len(centres))],
-    }
-    described = (F.get(F.lit(values), F.col("cluster")).alias(name) for name, values in per_cluster.items())
-    return assigned.select("msg_id", "lon", "lat", F.col("cluster").cast("long"), *described)
+    return assigned.select(
+        "msg_id",
+        "lon",
+        "lat",
+        "cluster",
+        of_cluster(lon for lon, _ in centres).alias("centre_lon"),
+        of_cluster(lat for _, lat in centres).alias("centre_lat"),
+        of_cluster(moods.get(n, 0.0) for n in range(len(centres))).alias("cluster_polarity"),
+    )
 
 
-def _squared_distance(centre: Centre, lon, lat, squeeze: float):
-    """For plain numbers and for columns alike."""
+def _squared_distance(centre: Centre, lon: Number, lat: Number, squeeze: float) -> Number:
     east, north = (lon - centre[0]) * squeeze, lat - centre[1]
     return east * east + north * north
 
@@ -74,29 +85,26 @@ def _piece(fence: Box, grid: tuple[int, int]) -> Column:
         return clamp(F.floor((F.col(name) - low) / ((high - low) / parts or 1.0)), 0, parts - 1)
 
     columns, rows = grid
-    return index("lon", fence.west, fence.east, columns) * rows + index("lat", fence.south, fence.north, rows)
+    column = index("lon", fence.west, fence.east, columns)
+    return column * rows + index("lat", fence.south, fence.north, rows)
 
 
-def _nearest(centres: list[Centre], squeeze: float) -> Column:
-    options = (
-        F.struct(
-            _squared_distance(centre, F.col("lon"), F.col("lat"), squeeze).alias("cost"),
-            F.lit(index).alias("cluster"),
-        )
-        for index, centre in enumerate(centres)
-    )
-    return F.array_min(F.array(*options))
+def _with_nearest(markers: DataFrame, centres: list[Centre], squeeze: float) -> DataFrame:
+    costs = F.array(*(_squared_distance(centre, *geo.Position.of(), squeeze) for centre in centres))
+    cost = F.array_min("costs")
+    nearest = {"cost": cost, "cluster": F.array_position("costs", cost) - 1}
+    return markers.withColumn("costs", costs).withColumns(nearest)
 
 
 def _summarize(assigned: DataFrame) -> list[Row]:
     """One row per cluster. Positions are summed as decimals, which no order of rows can change."""
-    lon, lat = geo.Position.of()
+    axes = ("lon", "lat")
     summary = assigned.groupBy("cluster").agg(
         F.count("*").alias("n"),
-        *(F.avg(F.col(axis).cast("decimal(15,12)")).cast("double").alias(axis) for axis in ("lon", "lat")),
+        *(F.avg(F.col(axis).cast("decimal(15,12)")).cast("double").alias(axis) for axis in axes),
         F.sum("cost").alias("cost"),
         mean_of_decimals(F.sum("exact_polarity"), F.count("*")).alias("polarity"),
-        F.max(F.struct("cost", lon, lat)).alias("worst"),
-        ((F.min(lon) < F.max(lon)) | (F.min(lat) < F.max(lat))).alias("is_spread"),
+        F.max(F.struct("cost", *axes)).alias("worst"),
+        (F.greatest(*(F.max(axis) - F.min(axis) for axis in axes)) > _SAME_SPOT).alias("is_spread"),
     )
     return sorted(summary.collect())

@@ -66,10 +66,13 @@ def board_forecasts(
     known = cases.where(F.col("staying") + F.col("leaving") > 0)
     coming = _fit(known.where(hour < split), list(features))
 
-    forecasts = known.where(hour >= split).withColumn("forecast_n", F.round(F.col("staying") + coming, 3))
+    forecast_n = F.round(F.col("staying") + coming, 3)
+    forecasts = known.where(hour >= split).withColumn("forecast_n", forecast_n)
     boards = top_per_group(forecasts, ["hour"], [F.desc("forecast_n"), "token"], spec.size)
+
     finished, actual_n = hour < span["last"], F.col("staying") + F.col("coming")
-    totals = cases.where((hour >= split) & finished & (actual_n > 0)).select("hour", "token", actual_n.alias("n"))
+    judged = cases.where((hour >= split) & finished & (actual_n > 0))
+    totals = judged.select("hour", "token", actual_n.alias("n"))
     actual = top_tokens(totals, ["hour"], spec.size).withColumnRenamed("rank", "actual_rank")
     return boards.join(actual, ["hour", "token"], "left").select(
         clock.time_of(hour + 1, spec.slide).alias("window_end"),

@@ -14,7 +14,9 @@ from postpulse.operators.tokens import frequent_pairs
 from postpulse.sources.scratch import materialize
 
 
-def hashtag_stories(posts: DataFrame, min_lift: float = 2.0, min_surprise: float = 3.0) -> DataFrame:
+def hashtag_stories(
+    posts: DataFrame, min_lift: float = 2.0, min_surprise: float = 3.0
+) -> DataFrame:
     """One row per hashtag: `token`, its occurrences `n`, and the story that it belongs to.
 
     A `story` is named after its most used hashtag. `story_size` counts its hashtags, `story_n`
@@ -31,15 +33,17 @@ def hashtag_stories(posts: DataFrame, min_lift: float = 2.0, min_surprise: float
 
     n, a_leads = F.col("n"), F.col("n_a") >= F.col("n_b")
     by_chance = n / F.col("lift")
+    surprise = (n - by_chance) / F.sqrt(by_chance)
     follower = F.when(a_leads, F.col("token_b")).otherwise(F.col("token_a"))
     leader = F.when(a_leads, F.col("token_a")).otherwise(F.col("token_b"))
     follows = (
-        pairs.where((F.col("lift") >= min_lift) & (n - by_chance >= min_surprise * F.sqrt(by_chance)))
+        pairs.where((F.col("lift") >= min_lift) & (surprise >= min_surprise))
         .groupBy(follower.alias("tag"))
         .agg(F.min(F.struct(by_chance - n, leader.alias("leader")))["leader"].alias("leader"))
     )
 
-    counts = tagged.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
+    uses = tagged.select(F.explode("tokens").alias("token"))
+    counts = uses.groupBy("token").agg(F.count("*").alias("n"))
     spellings = materialize(counts.withColumn("tag", _tag("token")))
     forest = spellings.select("tag").distinct().join(follows, "tag", "left")
     roots = Lookup.of(with_roots(forest, [], "tag", "leader").select("tag", "root"))

@@ -88,10 +88,11 @@ def _content_words(text: str) -> Column:
     def is_content(word: Column) -> Column:
         return F.length(word).between(*_WORD_LETTERS) & ~word.isin(stop_words)
 
-    return F.array_distinct(F.filter(plain_words(F.regexp_replace(text, _NOT_PROSE, " ")), is_content))
+    words = plain_words(F.regexp_replace(text, _NOT_PROSE, " "))
+    return F.array_distinct(F.filter(words, is_content))
 
 
 def _vocabulary(documents: DataFrame, size: int) -> list[str]:
     counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    widespread = counts.where(F.col("count") >= _MIN_POSTS_PER_WORD).orderBy(F.desc("count"), "word")
-    return [row["word"] for row in widespread.take(size)]
+    widespread = counts.where(F.col("count") >= _MIN_POSTS_PER_WORD)
+    return [row["word"] for row in widespread.orderBy(F.desc("count"), "word").take(size)]

@@ -39,8 +39,9 @@ def author_profiles(posts: DataFrame, scorer: Scorer) -> DataFrame:
         F.sum("mentions").alias("n_mentions"),
         mean_of_hundredths(F.sum("hundredths"), F.count("hundredths")).alias("mean_polarity"),
     )
-    with_peaks = profiles.join(peak_rows(authored, "author", "ts", DAY), "author")
-    return with_peaks.select(*profiles.columns[:-1], F.col("peak").alias("peak_24h"), "mean_polarity")
+    peaks = peak_rows(authored, "author", "ts", DAY).withColumnRenamed("peak", "peak_24h")
+    counts = profiles.drop("mean_polarity").columns
+    return profiles.join(peaks, "author").select(*counts, "peak_24h", "mean_polarity")
 
 
 def peak_rows(rows: DataFrame, key: str, time: str, span: timedelta) -> DataFrame:

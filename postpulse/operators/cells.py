@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import geo
+from postpulse.functions.basic import clamp
 from postpulse.functions.polarity import (
     CLASS_COLUMNS,
     MILD,
@@ -80,7 +81,8 @@ def spread_moods(posts: DataFrame, scorer: Scorer, fence: Box = CITY_FENCE) -> D
     the fence is listed, so a place as large as a country costs no more than the fence.
     """
     shown, span = geo.cell_range(fence), geo.Extent.of()
-    extents = compute_once(posts.dropna(subset="text"), box=geo.post_extent(), exact=geo.has_point())
+    with_text = posts.where(F.col("text").isNotNull())
+    extents = compute_once(with_text, box=geo.post_extent(), exact=geo.has_point())
     in_cells = geo.Extent(*map(geo.cell_index, geo.Extent.of("box")))
     located = compute_once(extents, **in_cells._asdict())
     area = (span.east - span.west + 1).cast("double") * (span.north - span.south + 1)
@@ -93,9 +95,13 @@ def spread_moods(posts: DataFrame, scorer: Scorer, fence: Box = CITY_FENCE) -> D
             (F.sum(hundredths()) / area).alias("total"),
         )
     )
-    columns = F.sequence(F.greatest(span.west, F.lit(shown.west)), F.least(span.east, F.lit(shown.east)))
-    rows = F.sequence(F.greatest(span.south, F.lit(shown.south)), F.least(span.north, F.lit(shown.north)))
-    shares = rectangles.withColumn("cell_x", F.explode(columns)).withColumn("cell_y", F.explode(rows))
+
+    def shown_cells(first: Column, last: Column, low: int, high: int) -> Column:
+        return F.explode(F.sequence(clamp(first, low, high), clamp(last, low, high)))
+
+    shares = rectangles.withColumn(
+        "cell_x", shown_cells(span.west, span.east, shown.west, shown.east)
+    ).withColumn("cell_y", shown_cells(span.south, span.north, shown.south, shown.north))
     mean = mean_of_hundredths(F.sum("total"), F.sum("weight"))
     return shares.groupBy("cell_x", "cell_y").agg(
         F.sum("n_exact").alias("n_exact"),

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from postpulse.operators.joins import Lookup
 from postpulse.sources.scratch import materialize, materialize_with
 
 EDGES_PER_SHARD = 100_000
+HOPS_PER_PRUNING = 12
+TAIL_EDGES = 200_000
 
 _DOUBLE_STEPS_PER_WRITE = 2
-_LAYERS_PER_WRITE = 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For undirected links between `a` and `b`: each `node`, and a `component` that it shares
-    with exactly the nodes it is connected to. The label is an arbitrary one of them.
+    """Each `node` of undirected links between `a` and `b`, with the label of its `component`.
 
     In each pass every node moves to the neighbour with the least hash, if that is below its own,
     and the links move along. The graph shrinks by a constant factor per pass, whatever its
@@ -28,27 +32,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     moves: list[Lookup] = []
     links = materialize(links.select("a", "b"))
-    for seed in count():
-        first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("to")) for end in "ab"))
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-        move = Lookup.of(ends.groupBy("node").agg(F.min("first")["to"].alias("to")))
-        moves.append(move)
-        for end in "ab":
-            links = _moved(links, end, move)
-        apart = links.where(F.col("a") != F.col("b"))
+    while True:
+        seed = F.lit(len(moves))
+        lots = (F.struct(F.xxhash64(seed, end), F.col(end).alias("to")) for end in "ab")
+        ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lot"))
+        moves.append(Lookup.of(ends.groupBy("node").agg(F.min("lot")["to"].alias("to"))))
         links, left = materialize_with(
-            apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+            _moved(_moved(links, "a", moves[-1]), "b", moves[-1])
+            .where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .distinct(),
             links=F.count("*"),
         )
         if not left["links"]:
-            break
-    labels = moves[0].rows.withColumnRenamed("to", "component")
-    return reduce(lambda rows, move: _moved(rows, "component", move), moves[1:], labels)
+            return _chained(moves).withColumnRenamed("to", "component")
 
 
 def _moved(rows: DataFrame, name: str, move: Lookup) -> DataFrame:
-    joined = move.select(F.col("node").alias(name), "to").join_to(rows, [name], "left")
-    return joined.withColumn(name, F.coalesce("to", name)).select(rows.columns)
+    keyed = move.select(F.col("node").alias(name), F.col("to").alias("_moved"))
+    joined = keyed.join_to(rows, [name], "left")
+    return joined.withColumn(name, F.coalesce("_moved", name)).select(rows.columns)
+
+
+def _chained(moves: list[Lookup]) -> DataFrame:
+    """Where the nodes of the first move end up. Large moves are shuffled once, last to first."""
+    first, *later = moves
+    if len(later) > 1 and not later[0].is_small:
+        later = [Lookup.of(_chained(later))]
+    return reduce(lambda rows, move: _moved(rows, "to", move), later, first.rows)
 
 
 def with_roots(forest: DataFrame, keys: Sequence[str], node: str, parent: str) -> DataFrame:
@@ -57,50 +68,69 @@ def with_roots(forest: DataFrame, keys: Sequence[str], node: str, parent: str) -
     A root has a null parent. Every pass doubles the length of each node's pointer, so a chain of
     n nodes takes log n passes. Roots take no part in them.
     """
-    keys = list(keys)
-    pointers = forest.withColumns(
-        {"root": F.coalesce(parent, node), "depth": F.col(parent).isNotNull().cast("long")}
-    )
-    pointers = materialize(pointers)
-    roots, inner = pointers.where(F.col("depth") == 0), pointers.where(F.col("depth") > 0)
+    depth = F.col("depth")
+    start = {"root": F.coalesce(parent, node), "depth": F.col(parent).isNotNull().cast("long")}
+    jump = {"root": F.coalesce("_root", "root"), "depth": depth + F.coalesce("_depth", F.lit(0))}
+    pointers = materialize(forest.withColumns(start))
+    roots, inner = pointers.where(depth == 0), pointers.where(depth > 0)
     while True:
-        onward = inner.select(
-            *keys, F.col(node).alias("root"), F.col("root").alias("_next"), F.col("depth").alias("_more")
-        )
-        jumped = Lookup.of(onward).join_to(inner, [*keys, "root"], "left")
-        inner, moved = materialize_with(
-            jumped.withColumns(
-                {
-                    "root": F.coalesce("_next", "root"),
-                    "depth": F.col("depth") + F.coalesce("_more", F.lit(0)),
-                }
-            ),
-            nodes=F.count("_next"),
-        )
-        inner = inner.drop("_next", "_more")
+        onward = inner.select(*keys, node, "root", "depth").toDF(*keys, "root", "_root", "_depth")
+        jumped = Lookup.of(onward).join_to(inner, [*keys, "root"], "left").withColumns(jump)
+        inner, moved = materialize_with(jumped, nodes=F.count("_root"))
+        inner = inner.drop("_root", "_depth")
         if not moved["nodes"]:
             return roots.unionByName(inner)
 
 
 def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
-    """For each `node` with a path along `source` -> `target` edges to a node of `goals`: the
-    fewest `hops`, and the least `goal` that is reached in that many.
+    """Each `node` that can reach a node of `goals` along `source` -> `target` edges.
+
+    `hops` is the fewest edges that it takes, and `goal` the least goal reached in that many.
 
-    A breadth-first search backwards from all goals at once. Each layer is written once.
+    This is a breadth-first search backwards from all goals at once, one join per hop. Social
+    graphs are covered within a few hops, except for thin tails. So every `HOPS_PER_PRUNING` hops
+    the spent edges are dropped, and a rest of at most `TAIL_EDGES` is finished in one step.
     """
     layer = Lookup.of(goals.select("node", F.col("node").alias("goal")))
-    layers: list[DataFrame] = []
+    found: list[DataFrame] = []
     for hops in count():
-        layers.append(layer.rows.withColumn("hops", F.lit(hops).cast("long")))
-        reached = reduce(DataFrame.unionByName, layers)
+        found.append(layer.rows.withColumn("hops", F.lit(hops).cast("long")))
+        reached = reduce(DataFrame.unionByName, found)
         if not layer.measured["count"]:
             return reached
-        if len(layers) == _LAYERS_PER_WRITE:
-            reached = materialize(reached)
-            layers = [reached]
-        incoming = layer.select(F.col("node").alias("target"), "goal").join_to(edges, ["target"])
-        before = incoming.groupBy(F.col("source").alias("node")).agg(F.min("goal").alias("goal"))
-        layer = Lookup.of(before.join(reached, "node", "left_anti"))
+        frontier = layer.select(F.col("node").alias("target"), "goal")
+        if hops and hops % HOPS_PER_PRUNING == 0:
+            done = Lookup.of(reached)
+            unspent = done.select(F.col("node").alias("source")).join_to(edges, ["source"], "anti")
+            edges, left = materialize_with(unspent, edges=F.count("*"))
+            if left["edges"] <= TAIL_EDGES:
+                tail = frontier.join_to(edges, ["target"], "left")
+                return done.rows.unionByName(_search_tail(tail, hops, done.rows.schema))
+            found = [done.rows]
+        sources = frontier.join_to(edges, ["target"]).groupBy(F.col("source").alias("node"))
+        layer = Lookup.of(sources.agg(F.min("goal").alias("goal")).join(reached, "node", "anti"))
+
+
+def _search_tail(edges: DataFrame, hops_done: int, schema: StructType) -> DataFrame:
+    """Go on with the search over a few edges. Those that lead into the last layer have a `goal`."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sources_of, arrivals = defaultdict(list), []
+        for batch in batches:
+            for edge in batch.to_pylist():
+                sources_of[edge["target"]].append(edge["source"])
+                if edge["goal"] is not None:
+                    arrivals.append((edge["goal"], edge["source"], hops_done + 1))
+        # Within a layer the queue stays in order of goals, so the least one claims a node.
+        queue, found = deque(sorted(arrivals)), {}
+        while queue:
+            goal, node, hops = queue.popleft()
+            if node not in found:
+                found[node] = {"node": node, "goal": goal, "hops": hops}
+                queue.extend((goal, source, hops + 1) for source in sources_of[node])
+        yield pa.RecordBatch.from_pylist(list(found.values()), to_arrow_schema(schema))
+
+    return edges.select("source", "target", "goal").coalesce(1).mapInArrow(search, schema)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:

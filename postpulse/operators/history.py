@@ -27,20 +27,28 @@ def last_tick(posts: DataFrame, spec: BoardSpec, time: str = "ts") -> Column:
     return posts.agg(clock.period_index(F.max(time), spec.slide) + 1).scalar()
 
 
-def ticks_that_see(period: str, spec: BoardSpec) -> Column:
-    """Generator: the numbers of the ticks whose window holds this period."""
-    windows = spec.length // spec.slide
-    if windows > MAX_WINDOWS_PER_PERIOD:
-        raise ValueError(f"{windows} windows overlap; use operators.sliding for so short a slide")
-    return F.explode(F.sequence(F.col(period) + 1, F.col(period) + windows))
+def periods_of(tick: str, spec: BoardSpec) -> Column:
+    """Generator: the periods that the window of this tick holds."""
+    return F.explode(F.sequence(F.col(tick) - _periods_per_window(spec), F.col(tick) - 1))
+
+
+def _periods_per_window(spec: BoardSpec) -> int:
+    periods = spec.length // spec.slide
+    if periods > MAX_WINDOWS_PER_PERIOD:
+        raise ValueError(f"{periods} windows overlap; use operators.sliding for so short a slide")
+    return periods
 
 
 def boards_by_tick(posts: DataFrame, spec: BoardSpec = HOURLY_BOARD) -> DataFrame:
     """`tick`, `kind`, `rank`, `token` and `n`: both boards at every tick up to `last_tick`."""
+    counts = _without_long_tail(materialize(period_counts(posts, spec)), spec)
+    return _ranked_windows(counts, spec).where(F.col("tick") <= last_tick(posts, spec))
+
+
+def _ranked_windows(counts: DataFrame, spec: BoardSpec) -> DataFrame:
+    ticks = F.sequence(F.col("period") + 1, F.col("period") + _periods_per_window(spec))
     totals = (
-        _without_long_tail(materialize(period_counts(posts, spec)), spec)
-        .withColumn("tick", ticks_that_see("period", spec))
-        .where(F.col("tick") <= last_tick(posts, spec))
+        counts.withColumn("tick", F.explode(ticks))
         .groupBy("kind", "token", "tick")
         .agg(F.sum("n").alias("n"))
     )
@@ -50,21 +58,31 @@ def boards_by_tick(posts: DataFrame, spec: BoardSpec = HOURLY_BOARD) -> DataFram
 def _without_long_tail(counts: DataFrame, spec: BoardSpec) -> DataFrame:
     """Drop the counts that cannot put their token on any board, before they are multiplied.
 
-    The last place of a period's own top list sets a bar for every window that holds the period.
-    A token that misses the bar even with all its counts in reach of those windows is on none.
+    Boards made from only each period's own top list set a bar that the true last places reach.
+    A token that misses the lowest bar around a period, even with all its counts in reach of those
+    windows, is on none of their boards.
     """
-    last_places = top_tokens(counts, ["period", "kind"], spec.size).where(F.col("rank") == spec.size)
-    bars = Lookup.of(last_places.select("kind", "period", F.col("n").alias("bar")))
-    reach = spec.length // spec.slide - 1
-    nearby = Window.partitionBy("token", "kind").orderBy("period").rangeBetween(-reach, reach)
-    judged = bars.join_to(counts, ["period", "kind"], "left").withColumn(
-        "at_most", F.sum("n").over(nearby)
+    windows = _periods_per_window(spec)
+    top_lists = top_tokens(counts, ["period", "kind"], spec.size)
+    bars = (
+        _ranked_windows(top_lists, spec)
+        .where(F.col("rank") == spec.size)
+        .withColumn("period", periods_of("tick", spec))
+        .groupBy("period", "kind")
+        .agg(F.when(F.count("*") == windows, F.min("n")).alias("bar"))
+    )
+    nearby = Window.partitionBy("token").orderBy("period").rangeBetween(1 - windows, windows - 1)
+    return (
+        Lookup.of(bars)
+        .join_to(counts, ["period", "kind"], "left")
+        .withColumn("at_most", F.sum("n").over(nearby))
+        .where(F.col("at_most") >= F.coalesce("bar", F.lit(0)))
+        .select(counts.columns)
     )
-    return judged.where(F.col("at_most") >= F.coalesce("bar", F.lit(0))).select(counts.columns)
 
 
 def board_history(posts: DataFrame, spec: BoardSpec = HOURLY_BOARD) -> DataFrame:
-    """Both boards at every tick, with each token's `previous_rank` if it was on the board before."""
+    """Both boards at every tick, with the `previous_rank` of tokens that were on the last one."""
     tick_before = Window.partitionBy("token", "kind").orderBy("tick").rangeBetween(-1, -1)
     return boards_by_tick(posts, spec).select(
         clock.time_of("tick", spec.slide).alias("window_end"),

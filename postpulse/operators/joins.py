@@ -31,6 +31,11 @@ class Lookup:
         size = F.coalesce(F.sum(sum(map(_bytes_of, rows.schema), F.lit(0))), F.lit(0))
         return cls(*materialize_with(rows, count=F.count("*"), bytes=size, **aggregates))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.measured["bytes"] <= BROADCAST_BYTES
+
     def select(self, *columns: Column | str) -> Lookup:
         """The same table with some of its columns, or with other names for them."""
         return Lookup(self.rows.select(*columns), self.measured)
@@ -43,10 +48,10 @@ class Lookup:
         tasks as they came from. No other key can hold more than 1 / `HOT_KEYS` of the rows.
         """
         keys = list(keys)
-        if self.measured["bytes"] <= BROADCAST_BYTES:
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
 
-        ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ways = shuffle_width(facts)
         frequent = facts.groupBy(keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
         hot = F.broadcast(materialize(frequent.select(*keys, F.lit(ways).alias("_ways"))))
         salts = F.coalesce("_ways", F.lit(1))
@@ -57,6 +62,11 @@ class Lookup:
         return spread.drop("_ways").join(copied.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _bytes_of(field: StructField) -> Column:
     """About how much memory one value takes, erring on the high side."""
     if isinstance(field.dataType, (StringType, BinaryType)):

@@ -67,6 +67,7 @@ def read_markers(messages: DataFrame, wire_format: str = "tuple") -> DataFrame:
 def styled(markers: DataFrame) -> DataFrame:
     """Markers as the map draws them. The label is taken as sent, not derived from the polarity."""
     outlines, fills = ({name: pair[part] for name, pair in COLORS.items()} for part in (0, 1))
+    titles = {name: name.title() for name in CLASSES}
     return markers.select(
         "msg_id",
         *wire.FEED_FIELDS,
@@ -74,7 +75,7 @@ def styled(markers: DataFrame) -> DataFrame:
         recode("sentiment", fills).alias("fill_color"),
         F.lit(FILL_OPACITY).alias("fill_opacity"),
         F.lit(RADIUS_M).cast("long").alias("radius"),
-        F.concat_ws(", ", recode("sentiment", {c: c.title() for c in CLASSES}), "polarity_text").alias("caption"),
+        F.concat_ws(", ", recode("sentiment", titles), "polarity_text").alias("caption"),
     )
 
 
@@ -98,7 +99,9 @@ def tile_pyramid(markers: DataFrame, zooms: range = ZOOMS) -> DataFrame:
     )
 
 
-def covered_nodes(markers: DataFrame, fence: Box = CITY_FENCE, radius_m: float = RADIUS_M) -> DataFrame:
+def covered_nodes(
+    markers: DataFrame, fence: Box = CITY_FENCE, radius_m: float = RADIUS_M
+) -> DataFrame:
     """The count and mean polarity of the markers within `radius_m` of each node of a fine grid.
 
     A marker tries only the few nodes in the rectangle around its circle. The fence bounds the
@@ -108,7 +111,8 @@ def covered_nodes(markers: DataFrame, fence: Box = CITY_FENCE, radius_m: float =
     narrowest = math.cos(math.radians(max(abs(fence.south), abs(fence.north))))
     if math.sin(angle) >= narrowest:
         raise ValueError("circles around the markers of this fence can reach a pole")
-    north_reach, east_reach = math.degrees(angle), math.degrees(math.asin(math.sin(angle) / narrowest))
+    north_reach = math.degrees(angle)
+    east_reach = math.degrees(math.asin(math.sin(angle) / narrowest))
 
     def nodes_near(degrees: Column, reach: float) -> Column:
         first = F.ceil((degrees - reach) * NODES_PER_DEGREE)

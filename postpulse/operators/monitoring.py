@@ -62,8 +62,8 @@ def pauses(
     )
 
     # The lines that matter for a gap lie in three short slots of time.
-    resumed = clock.period_index("pause_end", backlog)
-    slots = F.array_distinct(F.array(clock.period_index("pause_start", backlog), resumed, resumed + 1))
+    stopped, resumed = (clock.period_index(end, backlog) for end in ("pause_start", "pause_end"))
+    slots = F.array_distinct(F.array(stopped, resumed, resumed + 1))
     watched = Lookup.of(gaps.select("pause_start", "pause_end", F.explode(slots).alias("slot")))
     messages = lines_as_messages(lines).withColumn("slot", clock.period_index("msg_ts", backlog))
     last_words = F.when(F.col("msg_ts") == F.col("pause_start"), F.col("msg_value"))

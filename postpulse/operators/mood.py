@@ -48,8 +48,8 @@ def hourly_mood(posts: DataFrame, scorer: Scorer) -> DataFrame:
 
 def mood_by_token(posts: DataFrame, scorer: Scorer) -> DataFrame:
     """The mood of the posts that hold each token. A post counts once, however often it does."""
-    scored = scorer.score(posts).select("polarity", "text")
-    uses = scored.select("polarity", F.explode(F.array_distinct(text.tokens("text"))).alias("token"))
+    token = F.explode(F.array_distinct(text.tokens("text")))
+    uses = scorer.score(posts).select("polarity", token.alias("token"))
     return uses.groupBy(text.token_kind("token").alias("kind"), "token").agg(
         F.count("*").alias("n"),
         mean_polarity().alias("mean_polarity"),
@@ -71,7 +71,8 @@ def strongest_words(posts: DataFrame, scorer: LexiconScorer, size: int = 10) ->
         .where(F.col("units") != 0)
         .withColumn("direction", F.when(F.col("units") > 0, "up").otherwise("down"))
     )
-    strongest = top_per_group(words, ["utc_day", "direction"], [F.abs("units").desc(), "word"], size)
+    by_strength = [F.abs("units").desc(), "word"]
+    strongest = top_per_group(words, ["utc_day", "direction"], by_strength, size)
     total_score = (F.col("units") / SCORE_UNITS).alias("total_score")
     return strongest.select("utc_day", "direction", "rank", "word", "n", "n_negated", total_score)
 

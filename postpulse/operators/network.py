@@ -13,9 +13,11 @@ from postpulse.sources.scratch import materialize
 
 def mentions(posts: DataFrame) -> DataFrame:
     """`source`, `target` and `ts` of each mention of another account by a known author."""
-    return posts.select(text.account_name("screen_name").alias("source"), "ts", "text").select(
-        "source", "ts", F.explode(text.mentioned_accounts("text")).alias("target")
-    ).where(F.col("source") != F.col("target"))
+    return (
+        posts.withColumn("source", text.account_name("screen_name"))
+        .select("source", F.explode(text.mentioned_accounts("text")).alias("target"), "ts")
+        .where(F.col("source") != F.col("target"))
+    )
 
 
 def mention_pairs(posts: DataFrame) -> DataFrame:
@@ -69,7 +71,8 @@ def influence_scores(posts: DataFrame) -> DataFrame:
 def mutual_circles(posts: DataFrame) -> DataFrame:
     """The accounts that chains of mutual mentions join, each circle named after its first one."""
     mutual = (F.col("n_back") > 0) & (F.col("source") < F.col("target"))
-    links = materialize(mention_pairs(posts).where(mutual).select("source", "target").toDF("a", "b"))
+    pairs = mention_pairs(posts).where(mutual)
+    links = materialize(pairs.select("source", "target").toDF("a", "b"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"))
     degrees = ends.groupBy("node").agg(F.count("*").alias("n_links"))
     members = materialize(graph.connected_components(links).join(degrees, "node"))

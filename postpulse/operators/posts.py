@@ -35,7 +35,7 @@ def with_best_position(posts: DataFrame) -> DataFrame:
     """Add the place's centre, `lon` and `lat` (the point, else that centre) and `located_by`."""
     centre = geo.Position.of("centre_")
     best = geo.Position(*map(F.coalesce, geo.exact_point(), centre))
-    source = F.when(geo.has_point(), "point").when(centre.lon.isNotNull(), "place").otherwise("none")
+    source = F.when(geo.has_point(), "point").when(centre.lon.isNull(), "none").otherwise("place")
     centred = posts.select("*", *geo.place_centre().named("centre_"))
     return centred.select("*", *best.named(), source.alias("located_by"))
 

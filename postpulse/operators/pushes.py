@@ -35,8 +35,8 @@ def pushed_boards(valid: DataFrame) -> DataFrame:
 def last_pushed(boards: DataFrame, keys: Sequence[ColumnOrName] = ("kind",)) -> DataFrame:
     """The board of each group that was received last; on a tie, the greater `push_id`."""
     board = F.struct("push_id", "received_at", "labels", "counts")
-    last = boards.groupBy(*keys).agg(F.max_by(board, F.struct("received_at", "push_id")).alias("_last"))
-    return last.select("*", "_last.*").drop("_last")
+    last = F.max_by(board, F.struct("received_at", "push_id")).alias("_last")
+    return boards.groupBy(*keys).agg(last).select("*", "_last.*").drop("_last")
 
 
 def polled_payloads(pushes: DataFrame, every: timedelta = HOUR) -> DataFrame:
@@ -59,4 +59,5 @@ def polled_payloads(pushes: DataFrame, every: timedelta = HOUR) -> DataFrame:
         {"through": through, "payload": board_payload("labels", "counts")}
     )
     polls = shown.withColumn("poll", F.explode(F.sequence("since", "through")))
-    return polls.select(clock.time_of("poll", every).alias("polled_at"), "kind", "push_id", "payload")
+    polled_at = clock.time_of("poll", every).alias("polled_at")
+    return polls.select(polled_at, "kind", "push_id", "payload")

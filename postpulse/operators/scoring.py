@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.basic import bind, clamp, nearest_div
 from postpulse.functions.polarity import rounded_polarity, sentiment_class
-from postpulse.functions.text import ascii_clean, plain_words
+from postpulse.functions.text import ascii_clean
 from postpulse.operators.word_table import WordTable
 from postpulse.sources.lexicon import INTENSIFIER, NEGATOR, POLAR
 
@@ -43,6 +43,7 @@ class LexiconScorer(Scorer):
     def __init__(self, lexicon: DataFrame) -> None:
         role, weight = F.col("role"), F.col("weight").cast("long")
         entry = F.struct(
+            "word",
             F.when(role == POLAR, weight).alias("weight"),
             F.when(role == INTENSIFIER, weight).alias("percent"),
             F.when(role == NEGATOR, True).alias("negates"),
@@ -51,13 +52,8 @@ class LexiconScorer(Scorer):
 
     def polar_words(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """One row per use of a polar word, with `word`, `negated` and `score` in `SCORE_UNITS`."""
-        uses = self._words.with_entries(rows, text, "_entries").select(
-            *rows.columns, plain_words(text).alias("_words"), _polar_uses("_entries").alias("_uses")
-        )
-        named = F.transform(
-            "_uses", lambda use: use.withField("word", F.col("_words")[use["pos"]]).dropFields("pos")
-        )
-        return uses.select(*rows.columns, F.inline(named))
+        looked_up = self._words.with_entries(rows, text, "_entries")
+        return looked_up.select(*rows.columns, F.inline(_polar_uses("_entries")))
 
     def _with_polarity(self, rows: DataFrame, text: str, prefix: str) -> DataFrame:
         def mean_in_hundredths(uses: Column) -> Column:
@@ -71,7 +67,7 @@ class LexiconScorer(Scorer):
 
 
 def _polar_uses(entries_column: str) -> Column:
-    """From the lexicon entries of a text's words: `pos`, `negated` and `score` of the polar ones."""
+    """From the entries of a text's words: `word`, `negated` and `score` of the polar ones."""
 
     def scored(entries: Column) -> Column:
         def use(entry: Column, pos: Column) -> Column:
@@ -80,8 +76,8 @@ def _polar_uses(entries_column: str) -> Column:
             negated = F.get(entries, phrase_start - 1)["negates"].isNotNull()
             scaled = clamp(entry["weight"] * F.coalesce(percent, F.lit(100)), -10_000, 10_000)
             score = scaled * F.when(negated, -1).otherwise(2)
-            fields = F.struct(pos.alias("pos"), negated.alias("negated"), score.alias("score"))
-            return F.when(entry["weight"].isNotNull(), fields)
+            fields = (entry["word"].alias("word"), negated.alias("negated"), score.alias("score"))
+            return F.when(entry["weight"].isNotNull(), F.struct(*fields))
 
         return F.filter(F.transform(entries, use), lambda found: found.isNotNull())
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import clock, geo, text
-from postpulse.operators.history import boards_by_tick
+from postpulse.operators.history import boards_by_tick, periods_of
 from postpulse.operators.joins import Lookup
 from postpulse.operators.posts import token_rows
 from postpulse.settings import HOUR, HOURLY_BOARD, BoardSpec
@@ -62,18 +62,16 @@ def board_audiences(posts: DataFrame, spec: BoardSpec = HOURLY_BOARD) -> DataFra
 
     Sketches are built once per token and hour, and only where some board will need them.
     """
-    periods_seen = F.sequence(F.col("tick") - spec.length // spec.slide, F.col("tick") - 1)
     needed = Lookup.of(
         boards_by_tick(posts, spec)
-        .withColumn("period", F.explode(periods_seen))
+        .withColumn("period", periods_of("tick", spec))
         .groupBy("token", "period")
         .agg(F.collect_list(F.struct("tick", "kind", "n")).alias("entries"))
     )
     keys = ["token", "period"]
     uses = token_rows(posts, "screen_name", clock.period_index("ts", spec.slide).alias("period"))
-    sketches = (
-        needed.select(*keys).join_to(uses, keys).groupBy(keys).agg(_author_sketch().alias("authors"))
-    )
+    needed_uses = needed.select(*keys).join_to(uses, keys)
+    sketches = needed_uses.groupBy(keys).agg(_author_sketch().alias("authors"))
     return (
         needed.join_to(sketches, keys)
         .select("token", "authors", F.inline("entries"))

@@ -28,7 +28,8 @@ _PERIODS_PER_WINDOW = (8, 480)
 def total_changes(posts: DataFrame, time: str = "ts", spec: BoardSpec = LIVE_BOARD) -> DataFrame:
     """`window_end`, `kind`, `token` and the new total `n`, wherever a token's total changes."""
     changed = _total_spans(posts, time, spec).where(F.col("change") != 0)
-    return changed.select(clock.time_of("since", spec.slide).alias("window_end"), "kind", "token", "n")
+    window_end = clock.time_of("since", spec.slide).alias("window_end")
+    return changed.select(window_end, "kind", "token", "n")
 
 
 def board_changes(
@@ -44,17 +45,22 @@ def board_changes(
     spans = materialize(spans)
 
     # A board can change only where the span of a contender begins or ends.
-    edges = spans.select("kind", "period", F.explode(F.array("since", "until")).alias("tick"))
-    ticks = edges.where(F.col("tick") <= last_tick(posts, spec, time))
-    per_period = Lookup.of(ticks.groupBy("kind", "period").agg(F.collect_set("tick").alias("ticks")))
+    edges = (
+        spans.select("period", "kind", F.explode(F.array("since", "until")).alias("tick"))
+        .where(F.col("tick") <= last_tick(posts, spec, time))
+        .groupBy("period", "kind")
+        .agg(F.collect_set("tick").alias("ticks"))
+    )
     totals = (
-        per_period.join_to(spans, ["period", "kind"])
+        Lookup.of(edges)
+        .join_to(spans, ["period", "kind"])
         .withColumn("tick", F.explode("ticks"))
         .where((F.col("tick") >= F.col("since")) & (F.col("tick") < F.col("until")))
         .select("kind", "tick", "token", "n")
     )
     boards = as_lists(top_tokens(totals, ["tick", "kind"], spec.size), ["tick", "kind"])
-    compared = with_preceding(boards, ["kind"], ["tick"], F.max, F.struct("tick", "labels"), "before")
+    timed_labels = F.struct("tick", "labels")
+    compared = with_preceding(boards, ["kind"], ["tick"], F.max, timed_labels, "before")
     return compared.where(~F.col("labels").eqNullSafe(F.col("before.labels"))).select(
         clock.time_of("tick", spec.slide).alias("window_end"), "kind", "labels", "counts"
     )

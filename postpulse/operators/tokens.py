@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text
 from postpulse.functions.basic import ColumnOrName
-from postpulse.operators.joins import Lookup
+from postpulse.operators.joins import Lookup, shuffle_width
 from postpulse.operators.posts import token_rows
 from postpulse.sources.scratch import materialize_with
 
@@ -84,6 +84,7 @@ def frequent_pairs(rows: DataFrame, items: ColumnOrName, min_rows: int = 2) -> D
         .withColumn("right", F.explode(F.slice("blocks", F.col("index") + 1, F.size("blocks"))))
         .groupBy("left", "right")
         .agg(F.sum("weight").alias("weight"))
+        .repartition(shuffle_width(rows), F.xxhash64("left", "right"))
     )
     pairs = (
         block_pairs.select("weight", "right", F.inline("left").alias("token_a", "n_a"))

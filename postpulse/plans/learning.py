@@ -35,7 +35,8 @@ def bayes_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bayes_feed_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sentiment feed with the stored model, and keep the word list's class beside it."""
-    model, word_list = BayesScorer(_trained_model(spark, data_dir)), inputs.word_list(spark, data_dir)
+    model = BayesScorer(_trained_model(spark, data_dir))
+    word_list = inputs.word_list(spark, data_dir)
     runner = Runner.for_replay(spark)
     comparison = AppendLog(
         runner.workspace / "comparison",

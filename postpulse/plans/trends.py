@@ -23,7 +23,7 @@ def top_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_tokens_by_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the city's hashtags and mentions by distinct authors, which no one account can inflate."""
+    """Rank the city's hashtags and mentions by distinct authors, so no account inflates them."""
     return boards.boards_by_authors(_city_window(spark, data_dir))
 
 
@@ -44,8 +44,8 @@ def sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaderboard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each 2-second tick at which the order of a top ten changed, with the new board."""
     changes = sliding.board_changes(inputs.all_posts(spark, data_dir))
-    as_text = {name: F.array_join(F.col(name).cast("array<string>"), " ") for name in ("labels", "counts")}
-    return changes.withColumns(as_text)
+    counts = F.array_join(F.col("counts").cast("array<string>"), " ")
+    return changes.withColumns({"labels": F.array_join("labels", " "), "counts": counts})
 
 
 def leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+@lru_cache(maxsize=1)
+def _path_class(jvm: JVMView) -> JavaClass:
+    return jvm.org.apache.hadoop.fs.Path
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path on a Hadoop-compatible file system. It need not exist yet."""
@@ -26,11 +32,11 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     @cached_property
-    def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    def _location(self) -> JavaObject:
+        return _path_class(self.spark._jvm)(self.path)
 
     @cached_property
-    def _files(self):
+    def _files(self) -> JavaObject:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:

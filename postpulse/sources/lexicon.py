@@ -31,5 +31,5 @@ _STARTER_WORDS = (
 
 def starter_lexicon(spark: SparkSession) -> DataFrame:
     """The starter words as a `lexicon` table."""
-    rows = [(word, role, weight) for role, weight, words in _STARTER_WORDS for word in words.split()]
+    rows = [(word, role, weight) for role, weight, text in _STARTER_WORDS for word in text.split()]
     return spark.createDataFrame(rows, SCHEMAS["lexicon"])

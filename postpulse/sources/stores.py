@@ -12,7 +12,7 @@ import uuid
 from collections import Counter, deque
 from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import timedelta
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ from postpulse.sources.folders import Folder, OwnFolders
 from postpulse.sources.tables import empty_table
 
 Note = Mapping[str, Any]
+Merge = Callable[[DataFrame], DataFrame]
+
+# `StateTable.append` gathers the rows of this many batches each time that many have passed.
+GATHER_SPANS = (4, 16, 64, 256, 1024)
 
 _RECORD_FILE = "_batch.json"
 _QUERY_ID = "sql.streaming.queryId"
@@ -96,6 +100,13 @@ class AppendLog(_BatchFolders):
         return self._read([folder] if folder.exists() else [])
 
 
+class _Part(NamedTuple):
+    """The rows that one batch wrote for one key."""
+
+    batch_id: int
+    key: str
+
+
 class StateTable(_BatchFolders):
     """Rows that change, divided by a key such as the day, so a batch rewrites only what it touches.
 
@@ -105,8 +116,6 @@ class StateTable(_BatchFolders):
     leaves readers time to finish. Folders from earlier runs are never removed.
     """
 
-    CROWDED = 16
-
     def __init__(
         self,
         folder: Folder,
@@ -129,63 +138,77 @@ class StateTable(_BatchFolders):
 
     def keys(self) -> set[str]:
         """The keys that hold rows, as text."""
-        return {key for _, key in self._newest()["parts"]}
+        return {part.key for part in self._parts()}
 
     def newest_keys(self) -> set[str]:
         """The keys that the newest batch wrote."""
         newest = self.next_batch_id() - 1
-        return {key for batch_id, key in self._newest()["parts"] if batch_id == newest}
-
-    def crowded_keys(self) -> set[str]:
-        """The keys whose rows are spread over so many batches that they should be rewritten."""
-        parts = Counter(key for _, key in self._newest()["parts"])
-        return {key for key, count in parts.items() if count >= self.CROWDED}
+        return {part.key for part in self._parts() if part.batch_id >= newest}
 
     def read(self, keys: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all keys or of some."""
-        parts = self._newest()["parts"]
-        return self._read([self._part(*part) for part in parts if keys is None or part[1] in keys])
+        return self._read_parts(part for part in self._parts() if keys is None or part.key in keys)
 
-    def commit(
-        self,
-        batch_id: int,
-        rows: DataFrame,
-        replace: Collection[str] | None = None,
-        note: Note | None = None,
-    ) -> None:
-        """In one step, drop the rows of the keys in `replace` (all if None) and add `rows`."""
-        self._commit(batch_id, rows, lambda _: self.keys() if replace is None else replace, note)
+    def overwrite(self, batch_id: int, rows: DataFrame, note: Note | None = None) -> None:
+        """Replace the whole table."""
+        self._commit(batch_id, rows, lambda written: [], note)
 
-    def overwrite_keys(self, batch_id: int, rows: DataFrame) -> None:
-        """Replace the keys that occur in `rows`, and leave the others as they are."""
-        self._commit(batch_id, rows, lambda written: written, None)
+    def overwrite_keys(self, batch_id: int, rows: DataFrame, also: Collection[str] = ()) -> None:
+        """Replace the keys that occur in `rows`, and `also` these. The others stay as they are."""
 
-    def upsert(
-        self, batch_id: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> None:
+        def kept(written: Collection[str]) -> list[_Part]:
+            replaced = {*written, *also}
+            return [part for part in self._parts() if part.key not in replaced]
+
+        self._commit(batch_id, rows, kept)
+
+    def upsert(self, batch_id: int, changes: DataFrame, merge: Merge) -> None:
         """Replace each key that `changes` touches by `merge` of its stored and its new rows."""
         changes = changes.persist()
         try:
             key = F.col(self._partition_by[0]).cast("string")
-            touched = changes.agg(F.collect_set(key)).first()[0]
-            self.commit(batch_id, merge(changes.unionByName(self.read(touched))), touched)
+            stored = self.keys().intersection(changes.agg(F.collect_set(key)).first()[0])
+            merged = merge(changes.unionByName(self.read(stored))) if stored else changes
+            self.overwrite_keys(batch_id, merged.hint("rebalance", *self._partition_by), stored)
         finally:
             changes.unpersist()
 
+    def append(
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        drop: Collection[str] = (),
+        merge: Merge = lambda rows: rows,
+        note: Note | None = None,
+    ) -> None:
+        """In one step, drop the stored rows of some keys and add `merge(rows)`.
+
+        To keep the files few, the rows of recent batches now and then go through `merge` as well
+        and are written anew: of the last four often, of longer spans rarely.
+        """
+        remaining = [part for part in self._parts() if part.key not in drop]
+        span = max((span for span in GATHER_SPANS if batch_id % span == 0), default=0)
+        oldest = 0 if span == GATHER_SPANS[-1] else batch_id - span + 1
+        recent = [part for part in remaining if part.batch_id >= oldest]
+        per_key = Counter(part.key for part in recent)
+        gathered = {part for part in recent if per_key[part.key] > 1}
+        merged = merge(rows.select(self.columns).unionByName(self._read_parts(gathered)))
+        self._commit(batch_id, merged, lambda written: sorted({*remaining} - gathered), note)
+
     def _commit(
         self,
         batch_id: int,
         rows: DataFrame,
-        replaced: Callable[[list[str]], Collection[str]],
-        note: Note | None,
+        kept: Callable[[Collection[str]], list[_Part]],
+        note: Note | None = None,
     ) -> None:
+        """Store a batch. `kept` gets the keys that were written and gives the parts that stay."""
         if self.has(batch_id):
             return
         staged = self._stage(rows, self._partition_by)
         written = staged.partition_values(self._partition_by[0]) if self._partition_by else [""]
-        dropped = replaced(written)
-        added = [[batch_id, key] for key in written]
-        parts = [part for part in self._newest()["parts"] if part[1] not in dropped] + added
+        added = [_Part(batch_id, key) for key in written]
+        parts = kept(written) + added
         self._publish(staged, batch_id, parts=parts, note=note or {})
 
         for folder in self._folders_of(batch_id, added):
@@ -197,14 +220,20 @@ class StateTable(_BatchFolders):
         stored = self.batch_ids()
         return self._record(stored[-1]) if stored else {"parts": [], "note": {}}
 
-    def _part(self, batch_id: int, key: str) -> Folder:
-        batch = self._batch(batch_id)
-        return batch / f"{self._partition_by[0]}={key}" if self._partition_by else batch
+    def _parts(self) -> list[_Part]:
+        return [_Part(*part) for part in self._newest()["parts"]]
+
+    def _read_parts(self, parts: Iterable[_Part]) -> DataFrame:
+        return self._read([self._folder_of(part) for part in parts])
+
+    def _folder_of(self, part: _Part) -> Folder:
+        batch = self._batch(part.batch_id)
+        return batch / f"{self._partition_by[0]}={part.key}" if self._partition_by else batch
 
-    def _folders_of(self, batch_id: int, parts: list[list]) -> list[Folder]:
+    def _folders_of(self, batch_id: int, parts: list[_Part]) -> list[Folder]:
         """The folders of these parts, of the batches that hold them, and of one more batch."""
-        batches = {batch_id} | {holder for holder, _ in parts}
-        return [*map(self._batch, batches), *(self._part(*part) for part in parts)]
+        batches = {batch_id} | {part.batch_id for part in parts}
+        return [*map(self._batch, batches), *map(self._folder_of, parts)]
 
 
 class ExpiringTable:
@@ -233,7 +262,7 @@ class ExpiringTable:
         """Move the time on to `now`, and add those of the rows that are alive then."""
         width, oldest = max(1, self._lifetime // self._SLOTS), now - self._lifetime
         expired = {slot for slot in self._table.keys() if int(slot) < oldest // width}
-        crowded = self._table.crowded_keys() - expired
         alive = rows.where(self._time >= oldest).withColumn("slot", floor_div(self._time, width))
-        written = alive.select(self._table.columns).unionByName(self._table.read(crowded))
-        self._table.commit(batch_id, written.hint("rebalance", "slot"), expired | crowded, {"now": now})
+        self._table.append(
+            batch_id, alive, expired, lambda rows: rows.hint("rebalance", "slot"), {"now": now}
+        )

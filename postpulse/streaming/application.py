@@ -92,7 +92,7 @@ class Application:
         )
 
     def dashboard(self) -> DataFrame:
-        """`board_panels`, and the panel `map` with the number and `color` of each class's markers."""
+        """`board_panels`, and the panel `map` with each class's markers and their `color`."""
         classes = self.markers.read().groupBy(F.col("sentiment").alias("label"), "color")
         legend = classes.agg(F.count("*").alias("n"), F.lit("map").alias("panel"))
         return self.board_panels().unionByName(legend, allowMissingColumns=True)

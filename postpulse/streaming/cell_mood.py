@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.functions import clock, polarity
+from postpulse.functions import clock
 from postpulse.functions.basic import floor_div
+from postpulse.functions.polarity import MILD, NEGATIVE, POSITIVE, mean_of_decimals
 from postpulse.operators.ordering import number_rows, top_per_group, with_preceding
 from postpulse.settings import HOUR
 from postpulse.sources.folders import Folder
@@ -39,20 +40,22 @@ class CellWindows:
         )
         self._table = StateTable(folder, schema, ("utc_day",))
 
-    def start(self, runner: Runner, markers: DataFrame, patience: timedelta = HOUR) -> StreamingQuery:
+    def start(
+        self, runner: Runner, markers: DataFrame, patience: timedelta = HOUR
+    ) -> StreamingQuery:
         """Follow a stream of markers. A window stays open until `patience` after its end."""
         window = F.window("msg_ts", clock.interval(self._length), clock.interval(self._slide))
-        label = F.col("sentiment")
         updates = (
             markers.withWatermark("msg_ts", clock.interval(patience))
             .groupBy(window, *_CELL)
             .agg(
                 F.count("*").alias("n"),
-                polarity.mean_of_decimals(F.sum("exact_polarity"), F.count("*")).alias("mean_polarity"),
-                F.count_if(label.isin(polarity.POSITIVE, polarity.VERY_POSITIVE)).alias("n_positive"),
-                F.count_if(label.isin(polarity.NEGATIVE, polarity.VERY_NEGATIVE)).alias("n_negative"),
+                mean_of_decimals(F.sum("exact_polarity"), F.count("*")).alias("mean_polarity"),
+                F.count_if(F.col("sentiment").endswith(POSITIVE)).alias("n_positive"),
+                F.count_if(F.col("sentiment").endswith(NEGATIVE)).alias("n_negative"),
             )
-            .withColumns({"window_end": F.col("window.end"), "utc_day": clock.utc_day("window.end")})
+            .withColumn("window_end", F.col("window.end"))
+            .withColumn("utc_day", clock.utc_day("window_end"))
             .drop("window")
         )
 
@@ -80,7 +83,7 @@ class MoodAlerts:
     was before. An event is thus just such a verdict that differs from the previous one.
     """
 
-    def __init__(self, folder: Folder, depth: int = 5, threshold: float = polarity.MILD) -> None:
+    def __init__(self, folder: Folder, depth: int = 5, threshold: float = MILD) -> None:
         if not 1 <= depth <= ROWS_PER_STRETCH or threshold < 0:
             raise ValueError(f"depth must lie in [1, {ROWS_PER_STRETCH}] and threshold from 0 up")
         self._depth = depth
@@ -110,24 +113,26 @@ class MoodAlerts:
         if self._latest.has(batch_id):
             return
         rows = self._latest.read().unionByName(markers, allowMissingColumns=True)
-        judged = materialize(self._with_verdicts(number_rows(rows, _CELL, ["msg_ts", "msg_id"], "seq")))
+        numbered = number_rows(rows, _CELL, ["msg_ts", "msg_id"], "seq")
+        judged = materialize(self._with_verdicts(numbered))
         verdicts = judged.where(F.col("verdict").isNotNull())
-
-        compared = with_preceding(verdicts, _CELL, ["seq"], F.max, F.struct("seq", "verdict"), "before")
-        events = compared.where(F.col("verdict") != F.coalesce("before.verdict", F.lit(False))).where(
-            F.col("on_alert").isNull()
-        ).withColumns(
-            {
-                "event": F.when(F.col("verdict"), "raised").otherwise("cleared"),
-                "mean_polarity": (F.col("total") / self._depth).cast("double"),
-            }
-        )
-        self._events.append(batch_id, events.select(self._events.columns))
+        self._events.append(batch_id, self._turns(verdicts).select(self._events.columns))
 
         states = verdicts.groupBy(_CELL).agg(F.max_by("verdict", "seq").alias("on_alert"))
         latest = top_per_group(judged.drop("on_alert"), _CELL, [F.desc("seq")], self._depth)
         carried = latest.join(states, _CELL, "left").fillna({"on_alert": False})
-        self._latest.commit(batch_id, carried.select(self._latest.columns))
+        self._latest.overwrite(batch_id, carried.select(self._latest.columns))
+
+    def _turns(self, verdicts: DataFrame) -> DataFrame:
+        """The new markers whose verdict differs from the one before. A cell starts calm."""
+        numbered_verdict = F.struct("seq", "verdict")
+        return (
+            with_preceding(verdicts, _CELL, ["seq"], F.max, numbered_verdict, "before")
+            .where(F.col("on_alert").isNull())
+            .where(F.col("verdict") != F.coalesce("before.verdict", F.lit(False)))
+            .withColumn("event", F.when(F.col("verdict"), "raised").otherwise("cleared"))
+            .withColumn("mean_polarity", (F.col("total") / self._depth).cast("double"))
+        )
 
     def _with_verdicts(self, numbered: DataFrame) -> DataFrame:
         """Add the `total` of the latest polarities, and the `verdict`: on alert, calm or null.
@@ -135,7 +140,8 @@ class MoodAlerts:
         A cell's rows are cut into stretches. The last few of each are also lent to the next.
         """
         seq, total = F.col("seq"), F.col("total")
-        own, lent_to = floor_div(seq, ROWS_PER_STRETCH), floor_div(seq + self._depth - 1, ROWS_PER_STRETCH)
+        own = floor_div(seq, ROWS_PER_STRETCH)
+        lent_to = floor_div(seq + self._depth - 1, ROWS_PER_STRETCH)
         latest = Window.partitionBy(*_CELL, "stretch").orderBy(seq).rowsBetween(1 - self._depth, 0)
         decisive = (seq >= self._depth) & (F.abs(total) > self._limit)
         return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from postpulse.operators.ordering import with_preceding
 from postpulse.settings import DAY, LIVE_BOARD, BoardSpec
 from postpulse.sources.folders import Folder
 from postpulse.sources.scratch import materialize_with
-from postpulse.sources.stores import AppendLog, ExpiringTable
+from postpulse.sources.stores import AppendLog, ExpiringTable, Note
 from postpulse.streaming.runner import Runner
 
 FILTER_JOB = "redeliveries"
@@ -100,28 +100,28 @@ def start_late_report(
     they fall into different batches. So each batch notes its last instant of arrival, and the
     newest time of a post both before and through that instant.
     """
-    time, arrival = F.col("time"), F.col("arrival")
+    window_end = clock.tick_after(F.timestamp_micros("newest"), spec.slide)
+    behind = F.unix_micros(window_end) - F.col("time")
+    status = F.when(behind > clock.micros(spec.length), "expired").otherwise("late")
 
     def report(rows: DataFrame, batch_id: int) -> None:
-        noted = {name: F.lit(value).cast("long") for name, value in output.note(batch_id - 1).items()}
         seen = rows.select("arrival", "time")
-        if noted:
-            earlier = F.stack(F.lit(2), noted["last"] - 1, noted["before"], noted["last"], noted["through"])
-            seen = seen.union(rows.sparkSession.range(1).select(earlier).dropna())
+        if note := output.note(batch_id - 1):
+            seen = seen.union(_noted_arrivals(rows.sparkSession, note))
         instants = seen.groupBy("arrival").agg(F.max("time").alias("time"))
-        clocks = Lookup.of(with_preceding(instants, [], ["arrival"], F.max, time, "newest"))
-        note = clocks.rows.agg(
-            F.max(arrival).alias("last"), F.max("newest").alias("before"), F.max(time).alias("through")
-        ).first()
-
-        window_end = clock.tick_after(F.timestamp_micros("newest"), spec.slide)
-        behind = F.unix_micros(window_end) - time
-        status = F.when(behind > clock.micros(spec.length), "expired").when(
-            behind > clock.micros(spec.slide), "late"
+        clocks = Lookup.of(
+            with_preceding(instants, [], ["arrival"], F.max, F.col("time"), "newest"),
+            last=F.max("arrival"),
+            before=F.max("newest"),
+            through=F.max("time"),
         )
-        judged = clocks.select("arrival", "newest").join_to(rows, ["arrival"])
-        late = judged.withColumns({"window_end": window_end, "status": status}).dropna(subset="status")
-        output.append(batch_id, late.select(output.columns), note.asDict())
+        late = (
+            clocks.select("arrival", "newest")
+            .join_to(rows, ["arrival"])
+            .where(behind > clock.micros(spec.slide))
+            .withColumns({"window_end": window_end, "status": status})
+        )
+        output.append(batch_id, late.select(output.columns), clocks.measured)
 
     timed = posts.select(
         "post_id",
@@ -131,3 +131,9 @@ def start_late_report(
         F.unix_micros(F.least("ts", "received_at")).alias("time"),
     )
     return runner.start(LATE_JOB, timed, report)
+
+
+def _noted_arrivals(spark: SparkSession, note: Note) -> DataFrame:
+    """Up to two rows of `arrival` and `time` that stand in for all earlier batches."""
+    last, before, through = (F.lit(note[key]).cast("long") for key in ("last", "before", "through"))
+    return spark.range(1).select(F.stack(F.lit(2), last - 1, before, last, through)).dropna()

@@ -49,8 +49,10 @@ def frame_log(folder: Folder) -> AppendLog:
     return AppendLog(folder, "topic STRING, msg_id BIGINT, frame STRING")
 
 
-def start_relay(runner: Runner, topics: TopicSource, topic: str, frames: AppendLog) -> StreamingQuery:
-    """Frame each message of a topic for browsers, unparsed. Values that are not text are skipped."""
+def start_relay(
+    runner: Runner, topics: TopicSource, topic: str, frames: AppendLog
+) -> StreamingQuery:
+    """Frame each message of a topic for browsers, unparsed. What is not text is skipped."""
     framed = topics.subscribe(topic, group="relay").select(
         "topic", "msg_id", event_frame(utf8_text("msg_value")).alias("frame")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,12 +30,13 @@ class HourlyCounts:
         self._table = StateTable(folder, schema, ("utc_day",))
 
     def start(self, runner: Runner, posts: DataFrame) -> StreamingQuery:
-        """Add each batch to the counts of its own hours, however old. Other days are not touched."""
+        """Add each batch to the counts of its own hours, however old. Only its days change."""
 
         def add(rows: DataFrame, batch_id: int) -> None:
             hour = clock.period_start("ts", HOUR).alias("hour_start")
             tokens = token_rows(rows, clock.utc_day("ts").alias("utc_day"), hour)
-            self._table.upsert(batch_id, self._summed(tokens.withColumn("n", F.lit(1))), self._summed)
+            counts = self._summed(tokens.withColumn("n", F.lit(1)))
+            self._table.upsert(batch_id, counts, self._summed)
 
         return runner.start(COUNTS_JOB, posts.select("ts", "text"), add)
 
@@ -79,24 +80,27 @@ class HashtagWaves:
         if now is None or self._open.has(batch_id):
             return
         # No gap fits inside a period of its own length, so each period's uses are one piece.
-        pieces = (
-            token_rows(posts, "ts", kinds=(HASHTAG,))
-            .groupBy("token", clock.period_index("ts", self._gap).alias("period"))
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n"))
-            .drop("period")
+        uses = token_rows(posts, "ts", kinds=(HASHTAG,)).withColumns(
+            {"first_ts": F.col("ts"), "last_ts": F.col("ts"), "n": F.lit(1)}
         )
+        pieces = self._fused(uses, clock.period_index("ts", self._gap))
         waves = materialize(self._joined(pieces.unionByName(self._open.read())))
         over = clock.shift("last_ts", self._gap + self._patience) < clock.instant(now)
         self._closed.append(batch_id, waves.where(over))
-        self._open.commit(batch_id, waves.where(~over))
+        self._open.overwrite(batch_id, waves.where(~over))
 
     def _joined(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("token").orderBy("first_ts")
         reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = pieces.withColumn(
-            "starts", F.col("first_ts") > clock.shift(reached, self._gap)
-        ).withColumn("wave", F.count_if("starts").over(in_order))
-        waves = numbered.groupBy("token", "wave").agg(
-            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n").alias("n")
+        marked = pieces.withColumn("starts", F.col("first_ts") > clock.shift(reached, self._gap))
+        numbered = marked.withColumn("wave", F.count_if("starts").over(in_order))
+        return self._fused(numbered, F.col("wave"))
+
+    @staticmethod
+    def _fused(pieces: DataFrame, group: Column) -> DataFrame:
+        fused = pieces.groupBy("token", group.alias("group")).agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("n").alias("n"),
         )
-        return waves.drop("wave")
+        return fused.drop("group")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,24 +48,22 @@ class TokenWindow:
         if end is None:
             return
         passed = {slot for slot in self._waiting_slots() if int(slot) < end // self._slot_micros}
-        rewritten = passed | self._ledger.crowded_keys()
-        entries = self._entries(posts, time, end).unionByName(self._ledger.read(rewritten).drop("slot"))
-        slot = F.coalesce(floor_div("due", self._slot_micros).cast("string"), F.lit(_SETTLED))
-        merged = (
-            entries.groupBy("kind", "token", F.when(F.col("due") > end, F.col("due")).alias("due"))
-            .agg(F.sum("n").alias("n"))
-            .where(F.col("n") != 0)
-            .withColumn("slot", slot)
-            .sortWithinPartitions("slot", "due")
+        entries = self._entries(posts, time, end).unionByName(
+            self._ledger.read(passed), allowMissingColumns=True
         )
-        self._ledger.commit(batch_id, merged, rewritten, {"end": end})
+        self._ledger.append(batch_id, entries, passed, partial(self._settle, end=end), {"end": end})
 
     def totals(self) -> DataFrame:
         """`kind`, `token` and `n` for every token in the window."""
         end = self.end() or 0
         reached = {slot for slot in self._waiting_slots() if int(slot) <= end // self._slot_micros}
-        due = self._ledger.read(reached | {_SETTLED}).where(F.col("due").isNull() | (F.col("due") <= end))
-        return due.groupBy("kind", "token").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+        return (
+            self._ledger.read(reached | {_SETTLED})
+            .where(F.col("due").isNull() | (F.col("due") <= end))
+            .groupBy("kind", "token")
+            .agg(F.sum("n").alias("n"))
+            .where(F.col("n") > 0)
+        )
 
     def _waiting_slots(self) -> set[str]:
         return self._ledger.keys() - {_SETTLED}
@@ -76,3 +76,14 @@ class TokenWindow:
             F.struct(F.unix_micros(leaves).alias("due"), F.lit(-1).alias("n")),
         )
         return token_rows(inside, time, kinds=self._kinds).select("kind", "token", F.inline(both))
+
+    def _settle(self, entries: DataFrame, end: int) -> DataFrame:
+        """Sum up the entries and give each its slot. Those that are due lose their time."""
+        slot = F.coalesce(floor_div("due", self._slot_micros).cast("string"), F.lit(_SETTLED))
+        return (
+            entries.groupBy("kind", "token", F.when(F.col("due") > end, F.col("due")).alias("due"))
+            .agg(F.sum("n").alias("n"))
+            .where(F.col("n") != 0)
+            .withColumn("slot", slot)
+            .sortWithinPartitions("slot", "due")
+        )

@@ -32,7 +32,8 @@ class TopicMatch:
         self._runner = runner
         self._tolerance = tolerance
         self._log = AppendLog(
-            folder, "post_id BIGINT, all_msg_id BIGINT, geo_msg_id BIGINT, status STRING, lag_us BIGINT"
+            folder,
+            "post_id BIGINT, all_msg_id BIGINT, geo_msg_id BIGINT, status STRING, lag_us BIGINT",
         )
 
     def start(self, all_posts: DataFrame, point_posts: DataFrame) -> StreamingQuery:

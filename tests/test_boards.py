@@ -73,7 +73,7 @@ def test_history_refuses_to_copy_counts_into_thousands_of_windows(posts):
 
 
 def test_a_window_holds_its_start_but_not_its_end(spark):
-    rows = [post(1, "#old", -0.001), post(2, "#b #a", 0), post(3, "#b", DAY - 1), post(4, "#c", DAY)]
+    rows = [post(1, "#old", -0.001), post(2, "#b #a"), post(3, "#b", DAY - 1), post(4, "#c", DAY)]
     window = boards.last_window(frame(spark, "posts", rows), window_end=at(DAY))
     assert values(boards.leaderboard(window, HASHTAG)) == [(DAY, 1, "#b", 2), (DAY, 2, "#a", 1)]
 

@@ -70,8 +70,8 @@ def test_authors_behind_the_hourly_boards(spark, data_dir):
     tokens = token_rows(inputs.all_posts(spark, data_dir), "ts", author)
     uses = grouped(values(tokens, "token", "ts", "author"), 1)
     found = values(trends.approx_rolling_reach(spark, data_dir))
-    entries = values(trends.leaderboard_history(spark, data_dir), "window_end", "kind", "token", "n")
-    assert [row[:4] for row in found] == entries
+    boards = trends.leaderboard_history(spark, data_dir)
+    assert [row[:4] for row in found] == values(boards, "window_end", "kind", "token", "n")
     for end, _, token, _, estimate in found:
         authors = {name for ts, name in uses[(token,)] if end - DAY <= ts < end} - {None}
         assert estimate == pytest.approx(len(authors), rel=0.03)

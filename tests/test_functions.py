@@ -164,7 +164,8 @@ def test_numbers_on_the_wire(spark):
 def test_decoding_undoes_encoding(spark, wire_format, points):
     feed = [(lon, lat, -0.78, "very negative") for lon, lat in points]
     rows = spark.createDataFrame(feed, list(wire.FEED_FIELDS))
-    decoded = decode_feed(rows.select(wire.encode_feed(wire_format).alias("msg_value")), wire_format)
+    messages = rows.select(wire.encode_feed(wire_format).alias("msg_value"))
+    decoded = decode_feed(messages, wire_format)
     assert values(decoded.where("is_marker"), *wire.FEED_FIELDS) == sorted(feed)
 
 

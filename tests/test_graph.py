@@ -19,15 +19,17 @@ def exact_page_rank(edges, damping=0.85):
         weights[index[target], index[source]] = n
     weights[:, weights.sum(axis=0) == 0] = 1
     system = np.eye(len(nodes)) - damping * weights / weights.sum(axis=0)
-    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes)))))
+    jumps = np.full(len(nodes), (1 - damping) / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(system, jumps)))
 
 
 def test_components_of_a_long_chain_a_star_and_small_islands(spark, many_partitions):
     groups = [range(600), range(1000, 1300), range(2000, 2002), range(3000, 3003)]
     links = [(n, n + 1) for n in groups[0][:-1]] + [(n, 1000) for n in groups[1][1:]]
     links += [(2000, 2001), (2001, 2000), (3000, 3001), (3001, 3002), (3002, 3000)]
+    components = graph.connected_components(spark.createDataFrame(links, ["a", "b"]))
     found = defaultdict(list)
-    for node, component in values(graph.connected_components(spark.createDataFrame(links, ["a", "b"]))):
+    for node, component in values(components):
         found[component].append(node)
     assert sorted(found.values()) == [list(group) for group in groups]
 
@@ -41,12 +43,17 @@ def test_roots_and_depths_of_deep_trees(spark):
     assert values(rooted, "token", "node", "root", "depth") == expected
 
 
-def test_nearest_goals_have_no_limit_on_hops_and_break_ties_by_name(spark):
-    chain = [(n + 1, n) for n in range(1, 20)]
-    others = [(50, 1), (50, 0), (0, 1), (1, 60), (70, 71), (71, 70)]
-    edges = spark.createDataFrame(chain + others, "source INT, target INT")
+@pytest.mark.parametrize(("length", "tail_edges"), [(6, 0), (3000, graph.TAIL_EDGES)])
+def test_nearest_goals_have_no_limit_on_hops(spark, monkeypatch, length, tail_edges):
+    monkeypatch.setattr(graph, "HOPS_PER_PRUNING", 2)
+    monkeypatch.setattr(graph, "TAIL_EDGES", tail_edges)
+    # The even nodes form a chain to goal 0, the odd ones to goal 1. The last has both as near.
+    last = 2 * length
+    chains = [(n + 2, n) for n in range(last - 1)] + [(n, n + 2) for n in range(last - 2)]
+    others = [(last, last - 1), (0, 1), (1, -1), (-2, -3), (-3, -2)]
+    edges = spark.createDataFrame(chains + others, "source INT, target INT")
     reached = graph.nearest_goals(edges, spark.createDataFrame([(0,), (1,)], "node INT"))
-    expected = [(0, 0, 0), *((n, n - 1, 1) for n in range(1, 21)), (50, 1, 0)]
+    expected = [(n, n // 2, n % 2) for n in range(last + 1)]
     assert values(reached, "node", "hops", "goal") == expected
 
 

@@ -51,10 +51,10 @@ def test_bayes_scores_texts_of_any_length(spark, folder, request, large_vocabula
 
 def test_learned_weights_follow_the_lean_and_separate_the_classes(spark, week_dir, tmp_path):
     learned = values(learning.learned_lexicon(spark, week_dir, str(tmp_path)))
-    stored = values(training_reviews(read_table(spark, week_dir, "film_reviews")), "text", "positive")
+    stored = training_reviews(read_table(spark, week_dir, "film_reviews"))
     reviews = [
         (set(re.findall("[a-z']+", body.encode("ascii", "ignore").decode().lower())), positive)
-        for body, positive in stored
+        for body, positive in values(stored, "text", "positive")
     ]
     base = np.mean([positive for _, positive in reviews])
     weights, leans = {}, {}
@@ -161,8 +161,6 @@ def test_forecasts_beat_repeating_the_last_board_on_held_out_hours(spark, week_d
 def test_a_forecast_does_not_see_its_own_hour(spark):
     steady = [post(hour, "#a #a #b", hour * HOUR) for hour in range(60)]
     surprise = post(99, "#new #b " * 50, 59 * HOUR + 1)
-    without, surprised = (
-        values(board_forecasts(frame(spark, "posts", rows))) for rows in (steady, [*steady, surprise])
-    )
-    assert without == surprised
+    without = values(board_forecasts(frame(spark, "posts", steady)))
+    assert values(board_forecasts(frame(spark, "posts", [*steady, surprise]))) == without
     assert without[-2][:4] == (60 * HOUR, 1, "#a", pytest.approx(48, abs=0.1))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from postpulse.operators.boards import as_rows
 from postpulse.operators.markers import read_markers
 from postpulse.plans import catalog
+from postpulse.sources import stores
 from postpulse.sources.replay import await_all, replay
-from postpulse.sources.stores import AppendLog, StateTable
+from postpulse.sources.stores import AppendLog
 from postpulse.sources.tables import read_table, stream_table
 from postpulse.sources.topics import FileTopics, RecordedTopics
 from postpulse.streaming import boards, cell_mood, deliveries, enrichment, serving, token_history
@@ -46,7 +47,7 @@ class CrashingRunner(Runner):
 
 @pytest.fixture
 def runner(folder, monkeypatch):
-    monkeypatch.setattr(StateTable, "CROWDED", 2)
+    monkeypatch.setattr(stores, "GATHER_SPANS", (2,))
     return CrashingRunner(folder / "workspace", refresh=None)
 
 
@@ -97,7 +98,8 @@ def test_event_time_boards(play, expect, runner, folder):
 
 def test_enriched_posts(play, expect, runner, folder, scorer):
     output = enrichment.enriched_log(folder / "enriched")
-    play("topic_messages", lambda log: enrichment.start_place_posts(runner, topic(log), scorer, output))
+    start = partial(enrichment.start_place_posts, runner, scorer=scorer, output=output)
+    play("topic_messages", lambda log: start(topic(log)))
     expect("place_posts_live", output.read())
 
 
@@ -119,7 +121,10 @@ def test_hourly_counts(play, expect, runner, folder):
 
 def test_recent_feed(play, expect, runner, folder, scorer):
     feed, emitted = serving.RecentFeed(folder / "recent"), []
-    emit = lambda window, _: emitted.append(window.count())
+
+    def emit(window, batch_id):
+        emitted.append(window.count())
+
     play("posts", lambda posts: feed.start(runner, posts, scorer, emit))
     assert expect("recent_sentiment", feed.read()) == emitted[-1] > 0
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from postpulse.archive import AreaArchive, FeedArchive, PostArchive
 from postpulse.functions import clock
+from postpulse.sources import stores
 from postpulse.sources.folders import CHECKPOINT_SETTING, scratch_folder, scratch_scope
 from postpulse.sources.scratch import materialize
 from postpulse.sources.stores import AppendLog, ExpiringTable, StateTable
@@ -20,7 +21,7 @@ SCHEMA = "n BIGINT, key STRING"
 
 
 def keyed(spark, n, *keys):
-    return spark.range(n, n + 1, numPartitions=1).toDF("n").withColumn("key", F.explode(F.lit(list(keys))))
+    return spark.range(n, n + 1, 1, 1).select("id", F.explode(F.lit(list(keys)))).toDF("n", "key")
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark, tmp_path):
@@ -55,8 +56,8 @@ def test_a_log_takes_each_batch_once_and_never_half(spark, folder):
 
 def test_a_state_table_replaces_only_the_named_keys(spark, folder):
     table = StateTable(folder, SCHEMA, ("key",))
-    table.commit(0, keyed(spark, 0, "a", "b", "c"))
-    table.commit(1, keyed(spark, 1, "a", "d"), replace={"b"})
+    table.overwrite(0, keyed(spark, 0, "a", "b", "c"))
+    table.append(1, keyed(spark, 1, "a", "d"), drop={"b"})
     table.overwrite_keys(2, keyed(spark, 2, "c"))
     table.overwrite_keys(2, keyed(spark, 9, "a"))
     reopened = StateTable(folder, SCHEMA, ("key",))
@@ -66,7 +67,7 @@ def test_a_state_table_replaces_only_the_named_keys(spark, folder):
 
 
 def test_a_state_table_removes_only_its_own_replaced_folders(spark, folder):
-    StateTable(folder, SCHEMA, ("key",)).commit(0, keyed(spark, 0, "a"))
+    StateTable(folder, SCHEMA, ("key",)).overwrite(0, keyed(spark, 0, "a"))
     table = StateTable(folder, SCHEMA, ("key",), grace=1)
     table.overwrite_keys(1, keyed(spark, 1, "a", "kept"))
     for batch_id in (2, 3, 4):
@@ -76,8 +77,18 @@ def test_a_state_table_removes_only_its_own_replaced_folders(spark, folder):
     assert values(table.read()) == [(1, "kept"), (4, "a")]
 
 
+def test_appending_gathers_small_batches_and_loses_no_rows(spark, folder, monkeypatch):
+    monkeypatch.setattr(stores, "GATHER_SPANS", (3, 9))
+    table, files = StateTable(folder, SCHEMA, ("key",)), []
+    for batch_id in range(11):
+        table.append(batch_id, keyed(spark, batch_id, "a"), merge=lambda rows: rows.coalesce(1))
+        files.append(len(table.read().inputFiles()))
+    assert files == [1, 2, 3, 2, 3, 4, 3, 4, 5, 1, 2]
+    assert values(table.read()) == [(n, "a") for n in range(11)]
+
+
 def test_an_expiring_table_forgets_and_stays_small(spark, folder, monkeypatch):
-    monkeypatch.setattr(StateTable, "CROWDED", 2)
+    monkeypatch.setattr(stores, "GATHER_SPANS", (3, 9))
     table = ExpiringTable(folder, "time TIMESTAMP", "time", timedelta(seconds=16))
     seconds = [0, 1, 2, 3, 10, 17, 18, 100, 101, 102, 103]
     for batch_id, second in enumerate(seconds):
@@ -131,5 +142,6 @@ def test_an_area_is_read_alone_and_unusable_ones_are_reported(spark, folder, cap
     archive.route(frame(spark, "posts", posts), frame(spark, "areas", areas))
     assert values(archive.read(), "area_id", "post_id") == [(-2, 1), (-2, 2), (1, 1)]
     assert all("area_id=1/" in name for name in archive.read(1).inputFiles())
-    assert values(archive.unusable(), "area_id", "fault") == [(3, "swapped_sides"), (4, "missing_side")]
+    faults = values(archive.unusable(), "area_id", "fault")
+    assert faults == [(3, "swapped_sides"), (4, "missing_side")]
     assert "2 areas have an unusable box" in caplog.text

@@ -26,7 +26,8 @@ def test_a_file_topic_delivers_a_repeated_batch_once(spark, folder, runner):
         topics.publish("news", batch_id, one_message(spark, "é\r\n"))
         await_all(start_relay(runner, topics, "news", frames))
     assert values(frames.read(), "topic", "frame") == [("news", "data:é\r\n\n\n")] * 2
-    assert len(set(values(frames.read(), "msg_id")) & set(values(topics.read("news"), "msg_id"))) == 2
+    ids = values(frames.read(), "msg_id")
+    assert ids == values(topics.read("news"), "msg_id") and len(set(ids)) == 2
 
 
 def test_starting_at_the_latest_skips_only_what_came_before_the_first_start(spark, folder, runner):
