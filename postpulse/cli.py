@@ -6,7 +6,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -41,7 +43,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one ready-made job, and show or store its result."""
-    result = catalog.jobs()[args.job](spark, args.data)
+    job = catalog.jobs()[args.job]
+    if args.workspace:
+        if "workspace" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} stores nothing and takes no workspace; use --output")
+        job = partial(job, workspace=args.workspace)
+    result = job(spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -67,7 +74,8 @@ def live(spark: SparkSession, args: argparse.Namespace) -> None:
         chosen,
         http_receiver(args.dashboard) if args.dashboard else None,
     )
-    application.run(stream_feed_files(spark, args.feed) if args.feed else None)
+    with suppress(KeyboardInterrupt):
+        application.run(stream_feed_files(spark, args.feed) if args.feed else None)
 
 
 def boards(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,6 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(run, data="folder of Parquet tables")
     options.add_argument("job", choices=catalog.jobs(), metavar="JOB", help="see `list`")
     options.add_argument("--output", help="new folder for the result as Parquet")
+    options.add_argument("--workspace", help="folder in which the job keeps its state between runs")
     _add_live_options(command(live, workspace="folder for checkpoints, state and outputs"))
     command(boards, workspace="workspace of the live application")
     command(backfill, feed="feed files", archive="archive folder", load="name of this load")

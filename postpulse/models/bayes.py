@@ -62,12 +62,15 @@ class BayesModel:
         self._table.overwrite(self._table.next_batch_id(), words, note={"prior": prior})
         return self
 
+    def is_trained(self) -> bool:
+        """Whether the folder holds a model."""
+        return bool(self._table.note())
+
     def prior(self) -> float:
         """The probability of the positive class before any word is seen."""
-        note = self._table.note()
-        if not note:
+        if not self.is_trained():
             raise FileNotFoundError(f"no model is stored in {self._table.folder.path}")
-        return note["prior"]
+        return self._table.note()["prior"]
 
     def words(self) -> DataFrame:
         """Each `word` with its occurrences and its probability in either class, and the prior."""

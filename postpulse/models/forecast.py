@@ -41,12 +41,11 @@ def board_forecasts(
         "earlier": (4, hours - 1),
         "leaving": (hours, hours),
     }
-    counts, span = materialize_with(
-        period_counts(posts, spec, (HASHTAG,)),
-        first=F.coalesce(F.min("period"), F.lit(0)),
-        last=F.coalesce(F.max("period"), F.lit(0)),
+    counts, seen = materialize_with(
+        period_counts(posts, spec, (HASHTAG,)), hours=F.sort_array(F.collect_set("period"))
     )
-    split = span["first"] + math.ceil(training_share * (span["last"] - span["first"]))
+    busy_hours = seen["hours"] or [0]
+    split, last = busy_hours[math.ceil(training_share * (len(busy_hours) - 1))], busy_hours[-1]
     hour, age = F.col("hour"), F.col("hour") - F.col("period")
 
     def summed(nearest: int, farthest: int) -> Column:
@@ -55,7 +54,7 @@ def board_forecasts(
     cases = materialize(
         counts.repartition("token")
         .withColumn("hour", F.explode(F.sequence("period", F.col("period") + hours)))
-        .where(hour <= span["last"])
+        .where(hour <= last)
         .groupBy("token", "hour")
         .agg(
             *(summed(*ages).alias(name) for name, ages in features.items()),
@@ -70,7 +69,7 @@ def board_forecasts(
     forecasts = known.where(hour >= split).withColumn("forecast_n", forecast_n)
     boards = top_per_group(forecasts, ["hour"], [F.desc("forecast_n"), "token"], spec.size)
 
-    finished, actual_n = hour < span["last"], F.col("staying") + F.col("coming")
+    finished, actual_n = hour < last, F.col("staying") + F.col("coming")
     judged = cases.where((hour >= split) & finished & (actual_n > 0))
     totals = judged.select("hour", "token", actual_n.alias("n"))
     actual = top_tokens(totals, ["hour"], spec.size).withColumnRenamed("rank", "actual_rank")

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import plain_words
 from postpulse.models.bayes import class_sizes, training_reviews
+from postpulse.sources.folders import Folder
 from postpulse.sources.lexicon import POLAR
+from postpulse.sources.stores import StateTable
+from postpulse.sources.tables import SCHEMAS
 
 _NEUTRAL_REVIEWS = 2
 
@@ -40,3 +43,8 @@ def learn_weights(reviews: DataFrame, lexicon: DataFrame, min_reviews: int = 5)
 def as_lexicon(weights: DataFrame) -> DataFrame:
     """Learned weights as a table that `LexiconScorer` takes."""
     return weights.select("word", F.lit(POLAR).alias("role"), "weight")
+
+
+def lexicon_store(folder: Folder) -> StateTable:
+    """A store for a lexicon, which a new one replaces in one step."""
+    return StateTable(folder, SCHEMAS["lexicon"])

@@ -43,7 +43,8 @@ def with_preceding(
 
     `aggregate` is `F.sum`, `F.min` or `F.max`, and `order` must leave no ties. The rows are cut
     into ranges of about equal size, so a large group spans many. Each range gets one extra row
-    that sums up the ranges before it, and is then worked through on its own.
+    that sums up the ranges before it, and is then worked through on its own. Only those extra
+    rows, at most one per shuffle partition, meet in one task.
     """
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())

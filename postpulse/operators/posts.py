@@ -1,6 +1,6 @@
 """Row-by-row work on posts: filtering, locating, enriching and cutting into words.
 
-Nothing here shuffles or keeps state, so every operator takes a table or a stream.
+Nothing here keeps state, so every operator takes a table or a stream.
 """
 
 from __future__ import annotations

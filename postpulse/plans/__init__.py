@@ -1,6 +1,11 @@
 """Ready-made jobs over a folder of tables.
 
 Each is a function of `(spark, data_dir)` that returns a DataFrame. Streaming jobs play the stored
-table through the live job and return what it wrote. The folder `sql` restates the exact ones in
-plain SQL, which the tests compare them with.
+table through the live code and return what that wrote.
+
+A job that stores anything also takes a `workspace`, a folder of its own. There it keeps its
+output, and a later run resumes with only the input that is new. Without one it starts afresh in
+scratch space.
+
+The folder `sql` restates the exact jobs in plain SQL, which the tests compare them with.
 """

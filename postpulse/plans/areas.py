@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.archive import AreaArchive
 from postpulse.operators import areas
 from postpulse.plans import inputs
-from postpulse.sources.folders import scratch_folder
+from postpulse.sources.folders import workspace_folder
 from postpulse.sources.tables import read_table
 
 
-def area_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_subscriptions(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """File each post under every watched area whose box and languages it matches."""
-    archive = AreaArchive(scratch_folder(spark, "area-posts"))
+    archive = AreaArchive(workspace_folder(spark, workspace))
     archive.route(inputs.all_posts(spark, data_dir), read_table(spark, data_dir, "areas"))
     return archive.read().select("area_id", "post_id", "matched_by")
 

@@ -11,7 +11,8 @@ from postpulse.operators.boards import as_rows
 from postpulse.operators.markers import decode_feed
 from postpulse.operators.pushes import polled_payloads
 from postpulse.plans import inputs
-from postpulse.sources.replay import await_all, replay_table
+from postpulse.settings import Settings
+from postpulse.sources.replay import await_all, replay_in_order
 from postpulse.sources.tables import read_table, stream_table
 from postpulse.sources.topics import FileTopics, RecordedTopics
 from postpulse.streaming.application import Application
@@ -20,24 +21,34 @@ from postpulse.streaming.runner import Runner
 from postpulse.streaming.serving import frame_log, start_relay
 
 
-def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
     """Run the whole application, from the raw feed through three topics to the boards and map."""
-    application = _application(spark, data_dir)
+    application = _application(spark, data_dir, workspace, settings)
     application.run(stream_table(spark, data_dir, "feed_lines"))
     return application.dashboard()
 
 
-def run_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_outputs(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
     """Run both boards and the sentiment feed together, with a stop and a restart on the way."""
-    application = _application(spark, data_dir)
-    replay_table(
-        spark,
-        data_dir,
-        "topic_messages",
+    application = _application(spark, data_dir, workspace, settings)
+    replay_in_order(
+        read_table(spark, data_dir, "topic_messages"),
         "msg_ts",
         lambda recording: application.start_analysis(RecordedTopics(recording)),
+        application.runner.inbox,
     )
-    published = decode_feed(application.topics.read(inputs.TOPICS.sentiment))
+    messages = application.topics.read(settings.topics.sentiment)
+    published = decode_feed(messages, settings.wire_format)
     classes = published.groupBy(F.col("sentiment").alias("label")).agg(
         F.count("*").alias("n"), F.lit("sentiment").alias("output")
     )
@@ -45,15 +56,19 @@ def run_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.unionByName(classes, allowMissingColumns=True)
 
 
-def _application(spark: SparkSession, data_dir: str) -> Application:
-    runner = Runner.for_replay(spark)
+def _application(
+    spark: SparkSession, data_dir: str, workspace: str | None, settings: Settings
+) -> Application:
+    runner = Runner.catching_up(spark, workspace)
     topics = FileTopics(runner.workspace / "topics")
-    return Application(runner, topics, inputs.word_list(spark, data_dir))
+    return Application(runner, topics, inputs.word_list(spark, data_dir), settings)
 
 
-def board_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_store_upsert(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Take in pushed boards and keep the last valid one of each kind."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.catching_up(spark, workspace)
     store = pushed_board_store(runner.workspace / "boards")
     await_all(start_push_intake(runner, stream_table(spark, data_dir, "board_pushes"), store))
     return as_rows(store.read()).select("kind", "rank", "token", "n", "push_id", "received_at")
@@ -64,9 +79,11 @@ def board_refresh_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return polled_payloads(read_table(spark, data_dir, "board_pushes"))
 
 
-def topic_relay_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_relay_frames(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Relay all three topics as event-stream frames for browsers."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.catching_up(spark, workspace)
     sources = {
         inputs.TOPICS.all_posts: inputs.post_topics_log(spark, data_dir),
         inputs.TOPICS.point_posts: inputs.post_topics_log(spark, data_dir),

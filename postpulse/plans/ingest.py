@@ -9,8 +9,8 @@ from postpulse.archive import FeedArchive, PostArchive
 from postpulse.functions import clock
 from postpulse.operators.decoding import decode_messages, typed_posts
 from postpulse.plans import inputs
-from postpulse.settings import DAY
-from postpulse.sources.folders import scratch_folder
+from postpulse.settings import DAY, Settings
+from postpulse.sources.folders import scratch_folder, workspace_folder
 from postpulse.sources.replay import await_all, split_rows
 from postpulse.sources.tables import read_table, stream_table
 from postpulse.sources.topics import FileTopics
@@ -18,21 +18,33 @@ from postpulse.streaming.collector import start_collector
 from postpulse.streaming.runner import Runner
 
 
-def ingest_all_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_all_posts(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
     """Publish the feed's English posts from inside the city fence, unchanged."""
-    return _collect_topic(spark, data_dir, inputs.TOPICS.all_posts)
+    return _collect_topic(spark, data_dir, workspace, settings, settings.topics.all_posts)
 
 
-def ingest_point_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_point_posts(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
     """Publish those of the city's English posts that come with coordinates, unchanged."""
-    return _collect_topic(spark, data_dir, inputs.TOPICS.point_posts)
+    return _collect_topic(spark, data_dir, workspace, settings, settings.topics.point_posts)
 
 
-def _collect_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    runner = Runner.for_replay(spark)
+def _collect_topic(
+    spark: SparkSession, data_dir: str, workspace: str | None, settings: Settings, topic: str
+) -> DataFrame:
+    runner = Runner.catching_up(spark, workspace)
     topics = FileTopics(runner.workspace / "topics")
     lines = stream_table(spark, data_dir, "feed_lines")
-    await_all(start_collector(runner, lines, topics, only=[topic]))
+    await_all(start_collector(runner, lines, topics, settings, only=[topic]))
     value = F.col("msg_value").cast("string").alias("value")
     return decode_messages(topics.read(topic), "post_id").select("topic", "post_id", value)
 
@@ -42,19 +54,24 @@ def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_posts(read_table(spark, data_dir, "topic_messages"))
 
 
-def post_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_archive_backfill(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Load the stored feed into a post table by day, and put all other lines in quarantine."""
-    archive = FeedArchive(scratch_folder(spark, "feed-archive"))
+    archive = FeedArchive(workspace_folder(spark, workspace))
     archive.backfill("stored-feed", read_table(spark, data_dir, "feed_lines"))
     return archive.lines().select(
         "line_id", "destination", "reject_reason", "utc_day", "post_id", "ts", "screen_name", "text"
     )
 
 
-def post_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_archive_merge(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Merge the deliveries, one day of arrival at a time, into an archive of one row per post."""
-    archive = PostArchive(scratch_folder(spark, "post-archive"))
+    archive = PostArchive(workspace_folder(spark, workspace))
     deliveries = inputs.all_posts(spark, data_dir).drop("full_text", "coordinates", "place")
-    for day, folder in split_rows(deliveries, clock.period_index("received_at", DAY)).items():
+    arrival_day = clock.period_index("received_at", DAY)
+    for day, folder in split_rows(deliveries, arrival_day, scratch_folder(spark, "loads")).items():
         archive.merge(f"day-{day}", spark.read.schema(deliveries.schema).parquet(folder.path))
     return archive.read()

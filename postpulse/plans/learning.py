@@ -10,34 +10,35 @@ from postpulse.models.forecast import board_forecasts
 from postpulse.models.stories import hashtag_stories
 from postpulse.models.topics import daily_topics
 from postpulse.models.validation import compare_scorers
-from postpulse.models.word_weights import as_lexicon, learn_weights
+from postpulse.models.word_weights import as_lexicon, learn_weights, lexicon_store
 from postpulse.plans import inputs
-from postpulse.sources.folders import scratch_folder
+from postpulse.sources.folders import workspace_folder
 from postpulse.sources.replay import await_all
 from postpulse.sources.scratch import materialize
 from postpulse.sources.stores import AppendLog
-from postpulse.sources.tables import read_table, table_location
+from postpulse.sources.tables import read_table
 from postpulse.sources.topics import FileTopics
 from postpulse.streaming.enrichment import start_sentiment_feed
 from postpulse.streaming.runner import Runner
 
 
-def bayes_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def bayes_train(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Train the Naive Bayes model on the labelled reviews, store it, and list its words."""
-    return _trained_model(spark, data_dir).words()
+    return _stored_model(spark, data_dir, workspace, retrain=True).words()
 
 
-def bayes_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def bayes_polarity(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Score and class each post with the model trained on the reviews."""
-    scored = BayesScorer(_trained_model(spark, data_dir)).score(inputs.all_posts(spark, data_dir))
+    model = BayesScorer(_stored_model(spark, data_dir, workspace))
+    scored = model.score(inputs.all_posts(spark, data_dir))
     return scored.select("post_id", "p_positive", "polarity", "sentiment")
 
 
-def bayes_feed_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def bayes_feed_live(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Run the sentiment feed with the stored model, and keep the word list's class beside it."""
-    model = BayesScorer(_trained_model(spark, data_dir))
+    model = BayesScorer(_stored_model(spark, data_dir, workspace))
     word_list = inputs.word_list(spark, data_dir)
-    runner = Runner.for_replay(spark)
+    runner = Runner.catching_up(spark, workspace)
     comparison = AppendLog(
         runner.workspace / "comparison",
         "msg_id BIGINT, lon DOUBLE, lat DOUBLE, polarity DOUBLE, sentiment STRING, "
@@ -54,9 +55,13 @@ def bayes_feed_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.read()
 
 
-def _trained_model(spark: SparkSession, data_dir: str) -> BayesModel:
-    reviews = read_table(spark, data_dir, "film_reviews")
-    return BayesModel(scratch_folder(spark, "bayes")).train(reviews)
+def _stored_model(
+    spark: SparkSession, data_dir: str, workspace: str | None, retrain: bool = False
+) -> BayesModel:
+    model = BayesModel(workspace_folder(spark, workspace) / "model")
+    if retrain or not model.is_trained():
+        model.train(read_table(spark, data_dir, "film_reviews"))
+    return model
 
 
 def scorer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +70,12 @@ def scorer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_scorers(reviews, inputs.word_list(spark, data_dir))
 
 
-def learned_lexicon(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn word weights from the reviews, and write them as a new `lexicon` table."""
+def learned_lexicon(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Learn word weights from the reviews, and store them in the shape of a lexicon."""
     reviews, lexicon = (read_table(spark, data_dir, name) for name in ("film_reviews", "lexicon"))
     weights = materialize(learn_weights(reviews, lexicon))
-    output_dir = output_dir or scratch_folder(spark, "learned").path
-    as_lexicon(weights).write.parquet(table_location(spark, output_dir, "lexicon").path)
+    store = lexicon_store(workspace_folder(spark, workspace))
+    store.overwrite(store.next_batch_id(), as_lexicon(weights))
     return weights
 
 

@@ -10,7 +10,7 @@ from postpulse.operators.boards import as_payloads, as_rows
 from postpulse.plans import inputs
 from postpulse.settings import HASHTAG, KINDS, MENTION
 from postpulse.sources.receivers import Receiver, log_receiver
-from postpulse.sources.replay import await_all, replay_table
+from postpulse.sources.replay import await_all, replay_in_order
 from postpulse.sources.tables import stream_table
 from postpulse.streaming.boards import BoardStore, start_boards
 from postpulse.streaming.runner import Runner
@@ -18,57 +18,73 @@ from postpulse.streaming.token_history import HashtagWaves, HourlyCounts
 
 
 def trending_hashtags_live(
-    spark: SparkSession, data_dir: str, receiver: Receiver = log_receiver
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    receiver: Receiver = log_receiver,
 ) -> DataFrame:
     """Keep the 24-hour hashtag board up to date from the all-posts topic, and push it on."""
-    return as_rows(_run_boards(spark, data_dir, receiver, (HASHTAG,)).current()).drop("kind")
+    store = _run_boards(spark, data_dir, workspace, receiver, (HASHTAG,))
+    return as_rows(store.current()).drop("kind")
 
 
 def influencers_live(
-    spark: SparkSession, data_dir: str, receiver: Receiver = log_receiver
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    receiver: Receiver = log_receiver,
 ) -> DataFrame:
     """Keep the 24-hour mention board up to date from the all-posts topic, and push it on."""
-    return as_rows(_run_boards(spark, data_dir, receiver, (MENTION,)).current()).drop("kind")
+    store = _run_boards(spark, data_dir, workspace, receiver, (MENTION,))
+    return as_rows(store.current()).drop("kind")
 
 
 def stream_event_time_boards(
-    spark: SparkSession, data_dir: str, receiver: Receiver = log_receiver
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    receiver: Receiver = log_receiver,
 ) -> DataFrame:
     """Keep both live boards by the posts' own time, so that late posts count where they belong."""
-    return as_rows(_run_boards(spark, data_dir, receiver, time="event").current())
+    return as_rows(_run_boards(spark, data_dir, workspace, receiver, time="event").current())
 
 
-def leaderboard_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard_read(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Give the JSON that a dashboard gets from the store which the live boards keep up to date."""
-    return as_payloads(_run_boards(spark, data_dir, None).read())
+    return as_payloads(_run_boards(spark, data_dir, workspace, None).read())
 
 
 def _run_boards(
     spark: SparkSession,
     data_dir: str,
+    workspace: str | None,
     receiver: Receiver | None,
     kinds: tuple[str, ...] = KINDS,
     time: str = "arrival",
 ) -> BoardStore:
-    runner = Runner.for_replay(spark)
+    runner = Runner.catching_up(spark, workspace)
     store = BoardStore(runner.workspace / "boards")
     messages = inputs.post_topics_log(spark, data_dir).subscribe(inputs.TOPICS.all_posts)
     await_all(start_boards(runner, messages, store, kinds=kinds, time=time, receiver=receiver))
     return store
 
 
-def token_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_counts_upsert(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Keep a stored table of hourly token counts, so that past boards need no rescan of posts."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.catching_up(spark, workspace)
     counts = HourlyCounts(runner.workspace / "counts")
     await_all(counts.start(runner, stream_table(spark, data_dir, "posts")))
     return counts.read()
 
 
-def stream_hashtag_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hashtag_waves(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Cut the use of each hashtag into waves, to see when a topic flares up and dies down."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.catching_up(spark, workspace)
     waves = HashtagWaves(runner.workspace / "waves")
-    start = partial(waves.start, runner)
-    replay_table(spark, data_dir, "posts", "received_at", start, ["ts", "received_at", "text"])
+    posts = inputs.all_posts(spark, data_dir).select("ts", "received_at", "text")
+    replay_in_order(posts, "received_at", partial(waves.start, runner), runner.inbox)
     return waves.read()

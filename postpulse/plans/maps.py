@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import cells, markers, sketches
 from postpulse.plans import inputs
-from postpulse.sources.replay import await_all, replay_table
+from postpulse.sources.replay import await_all, replay_in_order
+from postpulse.sources.tables import read_table
 from postpulse.streaming.cell_mood import CellWindows, MoodAlerts
 from postpulse.streaming.runner import Runner
 from postpulse.streaming.serving import marker_layer, start_markers
@@ -53,35 +54,39 @@ def map_marker_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return markers.sample_per_cell(inputs.stored_markers(spark, data_dir))
 
 
-def map_markers_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_markers_live(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Turn the sentiment topic into a growing layer of coloured, captioned markers."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.catching_up(spark, workspace)
     layer = marker_layer(runner.workspace / "markers")
     messages = inputs.sentiment_topic_log(spark, data_dir).subscribe(inputs.TOPICS.sentiment)
     await_all(start_markers(runner, messages, layer))
     return layer.read()
 
 
-def stream_area_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_area_mood(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep the last hour's mood of each cell up to date, in steps of ten minutes."""
-    return _replay_markers(spark, data_dir, CellWindows)
+    return _replay_markers(spark, data_dir, workspace, CellWindows)
 
 
-def stream_mood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mood_alerts(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Raise an alert when a cell's mood turns negative, and clear it when it turns positive."""
-    return _replay_markers(spark, data_dir, MoodAlerts)
+    return _replay_markers(spark, data_dir, workspace, MoodAlerts)
 
 
 def _replay_markers(
-    spark: SparkSession, data_dir: str, job_type: type[CellWindows | MoodAlerts]
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None,
+    job_type: type[CellWindows | MoodAlerts],
 ) -> DataFrame:
-    runner = Runner.for_replay(spark)
+    runner = Runner.catching_up(spark, workspace)
     job = job_type(runner.workspace / "output")
-    replay_table(
-        spark,
-        data_dir,
-        "map_messages",
+    replay_in_order(
+        read_table(spark, data_dir, "map_messages"),
         "msg_ts",
         lambda messages: job.start(runner, markers.read_markers(messages)),
+        runner.inbox,
     )
     return job.read()

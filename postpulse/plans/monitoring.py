@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators import monitoring, sketches
 from postpulse.plans import inputs
-from postpulse.sources.replay import replay_table
+from postpulse.sources.replay import replay_in_order
 from postpulse.sources.tables import read_table
 from postpulse.sources.topics import RecordedTopics
 from postpulse.streaming import deliveries
@@ -37,32 +37,40 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.hourly_delays(inputs.all_posts(spark, data_dir))
 
 
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_redeliveries(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Let each post through once in 24 hours, so that redeliveries do not inflate the boards."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.catching_up(spark, workspace)
     passed = deliveries.passed_log(runner.workspace / "passed")
     start = partial(deliveries.start_redelivery_filter, runner, output=passed)
-    replay_table(spark, data_dir, "posts", "received_at", start, passed.columns)
+    posts = inputs.all_posts(spark, data_dir).select(passed.columns)
+    replay_in_order(posts, "received_at", start, runner.inbox)
     return passed.read()
 
 
-def stream_late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_posts(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """List the posts that arrive behind the stream, and whether the board can still count them."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.catching_up(spark, workspace)
     late = deliveries.late_log(runner.workspace / "late")
     start = partial(deliveries.start_late_report, runner, output=late)
-    replay_table(spark, data_dir, "posts", "received_at", start, ["post_id", "ts", "received_at"])
+    posts = inputs.all_posts(spark, data_dir).select("post_id", "ts", "received_at")
+    replay_in_order(posts, "received_at", start, runner.inbox)
     return late.read()
 
 
-def stream_topic_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_match(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Pair the located posts of the two topics, and show which are lost or lag on either."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.catching_up(spark, workspace)
     match = TopicMatch(runner, runner.workspace / "matches")
 
     def start(recording: DataFrame) -> StreamingQuery:
         topics, names = RecordedTopics(recording), inputs.TOPICS
         return match.start(topics.subscribe(names.all_posts), topics.subscribe(names.point_posts))
 
-    replay_table(spark, data_dir, "topic_messages", "msg_ts", start)
+    replay_in_order(read_table(spark, data_dir, "topic_messages"), "msg_ts", start, runner.inbox)
     return match.settled()

@@ -39,20 +39,24 @@ def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.placed_token_rows(inputs.all_posts(spark, data_dir), "post_id", "screen_name")
 
 
-def place_posts_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_posts_live(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Enrich the all-posts topic with the centre of the place, clean text and sentiment."""
-    return _enrich_topic(spark, data_dir, inputs.TOPICS.all_posts, start_place_posts)
+    return _enrich_topic(spark, data_dir, workspace, inputs.TOPICS.all_posts, start_place_posts)
 
 
-def point_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_posts(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Enrich the exact-point topic with the point itself, clean text and sentiment."""
-    return _enrich_topic(spark, data_dir, inputs.TOPICS.point_posts, start_point_posts)
+    return _enrich_topic(spark, data_dir, workspace, inputs.TOPICS.point_posts, start_point_posts)
 
 
 def _enrich_topic(
-    spark: SparkSession, data_dir: str, topic: str, start: Callable[..., StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None,
+    topic: str,
+    start: Callable[..., StreamingQuery],
 ) -> DataFrame:
-    runner = Runner.for_replay(spark)
+    runner = Runner.catching_up(spark, workspace)
     enriched = enriched_log(runner.workspace / "enriched")
     messages = inputs.post_topics_log(spark, data_dir).subscribe(topic)
     await_all(start(runner, messages, inputs.word_list(spark, data_dir), enriched))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.functions.wire import FEED_FIELDS, encode_feed
@@ -23,9 +25,11 @@ def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("post_id", "polarity", "sentiment")
 
 
-def custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each post with a plain Python function, here one that weighs up emoticons."""
-    scored = FunctionScorer(emoticon_balance()).score(inputs.all_posts(spark, data_dir))
+def custom_scorer(
+    spark: SparkSession, data_dir: str, function: Callable[[str], float] | None = None
+) -> DataFrame:
+    """Score each post with the caller's Python function; by default one that weighs emoticons."""
+    scored = FunctionScorer(function or emoticon_balance()).score(inputs.all_posts(spark, data_dir))
     return scored.select("post_id", "raw_score", "polarity", "sentiment")
 
 
@@ -67,18 +71,20 @@ def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("msg_id", *FEED_FIELDS, "is_marker")
 
 
-def sentiment_feed_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_feed_live(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Score the exact-point topic and publish position, polarity and class for the map."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.catching_up(spark, workspace)
     topics = FileTopics(runner.workspace / "topics")
     messages = inputs.post_topics_log(spark, data_dir).subscribe(inputs.TOPICS.point_posts)
     await_all(start_sentiment_feed(runner, messages, inputs.word_list(spark, data_dir), topics))
     return decode_feed(topics.read(inputs.TOPICS.sentiment)).select(*FEED_FIELDS)
 
 
-def recent_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_sentiment(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep the sentiment feed of the last hour, for a map that forgets old markers."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.catching_up(spark, workspace)
     feed = RecentFeed(runner.workspace / "recent")
     posts = stream_table(spark, data_dir, "posts")
     await_all(feed.start(runner, posts, inputs.word_list(spark, data_dir)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,23 +14,29 @@ from postpulse.plans import inputs
 from postpulse.settings import HASHTAG, MENTION
 
 
-def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_hashtags(
+    spark: SparkSession, data_dir: str, window_end: datetime | None = None
+) -> DataFrame:
     """Rank the ten most used hashtags of the city's English posts of the last 24 hours."""
-    return boards.leaderboard(_city_window(spark, data_dir), HASHTAG)
+    return boards.leaderboard(_city_window(spark, data_dir, window_end), HASHTAG)
 
 
-def top_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_mentions(
+    spark: SparkSession, data_dir: str, window_end: datetime | None = None
+) -> DataFrame:
     """Rank the ten most mentioned users of the city's English posts of the last 24 hours."""
-    return boards.leaderboard(_city_window(spark, data_dir), MENTION)
+    return boards.leaderboard(_city_window(spark, data_dir, window_end), MENTION)
 
 
-def top_tokens_by_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_tokens_by_authors(
+    spark: SparkSession, data_dir: str, window_end: datetime | None = None
+) -> DataFrame:
     """Rank the city's hashtags and mentions by distinct authors, so no account inflates them."""
-    return boards.boards_by_authors(_city_window(spark, data_dir))
+    return boards.boards_by_authors(_city_window(spark, data_dir, window_end))
 
 
-def _city_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return boards.last_window(inputs.all_posts(spark, data_dir), keep=is_wanted())
+def _city_window(spark: SparkSession, data_dir: str, end: datetime | None) -> DataFrame:
+    return boards.last_window(inputs.all_posts(spark, data_dir), keep=is_wanted(), window_end=end)
 
 
 def sorted_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return folder
 
 
+def workspace_folder(spark: SparkSession, path: str | None) -> Folder:
+    """The folder that a job keeps its state and output in: `path`, or else a scratch folder."""
+    return Folder(spark, path) if path else scratch_folder(spark, "workspace")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the scratch folders that this thread has made inside."""

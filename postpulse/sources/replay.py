@@ -3,60 +3,58 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.sources.folders import Folder, scratch_folder
-from postpulse.sources.tables import batch_bytes, read_table, table_location
+from postpulse.functions import clock
+from postpulse.sources.folders import Folder
 
 Queries = StreamingQuery | Iterable[StreamingQuery] | None
 StartJobs = Callable[[DataFrame], Queries]
 
+_BATCH_ROWS_PER_CORE = 2_000_000
 
-def split_rows(rows: DataFrame, number: Column) -> dict[int, Folder]:
-    """Write the rows, in one pass, to one scratch folder for each value of an integer column."""
-    folder = scratch_folder(rows.sparkSession, "slices")
-    rows.withColumn("slice", number).write.mode("append").partitionBy("slice").parquet(folder.path)
+
+def split_rows(rows: DataFrame, number: Column, parent: Folder) -> dict[int, Folder]:
+    """Write the rows, in one pass, to a hidden folder below `parent` for each value of `number`."""
+    folder = parent / f"_slices-{uuid.uuid4().hex}"
+    rows.withColumn("slice", number).write.partitionBy("slice").parquet(folder.path)
     return {n: folder / f"slice={n}" for n in sorted(map(int, folder.partition_values("slice")))}
 
 
-def replay(rows: DataFrame, batch_number: Column, start: StartJobs) -> None:
-    """Feed the rows to streaming jobs, one micro-batch for each value of `batch_number`.
+def replay(rows: DataFrame, batch_number: Column, start: StartJobs, inbox: Folder) -> None:
+    """Feed the rows to streaming jobs through `inbox`, one batch per value of `batch_number`.
 
     `start` is given the stream and must start jobs that stop once they have caught up. It is
     called for every batch, so each batch after the first resumes from the checkpoint.
     """
-    spark = rows.sparkSession
-    inbox = scratch_folder(spark, "replay")
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    for number, folder in split_rows(rows, batch_number).items():
-        folder.rename_to(inbox / str(number))
+    reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    if inbox.create().partition_values("slice"):
+        await_all(start(reader.parquet(inbox.path)))
+    for number, folder in split_rows(rows, batch_number, inbox).items():
+        folder.rename_to(inbox / f"slice={number}")
         await_all(start(reader.parquet(inbox.path)))
 
 
-def replay_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    arrival: str,
-    start: StartJobs,
-    columns: Iterable[str] = ("*",),
-) -> None:
-    """`replay` some columns of a stored table by its `arrival` time.
+def replay_in_order(rows: DataFrame, arrival: str, start: StartJobs, inbox: Folder) -> None:
+    """`replay` the rows by their `arrival` time, from where the last one through `inbox` ended.
 
-    The table is cut into stretches of time with about equally many rows: as many as its size
-    asks for on this cluster, and at least two.
+    They are cut into stretches of time with about equally many rows: as many as their number asks
+    for on this cluster, and at least two.
     """
-    rows = read_table(spark, data_dir, name).select(*columns)
-    batches = max(2, math.ceil(table_location(spark, data_dir, name).size() / batch_bytes(spark)))
     time = F.unix_micros(arrival)
+    if played := inbox.partition_values("slice"):
+        rows = rows.where(F.col(arrival) > clock.instant(max(map(int, played))))
+    batch_rows = _BATCH_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    batches = max(2, math.ceil(rows.count() / batch_rows))
     shares = [index / batches for index in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(time, shares)).first()[0] or []
-    cuts_passed = F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: time > cut)
-    replay(rows, F.size(cuts_passed), start)
+    cuts = rows.agg(F.array_append(F.percentile_approx(time, shares), F.max(time))).first()[0]
+    ends = F.lit(cuts or []).cast("array<bigint>")
+    replay(rows, F.filter(ends, lambda end: time <= end)[0], start, inbox)
 
 
 def await_all(queries: Queries) -> None:

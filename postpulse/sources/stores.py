@@ -261,8 +261,9 @@ class ExpiringTable:
     def add(self, batch_id: int, rows: DataFrame, now: int) -> None:
         """Move the time on to `now`, and add those of the rows that are alive then."""
         width, oldest = max(1, self._lifetime // self._SLOTS), now - self._lifetime
-        expired = {slot for slot in self._table.keys() if int(slot) < oldest // width}
-        alive = rows.where(self._time >= oldest).withColumn("slot", floor_div(self._time, width))
+        expired = {slot for slot in self._table.keys() if int(slot) <= oldest}
+        slot_end = (floor_div(self._time, width) + 1) * width
+        alive = rows.where(self._time >= oldest).withColumn("slot", slot_end)
         self._table.append(
             batch_id, alive, expired, lambda rows: rows.hint("rebalance", "slot"), {"now": now}
         )

@@ -52,7 +52,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, in no particular order of rows.
 
-    Jobs that need the order of arrival take a `Replay` instead.
+    Jobs that need the order of arrival get it from `replay_in_order` instead.
     """
     # The file source accepts a single file only when it is named by a pattern.
     pattern = Folder(spark, data_dir) / f"{{{name}.parquet}}"

@@ -41,6 +41,9 @@ class TopicSink(Protocol):
 class Topics(TopicSource, TopicSink, Protocol):
     """A transport that does both."""
 
+    def read(self, topic: str) -> DataFrame:
+        """All messages that the topic holds now."""
+
 
 @dataclass(frozen=True)
 class FileTopics:
@@ -110,6 +113,11 @@ class KafkaTopics:
         options = self.reader_options(topic, starting, group)
         return self.as_messages(self.spark.readStream.format("kafka").options(**options).load())
 
+    def read(self, topic: str) -> DataFrame:
+        """All messages that the topic holds now."""
+        options = self.reader_options(topic, "earliest", "read")
+        return self.as_messages(self.spark.read.format("kafka").options(**options).load())
+
     def reader_options(self, topic: str, starting: str, group: str) -> dict[str, str]:
         """The connector's options for a subscription."""
         require_choice("starting", starting, STARTING_POSITIONS)

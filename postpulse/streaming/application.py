@@ -61,6 +61,9 @@ class Application:
         if lines is not None:
             stages.insert(0, lambda: self.start_collection(lines))
         if self.runner.refresh is None:
+            if self.settings.starting == "latest":
+                # The analysis takes its position first, or it would skip what this run collects.
+                stages.insert(0, self.start_analysis)
             for start in stages:
                 await_all(start())
         else:

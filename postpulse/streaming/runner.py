@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.functions import clock
 from postpulse.operators.decoding import is_accepted
 from postpulse.settings import TICK
-from postpulse.sources.folders import Folder, scratch_folder, scratch_scope
+from postpulse.sources.folders import Folder, scratch_scope, workspace_folder
 from postpulse.sources.stores import AppendLog
 
 log = logging.getLogger(__name__)
@@ -46,9 +46,14 @@ class Runner:
     preview: Preview = log_preview
 
     @classmethod
-    def for_replay(cls, spark: SparkSession) -> Runner:
-        """A runner for stored input, in a new scratch folder."""
-        return cls(scratch_folder(spark, "jobs"), refresh=None)
+    def catching_up(cls, spark: SparkSession, workspace: str | None = None) -> Runner:
+        """A runner for stored input. Without a `workspace` it starts afresh in a scratch folder."""
+        return cls(workspace_folder(spark, workspace), refresh=None)
+
+    @property
+    def inbox(self) -> Folder:
+        """Where stored rows are put to be replayed to the jobs."""
+        return self.workspace / "inbox"
 
     def checkpoint(self, job: str) -> Folder:
         """Where Spark keeps the job's progress."""

@@ -47,7 +47,7 @@ class TokenWindow:
         end = advance_window(posts, time, self._spec.slide, self.end())
         if end is None:
             return
-        passed = {slot for slot in self._waiting_slots() if int(slot) < end // self._slot_micros}
+        passed = {slot for slot in self._waiting_slots() if int(slot) + self._slot_micros <= end}
         entries = self._entries(posts, time, end).unionByName(
             self._ledger.read(passed), allowMissingColumns=True
         )
@@ -56,7 +56,7 @@ class TokenWindow:
     def totals(self) -> DataFrame:
         """`kind`, `token` and `n` for every token in the window."""
         end = self.end() or 0
-        reached = {slot for slot in self._waiting_slots() if int(slot) <= end // self._slot_micros}
+        reached = {slot for slot in self._waiting_slots() if int(slot) <= end}
         return (
             self._ledger.read(reached | {_SETTLED})
             .where(F.col("due").isNull() | (F.col("due") <= end))
@@ -79,7 +79,8 @@ class TokenWindow:
 
     def _settle(self, entries: DataFrame, end: int) -> DataFrame:
         """Sum up the entries and give each its slot. Those that are due lose their time."""
-        slot = F.coalesce(floor_div("due", self._slot_micros).cast("string"), F.lit(_SETTLED))
+        slot_start = floor_div("due", self._slot_micros) * self._slot_micros
+        slot = F.coalesce(slot_start.cast("string"), F.lit(_SETTLED))
         return (
             entries.groupBy("kind", "token", F.when(F.col("due") > end, F.col("due")).alias("due"))
             .agg(F.sum("n").alias("n"))

@@ -7,7 +7,6 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from postpulse import cli
 from postpulse.operators.boards import as_payloads
 from postpulse.settings import BoardSpec, Box, Settings, TopicNames
 from postpulse.sources.feed import stream_feed_files
@@ -18,7 +17,7 @@ from postpulse.streaming.application import Application
 from postpulse.streaming.boards import BOARDS_JOB, BoardStore, start_boards
 from postpulse.streaming.enrichment import SENTIMENT_JOB
 from postpulse.streaming.runner import Runner
-from tests.rows import CITY_POINT, CITY_RING, DAY, at, frame, line, message, payload, post, values
+from tests.rows import CITY_POINT, DAY, at, frame, line, message, payload, post, values
 
 
 def test_boards_fill_up_expire_and_stay_when_the_window_is_empty(spark, folder, runner):
@@ -45,6 +44,7 @@ def test_boards_fill_up_expire_and_stay_when_the_window_is_empty(spark, folder,
         frame(spark, "topic_messages", messages),
         F.col("msg_id"),
         lambda stream: start_boards(runner, stream, store, time="event", receiver=receive),
+        runner.inbox,
     )
     assert pushes == [
         [("#a", 2), ("#b", 1)],
@@ -78,7 +78,7 @@ def test_settings_rejects_and_previews_reach_every_stage(spark, folder, scorer):
     names = TopicNames("tous", "points", "humeur")
     settings = Settings(Box(2, 48, 3, 49), ("fr",), names, BoardSpec(size=1), wire_format="json")
     application = Application(runner, FileTopics(folder / "topics"), scorer, settings)
-    replay(frame(spark, "feed_lines", lines), F.lit(0), application.run)
+    replay(frame(spark, "feed_lines", lines), F.lit(0), application.run, runner.inbox)
 
     assert values(application.dashboard()) == [
         ("map", "positive", None, 12, "#68dea3"),
@@ -124,17 +124,3 @@ def test_a_live_board_expires_while_the_feed_is_idle(spark, folder, tmp_path, sc
                 query.stop()
     assert all(fields == {"label": '["#a"]', "count": "[1]"} for fields in pushes)
     assert values(application.markers.read(), "caption") == [("Positive, 0.6",)]
-
-
-def test_the_command_line_runs_the_application_and_resumes(spark, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
-    feed, workspace = tmp_path / "feed", ["--workspace", str(tmp_path / "workspace")]
-    feed.mkdir()
-    for n, text in enumerate(["lovely #sun @bo", "#sun #rain"]):
-        (feed / f"{n}.txt").write_text(payload(post(n, text, ring=CITY_RING)))
-        cli.main(["--quiet", "live", "--once", "--feed", str(feed), *workspace])
-    cli.main(["--quiet", "boards", *workspace])
-    assert capsys.readouterr().out.splitlines() == [
-        'trending {"Label":["#sun","#rain"],"Count":[2,1]}',
-        'influencers {"Label":["@bo"],"Count":[1]}',
-    ]

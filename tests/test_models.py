@@ -12,8 +12,10 @@ from postpulse.models.clusters import cluster_markers
 from postpulse.models.forecast import board_forecasts
 from postpulse.models.stories import hashtag_stories
 from postpulse.models.topics import daily_topics
+from postpulse.models.word_weights import lexicon_store
 from postpulse.operators.markers import read_markers
-from postpulse.plans import inputs, learning, trends
+from postpulse.operators.scoring import LexiconScorer
+from postpulse.plans import learning, trends
 from postpulse.settings import CITY_FENCE
 from postpulse.sources.tables import read_table
 from tests.rows import DAY, HOUR, frame, marker, post, values
@@ -49,8 +51,8 @@ def test_bayes_scores_texts_of_any_length(spark, folder, request, large_vocabula
     ]
 
 
-def test_learned_weights_follow_the_lean_and_separate_the_classes(spark, week_dir, tmp_path):
-    learned = values(learning.learned_lexicon(spark, week_dir, str(tmp_path)))
+def test_learned_weights_follow_the_lean_and_separate_the_classes(spark, week_dir, folder):
+    learned = values(learning.learned_lexicon(spark, week_dir, folder.path))
     stored = training_reviews(read_table(spark, week_dir, "film_reviews"))
     reviews = [
         (set(re.findall("[a-z']+", body.encode("ascii", "ignore").decode().lower())), positive)
@@ -70,7 +72,8 @@ def test_learned_weights_follow_the_lean_and_separate_the_classes(spark, week_di
         return np.mean(np.sign(np.subtract.outer(scores[positive], scores[~positive]))) / 2 + 0.5
 
     assert area_under_curve(weights) > max(0.85, area_under_curve(leans) - 0.01)
-    scored = inputs.word_list(spark, str(tmp_path)).score(frame(spark, "posts", [post(1, "awful")]))
+    scorer = LexiconScorer(lexicon_store(folder).read())
+    scored = scorer.score(frame(spark, "posts", [post(1, "awful")]))
     assert values(scored, "polarity") == [(weights["awful"] / 100,)]
 
 

@@ -66,7 +66,7 @@ def play(spark, odd_dir, runner):
 
         rows = read_table(spark, odd_dir, table)
         order = order or [F.xxhash64(rows.columns[0])]
-        replay(rows, F.ntile(BATCHES).over(Window.orderBy(*order)), start_until_done)
+        replay(rows, F.ntile(BATCHES).over(Window.orderBy(*order)), start_until_done, runner.inbox)
         assert runner.crashed
 
     return play
