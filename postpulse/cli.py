@@ -5,8 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from contextlib import suppress
+import signal
+import threading
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 
@@ -28,6 +31,8 @@ from postpulse.streaming.application import BOARDS_FOLDER, Application
 from postpulse.streaming.boards import BoardStore
 from postpulse.streaming.runner import Runner
 
+_LAST_BATCH_SECONDS = 5
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command."""
@@ -74,7 +79,7 @@ def live(spark: SparkSession, args: argparse.Namespace) -> None:
         chosen,
         http_receiver(args.dashboard) if args.dashboard else None,
     )
-    with suppress(KeyboardInterrupt):
+    with _stopping_on_signals(spark):
         application.run(stream_feed_files(spark, args.feed) if args.feed else None)
 
 
@@ -107,6 +112,29 @@ def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
     return LexiconScorer(lexicon)
 
 
+@contextmanager
+def _stopping_on_signals(spark: SparkSession) -> Iterator[None]:
+    """Let Ctrl-C and SIGTERM stop the streaming jobs, if possible between two batches."""
+
+    def stop_all() -> None:
+        for query in spark.streams.active:
+            deadline = time.monotonic() + _LAST_BATCH_SECONDS
+            while query.status["isTriggerActive"] and time.monotonic() < deadline:
+                time.sleep(0.02)
+            query.stop()
+
+    def handle(*_: object) -> None:
+        # The main thread is interrupted inside a call to the JVM, so it cannot make another.
+        threading.Thread(target=stop_all).start()
+
+    before = {number: signal.signal(number, handle) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands. It puts the function to call into `command`."""
     parser = argparse.ArgumentParser("postpulse", description=__doc__)
@@ -115,7 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made jobs.").set_defaults(command=None)
 
-    def command(function, **required: str) -> argparse.ArgumentParser:
+    def command(function: Callable[..., None], **required: str) -> argparse.ArgumentParser:
         about = inspect.getdoc(function)
         subparser = commands.add_parser(function.__name__, help=about, description=about)
         subparser.set_defaults(command=function)

@@ -1,98 +1,171 @@
-"""What posts are about, learned from their words with MLlib's latent Dirichlet allocation."""
+"""What posts are about, learned from their words.
+
+A short post is about one thing, so this clusters posts instead of mixing topics within them as
+latent Dirichlet allocation would. The model is a table of words, and every pass reads every post.
+Nothing is random, so a rerun finds the same topics.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections import Counter, defaultdict
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.functions import clock
 from postpulse.functions.text import plain_words
+from postpulse.operators.ordering import top_per_group
 from postpulse.operators.projection import compute_once
-from postpulse.sources.scratch import materialize_with
+from postpulse.operators.word_table import WordTable
+from postpulse.sources.scratch import materialize, materialize_with
 from postpulse.sources.tables import empty_table
 
 _RESULT = "utc_day DATE, rank BIGINT, topic BIGINT, words STRING, n_posts BIGINT, share DOUBLE"
 _NOT_PROSE = r"https?://\S+|@\S+|&\w+;"
-_WORD_LETTERS = (3, 40)
-_MIN_POSTS_PER_WORD = 2
+_MIN_LETTERS = 3
 _WORDS_SHOWN = 8
 
-_UPDATES = 12
-_MIN_POSTS_PER_UPDATE = 8_000
+# Topics grow from seeds among the most common words. Two words are companions if they meet this
+# many times as often as by chance, and this many standard deviations more. A seed must owe this
+# share of all its meetings to that surplus, which words that go with everything do not.
+_SEED_CANDIDATES_PER_TOPIC = 10
+_COMPANION_LIFT = 1.75
+_COMPANION_SURPRISE = 4.0
+_SEED_SURPLUS = 0.12
 
+# A word speaks for a topic if this many of the topic's posts hold it, at this many times its
+# rate elsewhere.
+_MIN_POSTS = 3
+_MIN_RATIO = 5.0
 
-def daily_topics(
-    posts: DataFrame, topics: int = 12, vocabulary_size: int = 20_000, seed: int = 0
-) -> DataFrame:
+
+def daily_topics(posts: DataFrame, max_topics: int = 20, passes: int = 2) -> DataFrame:
     """Learn topics from all posts, and rank them for each day.
 
-    One row per `utc_day` and `topic`: its most likely `words`, the `n_posts` that are mainly about
-    it, their `share` of the day's posts with a topic, and its `rank` by them.
+    One row per `utc_day` and `topic`: its most used `words`, the `n_posts` about it, their `share`
+    of the day's posts with a text, and its `rank` by them. A post in which no word speaks for any
+    topic has none, so the shares can add up to less than 1.
 
-    The model knows the `vocabulary_size` most widespread content words, which bounds its size. A
-    post without any of them has no topic. Training is online (Hoffman, Blei and Bach, 2010): its
-    updates add up to one pass over a large table, and to several over a small one.
+    Each pass gives every post the topic that its words speak for most, then learns from those
+    posts which words speak for which topic.
     """
-    documents, totals = materialize_with(
-        posts.select(clock.utc_day("ts").alias("utc_day"), "text")
-        .dropna()
-        .select("utc_day", _content_words("text").alias("words")),
-        posts=F.count("*"),
+    documents = materialize(
+        posts.where(F.col("text").isNotNull()).select(
+            clock.utc_day("ts").alias("utc_day"), _content("text").alias("content")
+        )
     )
-    vocabulary = _vocabulary(documents, vocabulary_size)
-    if not vocabulary:
+    seeds = _seeds(documents, max_topics)
+    if not seeds:
         return empty_table(posts.sparkSession, StructType.fromDDL(_RESULT))
-
-    # Inference costs far more per byte than reading does, so even a small table is spread out.
-    spread = documents.repartition(max(len(documents.inputFiles()), _cores(posts)))
-    bags = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(spread)
-    rate = min(1.0, max(1 / _UPDATES, _MIN_POSTS_PER_UPDATE / totals["posts"]))
-    lda = LDA(k=topics, maxIter=_UPDATES, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-    model = lda.fit(bags)
-    names = [
-        " ".join(vocabulary[index] for index in row["termIndices"])
-        for row in sorted(model.describeTopics(_WORDS_SHOWN).take(topics))
-    ]
-
-    mixture = F.col("mixture")
-    counts = (
-        compute_once(model.transform(bags), mixture=vector_to_array("topicDistribution"))
-        .where(F.array_max(mixture) > 0)
-        .groupBy("utc_day", (F.array_position(mixture, F.array_max(mixture)) - 1).alias("topic"))
-        .agg(F.count("*").alias("n_posts"))
+    model = posts.sparkSession.range(1).select(
+        F.posexplode(F.lit(seeds)).alias("topic", "word"),
+        F.lit(1.0).alias("weight"),
+        F.lit(0).alias("n"),
     )
+    for _ in range(passes):
+        model = _telling_words(_with_topic(documents, model), len(seeds))
+
+    labelled = _with_topic(documents, model)
+    counts = labelled.groupBy("utc_day", "topic").agg(F.count("*").alias("n_posts"))
     day = Window.partitionBy("utc_day")
-    return counts.select(
+    shares = counts.withColumn("share", F.col("n_posts") / F.sum("n_posts").over(day))
+    return shares.join(_names(model), "topic").select(
         "utc_day",
         F.row_number().over(day.orderBy(F.desc("n_posts"), "topic")).cast("long").alias("rank"),
-        "topic",
-        F.get(F.lit(names), F.col("topic").cast("int")).alias("words"),
+        F.col("topic").cast("long"),
+        "words",
         "n_posts",
-        (F.col("n_posts") / F.sum("n_posts").over(day)).alias("share"),
+        "share",
     )
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _content_words(text: str) -> Column:
-    """The distinct words of a text, without links, mentions, markup and stop words."""
+def _content(text: str) -> Column:
+    """The distinct words of a text, without links, mentions, markup and stop words, as a text."""
     english = StopWordsRemover.loadDefaultStopWords("english")
     stop_words = sorted({*english, *(word.replace("'", "") for word in english)})
+    words = F.filter(
+        plain_words(F.regexp_replace(text, _NOT_PROSE, " ")),
+        lambda word: (F.length(word) >= _MIN_LETTERS) & ~word.isin(stop_words),
+    )
+    return F.array_join(F.array_distinct(words), " ")
+
+
+def _words() -> Column:
+    return F.array_remove(F.split("content", " "), "")
+
+
+def _seeds(documents: DataFrame, most: int) -> list[str]:
+    """Common words that keep to their companions, and are not companions of a more common seed."""
+    meetings = _meetings(documents, most * _SEED_CANDIDATES_PER_TOPIC)
+    met: Counter[str] = Counter()
+    for word, _, n in meetings:
+        met[word] += n
+    total = met.total()
+    surplus: dict[str, dict[str, float]] = defaultdict(dict)
+    for word, other, n in meetings:
+        chance = met[word] * met[other] / total
+        if n >= max(_COMPANION_LIFT * chance, chance + _COMPANION_SURPRISE * math.sqrt(chance + 1)):
+            surplus[word][other] = n - chance
+
+    seeds: list[str] = []
+    for word, n in met.most_common():
+        companions = surplus[word]
+        if sum(companions.values()) >= _SEED_SURPLUS * n and companions.keys().isdisjoint(seeds):
+            seeds.append(word)
+    return seeds[:most]
+
+
+def _meetings(documents: DataFrame, size: int) -> list[Row]:
+    """`word`, `other` and the `count` of posts with both, among the `size` most common words."""
+    counts = documents.select(F.explode(_words()).alias("word")).groupBy("word").count()
+    common = [row["word"] for row in counts.orderBy(F.desc("count"), "word").take(size)]
+    return sorted(
+        documents.select(F.filter(_words(), lambda word: word.isin(common)).alias("held"))
+        .select("held", F.explode_outer("held").alias("word"))
+        .select("word", F.explode("held").alias("other"))
+        .where(F.col("word") != F.col("other"))
+        .groupBy("word", "other")
+        .count()
+        .take(size**2)
+    )
+
+
+def _with_topic(documents: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the `topic` for which a post's words have the greatest summed weight, if any."""
+    table = WordTable(model.withColumn("entry", F.struct("topic", "weight")))
+    votes = F.filter("votes", lambda vote: vote.isNotNull())
+    voted = table.with_entries(documents, "content", "votes").withColumn("votes", votes)
+
+    def support(topic: Column) -> Column:
+        own = F.filter("votes", lambda vote: vote["topic"] == topic)["weight"]
+        return F.struct(F.aggregate(own, F.lit(0.0), lambda a, b: a + b), topic.alias("topic"))
 
-    def is_content(word: Column) -> Column:
-        return F.length(word).between(*_WORD_LETTERS) & ~word.isin(stop_words)
+    best = F.array_max(F.transform(F.array_distinct("votes.topic"), support))
+    return compute_once(voted, topic=best["topic"]).drop("votes")
 
-    words = plain_words(F.regexp_replace(text, _NOT_PROSE, " "))
-    return F.array_distinct(F.filter(words, is_content))
+
+def _telling_words(labelled: DataFrame, topics: int) -> DataFrame:
+    """The model: each `word` that speaks for a `topic`, its `weight`, and its `n` posts there."""
+    topic, n = F.col("topic"), F.col("n")
+    uses = labelled.select(topic, F.explode(_words()).alias("word"))
+    counts, sizes = materialize_with(
+        uses.groupBy("word", "topic").agg(F.count("*").alias("n")),
+        all=F.sum(n),
+        each=F.array(*(F.sum(F.when(topic == index, n).otherwise(0)) for index in range(topics))),
+    )
+    size = F.get(F.lit(sizes["each"]), topic)
+    elsewhere = F.sum(n).over(Window.partitionBy("word")) - n
+    ratio = (n / size) / ((elsewhere + 1) / (sizes["all"] - size + 1))
+    telling = counts.withColumn("weight", F.log(ratio)).where(
+        (n >= _MIN_POSTS) & (F.col("weight") >= math.log(_MIN_RATIO))
+    )
+    return top_per_group(telling, ["word"], [n.desc(), topic], 1).drop("rank")
 
 
-def _vocabulary(documents: DataFrame, size: int) -> list[str]:
-    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    widespread = counts.where(F.col("count") >= _MIN_POSTS_PER_WORD)
-    return [row["word"] for row in widespread.orderBy(F.desc("count"), "word").take(size)]
+def _names(model: DataFrame) -> DataFrame:
+    most_used = top_per_group(model, ["topic"], [F.desc("n"), "word"], _WORDS_SHOWN)
+    words = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return most_used.groupBy("topic").agg(F.array_join(words, " ").alias("words"))

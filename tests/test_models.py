@@ -135,10 +135,11 @@ def test_topics_recover_planted_themes_and_their_daily_order(spark):
         for theme in themes
     ]
     posts += [post(0, None), post(0, "😀"), post(0, "the singular")]
-    found = values(daily_topics(frame(spark, "posts", posts), topics=2))
+    found = values(daily_topics(frame(spark, "posts", posts)))
+    assert values(daily_topics(frame(spark, "posts", posts[::-1]).repartition(7))) == found
     assert [(rank, set(words.split()), n, share) for _, rank, _, words, n, share in found] == [
-        (1, set(rail), 90, 0.75),
-        (2, set(food), 30, 0.25),
+        (1, set(rail), 90, 90 / 122),
+        (2, set(food), 30, 30 / 122),
         (1, set(food), 60, 0.75),
         (2, set(rail), 20, 0.25),
     ]
