@@ -13,8 +13,10 @@ from postpulse.operators.areas import match_areas, unusable_areas
 from postpulse.operators.decoding import decode_messages, if_accepted, is_accepted
 from postpulse.operators.joins import Lookup
 from postpulse.operators.posts import matched_by
+from postpulse.settings import DAY
 from postpulse.sources.feed import lines_as_messages
-from postpulse.sources.folders import Folder
+from postpulse.sources.folders import Folder, scratch_folder
+from postpulse.sources.replay import split_rows
 from postpulse.sources.stores import StateTable
 from postpulse.sources.tables import PLACE_TYPE, POINT_TYPE, SCHEMAS
 
@@ -88,6 +90,18 @@ class PostArchive:
         )
         self._table = StateTable(folder, schema, ("utc_day",), grace=1)
 
+    def catch_up(self, deliveries: DataFrame) -> None:
+        """`merge` the deliveries that arrived after all in the archive, one day at a time."""
+        spark = deliveries.sparkSession
+        needed = deliveries.select("post_id", "ts", "received_at", "screen_name", "lang", "text")
+        newest = self.read().agg(F.unix_micros(F.max("last_received"))).first()[0]
+        if newest is not None:
+            needed = needed.where(F.col("received_at") > clock.instant(newest))
+        arrival_day = clock.period_index("received_at", DAY)
+        for day, folder in split_rows(needed, arrival_day, scratch_folder(spark, "loads")).items():
+            load = spark.read.schema(needed.schema).parquet(folder.path)
+            self.merge(f"day-{day}-after-{newest or 'start'}", load)
+
     def merge(self, load: str, deliveries: DataFrame) -> None:
         """Take in a load of deliveries, unless a load of that name has been taken in.
 

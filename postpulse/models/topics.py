@@ -8,10 +8,10 @@ Nothing is random, so a rerun finds the same topics.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,10 +60,11 @@ def daily_topics(posts: DataFrame, max_topics: int = 20, passes: int = 2) -> Dat
     seeds = _seeds(documents, max_topics)
     if not seeds:
         return empty_table(posts.sparkSession, StructType.fromDDL(_RESULT))
-    model = posts.sparkSession.range(1).select(
-        F.posexplode(F.lit(seeds)).alias("topic", "word"),
-        F.lit(1.0).alias("weight"),
-        F.lit(0).alias("n"),
+    model = (
+        posts.sparkSession.range(1)
+        .select(F.posexplode(F.lit([" ".join(words) for words in seeds])).alias("topic", "content"))
+        .select("topic", F.explode(_words()).alias("word"))
+        .withColumns({"weight": F.lit(1.0), "n": F.lit(0)})
     )
     for _ in range(passes):
         model = _telling_words(_with_topic(documents, model), len(seeds))
@@ -97,40 +98,54 @@ def _words() -> Column:
     return F.array_remove(F.split("content", " "), "")
 
 
-def _seeds(documents: DataFrame, most: int) -> list[str]:
-    """Common words that keep to their companions, and are not companions of a more common seed."""
+def _seeds(documents: DataFrame, most: int) -> list[list[str]]:
+    """The first words of each topic: a common word and its companions.
+
+    A word that leans towards an earlier seed starts no topic, which keeps a theme in one piece.
+    """
     meetings = _meetings(documents, most * _SEED_CANDIDATES_PER_TOPIC)
     met: Counter[str] = Counter()
-    for word, _, n in meetings:
+    for (word, _), n in meetings.items():
         met[word] += n
     total = met.total()
-    surplus: dict[str, dict[str, float]] = defaultdict(dict)
-    for word, other, n in meetings:
-        chance = met[word] * met[other] / total
-        if n >= max(_COMPANION_LIFT * chance, chance + _COMPANION_SURPRISE * math.sqrt(chance + 1)):
-            surplus[word][other] = n - chance
-
-    seeds: list[str] = []
-    for word, n in met.most_common():
-        companions = surplus[word]
-        if sum(companions.values()) >= _SEED_SURPLUS * n and companions.keys().isdisjoint(seeds):
-            seeds.append(word)
-    return seeds[:most]
-
-
-def _meetings(documents: DataFrame, size: int) -> list[Row]:
-    """`word`, `other` and the `count` of posts with both, among the `size` most common words."""
+
+    def seen(word: str, others: list[str]) -> int:
+        return sum(meetings[word, other] for other in others)
+
+    def chance(word: str, others: list[str]) -> float:
+        return met[word] * sum(met[other] for other in others) / total
+
+    def are_companions(word: str, other: str) -> bool:
+        expected = chance(word, [other])
+        surprising = expected + _COMPANION_SURPRISE * math.sqrt(expected + 1)
+        return meetings[word, other] >= max(_COMPANION_LIFT * expected, surprising)
+
+    seeds: list[list[str]] = []
+    free = [word for word, _ in met.most_common()]
+    while free and len(seeds) < most:
+        word = free.pop(0)
+        companions = [other for other in free if are_companions(word, other)]
+        surplus = seen(word, companions) - chance(word, companions)
+        leans = any(seen(word, seed) >= _COMPANION_LIFT * chance(word, seed) for seed in seeds)
+        if surplus >= _SEED_SURPLUS * met[word] and not leans:
+            seeds.append([word, *companions])
+            free = [other for other in free if other not in companions]
+    return seeds
+
+
+def _meetings(documents: DataFrame, size: int) -> Counter[tuple[str, str]]:
+    """In how many posts each two of the `size` most common words meet."""
     counts = documents.select(F.explode(_words()).alias("word")).groupBy("word").count()
     common = [row["word"] for row in counts.orderBy(F.desc("count"), "word").take(size)]
-    return sorted(
+    pairs = (
         documents.select(F.filter(_words(), lambda word: word.isin(common)).alias("held"))
         .select("held", F.explode_outer("held").alias("word"))
         .select("word", F.explode("held").alias("other"))
         .where(F.col("word") != F.col("other"))
         .groupBy("word", "other")
         .count()
-        .take(size**2)
     )
+    return Counter({(word, other): n for word, other, n in sorted(pairs.take(size**2))})
 
 
 def _with_topic(documents: DataFrame, model: DataFrame) -> DataFrame:

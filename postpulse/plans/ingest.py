@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.archive import FeedArchive, PostArchive
-from postpulse.functions import clock
 from postpulse.operators.decoding import decode_messages, typed_posts
 from postpulse.plans import inputs
-from postpulse.settings import DAY, Settings
-from postpulse.sources.folders import scratch_folder, workspace_folder
-from postpulse.sources.replay import await_all, split_rows
+from postpulse.settings import Settings
+from postpulse.sources.folders import workspace_folder
+from postpulse.sources.replay import await_all
 from postpulse.sources.tables import read_table, stream_table
 from postpulse.sources.topics import FileTopics
 from postpulse.streaming.collector import start_collector
@@ -70,8 +69,5 @@ def post_archive_merge(
 ) -> DataFrame:
     """Merge the deliveries, one day of arrival at a time, into an archive of one row per post."""
     archive = PostArchive(workspace_folder(spark, workspace))
-    deliveries = inputs.all_posts(spark, data_dir).drop("full_text", "coordinates", "place")
-    arrival_day = clock.period_index("received_at", DAY)
-    for day, folder in split_rows(deliveries, arrival_day, scratch_folder(spark, "loads")).items():
-        archive.merge(f"day-{day}", spark.read.schema(deliveries.schema).parquet(folder.path))
+    archive.catch_up(inputs.all_posts(spark, data_dir))
     return archive.read()

@@ -132,6 +132,11 @@ class StateTable(_BatchFolders):
         """The number for the next batch of a job that has no batch numbers of its own."""
         return max(self.batch_ids(), default=-1) + 1
 
+    def has(self, batch_id: int) -> bool:
+        """Whether this batch has been taken in. Its own folder may be gone by now."""
+        newest = self.next_batch_id() - 1
+        return batch_id <= newest and super().has(newest)
+
     def note(self) -> Note:
         """What the job noted with the newest batch."""
         return self._newest()["note"]
@@ -163,7 +168,10 @@ class StateTable(_BatchFolders):
         self._commit(batch_id, rows, kept)
 
     def upsert(self, batch_id: int, changes: DataFrame, merge: Merge) -> None:
-        """Replace each key that `changes` touches by `merge` of its stored and its new rows."""
+        """Replace each key that `changes` touches by `merge` of its stored and its new rows.
+
+        The changes must already be merged among themselves.
+        """
         changes = changes.persist()
         try:
             key = F.col(self._partition_by[0]).cast("string")

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions import clock
 from postpulse.operators.decoding import is_accepted
+from postpulse.operators.joins import shuffle_width
+from postpulse.session import is_local, overridden
 from postpulse.settings import TICK
 from postpulse.sources.folders import Folder, scratch_scope, workspace_folder
 from postpulse.sources.stores import AppendLog
@@ -100,7 +102,8 @@ class Runner:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=clock.interval(self.refresh))
-        return writer.start(checkpointLocation=self.checkpoint(job).path)
+        with overridden(stream.sparkSession, self._query_settings(stream)):
+            return writer.start(checkpointLocation=self.checkpoint(job).path)
 
     def start_checked(self, job: str, checked: DataFrame, process: ProcessBatch) -> StreamingQuery:
         """`start` for messages with a `reject_reason`.
@@ -120,6 +123,18 @@ class Runner:
         slim = checked.withColumn("msg_value", F.when(~is_accepted(), F.col("msg_value")))
         return self.start(job, slim, process_accepted)
 
+    def _query_settings(self, stream: DataFrame) -> dict[str, str]:
+        """What a query should copy from its session as it starts."""
+        spark, settings = stream.sparkSession, {}
+        if self.refresh is None:
+            # A batch without input only clears old state, which the next real one does as well.
+            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+        cores = spark.sparkContext.defaultParallelism
+        if is_local(spark) and shuffle_width(stream) > cores:
+            # Each partition has state stores of its own, and Spark never coalesces them.
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        return settings
+
 
 def advance_window(rows: DataFrame, time: str, slide: timedelta, end: int | None) -> int | None:
     """Where a window ends, in microseconds, once it has seen these rows. It never moves back."""

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from postpulse.operators import joins, word_table
 from postpulse.operators.scoring import LexiconScorer
-from postpulse.session import build_session
+from postpulse.session import build_session, overridden
 from postpulse.sources.folders import Folder
 from postpulse.streaming.runner import Runner
 from tests import odd_tables, rows
@@ -61,10 +61,8 @@ def scorer(spark: SparkSession) -> LexiconScorer:
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles spread over all partitions, as large ones would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
-    yield
-    spark.conf.unset(setting)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from postpulse.operators.boards import as_payloads
+from postpulse.session import overridden
 from postpulse.settings import BoardSpec, Box, Settings, TopicNames
 from postpulse.sources.feed import stream_feed_files
 from postpulse.sources.replay import replay
@@ -124,3 +125,17 @@ def test_a_live_board_expires_while_the_feed_is_idle(spark, folder, tmp_path, sc
                 query.stop()
     assert all(fields == {"label": '["#a"]', "count": "[1]"} for fields in pushes)
     assert values(application.markers.read(), "caption") == [("Positive, 0.6",)]
+
+
+def test_a_local_stream_gets_one_partition_per_core_and_leaves_the_session_alone(spark, runner):
+    setting, seen = "spark.sql.shuffle.partitions", []
+    beats = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+
+    def note_setting(rows, batch_id):
+        seen.append(int(rows.sparkSession.conf.get(setting)))
+
+    with overridden(spark, {setting: "200"}):
+        before = spark.conf.getAll
+        runner.start("job", beats, note_setting).awaitTermination()
+        assert spark.conf.getAll == before
+    assert seen == [spark.sparkContext.defaultParallelism]

@@ -1,6 +1,6 @@
 """Streaming jobs give the rows of their SQL however the stream is cut, stopped and repeated.
 
-Every batch here is started from the checkpoint, and one is run twice: the job crashes after all
+Every batch here is started from the checkpoint, and two are run twice: the job crashes after all
 its writes, before Spark has recorded the batch as done.
 """
 
@@ -17,8 +17,8 @@ from postpulse.operators.markers import read_markers
 from postpulse.plans import catalog
 from postpulse.sources import stores
 from postpulse.sources.replay import await_all, replay
-from postpulse.sources.stores import AppendLog
-from postpulse.sources.tables import read_table, stream_table
+from postpulse.sources.stores import AppendLog, StateTable
+from postpulse.sources.tables import read_table
 from postpulse.sources.topics import FileTopics, RecordedTopics
 from postpulse.streaming import boards, cell_mood, deliveries, enrichment, serving, token_history
 from postpulse.streaming.application import Application
@@ -27,7 +27,7 @@ from postpulse.streaming.topic_match import TopicMatch
 from tests.comparison import assert_matches_sql
 
 BATCHES = 4
-CRASHING_BATCH = 2
+CRASHING_BATCHES = (0, 2)
 CRASH = "made-up crash"
 
 
@@ -38,8 +38,8 @@ class CrashingRunner(Runner):
     def start(self, job, stream, process, output_mode="append"):
         def process_then_crash(rows, batch_id):
             process(rows, batch_id)
-            if batch_id == CRASHING_BATCH and job not in self.crashed:
-                self.crashed.add(job)
+            if batch_id in CRASHING_BATCHES and (job, batch_id) not in self.crashed:
+                self.crashed.add((job, batch_id))
                 raise RuntimeError(CRASH)
 
         return super().start(job, stream, process_then_crash, output_mode)
@@ -86,7 +86,7 @@ def test_whole_application(play, expect, runner, folder, scorer):
         return Application(runner, FileTopics(folder / "topics"), scorer)
 
     play("feed_lines", lambda lines: application().run(lines), ["received_at"])
-    assert len(runner.crashed) == 4
+    assert len(runner.crashed) == 4 * len(CRASHING_BATCHES)
     expect("feed_to_dashboard", application().dashboard())
 
 
@@ -168,9 +168,17 @@ def test_topic_match(play, expect, runner, folder):
     expect("stream_topic_match", match.settled())
 
 
-def test_a_lost_checkpoint_is_an_error_and_not_a_silent_skip(spark, odd_dir, runner, folder):
-    output = AppendLog(folder / "ids", "area_id BIGINT")
-    ids = stream_table(spark, odd_dir, "areas").select("area_id")
-    await_all(runner.start("first", ids, lambda rows, batch_id: output.append(batch_id, rows)))
+@pytest.mark.parametrize("store_type", [AppendLog, partial(StateTable, grace=0)])
+def test_a_lost_checkpoint_is_an_error_and_not_a_silent_skip(spark, folder, store_type):
+    spark.range(2, numPartitions=2).write.parquet((folder / "input").path)
+    ids = spark.readStream.schema("id BIGINT").option("maxFilesPerTrigger", 1)
+    store, runner = store_type(folder / "ids", "id BIGINT"), Runner(folder, refresh=None)
+    write = store.append if store_type is AppendLog else store.overwrite
+
+    def run(job):
+        stream = ids.parquet((folder / "input").path)
+        await_all(runner.start(job, stream, lambda rows, batch_id: write(batch_id, rows)))
+
+    run("first")
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        await_all(runner.start("second", ids, lambda rows, batch_id: output.append(batch_id, rows)))
+        run("second")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.operators.joins import Lookup
 from postpulse.operators.ordering import number_rows, top_per_group, with_preceding
 from postpulse.plans import catalog
+from postpulse.session import overridden
 from tests.rows import values
 
 ROWS = 6000
@@ -41,13 +42,9 @@ def test_a_salted_join_gives_the_rows_of_a_plain_join(spark, skewed, nothing_is_
 
 def test_a_salted_join_spreads_the_hot_key(spark, skewed, nothing_is_small):
     keys = Lookup.of(spark.range(100).toDF("key"))
-    shuffled = Lookup(keys.rows.hint("merge"), keys.measured)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
-        assert largest_share(shuffled.join_to(skewed, ["key"])) < 0.5
-        assert largest_share(skewed.join(shuffled.rows, "key")) > 0.66
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert largest_share(keys.join_to(skewed, ["key"])) < 0.5
+        assert largest_share(skewed.join(keys.rows, "key")) > 0.66
 
 
 def test_a_lookup_is_measured_by_its_content(spark):

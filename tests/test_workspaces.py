@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from postpulse.plans import catalog
+from postpulse.sources import tables
 from tests import odd_tables
 from tests.comparison import assert_matches_sql
-from tests.rows import DAY, arrow_table, at
+from tests.rows import DAY, HOUR, arrow_table, at
 
 ARRIVAL = {
     "posts": "received_at",
@@ -26,12 +27,12 @@ JOBS = [
 
 
 def add_half(data_dir, later):
-    """Add the rows that arrived before, or from, a midnight. Other tables come whole at first."""
+    """Add the rows that arrived before, or from, one instant. Other tables come whole at first."""
     for name, generated in odd_tables.generate(seed=2, size=300).items():
         rows = [
             row
             for row in arrow_table(name, generated).to_pylist()
-            if later == (name in ARRIVAL and row[ARRIVAL[name]] >= at(4 * DAY))
+            if later == (name in ARRIVAL and row[ARRIVAL[name]] >= at(4 * DAY + HOUR))
         ]
         folder = data_dir / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
@@ -45,3 +46,14 @@ def test_a_second_run_takes_in_what_is_new(spark, tmp_path, name):
         add_half(data_dir, later)
         result = catalog.jobs()[name](spark, str(data_dir), workspace=str(tmp_path / "workspace"))
     assert assert_matches_sql(result, catalog.equivalent_sql(name), str(data_dir)) > 0
+
+
+@pytest.mark.parametrize("name", ["stream_event_time_boards", "token_counts_upsert"])
+def test_a_table_of_many_files_is_taken_in_several_batches(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(tables, "batch_bytes", lambda spark: 1)
+    data_dir, workspace = tmp_path / "tables", tmp_path / "workspace"
+    for later in (True, False):
+        add_half(data_dir, later)
+    result = catalog.jobs()[name](spark, str(data_dir), workspace=str(workspace))
+    assert assert_matches_sql(result, catalog.equivalent_sql(name), str(data_dir)) > 0
+    assert len(list(workspace.glob("checkpoints/*/commits/[0-9]"))) == 2
