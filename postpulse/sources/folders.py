@@ -71,10 +71,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Write a small new text file into the folder."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file into the folder."""
         stream = self._files.create((self / name)._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -104,13 +108,14 @@ class OwnFolders:
 _scope: ContextVar[OwnFolders | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> Folder:
     """A new folder below `spark.checkpoint.dir`, which all executors reach and which outlives them.
 
-    It is removed at the end of the enclosing `scratch_scope`, or else of the Spark application.
+    It is removed at the end of the enclosing `scratch_scope`. If there is none, or the folder is
+    `lasting`, it is removed at the end of the Spark application.
     """
     folder = (Folder(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}").create()
-    if made := _scope.get():
+    if not lasting and (made := _scope.get()):
         made.add(folder)
     else:
         folder._files.deleteOnExit(folder._location)
