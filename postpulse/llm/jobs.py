@@ -11,15 +11,86 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm import bpe, embedding_dedup, exact_dedup, mixing, sharding, simhash
-from postpulse.llm.corpus import read_corpus_table, whole_text
+from postpulse.llm.class_model import ClassBigramModel
+from postpulse.llm.corpus import in_fold, read_corpus_table, whole_text
+from postpulse.llm.personal_data import KINDS, PersonalDataModel
+from postpulse.llm.personal_data_examples import starter_examples
+from postpulse.llm.toxicity import ToxicityModel
+from postpulse.llm.url_filter import Rule, UrlModel, apply_rules
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
+# The documents that each model does not learn from: (remainder, divisor) of `in_fold`.
+TOXICITY_HELD_OUT = (0, 5)
+LANGUAGE_MODEL_HELD_OUT = (2, 7)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. The labels of `held_out` ones are not learned."""
+    docs = _documents(spark, data_dir)
+    return (
+        fit_toxicity(docs, data_dir)
+        .score(docs)
+        .select(
+            "doc_id",
+            in_fold(*TOXICITY_HELD_OUT).alias("held_out"),
+            "score",
+            (F.col("score") >= 0.5).cast("int").alias("predicted"),
+            "log_ratio",
+        )
+    )
+
+
+def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A toxicity model from the stored labels of `docs`, but for the held-out fifth."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return ToxicityModel.fit(docs, labels.where(~in_fold(*TOXICITY_HELD_OUT)))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict: that of `URL_RULES`, or of models learned from the URLs they decide."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return UrlModel.fit(apply_rules(pages, URL_RULES)).judge(pages, URL_RULES).drop("url")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base spans, and all spans."""
+    found = PersonalDataModel.fit(starter_examples(spark)).find(_documents(spark, data_dir))
+    base = F.filter("spans", lambda span: span["is_base"])
+    return found.select(
+        "doc_id",
+        *(F.size(_of_kind(base, kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a class-based model of those that are not `held_out`."""
+    docs, held_out = _documents(spark, data_dir), in_fold(*LANGUAGE_MODEL_HELD_OUT)
+    model = ClassBigramModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
 
 
 def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +164,16 @@ def _digest_ids(lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(ids).hexdigest() for ids in little_endian], pa.string())
 
 
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"] == kind)
+
+
+def _listed(spans: Column) -> Column:
+    """The spans as `kind:start:end`, by kind and then by start, joined with commas."""
+    ordered = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
+    entries = F.transform(ordered, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(entries, ",")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
