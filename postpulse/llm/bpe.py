@@ -41,7 +41,6 @@ from postpulse.sources.shipping import ship_package
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_WORDS = 2_000_000
 MAX_TOKENS = 2**22
 
 _MAX_BUCKETS = 4096
@@ -61,26 +60,30 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
-def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_words: int = 2_000_000
+) -> DataFrame:
     """The `doc_id` and token `ids` of each row. Each match of `pattern` is encoded on its own.
 
     There are no special tokens. A null or empty text has no ids. A word of n bytes takes
     n log n steps, so texts and words may be very long. Repeated rows and null ids are encoded
     like any other. Other columns are ignored, and no rows give no rows.
 
+    A block ends with the document that brings it to `block_words`, which bounds a task's memory.
     The words are dealt over the session's shuffle partitions. A task that meets more than two
     million distinct words forgets the least recent, and encodes them again if they return.
     """
     _check(ranks)
     shared = _broadcast(docs.sparkSession, dict(ranks))
     buckets = min(shuffle_width(docs), _MAX_BUCKETS)
+    split = partial(_split_blocks, pattern=pattern, block_words=block_words, buckets=buckets)
     anywhere = F.pmod(F.hash("block"), F.lit(buckets))
     address = F.when(F.col("bucket") == _POSITIONS, anywhere).otherwise(F.col("bucket"))
     return (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         # A task that is run again must cut the same blocks, in whatever order its rows arrive.
         .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(partial(_split_blocks, pattern=pattern, buckets=buckets), _PARCELS)
+        .mapInArrow(split, _PARCELS)
         .repartitionById(buckets, address)
         .mapInArrow(partial(_encode_words, ranks=shared), _PARCELS)
         .groupBy("block")
@@ -171,12 +174,12 @@ class _Block:
         return {_POSITIONS: pickle.dumps(layout), **packed}
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[_Block]:
+def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_words: int) -> Iterator[_Block]:
     split, block = regex.compile(pattern).findall, _Block()
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             block.add(doc_id, split(text.as_py()))
-            if len(block.positions) + len(block.doc_ids) >= BLOCK_WORDS:
+            if len(block.positions) + len(block.doc_ids) >= block_words:
                 yield block
                 block = _Block()
     if block.doc_ids:
@@ -184,10 +187,10 @@ def _blocks(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[_Block]
 
 
 def _split_blocks(
-    batches: Iterator[pa.RecordBatch], pattern: str, buckets: int
+    batches: Iterator[pa.RecordBatch], pattern: str, block_words: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Step 1. A block's name covers its content, so parcels of unlike blocks can never mix."""
-    for number, block in enumerate(_blocks(batches, pattern)):
+    for number, block in enumerate(_blocks(batches, pattern, block_words)):
         parcels = block.parcels(buckets)
         origin = f"{TaskContext.get().partitionId()}/{number}/".encode()
         name = hashlib.blake2b(b"".join([origin, *parcels.values()]), digest_size=16).digest()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -159,6 +160,11 @@ def tokenise(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
+def equivalent_sql(job: str) -> str:
+    """A DuckDB statement, over views named like the tables, that gives the rows of a job."""
+    return (resources.files("postpulse.llm") / "sql" / f"{job}.sql").read_text("utf-8")
+
+
 def _digest_ids(lists: pa.Array) -> pa.Array:
     little_endian = (ids.values.to_numpy().astype("<u4") for ids in lists)
     return pa.array([hashlib.sha256(ids).hexdigest() for ids in little_endian], pa.string())

@@ -32,6 +32,7 @@ OTHERS = None
 
 Weights = Mapping[str | None, float]
 
+_NO_LANE = -1
 _PILES_PER_PARTITION = 8
 
 
@@ -55,7 +56,8 @@ def schedule(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int =
     period = sum(turns.values())
     lanes, slots = _period_tables(docs.sparkSession, turns)
 
-    others = F.lit(list(turns).index(OTHERS) if OTHERS in turns else -1)
+    unwanted = F.col("source").isin(list(weights.keys() - {OTHERS, *turns}))
+    others = F.when(unwanted | F.lit(OTHERS not in turns), _NO_LANE).otherwise(len(turns) - 1)
     rows = (
         docs.select(_source(), "doc_id", F.struct("*").alias("row"))
         .join(F.broadcast(lanes.select("source", "lane")), "source", "left")

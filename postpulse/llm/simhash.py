@@ -107,6 +107,7 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
 
 def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links `a`, `b` that connect the distinct fingerprints in `node` as all close pairs do."""
+    ship_package(prints.sparkSession)
     return (
         _small_cells(prints.select("node"), max_distance)
         .repartition(*_CELL)
