@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.basic import bind
 from postpulse.llm.arrays import bounded_ranges, list_sizes, offsets_of, owners
 from postpulse.llm.components import spread_least, unite
-from postpulse.llm.corpus import ascii_lower, keep_marked, row_key, whole_text
+from postpulse.llm.corpus import ROW_KEY_TYPE, ascii_lower, keep_marked, row_key, whole_text
 from postpulse.operators.joins import Lookup
 from postpulse.sources.scratch import materialize
 from postpulse.sources.shipping import ship_package
@@ -56,8 +56,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     hashed = docs.select(
         row_key().alias("row_key"), _shingle_hashes(whole_text(), shingle_words).alias("hashes")
     )
-    fingerprint = F.arrow_udf(_majority_bits, "long")("hashes")
-    prints = materialize(hashed.select("row_key", fingerprint.alias("node")))
+    prints = materialize(hashed.mapInArrow(_fingerprints, f"row_key {ROW_KEY_TYPE}, node BIGINT"))
     distinct = materialize(prints.groupBy("node").agg(F.min("row_key").alias("first")))
     classes = Lookup.of(spread_least(distinct, close_links(distinct, max_distance), "first"))
     return classes.join_to(prints, ["node"]).select(
@@ -92,6 +91,11 @@ def _shingle_hashes(text: Column, shingle_words: int) -> Column:
     return bind(F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0), hashes)
 
 
+def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.select(["row_key"]).append_column("node", _majority_bits(batch["hashes"]))
+
+
 def _majority_bits(hashes: pa.Array) -> pa.Array:
     """The bits that are set in over half of the hashes of each list."""
     sizes = list_sizes(hashes)
