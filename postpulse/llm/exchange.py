@@ -50,8 +50,8 @@ def _move(unit: int, bigrams: np.ndarray, class_of: np.ndarray, between: np.ndar
         + as_second.sum(axis=0)
         - as_second.diagonal()
         + _growth(between.diagonal(), after + before + repeats)
-        - _growth(between.sum(axis=1), after.sum() + repeats)
-        - _growth(between.sum(axis=0), before.sum() + repeats)
+        - _growth(between.sum(axis=1) + before, after.sum() + repeats)
+        - _growth(between.sum(axis=0) + after, before.sum() + repeats)
     )
     class_of[unit] = new = int(gains.argmax()) if gains.max() > gains[old] else old
     shift(new, 1)

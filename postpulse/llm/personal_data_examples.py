@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from postpulse.functions.basic import recode
 from postpulse.llm.personal_data import digits_of, luhn_sum
 
-# What the placeholders of a shape stand for. `!` is a card's check digit, and `?` a wrong one.
+# What the placeholders of a shape stand for: one of these characters, or for `*` up to three in a
+# row, so that words vary in length. `!` is a card's check digit, and `?` a wrong one.
 _ALPHABETS = {
     "#": digits,
     "%": "23456789",
@@ -107,7 +108,8 @@ def starter_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
         def character(mark: Column, place: Column) -> Column:
             alphabet = F.coalesce(recode(mark, _ALPHABETS), mark)
             choice = draw(F.greatest(F.length(alphabet), F.lit(1)), F.lit(name), place)
-            return F.substring(alphabet, choice + 1, 1)
+            stretch = F.when(mark == "*", 1 + draw(1 + draw(3), place)).otherwise(1)
+            return F.substring(alphabet, choice + 1, stretch)
 
         return F.array_join(F.transform(F.split(name, ""), character), "").alias(name)
 

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from postpulse.llm import mixing
-from tests.llm.samples import bag, with_clashing_columns
+from tests.llm.samples import with_clashing_columns
 
 SCHEMA = "doc_id BIGINT, source STRING"
 
@@ -68,9 +68,9 @@ def test_tempered_weights_hold_back_a_large_source_and_pool_tiny_ones(spark, mon
     docs = corpus(spark, {"hot": 400, "b": 58, "c": 40, "tiny": 1, None: 1})
     weights = mixing.tempered_weights(docs)
     assert weights == {"hot": 200, "b": 58, "c": 40, "tiny": 1, "": 1}
-    assert bag(mixing.mix(docs, weights), "source") == {
-        (name or None,): weight for name, weight in weights.items()
-    } | {("hot",): 201}
+    sources = [row.source or "" for row in mixing.mix(docs, weights).collect()]
+    assert sources == slot_by_slot(weights, weights | {"hot": 400})
+    assert Counter(sources[:300]) == weights
     monkeypatch.setattr(mixing, "MAX_PERIOD", 150)
     assert mixing.tempered_weights(docs) == {"hot": 100, "b": 29, "c": 20, mixing.OTHERS: 1}
 

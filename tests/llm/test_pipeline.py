@@ -43,7 +43,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert removed["toxicity"] == Counter(list(toxic))
     assert removed["exact_dedup"] == Counter([0, 9001, 9004, 9009, None, None])
     assert removed["simhash_dedup"] == Counter([402, 9003])
-    assert 25 < len(removed["source_mixing"]) < 40 and max(removed["source_mixing"]) < 150
+    # The sources hold 149, 50 and 11 rows, so the largest weighs sqrt(149 * 70), rounded up to 103.
+    # It also gets the first two slots of the next period, before the others are found empty.
+    assert len(removed["source_mixing"]) == 149 - 103 - 2 and max(removed["source_mixing"]) < 150
     assert not removed["byte_bpe"]
     digests = (hashlib.sha256((row.text or "").encode()).hexdigest() for row in before)
     assert sorted(row.decoded_sha256 for row in after) == sorted(digests)
