@@ -44,7 +44,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, trees: int = 10, depth: int = 5, learning_rate: float = 0.6
+        cls, rows: DataFrame, trees: int = 12, depth: int = 6, learning_rate: float = 0.6
     ) -> BoostedTrees:
         """Learn the boolean `label` from `features` by logistic loss. Equal rows are merged."""
         weighted, found = materialize_with(

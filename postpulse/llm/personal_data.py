@@ -63,6 +63,7 @@ _DIGIT = "[0-9]"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _LOCAL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++"
 _LABEL = r"[\p{L}\p{N}-]++"
+_PHONE_START = r"(?<![0-9A-Za-z])(?:\+|\((?=[0-9]{1,5}\)))?[0-9]"
 _SPELLED_AT = r"(?i: ?[\[({]at[\])}] ?| at | @ )"
 _SPELLED_DOT = r"(?i: ?[\[({](?:dot|\.)[\])}] ?| dot |\.)"
 
@@ -100,7 +101,11 @@ CANDIDATES = (
     Generator(
         "card", _DIGIT, r"(?<![0-9])[0-9]{4}([ .-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{4})?(?![0-9])"
     ),
-    Generator("phone", _DIGIT, r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])"),
+    # The longest run of digit groups, and the shortest that make a local and a national number.
+    *(
+        Generator("phone", _DIGIT, f"{_PHONE_START}(?:[ ()./-]{{0,2}}[0-9]){more}(?![0-9])")
+        for more in ("{6,14}", "{6,14}?", "{9,14}?")
+    ),
     Generator(
         "phone",
         _DIGIT,
@@ -118,20 +123,21 @@ _FEATURES = {
         r"\p{XDigit}{3,4}:",
         r"(?i)\bdot\b",
         r"(?i)\bat\b",
-        r"\b\p{L}{2,6}$",
+        r"[.\])} ]\p{L}{2,}$",
         r"\b(?:19|20)[0-9]{2}\b",
     ),
     "before": (
         r"[\p{L}\p{N}_]$",
         r"[\p{L}\p{N}][./:,-]$",
         r"[$€£#=] ?$",
+        r"[0-9]\)? $",
         r"(?i)\b(?:phone|tel|telephone|telefon|téléphone|teléfono|mobile|cell|fax|call|dial)\b",
         r"(?i)\b(?:card|visa|mastercard|amex|credit|debit|karte|carte|tarjeta)\b",
         r"(?i)\b(?:e-?mail|contact|write|reach|courriel|correo)\b",
         r"(?i)\b(?:ip|ipv6|host|server|client|address)\b",
         r"(?i)\b(?:order|invoice|isbn|version|build|serial|tracking|ref|id|total|timestamp)\b",
     ),
-    "after": (r"^[\p{L}\p{N}_]", "^[./:,-][0-9]", "^ [0-9]"),
+    "after": (r"^[\p{L}\p{N}_]", "^[./:,-][0-9]", "^ [0-9]", "^ [0-9]{3}"),
 }
 _MOST_MATCHES = 40
 _HELD_OUT_ONE_IN = 4

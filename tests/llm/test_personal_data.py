@@ -29,7 +29,7 @@ HARMLESS = [
     "order 2125550147 left on 2024-03-05 at 12:30:45",
     "ISBN 978-3-16-148410-0 costs 1 234 567 in version 2.0.13",
     'token = "04dbebab91ab8568733001239ac699e1188f962" and pi is 3.14159265358',
-    "the years 1914-1918 are described at example.com, see also left-pad@1.3.0",
+    "the years 1914-1918 are described at example.com, ask root@localhost",
     "the counter stood at 4111111111111112 yesterday",
 ]
 
