@@ -40,9 +40,7 @@ BROADCAST_WORDS = 2**18
 _BROADCAST_WORD_BYTES = 64
 _ENDING_CHARACTERS = 3
 _END = ""
-_PARTS = (
-    "doc_id BIGINT, n_tokens BIGINT, log_classes DOUBLE, log_counts DOUBLE, rare ARRAY<STRING>"
-)
+_PARTS = "doc_id BIGINT, n_tokens BIGINT, log_classes DOUBLE, log_counts DOUBLE, rare ARRAY<STRING>"
 
 
 @dataclass(frozen=True)
@@ -97,7 +95,7 @@ class ClassBigramModel:
         """Learn from the whole `text` of every row; a null text is empty.
 
         The clustered matrix takes 8 (single_words + endings)² bytes, in each task that counts and
-        on the Spark driver. A model fitted on no rows knows no word.
+        in the calling process. A model fitted on no rows knows no word.
         """
         if min(classes, endings) < 1 or single_words < 0:
             raise ValueError("there must be at least one class and one group of endings")

@@ -63,8 +63,8 @@ class MarkovPair:
             )
             .where(F.col("total") >= min_count)
         )
-        seen, escape = _table(weights, "gram", "seen", 0.0), _table(weights, "history", "escape", 1.0)
-        return cls(max_history, seen, escape)
+        seen = _table(weights, "gram", "seen", 0.0)
+        return cls(max_history, seen, _table(weights, "history", "escape", 1.0))
 
     def probabilities(self, characters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """For each character of some consecutive texts, its probability under each label."""

@@ -176,8 +176,8 @@ class PersonalDataModel:
                 )
             )
             trees = BoostedTrees.fit(rows.where(~F.col("held_out")))
-            rated = rows.where("held_out").withColumn("chance", trees.probability(F.col("features")))
-            return cls(trees, _calibrate(rated, precision))
+            rated = rows.withColumn("chance", trees.probability(F.col("features")))
+            return cls(trees, _calibrate(rated.where("held_out"), precision))
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Add `spans`: `kind`, `start`, `end` and `is_base` of each find in the whole `text`.
@@ -217,7 +217,7 @@ class PersonalDataModel:
         return docs.withColumn("spans", bind(whole_text(), all_spans))
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """`find`, and add or replace `redacted`: the text with a mask such as `[EMAIL]` per span."""
+        """`find`, and add or replace `redacted`: the text with masks such as `[EMAIL]`."""
 
         def mask(span: Column) -> Column:
             return F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))

@@ -195,7 +195,9 @@ def _close_pairs(
     nodes: np.ndarray, masks: np.ndarray, cells: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Index, tally, filter by count and verify: the row numbers of the close pairs of each cell."""
-    shared_by_cell = _bytes_of(masks) == 0xFF
+    # At least one of the needed matches is left to the lists, so that every close pair is in one.
+    needed, fixed = len(_POSITIONS) - max_distance, _bytes_of(masks) == 0xFF
+    shared_by_cell = fixed & (fixed.cumsum(axis=1) < needed)
     row, position = np.nonzero(~shared_by_cell)
     posting = (cells[row] * len(_POSITIONS) + position) * 256 + _bytes_of(nodes)[row, position]
     order = np.argsort(posting, kind="stable")
@@ -207,7 +209,7 @@ def _close_pairs(
     pairs, tally = np.unique(row[entry] * len(nodes) + row[partner], return_counts=True)
     left, right = np.divmod(pairs, len(nodes))
 
-    enough = tally + shared_by_cell.sum(axis=1)[left] >= len(_POSITIONS) - max_distance
+    enough = tally + shared_by_cell.sum(axis=1)[left] >= needed
     left, right = left[enough], right[enough]
     close = np.bitwise_count((nodes[left] ^ nodes[right]).view(np.uint64)) <= max_distance
     return left[close], right[close]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.corpus import whole_text
 from postpulse.llm.kneser_ney import KneserNeyPair
-from postpulse.llm.training import LABELS, Calibration, SampleBound, count_labels
+from postpulse.llm.training import LABELS, Calibration, SampleBound
 from postpulse.sources.folders import scratch_scope
 from postpulse.sources.shipping import ship_package
 
@@ -42,20 +42,20 @@ class ToxicityModel:
         """
         label = F.col("toxic").cast("int")
         with scratch_scope():
-            labelled, population = count_labels(
+            labelled = (
                 labels.where(F.isnotnull("doc_id") & label.isin(*LABELS))
                 .groupBy("doc_id")
                 .agg(F.max(label).alias("label"))
                 .join(docs.select("doc_id").distinct(), "doc_id", "semi")
             )
-            drawn = F.broadcast(sample.draw_rows(labelled, "doc_id"))
+            drawn, population = sample.draw_rows(labelled, "doc_id")
             texts = sample.draw_texts(
-                docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
+                docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
             )
             trial = KneserNeyPair.fit(texts.where(~F.col("held_out")), order)
             value = _likelihoods(docs.sparkSession, trial)["log_ratio"].alias("value")
-            calibration = Calibration.fit(texts.where("held_out").select(value, "label"), population)
-            return cls(KneserNeyPair.fit(texts, order), calibration)
+            held_out = texts.where("held_out").select(value, "label")
+            return cls(KneserNeyPair.fit(texts, order), Calibration.fit(held_out, population))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that the whole `text` is toxic. Nothing is shuffled.

@@ -23,13 +23,22 @@ class SampleBound:
     rows: int
     text_bytes: int
 
-    def draw_rows(self, labelled: DataFrame, key: str) -> DataFrame:
-        """At most `rows` rows of each `label`, drawn by the hash of the column `key`."""
+    def draw_rows(self, labelled: DataFrame, key: str) -> tuple[DataFrame, list[int]]:
+        """At most `rows` rows of each `label`, drawn by the hash of `key`, and how many each has.
+
+        Only lots low enough to give about twice that many rows are sorted.
+        """
+        counts = {f"label_{label}": F.count_if(F.col("label") == label) for label in LABELS}
+        stored, found = materialize_with(labelled, **counts)
+        population = [found[name] for name in counts]
+        lot = F.xxhash64(key) / float(2**64) + 0.5
         drawn = (
-            labelled.where(F.col("label") == label).orderBy(F.xxhash64(key), key).limit(self.rows)
-            for label in LABELS
+            stored.where((F.col("label") == label) & (lot * size <= 2 * self.rows + 100))
+            .orderBy(lot, key)
+            .limit(self.rows)
+            for label, size in zip(LABELS, population)
         )
-        return materialize(DataFrame.unionByName(*drawn))
+        return materialize(DataFrame.unionByName(*drawn)), population
 
     def draw_texts(self, drawn: DataFrame) -> DataFrame:
         """Distinct, whole values of `text` from drawn rows, at most `text_bytes` per `label`.
@@ -52,13 +61,6 @@ class SampleBound:
         )
 
 
-def count_labels(labelled: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Store the rows, and count those of each `label`."""
-    counts = {f"label_{label}": F.count_if(F.col("label") == label) for label in LABELS}
-    stored, found = materialize_with(labelled, **counts)
-    return stored, [found[name] for name in counts]
-
-
 @dataclass(frozen=True)
 class Calibration:
     """A rising logistic curve from a model's raw value to the probability of label 1."""

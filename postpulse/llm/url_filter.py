@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.corpus import ascii_lower, whole_text
 from postpulse.llm.markov import MarkovPair
-from postpulse.llm.training import Calibration, SampleBound, count_labels
+from postpulse.llm.training import Calibration, SampleBound
 from postpulse.sources.folders import scratch_scope
 from postpulse.sources.shipping import ship_package
 
@@ -101,12 +101,13 @@ class UrlModel:
         """
         label = (F.col("verdict") == "block").cast("int").alias("label")
         with scratch_scope():
-            labelled, population = count_labels(
+            labelled = (
                 judged.where(F.col("verdict").isin("allow", "block"))
                 .select(_spelling().alias("text"), label)
                 .distinct()
             )
-            texts = sample.draw_texts(sample.draw_rows(labelled, "text"))
+            drawn, population = sample.draw_rows(labelled, "text")
+            texts = sample.draw_texts(drawn)
             models = MarkovPair.fit(texts.where(~F.col("held_out")), max_history)
             value = _log_ratio(judged.sparkSession, models, F.col("text")).alias("value")
             held_out = texts.where("held_out").select(value, "label")
@@ -123,7 +124,8 @@ class UrlModel:
         """
         ratio = _log_ratio(pages.sparkSession, self.models, _spelling())
         probability = self.calibration.probability(ratio)
-        verdict = F.coalesce("verdict", F.when(probability >= threshold, "block").otherwise("allow"))
+        by_models = F.when(probability >= threshold, "block").otherwise("allow")
+        verdict = F.coalesce("verdict", by_models)
         return apply_rules(pages, rules).withColumns(
             {"verdict": verdict, "log_ratio": ratio, "block_probability": probability}
         )

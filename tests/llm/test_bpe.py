@@ -42,8 +42,8 @@ def test_documents_equal_the_library_and_decode_to_themselves(spark, small_batch
     rows = [(at, f"It's {prose(rng, rng.randrange(200))}  <|endoftext|>\n\n") for at in range(80)]
     rows += ODD_DOCUMENTS
     encoded = bpe.encode(with_clashing_columns(documents(spark, rows)), ranks, block_words=500)
-    found = Counter((doc_id, *ids, text) for doc_id, ids, text in bpe.decode(encoded, ranks).collect())
-    assert found == Counter(
+    found = bpe.decode(encoded, ranks).collect()
+    assert Counter((doc_id, *ids, text) for doc_id, ids, text in found) == Counter(
         (doc_id, *library(text or ""), (text or "").encode()) for doc_id, text in rows
     )
 

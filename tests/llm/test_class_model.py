@@ -18,7 +18,7 @@ PARTS_OF_SPEECH = [[f"{part}{at}" for at in range(12)] for part in ("the", "noun
 
 
 def sentences(rng):
-    return " ".join(rng.choice(part) for _ in range(rng.randrange(1, 20)) for part in PARTS_OF_SPEECH)
+    return " ".join(map(rng.choice, PARTS_OF_SPEECH * rng.randrange(1, 20)))
 
 
 def tokens(text):
@@ -50,7 +50,7 @@ def test_scores_equal_counting_by_hand(spark, small_batches, monkeypatch):
         own = tokens(text)
         base = sum(math.log10((counts[word] + 1) / everything) for word in own)
         steps = zip(map(class_of.get, ["", *own]), map(class_of.get, own), own)
-        score = sum(math.log10(moves[a][b] * (counts[word] + 1) / emitted[b]) for a, b, word in steps)
+        score = sum(math.log10(moves[a][b] * (counts[w] + 1) / emitted[b]) for a, b, w in steps)
         return len(own), sum(word in counts for word in own), base, score, 10 ** (-score / len(own))
 
     scored = model.score(with_clashing_columns(documents(spark, rows))).fillna(-1).collect()
@@ -88,5 +88,6 @@ def test_no_single_move_improves_the_final_classes():
 def test_a_model_of_no_rows_knows_no_word(spark):
     model = ClassBigramModel.fit(documents(spark, []), classes=2, single_words=4, endings=2)
     row = model.score(documents(spark, [(1, "a b")])).first()
-    assert (row.n_tokens, row.n_known, row.base_score, row.perplexity) == pytest.approx((3, 0, 0, 2))
+    assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0)
+    assert row.perplexity == pytest.approx(2)
     assert model.score(documents(spark, [])).count() == 0

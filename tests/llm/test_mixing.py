@@ -37,7 +37,8 @@ def test_no_source_is_ever_a_whole_block_off_its_share(turns):
     for slots, (source, block) in enumerate(mixing.one_period(turns), 1):
         assert block == done[source]
         done[source] += 1
-        assert all(abs(done[at] * sum(turns) - slots * own) < sum(turns) for at, own in enumerate(turns))
+        for at, own in enumerate(turns):
+            assert abs(done[at] * sum(turns) - slots * own) < sum(turns)
 
 
 @pytest.mark.parametrize("block_rows", [1, 4])
@@ -52,12 +53,14 @@ def test_the_schedule_is_earliest_deadline_first(spark, many_partitions, block_r
     assert [row.position for row in chosen] == list(range(len(chosen)))
     assert all(row.release <= row.slot < row.deadline for row in chosen)
     assert sorted(row.doc_id for row in placed) == list(range(1178))
-    assert {(row.slot, row.selected) for row in placed if row.source == "unwanted"} == {(None, False)}
+    unwanted = {(row.slot, row.selected) for row in placed if row.source == "unwanted"}
+    assert unwanted == {(None, False)}
 
 
 def test_the_mixture_keeps_odd_rows_and_their_columns_in_order(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (None, None), (2, None), (3, "")]
-    docs = with_clashing_columns(spark.createDataFrame([*rows, (4, "x"), (5, "y"), (6, "z")], SCHEMA))
+    rows += [(4, "x"), (5, "y"), (6, "z")]
+    docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     mixed = mixing.mix(docs, {"": 0.25, "a": 0.25, mixing.OTHERS: 0.25, "z": 0})
     assert mixed.columns == docs.columns
     sources = [row.source or "" for row in mixed.collect()]

@@ -12,6 +12,7 @@ from postpulse.llm.sharding import _deal, assign_shards
 from tests.llm.samples import with_clashing_columns
 
 SCHEMA = "doc_id BIGINT, group STRING, size BIGINT"
+LOADS = st.lists(st.integers(0, 300), min_size=1, max_size=8)
 
 
 def one_by_one(loads, sizes):
@@ -24,7 +25,7 @@ def one_by_one(loads, sizes):
     return taken, sorted(heap)
 
 
-@given(st.lists(st.integers(0, 300), min_size=1, max_size=8), st.integers(0, 20), st.integers(1, 99))
+@given(LOADS, st.integers(0, 20), st.integers(1, 99))
 def test_dealing_many_groups_at_once_equals_dealing_them_singly(loads, size, groups):
     heap = sorted((load, shard) for shard, load in enumerate(loads))
     taken = {(shard, size): count for shard, count in _deal(heap, size, groups).items()}

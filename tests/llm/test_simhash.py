@@ -28,8 +28,8 @@ def signed(bits):
 def fingerprint(text, length=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
     starts = range(max(len(words) - length + 1, 1) if words else 0)
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + length]).encode(), 42) for at in starts]
-    hashes = np.array(hashes, np.uint64)
+    shingles = (" ".join(words[at : at + length]).encode() for at in starts)
+    hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
     return signed(sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes)))
 
 

@@ -83,6 +83,7 @@ def test_without_documents_nothing_is_toxic(spark):
 def test_the_training_sample_respects_both_bounds(spark):
     rows = [(at % 2, f"{at:010}") for at in range(200)] + [(0, "x" * 999)]
     labelled, bound = spark.createDataFrame(rows, "label INT, text STRING"), SampleBound(50, 205)
-    drawn = bound.draw_rows(labelled, "text")
+    drawn, population = bound.draw_rows(labelled, "text")
+    assert population == [101, 100]
     assert dict(drawn.groupBy("label").count().collect()) == {0: 50, 1: 50}
     assert dict(bound.draw_texts(drawn).groupBy("label").count().collect()) == {0: 20, 1: 20}

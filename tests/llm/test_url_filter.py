@@ -43,7 +43,8 @@ def made_up_url(rng, spam):
 
 
 def test_the_longest_fitting_rule_decides(spark):
-    judged = apply_rules(with_clashing_columns(pages(spark, [case[0] for case in CASES])), URL_RULES)
+    urls = with_clashing_columns(pages(spark, [case[0] for case in CASES]))
+    judged = apply_rules(urls, URL_RULES)
     assert bag(judged, "url", "host", "path", "rule", "verdict") == Counter(CASES)
 
 
