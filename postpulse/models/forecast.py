@@ -27,7 +27,8 @@ def board_forecasts(
 
     One row per `window_end` and forecast `rank`: the `token` and its `forecast_n`, beside its
     `actual_n` and `actual_rank` (null if it missed the board). The last board is the true
-    forecast: its hour is still running, so both actual values are null.
+    forecast. It is fitted anew on all finished hours, and as its own hour is still running, both
+    actual values are null.
 
     When an hour begins, all but that hour of the next window is known. A linear regression
     predicts each hashtag's count in it from the hashtag's own earlier counts. No forecast uses
@@ -63,7 +64,8 @@ def board_forecasts(
         )
     )
     known = cases.where(F.col("staying") + F.col("leaving") > 0)
-    coming = _fit(known.where(hour < split), list(features))
+    back_test, latest = (_fit(known.where(hour < end), list(features)) for end in (split, last))
+    coming = F.when(hour < last, back_test).otherwise(latest)
 
     forecast_n = F.round(F.col("staying") + coming, 3)
     forecasts = known.where(hour >= split).withColumn("forecast_n", forecast_n)

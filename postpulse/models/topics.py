@@ -8,30 +8,30 @@ Nothing is random, so a rerun finds the same topics.
 from __future__ import annotations
 
 import math
-from collections import Counter
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from postpulse.functions import clock
 from postpulse.functions.text import plain_words
+from postpulse.operators.graph import with_roots
+from postpulse.operators.joins import Lookup
 from postpulse.operators.ordering import top_per_group
 from postpulse.operators.projection import compute_once
 from postpulse.operators.word_table import WordTable
-from postpulse.sources.scratch import materialize, materialize_with
-from postpulse.sources.tables import empty_table
+from postpulse.sources.scratch import discard, materialize, materialize_with
 
-_RESULT = "utc_day DATE, rank BIGINT, topic BIGINT, words STRING, n_posts BIGINT, share DOUBLE"
+_SIZE = "STRUCT<met: BIGINT, name: STRING>"
 _NOT_PROSE = r"https?://\S+|@\S+|&\w+;"
 _MIN_LETTERS = 3
 _WORDS_SHOWN = 8
 
-# Topics grow from seeds among the most common words. Two words are companions if they meet this
-# many times as often as by chance, and this many standard deviations more. A seed must owe this
-# share of all its meetings to that surplus, which words that go with everything do not.
-_SEED_CANDIDATES_PER_TOPIC = 10
+# Topics grow from groups of companions. Two words meet if they stand this close in a post, which
+# keeps the work linear in a post's length. They are companions if they meet this many times as
+# often as by chance, and this many standard deviations more. A word joins a group only if it owes
+# this share of all its meetings to that surplus, which words that go with everything do not.
+_MEETING_DISTANCE = 8
 _COMPANION_LIFT = 1.75
 _COMPANION_SURPRISE = 4.0
 _SEED_SURPLUS = 0.12
@@ -42,7 +42,7 @@ _MIN_POSTS = 3
 _MIN_RATIO = 5.0
 
 
-def daily_topics(posts: DataFrame, max_topics: int = 20, passes: int = 2) -> DataFrame:
+def daily_topics(posts: DataFrame, max_topics: int = 20, tolerance: float = 0.01) -> DataFrame:
     """Learn topics from all posts, and rank them for each day.
 
     One row per `utc_day` and `topic`: its most used `words`, the `n_posts` about it, their `share`
@@ -50,24 +50,23 @@ def daily_topics(posts: DataFrame, max_topics: int = 20, passes: int = 2) -> Dat
     topic has none, so the shares can add up to less than 1.
 
     Each pass gives every post the topic that its words speak for most, then learns from those
-    posts which words speak for which topic.
+    posts which words speak for which topic. The passes end when the words that changed their
+    topic make up at most `tolerance` of the model's uses, or when that share stops falling.
     """
     documents = materialize(
         posts.where(F.col("text").isNotNull()).select(
             clock.utc_day("ts").alias("utc_day"), _content("text").alias("content")
         )
     )
-    seeds = _seeds(documents, max_topics)
-    if not seeds:
-        return empty_table(posts.sparkSession, StructType.fromDDL(_RESULT))
-    model = (
-        posts.sparkSession.range(1)
-        .select(F.posexplode(F.lit([" ".join(words) for words in seeds])).alias("topic", "content"))
-        .select("topic", F.explode(_words()).alias("word"))
-        .withColumns({"weight": F.lit(1.0), "n": F.lit(0)})
-    )
-    for _ in range(passes):
-        model = _telling_words(_with_topic(documents, model), len(seeds))
+    model, moved_before = materialize(_seeds(documents, max_topics)), math.inf
+    while True:
+        learned = materialize(_telling_words(_with_topic(documents, model), max_topics))
+        moved = _share_moved(model, learned)
+        discard(model)
+        model = learned
+        if moved <= tolerance or moved >= moved_before:
+            break
+        moved_before = moved
 
     labelled = _with_topic(documents, model)
     counts = labelled.groupBy("utc_day", "topic").agg(F.count("*").alias("n_posts"))
@@ -98,54 +97,81 @@ def _words() -> Column:
     return F.array_remove(F.split("content", " "), "")
 
 
-def _seeds(documents: DataFrame, most: int) -> list[list[str]]:
-    """The first words of each topic: a common word and its companions.
+def _seeds(documents: DataFrame, most: int) -> DataFrame:
+    """The first model: the words of the `most` largest groups, found among all words.
 
-    A word that leans towards an earlier seed starts no topic, which keeps a theme in one piece.
+    Every word joins its closest companion among those that are used more than itself. The groups
+    that result then do the same, until none has a companion, which keeps a theme in one piece.
     """
-    meetings = _meetings(documents, most * _SEED_CANDIDATES_PER_TOPIC)
-    met: Counter[str] = Counter()
-    for (word, _), n in meetings.items():
-        met[word] += n
-    total = met.total()
-
-    def seen(word: str, others: list[str]) -> int:
-        return sum(meetings[word, other] for other in others)
-
-    def chance(word: str, others: list[str]) -> float:
-        return met[word] * sum(met[other] for other in others) / total
-
-    def are_companions(word: str, other: str) -> bool:
-        expected = chance(word, [other])
-        surprising = expected + _COMPANION_SURPRISE * math.sqrt(expected + 1)
-        return meetings[word, other] >= max(_COMPANION_LIFT * expected, surprising)
-
-    seeds: list[list[str]] = []
-    free = [word for word, _ in met.most_common()]
-    while free and len(seeds) < most:
-        word = free.pop(0)
-        companions = [other for other in free if are_companions(word, other)]
-        surplus = seen(word, companions) - chance(word, companions)
-        leans = any(seen(word, seed) >= _COMPANION_LIFT * chance(word, seed) for seed in seeds)
-        if surplus >= _SEED_SURPLUS * met[word] and not leans:
-            seeds.append([word, *companions])
-            free = [other for other in free if other not in companions]
-    return seeds
-
-
-def _meetings(documents: DataFrame, size: int) -> Counter[tuple[str, str]]:
-    """In how many posts each two of the `size` most common words meet."""
-    counts = documents.select(F.explode(_words()).alias("word")).groupBy("word").count()
-    common = [row["word"] for row in counts.orderBy(F.desc("count"), "word").take(size)]
-    pairs = (
-        documents.select(F.filter(_words(), lambda word: word.isin(common)).alias("held"))
-        .select("held", F.explode_outer("held").alias("word"))
-        .select("word", F.explode("held").alias("other"))
-        .where(F.col("word") != F.col("other"))
-        .groupBy("word", "other")
-        .count()
+    meetings, found = materialize_with(_meetings(documents), all=F.sum("n"))
+    words = meetings.groupBy("a").agg(F.sum("n").alias("met"))
+    words = materialize(words.select(F.col("a").alias("word"), F.col("a").alias("group"), "met"))
+    close = materialize(_companions(meetings, words, found["all"]))
+    devoted = close.groupBy("a").agg((F.sum("surplus") / F.max("met_a")).alias("devotion"))
+    devoted = devoted.where(F.col("devotion") >= _SEED_SURPLUS).select(F.col("a").alias("word"))
+    words = materialize(words.join(devoted, "word", "semi"))
+    moves = words.select("group", F.col("group").alias("root"))
+    while True:
+        meetings = materialize(_regrouped(meetings, Lookup.of(moves)))
+        larger = F.struct("met_b", "b").cast(_SIZE) > F.struct("met_a", "a").cast(_SIZE)
+        parents = Lookup.of(
+            _companions(meetings, words, found["all"])
+            .where(larger)
+            .groupBy(F.col("a").alias("group"))
+            .agg(F.max(F.struct("surplus", "b"))["b"].alias("parent"))
+        )
+        if not parents.measured["count"]:
+            break
+        forest = parents.join_to(words.select("group").distinct(), ["group"], "left")
+        moves = with_roots(forest, [], "group", "parent").select("group", "root")
+        moved = Lookup.of(moves).join_to(words, ["group"])
+        words = materialize(moved.select("word", F.col("root").alias("group"), "met"))
+
+    groups = words.groupBy("group").agg(F.sum("met").alias("met"), F.count("*").alias("words"))
+    largest = top_per_group(groups.where(F.col("words") > 1), [], [F.desc("met"), "group"], most)
+    return words.join(F.broadcast(largest), "group").select(
+        "word", (F.col("rank") - 1).cast("int").alias("topic"), F.lit(1.0).alias("weight")
+    )
+
+
+def _meetings(documents: DataFrame) -> DataFrame:
+    """In how many posts, `n`, word `a` meets word `b`. Both orders are listed."""
+    placed = compute_once(documents, words=_words()).select(
+        "words", F.posexplode("words").alias("place", "first")
     )
-    return Counter({(word, other): n for word, other, n in sorted(pairs.take(size**2))})
+    following = F.explode(F.slice("words", F.col("place") + 2, _MEETING_DISTANCE))
+    pairs = placed.select("first", following.alias("second"))
+    a, b = F.least("first", "second").alias("a"), F.greatest("first", "second").alias("b")
+    counts = pairs.groupBy(a, b).agg(F.count("*").alias("n"))
+    return counts.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), "n")
+
+
+def _companions(meetings: DataFrame, words: DataFrame, all_meetings: int | None) -> DataFrame:
+    """The groups `a` and `b` that are companions, with their `surplus` of meetings over chance."""
+    sizes = Lookup.of(words.groupBy("group").agg(F.sum("met").alias("met")))
+    pairs = meetings.where(F.col("n") > _COMPANION_SURPRISE)
+    for end in "ab":
+        named = sizes.select(F.col("group").alias(end), F.col("met").alias(f"met_{end}"))
+        pairs = named.join_to(pairs, [end])
+    chance = F.col("met_a").cast("double") * F.col("met_b") / F.lit(all_meetings)
+    surprising = chance + _COMPANION_SURPRISE * F.sqrt(chance + 1)
+    close = pairs.where(F.col("n") >= F.greatest(_COMPANION_LIFT * chance, surprising))
+    return close.withColumn("surplus", F.col("n") - chance)
+
+
+def _regrouped(meetings: DataFrame, moves: Lookup) -> DataFrame:
+    """The meetings between different groups, once each `group` has become its `root`."""
+    for end in "ab":
+        moved = moves.select(F.col("group").alias(end), "root").join_to(meetings, [end])
+        meetings = moved.withColumn(end, F.col("root")).drop("root")
+    return meetings.where(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+
+def _share_moved(before: DataFrame, after: DataFrame) -> float:
+    """The share of the uses of the model's words that did not speak for their topic before."""
+    compared = after.join(before.select("word", F.col("topic").alias("was")), "word", "left")
+    moved = F.sum(F.when(F.col("was") == F.col("topic"), 0).otherwise(F.col("n")))
+    return compared.agg(F.try_divide(moved, F.sum("n"))).first()[0] or 0.0
 
 
 def _with_topic(documents: DataFrame, model: DataFrame) -> DataFrame:

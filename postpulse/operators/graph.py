@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from postpulse.operators.joins import Lookup
-from postpulse.sources.scratch import materialize, materialize_with
+from postpulse.operators.joins import Lookup, shuffle_width
+from postpulse.sources.scratch import discard, materialize, materialize_with
 
 EDGES_PER_SHARD = 100_000
-HOPS_PER_PRUNING = 12
-TAIL_EDGES = 200_000
+HOPS_BEFORE_SHORTCUTS = 12
 
 _DOUBLE_STEPS_PER_WRITE = 2
 
@@ -37,6 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         lots = (F.struct(F.xxhash64(seed, end), F.col(end).alias("to")) for end in "ab")
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lot"))
         moves.append(Lookup.of(ends.groupBy("node").agg(F.min("lot")["to"].alias("to"))))
+        spent = links
         links, left = materialize_with(
             _moved(_moved(links, "a", moves[-1]), "b", moves[-1])
             .where(F.col("a") != F.col("b"))
@@ -44,6 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct(),
             links=F.count("*"),
         )
+        discard(spent)
         if not left["links"]:
             return _chained(moves).withColumnRenamed("to", "component")
 
@@ -66,71 +64,89 @@ def with_roots(forest: DataFrame, keys: Sequence[str], node: str, parent: str) -
     """Add `root` and `depth` to the nodes of one forest per value of `keys`.
 
     A root has a null parent. Every pass doubles the length of each node's pointer, so a chain of
-    n nodes takes log n passes. Roots take no part in them.
+    n nodes takes log n passes. Roots take no part in them. If parents lead into a circle, `root`
+    is some node of that circle, and `depth` the length of some walk to it.
     """
     depth = F.col("depth")
     start = {"root": F.coalesce(parent, node), "depth": F.col(parent).isNotNull().cast("long")}
     jump = {"root": F.coalesce("_root", "root"), "depth": depth + F.coalesce("_depth", F.lit(0))}
-    pointers = materialize(forest.withColumns(start))
-    roots, inner = pointers.where(depth == 0), pointers.where(depth > 0)
-    while True:
-        onward = inner.select(*keys, node, "root", "depth").toDF(*keys, "root", "_root", "_depth")
-        jumped = Lookup.of(onward).join_to(inner, [*keys, "root"], "left").withColumns(jump)
-        inner, moved = materialize_with(jumped, nodes=F.count("_root"))
-        inner = inner.drop("_root", "_depth")
+    pointers, found = materialize_with(forest.withColumns(start), inner=F.count(parent))
+    roots, inner, spent = pointers.where(depth == 0), pointers.where(depth > 0), ()
+    for _ in range(found["inner"].bit_length()):
+        renamed = inner.select(*keys, node, "root", "depth").toDF(*keys, "root", "_root", "_depth")
+        onward = Lookup.of(renamed)
+        jumped = onward.join_to(inner, [*keys, "root"], "left").withColumns(jump)
+        jumped, moved = materialize_with(jumped, nodes=F.count("_root"))
+        discard(onward.rows, *spent)
+        inner, spent = jumped.drop("_root", "_depth"), (jumped,)
         if not moved["nodes"]:
-            return roots.unionByName(inner)
+            break
+    return roots.unionByName(inner)
 
 
 def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
-    """Each `node` that can reach a node of `goals` along `source` -> `target` edges.
+    """Each `node` that can reach a node of `goals` along distinct `source` -> `target` edges.
 
     `hops` is the fewest edges that it takes, and `goal` the least goal reached in that many.
 
-    This is a breadth-first search backwards from all goals at once, one join per hop. Social
-    graphs are covered within a few hops, except for thin tails. So every `HOPS_PER_PRUNING` hops
-    the spent edges are dropped, and a rest of at most `TAIL_EDGES` is finished in one step.
+    The search runs backwards from all goals at once, with one join per step, until no node finds
+    a better way. Social graphs are covered within a few hops, except for thin tails. So after
+    `HOPS_BEFORE_SHORTCUTS` hops, the edges that are left are shortened by pointer doubling, and a
+    chain of any length then takes a single step.
     """
-    layer = Lookup.of(goals.select("node", F.col("node").alias("goal")))
+    edges = edges.select("source", "target", F.lit(1).cast("long").alias("length"))
+    layer = Lookup.of(goals.select("node", _way(F.lit(0).cast("long"), F.col("node")).alias("way")))
     found: list[DataFrame] = []
-    for hops in count():
-        found.append(layer.rows.withColumn("hops", F.lit(hops).cast("long")))
-        reached = reduce(DataFrame.unionByName, found)
+    for step in count(1):
+        found.append(layer.rows)
+        known = reduce(DataFrame.unionByName, found)
+        best = known.groupBy("node").agg(F.min("way").alias("way"))
         if not layer.measured["count"]:
-            return reached
-        frontier = layer.select(F.col("node").alias("target"), "goal")
-        if hops and hops % HOPS_PER_PRUNING == 0:
-            done = Lookup.of(reached)
-            unspent = done.select(F.col("node").alias("source")).join_to(edges, ["source"], "anti")
-            edges, left = materialize_with(unspent, edges=F.count("*"))
-            if left["edges"] <= TAIL_EDGES:
-                tail = frontier.join_to(edges, ["target"], "left")
-                return done.rows.unionByName(_search_tail(tail, hops, done.rows.schema))
-            found = [done.rows]
-        sources = frontier.join_to(edges, ["target"]).groupBy(F.col("source").alias("node"))
-        layer = Lookup.of(sources.agg(F.min("goal").alias("goal")).join(reached, "node", "anti"))
-
-
-def _search_tail(edges: DataFrame, hops_done: int, schema: StructType) -> DataFrame:
-    """Go on with the search over a few edges. Those that lead into the last layer have a `goal`."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sources_of, arrivals = defaultdict(list), []
-        for batch in batches:
-            for edge in batch.to_pylist():
-                sources_of[edge["target"]].append(edge["source"])
-                if edge["goal"] is not None:
-                    arrivals.append((edge["goal"], edge["source"], hops_done + 1))
-        # Within a layer the queue stays in order of goals, so the least one claims a node.
-        queue, found = deque(sorted(arrivals)), {}
-        while queue:
-            goal, node, hops = queue.popleft()
-            if node not in found:
-                found[node] = {"node": node, "goal": goal, "hops": hops}
-                queue.extend((goal, source, hops + 1) for source in sources_of[node])
-        yield pa.RecordBatch.from_pylist(list(found.values()), to_arrow_schema(schema))
-
-    return edges.select("source", "target", "goal").coalesce(1).mapInArrow(search, schema)
+            return best.select("node", "way.*")
+        if step % HOPS_BEFORE_SHORTCUTS == 0:
+            settled = Lookup.of(best)
+            known, found = settled.rows, [settled.rows]
+            if step == HOPS_BEFORE_SHORTCUTS:
+                # So far every step was one hop, so the ways that are known are the best.
+                done = settled.select(F.col("node").alias("source"))
+                edges = _shortcuts(done.join_to(edges.drop("length"), ["source"], "anti"))
+        way = _way(F.col("way.hops") + F.col("length"), F.col("way.goal"))
+        offers = (
+            layer.select(F.col("node").alias("target"), "way")
+            .join_to(edges, ["target"])
+            .groupBy(F.col("source").alias("node"))
+            .agg(F.min(way).alias("way"))
+        )
+        no_gain = (F.col("known") == F.col("node")) & (F.col("before") <= F.col("way"))
+        layer = Lookup.of(offers.join(known.toDF("known", "before"), no_gain, "anti"))
+
+
+def _way(hops: Column, goal: Column) -> Column:
+    return F.struct(hops.alias("hops"), goal.alias("goal"))
+
+
+def _shortcuts(edges: DataFrame) -> DataFrame:
+    """Each edge with its `length`, prolonged for as long as there is only one way on but back.
+
+    A shortest path never turns back, so it consists of such shortcuts.
+    """
+    edges = materialize(edges)
+    exits = edges.groupBy("source").agg(
+        F.count("*").alias("count"), F.array(F.min("target"), F.max("target")).alias("exits")
+    )
+    narrow = exits.where(F.col("count") <= 2).select(F.col("source").alias("target"), "exits")
+
+    def edge(source: Column, target: Column) -> Column:
+        return F.struct(source.alias("source"), target.alias("target"))
+
+    onward = F.array_except("exits", F.array("source"))
+    chained = Lookup.of(narrow).join_to(edges, ["target"], "left").select(
+        edge(F.col("source"), F.col("target")).alias("edge"),
+        F.when(F.size(onward) == 1, edge(F.col("target"), onward[0])).alias("next"),
+    )
+    return with_roots(chained, [], "edge", "next").select(
+        "edge.source", "root.target", (F.col("depth") + 1).alias("length")
+    )
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -147,33 +163,39 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and the tolerance above 0")
-    nodes, spread = _prepare_ranking(edges, damping)
     x, held = F.col("x"), F.col("held")
     scale = 1.0
-    while True:
-        nodes = nodes.withColumn("x", x * scale)
-        for _ in range(_DOUBLE_STEPS_PER_WRITE):
-            stepped = spread(spread(nodes.withColumn("held", x)))
-            nodes = stepped.withColumns(
-                {"x": held + (x - held) / (1 - F.col("echo")), "change": F.abs(x - held)}
+    with _ranking_steps(edges, damping) as (stored, spread):
+        while True:
+            nodes = stored.withColumn("x", x * scale)
+            for _ in range(_DOUBLE_STEPS_PER_WRITE):
+                stepped = spread(spread(nodes.withColumn("held", x)))
+                nodes = stepped.withColumns(
+                    {"x": held + (x - held) / (1 - F.col("echo")), "change": F.abs(x - held)}
+                )
+            spent = stored
+            stored, totals = materialize_with(
+                nodes,
+                count=F.count("*"),
+                x=F.sum(x),
+                kept=F.sum(x * F.when(F.col("shards") > 0, 1 - damping).otherwise(1.0)),
+                # A large x cannot settle further than the precision of its own sum.
+                change=F.max(F.col("change") - x * 1e-12),
             )
-        nodes, totals = materialize_with(
-            nodes,
-            count=F.count("*"),
-            x=F.sum(x),
-            kept=F.sum(x * F.when(F.col("shards") > 0, 1 - damping).otherwise(1.0)),
-            # A large x cannot settle further than the precision of its own sum.
-            change=F.max(F.col("change") - x * 1e-12),
-        )
-        if not totals["count"] or totals["change"] <= tolerance / (2 + tolerance):
-            return nodes.select("node", (x / F.lit(totals["x"])).alias("score"))
-        scale = totals["count"] / totals["kept"]
+            discard(spent)
+            if not totals["count"] or totals["change"] <= tolerance / (2 + tolerance):
+                return stored.select("node", (x / F.lit(totals["x"])).alias("score"))
+            scale = totals["count"] / totals["kept"]
 
 
-def _prepare_ranking(
+@contextmanager
+def _ranking_steps(
     edges: DataFrame, damping: float
-) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """The nodes with their start values, and the step x <- 1 + Ax for them."""
+) -> Iterator[tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
+    """The nodes with their start values, and the step x <- 1 + Ax for them.
+
+    The links are shuffled once, and stay cached in that partitioning for all steps.
+    """
     sources = edges.groupBy("source").agg(
         F.sum("n").alias("out"), F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards")
     )
@@ -200,18 +222,23 @@ def _prepare_ranking(
     links = shares.select("source", "target", "share", shard).union(
         nodes.select("node", "node", F.lit(None), F.lit(0))
     )
-    return nodes, partial(_spread, links=links, sharded=most["sharded"])
+    keys = ["source", "shard"] if most["sharded"] else ["source"]
+    links = links.repartition(shuffle_width(links), *keys).persist()
+    try:
+        yield nodes, partial(_spread, links=links, keys=keys)
+    finally:
+        links.unpersist()
 
 
-def _spread(nodes: DataFrame, links: DataFrame, sharded: bool) -> DataFrame:
+def _spread(nodes: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
     """One step. It reads `nodes` once, so steps chain without the plan doubling.
 
     Without shards the nodes leave one step partitioned as the next needs them.
     """
-    senders, keys = nodes.withColumnRenamed("node", "source"), ["source"]
-    if sharded:
+    senders = nodes.withColumnRenamed("node", "source")
+    if "shard" in keys:
         shards = F.sequence(F.lit(0), F.greatest(F.col("shards") - 1, F.lit(0)))
-        senders, keys = senders.withColumn("shard", F.explode(shards)), ["source", "shard"]
+        senders = senders.withColumn("shard", F.explode(shards))
     own = F.col("share").isNull()
     received = links.join(senders.hint("shuffle_hash"), keys).groupBy(F.col("target").alias("node"))
     return received.agg(

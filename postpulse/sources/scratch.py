@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from postpulse.sources.folders import scratch_folder
+from postpulse.sources.folders import OwnFolders, scratch_folder
+
+_stored: WeakKeyDictionary[DataFrame, OwnFolders] = WeakKeyDictionary()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -16,9 +19,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     of the result in place of an estimate that grows with every join.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows").path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "rows")
+    rows.write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _stored.setdefault(stored, OwnFolders()).add(folder)
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again, as in a loop."""
+    for rows in stored:
+        _stored.pop(rows).remove_except(set())
 
 
 def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

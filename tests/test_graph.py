@@ -43,10 +43,9 @@ def test_roots_and_depths_of_deep_trees(spark):
     assert values(rooted, "token", "node", "root", "depth") == expected
 
 
-@pytest.mark.parametrize(("length", "tail_edges"), [(6, 0), (3000, graph.TAIL_EDGES)])
-def test_nearest_goals_have_no_limit_on_hops(spark, monkeypatch, length, tail_edges):
-    monkeypatch.setattr(graph, "HOPS_PER_PRUNING", 2)
-    monkeypatch.setattr(graph, "TAIL_EDGES", tail_edges)
+@pytest.mark.parametrize(("length", "plain_hops"), [(6, 12), (3000, 2)])
+def test_nearest_goals_have_no_limit_on_hops(spark, monkeypatch, length, plain_hops):
+    monkeypatch.setattr(graph, "HOPS_BEFORE_SHORTCUTS", plain_hops)
     # The even nodes form a chain to goal 0, the odd ones to goal 1. The last has both as near.
     last = 2 * length
     chains = [(n + 2, n) for n in range(last - 1)] + [(n, n + 2) for n in range(last - 2)]
@@ -57,6 +56,24 @@ def test_nearest_goals_have_no_limit_on_hops(spark, monkeypatch, length, tail_ed
     assert values(reached, "node", "hops", "goal") == expected
 
 
+def test_shortcuts_give_the_nearest_goals_of_a_sparse_random_graph(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HOPS_BEFORE_SHORTCUTS", 2)
+    random = Random(8)
+    edges = {(n, random.randrange(max(0, n - 9), n)) for n in range(1, 80)}
+    edges |= {tuple(random.sample(range(80), 2)) for _ in range(25)}
+    edges |= {(100, 101), (101, 102), (102, 100), (40, 100)}
+    expected, layer = {}, {0: (0, 0), 7: (0, 7)}
+    while layer:
+        expected |= layer
+        offers = [(a, (layer[b][0] + 1, layer[b][1])) for a, b in edges if b in layer]
+        layer = {node: way for node, way in sorted(offers, reverse=True) if node not in expected}
+    reached = graph.nearest_goals(
+        spark.createDataFrame(sorted(edges), "source INT, target INT"),
+        spark.createDataFrame([(0,), (7,)], "node INT"),
+    )
+    assert {node: (hops, goal) for node, hops, goal in values(reached)} == expected
+
+
 def test_page_rank_with_closed_circles_and_a_sharded_hub(spark, monkeypatch):
     monkeypatch.setattr(graph, "EDGES_PER_SHARD", 7)
     random = Random(3)

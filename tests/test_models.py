@@ -2,6 +2,8 @@
 
 import re
 from collections import defaultdict
+from datetime import timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -16,7 +18,7 @@ from postpulse.models.word_weights import lexicon_store
 from postpulse.operators.markers import read_markers
 from postpulse.operators.scoring import LexiconScorer
 from postpulse.plans import learning, trends
-from postpulse.settings import CITY_FENCE
+from postpulse.settings import CITY_FENCE, BoardSpec
 from postpulse.sources.tables import read_table
 from tests.rows import DAY, HOUR, frame, marker, post, values
 
@@ -145,6 +147,27 @@ def test_topics_recover_planted_themes_and_their_daily_order(spark):
     ]
 
 
+def test_a_theme_is_found_although_none_of_its_words_is_common(spark):
+    random = Random(6)
+    names = ["".join(letters) for letters in product("bcdfghjk", repeat=3)]
+    common, theme = names[:300], names[300:450]
+    # Each of the 300 common words is used about 400 times, and each word of the theme 240 times.
+    texts = [" ".join(random.sample(common, 12)) for _ in range(10_000)]
+    texts += [" ".join(random.sample(theme, 6)) for _ in range(6000)]
+    found = values(daily_topics(frame(spark, "posts", [post(0, body) for body in texts])))
+    assert [n for _, _, _, words, n, _ in found if set(words.split()) <= set(theme)] == [6000]
+
+
+def test_the_true_forecast_learns_from_the_latest_hours(spark):
+    # No hashtag returns in the first 40 hours. From then on, each is used for two hours running.
+    texts = [f"#h{hour} " * 10 + f"#h{hour - 1} " * 10 * (hour > 40) for hour in range(60)]
+    posts = [post(hour, body, hour * HOUR) for hour, body in enumerate(texts)]
+    spec = BoardSpec(slide=timedelta(hours=1), size=30)
+    rows = values(board_forecasts(frame(spark, "posts", posts), spec))
+    forecast = {(end / HOUR, token): n for end, _, token, n, *_ in rows}
+    assert forecast[59, "#h57"] == 10 and forecast[60, "#h58"] > 12
+
+
 def test_forecasts_beat_repeating_the_last_board_on_held_out_hours(spark, week_dir):
     boards = trends.leaderboard_history(spark, week_dir).where("kind = 'hashtag'")
     actual = {row[:2]: row[2:] for row in values(boards, "window_end", "token", "n", "rank")}
