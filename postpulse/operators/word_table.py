@@ -6,6 +6,9 @@ import json
 import zlib
 from collections.abc import Callable
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
@@ -14,6 +17,7 @@ from postpulse.functions.text import plain_words
 from postpulse.operators.joins import Lookup
 
 INLINE_WORDS = 20_000
+BROADCAST_BYTES = 256 * 2**20
 
 _INLINE_ENTRY_BYTES = 512
 
@@ -21,20 +25,24 @@ _INLINE_ENTRY_BYTES = 512
 class WordTable:
     """A table of unique `word` values, each with an `entry` of any type.
 
-    A small table becomes part of the expression, so texts are scored where they lie, with no
-    shuffle, on tables and streams alike. A larger one is joined to the words of the distinct
-    texts, which on a stream has to happen inside `foreachBatch`.
+    Texts are looked up where they lie, with no shuffle, on tables and streams alike: a short table
+    becomes part of the expression, and any other is broadcast if it measures at most
+    `BROADCAST_BYTES`, which is some five million words. Only a table beyond that is joined to the
+    words of the texts. That join takes no stream, so there it belongs inside `foreachBatch`.
     """
 
     def __init__(self, table: DataFrame) -> None:
         table = table.select("word", "entry")
-        self._find = _as_expression(table)
-        self._lookup = None if self._find else Lookup.of(table)
+        self._find_all = _as_expression(table)
+        if not self._find_all:
+            self._lookup = Lookup.of(table)
+            if self._lookup.measured["bytes"] <= BROADCAST_BYTES:
+                self._find_all = _as_broadcast(self._lookup.rows)
 
     def with_entries(self, rows: DataFrame, text: str, name: str) -> DataFrame:
         """Add `name`: one entry for each of the text's `plain_words`, null for unknown words."""
-        if self._find:
-            return rows.withColumn(name, F.transform(plain_words(text), self._find))
+        if self._find_all:
+            return rows.withColumn(name, self._find_all(plain_words(text)))
         in_order = F.sort_array(F.collect_list(F.struct("pos", "entry")))
         entries = F.filter(in_order, lambda word: word["pos"].isNotNull())["entry"]
         return self._by_join(rows, text, entries.alias(name))
@@ -43,11 +51,11 @@ class WordTable:
         """Add `name`: the sum of the numeric entries of the text's known words."""
         zero = F.lit(0.0)
 
-        def add(total: Column, word: Column) -> Column:
-            return total + F.coalesce(self._find(word), zero)
+        def add(total: Column, entry: Column) -> Column:
+            return total + F.coalesce(entry, zero)
 
-        if self._find:
-            return rows.withColumn(name, F.aggregate(plain_words(text), zero, add))
+        if self._find_all:
+            return rows.withColumn(name, F.aggregate(self._find_all(plain_words(text)), zero, add))
         return self._by_join(rows, text, F.coalesce(F.sum("entry"), zero).alias(name))
 
     def _by_join(self, rows: DataFrame, text: str, per_text: Column) -> DataFrame:
@@ -62,7 +70,7 @@ class WordTable:
 
 
 def _as_expression(table: DataFrame) -> Callable[[Column], Column] | None:
-    """A function from a word to its entry, or None if the table is too large for a literal.
+    """A function from words to their entries, or None if the table is too large for a literal.
 
     Spark searches a map from front to back, so the words are dealt by checksum into many short
     maps, and a lookup searches just one of them.
@@ -82,4 +90,21 @@ def _as_expression(table: DataFrame) -> Callable[[Column], Column] | None:
     def find(word: Column) -> Column:
         return F.try_element_at(F.get(maps, (F.crc32(word) % len(buckets)).cast("int")), word)
 
-    return find
+    return lambda words: F.transform(words, find)
+
+
+def _as_broadcast(table: DataFrame) -> Callable[[Column], Column]:
+    """A function from words to their entries that probes a hash table, an Arrow batch at a time."""
+    words, entries = table.toArrow().columns
+    index = pd.Index(words.to_pandas())
+    shared = table.sparkSession.sparkContext.broadcast((index, entries.combine_chunks()))
+
+    @F.arrow_udf(ArrayType(table.schema["entry"].dataType))
+    def find_all(lists: pa.Array) -> pa.Array:
+        known, found = shared.value
+        places = known.get_indexer(lists.flatten().to_numpy(zero_copy_only=False))
+        offsets = pc.subtract(lists.offsets, lists.offsets[0])
+        values = found.take(pa.array(places, mask=places < 0))
+        return pa.ListArray.from_arrays(offsets, values, mask=lists.is_null())
+
+    return find_all

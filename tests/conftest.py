@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,12 @@ from postpulse.sources.folders import Folder
 from postpulse.streaming.runner import Runner
 from tests import odd_tables, rows
 
+# Examples share the machine with Spark, so their speed says nothing.
+hypothesis.settings.register_profile(
+    "beside-spark", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("beside-spark")
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -34,6 +41,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def week_dir() -> str:
     """A week of stored tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -71,3 +80,4 @@ def nothing_is_small(monkeypatch: pytest.MonkeyPatch, many_partitions: None) ->
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 3)
     monkeypatch.setattr(word_table, "INLINE_WORDS", 0)
+    monkeypatch.setattr(word_table, "BROADCAST_BYTES", 0)

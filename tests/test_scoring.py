@@ -1,11 +1,14 @@
 """The word-list scorer and scorers made from functions."""
 
+from itertools import product
+
 import pytest
 from pyspark.errors import PythonException
 
 from postpulse.operators.scoring import FunctionScorer, LexiconScorer
 from postpulse.sources.lexicon import starter_lexicon
-from tests.rows import LEXICON, frame, post, values
+from postpulse.sources.tables import read_table, stream_table
+from tests.rows import LEXICON, frame, post, values, write_tables
 
 EXPECTED = {
     "Wonderful morning": (1.0, "very positive"),
@@ -42,6 +45,20 @@ def test_a_word_list_too_large_to_inline_scores_the_same(spark, nothing_is_small
     assert scores(spark, scorer, [*EXPECTED] * 2) == list(EXPECTED.values()) * 2
 
 
+def test_a_hundred_thousand_words_score_a_stream_where_it_lies(spark, runner, tmp_path):
+    filler = ("q" + "".join(letters) for letters in product("abcdefghij", repeat=5))
+    lexicon = [*LEXICON, *((word, "polar", 25) for word in filler)]
+    scorer = LexiconScorer(frame(spark, "lexicon", lexicon))
+    expected, found = {**EXPECTED, "qjjjjj": (0.25, "positive")}, []
+    write_tables(tmp_path, posts=[post(n, body) for n, body in enumerate(expected)])
+    scored = scorer.score(stream_table(spark, str(tmp_path), "posts"))
+    needed = scored.select("post_id", "polarity", "sentiment")
+    runner.start("scores", needed, lambda rows, _: found.extend(values(rows))).awaitTermination()
+    assert [row[1:] for row in found] == list(expected.values())
+    stored = scorer.score(read_table(spark, str(tmp_path), "posts"))
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_very_long_word_is_scored_whole(spark):
     word = "a" * 10_000
     scorer = LexiconScorer(frame(spark, "lexicon", [(word, "polar", 50)]))
