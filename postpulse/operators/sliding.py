@@ -27,7 +27,8 @@ _PERIODS_PER_WINDOW = (8, 480)
 
 def total_changes(posts: DataFrame, time: str = "ts", spec: BoardSpec = LIVE_BOARD) -> DataFrame:
     """`window_end`, `kind`, `token` and the new total `n`, wherever a token's total changes."""
-    changed = _total_spans(posts, time, spec).where(F.col("change") != 0)
+    spans = _total_spans(posts, time, spec, last_tick(posts, spec, time))
+    changed = spans.where(F.col("change") != 0)
     window_end = clock.time_of("since", spec.slide).alias("window_end")
     return changed.select(window_end, "kind", "token", "n")
 
@@ -39,7 +40,8 @@ def board_changes(
 
     An empty board is skipped, so the one before it stays in place.
     """
-    spans = _total_spans(posts, time, spec).where(F.col("n") > 0)
+    last = F.lit(posts.sparkSession.range(1).select(last_tick(posts, spec, time)).first()[0])
+    spans = _total_spans(posts, time, spec, last).where(F.col("n") > 0)
     for parts in _PERIODS_PER_WINDOW:
         spans = _contenders(spans, max(1, spec.length // spec.slide // parts), spec.size)
     spans = materialize(spans)
@@ -47,16 +49,15 @@ def board_changes(
     # A board can change only where the span of a contender begins or ends.
     edges = (
         spans.select("period", "kind", F.explode(F.array("since", "until")).alias("tick"))
-        .where(F.col("tick") <= last_tick(posts, spec, time))
+        .where(F.col("tick") <= last)
         .groupBy("period", "kind")
         .agg(F.collect_set("tick").alias("ticks"))
     )
+    own_ticks = F.filter("ticks", lambda tick: (tick >= F.col("since")) & (tick < F.col("until")))
     totals = (
         Lookup.of(edges)
         .join_to(spans, ["period", "kind"])
-        .withColumn("tick", F.explode("ticks"))
-        .where((F.col("tick") >= F.col("since")) & (F.col("tick") < F.col("until")))
-        .select("kind", "tick", "token", "n")
+        .select("kind", F.explode(own_ticks).alias("tick"), "token", "n")
     )
     boards = as_lists(top_tokens(totals, ["tick", "kind"], spec.size), ["tick", "kind"])
     timed_labels = F.struct("tick", "labels")
@@ -66,7 +67,7 @@ def board_changes(
     )
 
 
-def _total_spans(posts: DataFrame, time: str, spec: BoardSpec) -> DataFrame:
+def _total_spans(posts: DataFrame, time: str, spec: BoardSpec, last: Column) -> DataFrame:
     """Each token's total `n` over the ticks [`since`, `until`), and its `change` at `since`.
 
     Time is cut into blocks of one window length. The totals in a block depend only on counts of
@@ -110,7 +111,7 @@ def _total_spans(posts: DataFrame, time: str, spec: BoardSpec) -> DataFrame:
         token_kind("token").alias("kind"), "token", F.inline(F.array(before_first_move, after_move))
     )
     since = F.col("since")
-    return spans.where((since < F.col("until")) & (since <= last_tick(posts, spec, time)))
+    return spans.where((since < F.col("until")) & (since <= last))
 
 
 def _contenders(spans: DataFrame, period_ticks: int, size: int) -> DataFrame:
