@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ _FEED_LAYOUTS = {
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = secrets.randbits(63)
+_FRAME_START, _FRAME_END = "data:", "\n\n"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
@@ -30,13 +34,17 @@ def json_object(text: ColumnOrName, fields: str) -> Column:
 
     `from_json` alone stops reading after the first value, and flags a wrongly typed field just
     like broken syntax. Reading the text as the first of two list items settles both: the second
-    item is reached only if the first is complete and nothing trails it.
+    item is reached only if the first is complete and nothing trails it. It holds a random number,
+    so that no text can pass off an item of its own as the second.
     """
-    listed = F.concat(F.lit("["), column(text), F.lit(',{"_last":true}]'))
-    items = F.from_json(listed, f"ARRAY<STRUCT<{fields}, _last: BOOLEAN>>", _STRICT_JSON)
-    return bind(
-        items, lambda read: F.when((F.size(read) == 2) & F.get(read, 1)["_last"], F.get(read, 0))
-    )
+
+    def first_of_two(items: Column) -> Column:
+        complete = (F.size(items) == 2) & (F.get(items, 1)["_end"] == _END_MARK)
+        return F.when(complete, F.get(items, 0))
+
+    listed = F.concat(F.lit("["), column(text), F.lit(f',{{"_end":{_END_MARK}}}]'))
+    schema = f"ARRAY<STRUCT<{fields}, _end: BIGINT>>"
+    return bind(F.from_json(listed, schema, _STRICT_JSON), first_of_two)
 
 
 def decimal_text(number: ColumnOrName) -> Column:
@@ -72,7 +80,13 @@ def split_feed(message: ColumnOrName, wire_format: str) -> Column:
 
 def event_frame(text: ColumnOrName) -> Column:
     """A message as one frame of a `text/event-stream` response."""
-    return F.concat(F.lit("data:"), column(text), F.lit("\n\n"))
+    return F.concat(F.lit(_FRAME_START), column(text), F.lit(_FRAME_END))
+
+
+def frame_message(frame: ColumnOrName) -> Column:
+    """The message inside an `event_frame`."""
+    size = F.length(frame) - len(_FRAME_START + _FRAME_END)
+    return F.substring(frame, len(_FRAME_START) + 1, size)
 
 
 def board_payload(labels: ColumnOrName, counts: ColumnOrName) -> Column:

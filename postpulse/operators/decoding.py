@@ -19,6 +19,7 @@ _FURTHER_FIELDS = {
     "post_id": ("id", "BIGINT"),
     "ts": ("timestamp_ms", "STRING"),
     "lang": ("lang", "STRING"),
+    "full_text": ("extended", "STRUCT<full_text: STRING>"),
     "coordinates": ("coordinates", POINT_TYPE),
     "place": ("place", PLACE_TYPE),
     "limit_notice": ("limit", "STRING"),
@@ -32,8 +33,8 @@ def decode_messages(messages: DataFrame, *columns: str) -> DataFrame:
     `missing_field` if that has no author or no text, and null for a post. The other columns are
     filled in as far as their fields are there, also in rejected messages.
 
-    The further columns are `post_id`, `ts`, `lang`, `coordinates` and `place`, as in the posts
-    table, and `limit_notice`. The parser skips the fields of those that are not asked for.
+    The further columns are `post_id`, `ts`, `lang`, `full_text`, `coordinates` and `place`, as in
+    the posts table, and `limit_notice`. The parser skips the fields of those not asked for.
     """
     further = {name: _FURTHER_FIELDS[name] for name in columns}
     schema = ", ".join([_POST_FIELDS, *(f"{field}: {kind}" for field, kind in further.values())])
@@ -50,6 +51,8 @@ def decode_messages(messages: DataFrame, *columns: str) -> DataFrame:
     }
     if "ts" in values:
         values["ts"] = _written_at(values["ts"], F.col("msg_ts"))
+    if "full_text" in values:
+        values["full_text"] = values["full_text"]["full_text"]
     return parsed.withColumns(values).drop("_post")
 
 

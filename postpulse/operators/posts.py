@@ -26,6 +26,11 @@ def is_wanted(fence: Box = CITY_FENCE, languages: Sequence[str] = LANGUAGES) ->
     return in_languages(languages) & geo.in_fence(fence)
 
 
+def whole_text() -> Column:
+    """A post's text before it was cut short for delivery."""
+    return F.coalesce("full_text", "text")
+
+
 def matched_by() -> Column:
     """What a fence is compared with for this post: its `point` or its place's `box`."""
     return F.when(geo.has_point(), "point").otherwise("box").alias("matched_by")

@@ -19,6 +19,7 @@ ENDPOINTS = {HASHTAG: "update_trending", MENTION: "update_influencers"}
 
 WIRE_FORMATS = ("tuple", "json")
 STARTING_POSITIONS = ("earliest", "latest")
+SCORED_TEXTS = ("delivered", "whole")
 
 
 def require_choice(name: str, value: str, choices: tuple[str, ...]) -> None:
@@ -78,7 +79,8 @@ class Settings:
     """Everything that shapes the results of the live application.
 
     `starting` is where the analysis begins in its topics when it has no checkpoint yet.
-    `wire_format` is how messages of the sentiment topic are written.
+    `wire_format` is how messages of the sentiment topic are written. `scored_text` is what a
+    post's sentiment is read from: its text as delivered, which may be cut short, or the whole.
     """
 
     fence: Box = CITY_FENCE
@@ -87,7 +89,9 @@ class Settings:
     board: BoardSpec = LIVE_BOARD
     starting: str = "earliest"
     wire_format: str = "tuple"
+    scored_text: str = "delivered"
 
     def __post_init__(self) -> None:
         require_choice("starting", self.starting, STARTING_POSITIONS)
         require_choice("wire_format", self.wire_format, WIRE_FORMATS)
+        require_choice("scored_text", self.scored_text, SCORED_TEXTS)
