@@ -3,4 +3,4 @@
 from postpulse.settings import CITY_FENCE, BoardSpec, Box, Settings, TopicNames
 
 __all__ = ["CITY_FENCE", "BoardSpec", "Box", "Settings", "TopicNames"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -15,8 +15,8 @@ from postpulse.operators.joins import Lookup
 from postpulse.operators.posts import matched_by
 from postpulse.settings import DAY
 from postpulse.sources.feed import lines_as_messages
-from postpulse.sources.folders import Folder, scratch_folder
-from postpulse.sources.replay import split_rows
+from postpulse.sources.folders import Folder, scratch_folder, scratch_scope
+from postpulse.sources.replay import split_rows, take_new_files
 from postpulse.sources.stores import StateTable
 from postpulse.sources.tables import PLACE_TYPE, POINT_TYPE, SCHEMAS
 
@@ -29,16 +29,16 @@ QUARANTINE = "quarantine"
 class FeedArchive:
     """Every line of the stored feed: posts decoded, and all else unchanged in a quarantine."""
 
-    _POST = ("post_id", "ts", "screen_name", "lang", "text", "coordinates", "place")
+    _POST = ("post_id", "ts", "screen_name", "lang", "text", "full_text", "coordinates", "place")
 
     def __init__(self, folder: Folder) -> None:
         schema = (
             "line_id BIGINT, received_at TIMESTAMP, reject_reason STRING, payload STRING, "
             "post_id BIGINT, ts TIMESTAMP, screen_name STRING, lang STRING, text STRING, "
-            f"coordinates {POINT_TYPE}, place {PLACE_TYPE}, "
+            f"full_text STRING, coordinates {POINT_TYPE}, place {PLACE_TYPE}, "
             "load STRING, destination STRING, utc_day DATE"
         )
-        self._table = StateTable(folder, schema, ("load", "destination", "utc_day"))
+        self._table = StateTable(folder, schema, ("load", "destination", "utc_day"), grace=0)
 
     def backfill(self, load: str, lines: DataFrame) -> None:
         """Store feed lines under the name `load`, in place of what was stored under it before.
@@ -49,7 +49,7 @@ class FeedArchive:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", load):
             raise ValueError(f"name a load with letters, digits, '_', '.' and '-', not {load!r}")
         filed_at = F.when(is_accepted(), F.col("ts")).otherwise(F.col("msg_ts"))
-        further = ("post_id", "ts", "lang", "coordinates", "place")
+        further = ("post_id", "ts", "lang", "full_text", "coordinates", "place")
         rows = decode_messages(lines_as_messages(lines), *further).select(
             F.col("msg_id").alias("line_id"),
             F.col("msg_ts").alias("received_at"),
@@ -79,7 +79,12 @@ class FeedArchive:
 
 
 class PostArchive:
-    """One row per post, as it was first delivered, with the span and number of its deliveries."""
+    """One row per post, as it was first delivered, with the span and number of its deliveries.
+
+    A load adds one row for each of its own posts to that post's day, and reads nothing that is
+    stored, so it costs the same however large the archive is. The row of a known post is thus an
+    update, which is applied when small files are gathered and when the archive is read.
+    """
 
     _CONTENT = ("utc_day", "ts", "screen_name", "lang", "text")
 
@@ -90,24 +95,26 @@ class PostArchive:
         )
         self._table = StateTable(folder, schema, ("utc_day",), grace=1)
 
-    def catch_up(self, deliveries: DataFrame) -> None:
-        """`merge` the deliveries that arrived after all in the archive, one day at a time."""
-        spark = deliveries.sparkSession
-        needed = deliveries.select("post_id", "ts", "received_at", "screen_name", "lang", "text")
-        newest = self.read().agg(F.unix_micros(F.max("last_received"))).first()[0]
-        if newest is not None:
-            needed = needed.where(F.col("received_at") > clock.instant(newest))
-        arrival_day = clock.period_index("received_at", DAY)
-        for day, folder in split_rows(needed, arrival_day, scratch_folder(spark, "loads")).items():
-            load = spark.read.schema(needed.schema).parquet(folder.path)
-            self.merge(f"day-{day}-after-{newest or 'start'}", load)
+    def catch_up(self, files: DataFrame) -> None:
+        """`merge` the files of a stream that were not taken in before, by day of arrival."""
+        spark = self._table.folder.spark
+
+        def merge_days(rows: DataFrame, intake: int) -> None:
+            with scratch_scope():
+                folder = scratch_folder(spark, "loads") / "days"
+                days = split_rows(rows, clock.period_index("received_at", DAY), folder)
+                for day, load in days.items():
+                    deliveries = spark.read.schema(rows.schema).parquet(load.path)
+                    self.merge(f"intake-{intake}-day-{day}", deliveries)
+
+        needed = files.select("post_id", "ts", "received_at", "screen_name", "lang", "text")
+        take_new_files(needed, merge_days, self._table.folder / "_intake")
 
     def merge(self, load: str, deliveries: DataFrame) -> None:
         """Take in a load of deliveries, unless a load of that name has been taken in.
 
         The name is recorded in the same step as the rows, so a load that is stopped or repeated
-        counts once. New posts are added to their days. A day is rewritten only if it holds a post
-        that came again, and its other rows are then copied without a shuffle.
+        counts once.
         """
         merged_loads = self._table.note().get("loads", [])
         if load in merged_loads:
@@ -119,23 +126,9 @@ class PostArchive:
                 "last_received": F.col("received_at"),
                 "deliveries": F.lit(1),
             }
-        ).select(self._table.columns)
-
-        stored_ids = self.read().select("post_id", F.col("utc_day").cast("string").alias("day"))
-        known = Lookup.of(
-            stored_ids.join(rows.select("post_id").distinct(), "post_id", "left_semi"),
-            days=F.collect_set("day"),
-        )
-        days = known.measured["days"]
-        stored = self._table.read(days)
-        again = known.join_to(stored, ["post_id"], "left_semi")
-        unchanged = known.join_to(stored, ["post_id"], "left_anti")
-        self._table.append(
-            self._table.next_batch_id(),
-            self._one_per_post(rows.unionByName(again)).unionByName(unchanged),
-            drop=days,
-            note={"loads": [*merged_loads, load]},
         )
+        note = {"loads": [*merged_loads, load]}
+        self._table.append(self._table.next_batch_id(), rows, merge=self._one_per_post, note=note)
 
     def _one_per_post(self, rows: DataFrame) -> DataFrame:
         posts = rows.groupBy("post_id").agg(
@@ -147,8 +140,12 @@ class PostArchive:
         return posts.select("*", "first.*").select(self._table.columns)
 
     def read(self) -> DataFrame:
-        """The archive."""
-        return self._table.read()
+        """The archive. Only the posts that have updates are shuffled with their texts."""
+        rows = self._table.read()
+        counts = rows.groupBy("post_id").count()
+        updated = Lookup.of(counts.where(F.col("count") > 1).select("post_id"))
+        merged = self._one_per_post(updated.join_to(rows, ["post_id"], "semi"))
+        return updated.join_to(rows, ["post_id"], "anti").unionByName(merged)
 
 
 class AreaArchive:
@@ -159,8 +156,8 @@ class AreaArchive:
             "post_id BIGINT, ts TIMESTAMP, screen_name STRING, text STRING, matched_by STRING, "
             "area_id BIGINT"
         )
-        self._posts = StateTable(folder / "posts", schema, ("area_id",))
-        self._faults = StateTable(folder / "unusable", f"{SCHEMAS['areas']}, fault STRING")
+        self._posts = StateTable(folder / "posts", schema, ("area_id",), grace=0)
+        self._faults = StateTable(folder / "unusable", f"{SCHEMAS['areas']}, fault STRING", grace=0)
 
     def route(self, posts: DataFrame, areas: DataFrame) -> None:
         """File the posts under their areas, in place of the last run, and report unusable areas."""

@@ -14,11 +14,13 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from postpulse import settings
 from postpulse.archive import FeedArchive, PostArchive
 from postpulse.models.bayes import BayesModel, BayesScorer
 from postpulse.operators.boards import as_payloads
+from postpulse.operators.ordering import top_per_group
 from postpulse.operators.scoring import LexiconScorer, Scorer
 from postpulse.plans import catalog
 from postpulse.session import build_session
@@ -27,11 +29,13 @@ from postpulse.sources.folders import Folder
 from postpulse.sources.lexicon import starter_lexicon
 from postpulse.sources.receivers import http_receiver
 from postpulse.sources.topics import FileTopics, KafkaTopics
-from postpulse.streaming.application import BOARDS_FOLDER, Application
+from postpulse.streaming.application import BOARDS_FOLDER, LAYERS_FOLDER, Application
 from postpulse.streaming.boards import BoardStore
+from postpulse.streaming.map_layers import MapLayers
 from postpulse.streaming.runner import Runner
 
 _LAST_BATCH_SECONDS = 5
+_CELLS_SHOWN = 5
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -70,6 +74,7 @@ def live(spark: SparkSession, args: argparse.Namespace) -> None:
         board=settings.BoardSpec(timedelta(seconds=args.window_seconds), refresh, args.board_size),
         starting=args.starting,
         wire_format=args.wire_format,
+        scored_text=args.scored_text,
     )
     workspace = Folder(spark, args.workspace)
     application = Application(
@@ -90,6 +95,13 @@ def boards(spark: SparkSession, args: argparse.Namespace) -> None:
         print(settings.PANELS[kind], payload)
 
 
+def mood(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the busiest cells of each map layer of a live application."""
+    cells = MapLayers(Folder(spark, args.workspace) / LAYERS_FOLDER).read()
+    busiest = top_per_group(cells, ["layer"], [F.desc("n"), "cell_x", "cell_y"], _CELLS_SHOWN)
+    busiest.sort("layer", "rank").select("layer", "cell_x", "cell_y", "n", "mean_polarity").show()
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load stored feed files into an archive and a quarantine."""
     FeedArchive(Folder(spark, args.archive)).backfill(args.load, read_feed_files(spark, args.feed))
@@ -157,6 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--workspace", help="folder in which the job keeps its state between runs")
     _add_live_options(command(live, workspace="folder for checkpoints, state and outputs"))
     command(boards, workspace="workspace of the live application")
+    command(mood, workspace="workspace of the live application")
     command(backfill, feed="feed files", archive="archive folder", load="name of this load")
     command(merge, posts="Parquet deliveries", archive="archive folder", load="name of this load")
     command(train, reviews="Parquet table of text and label", model="model folder")
@@ -178,6 +191,7 @@ def _add_live_options(parser: argparse.ArgumentParser) -> None:
     add("--board-size", type=int, default=default.board.size)
     add("--starting", choices=settings.STARTING_POSITIONS, default=default.starting)
     add("--wire-format", choices=settings.WIRE_FORMATS, default=default.wire_format)
+    add("--scored-text", choices=settings.SCORED_TEXTS, default=default.scored_text)
     scorer = parser.add_mutually_exclusive_group()
     scorer.add_argument("--lexicon", help="Parquet word list to use in place of the starter list")
     scorer.add_argument("--model", help="score with the model that `train` stored here")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +29,23 @@ def feed_to_dashboard(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Run the whole application, from the raw feed through three topics to the boards and map."""
-    application = _application(spark, data_dir, workspace, settings)
+    application = replace(_application(spark, data_dir, workspace, settings), live_map=False)
     application.run(stream_table(spark, data_dir, "feed_lines"))
     return application.dashboard()
 
 
+def feed_to_live_map(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Run the application with its relay, and give each cell's mood of all time, day and hour."""
+    application = _application(spark, data_dir, workspace, settings)
+    application.run(stream_table(spark, data_dir, "feed_lines"))
+    return application.map_layers.read()
+
+
 def run_all_outputs(
     spark: SparkSession,
     data_dir: str,
@@ -42,7 +55,7 @@ def run_all_outputs(
     """Run both boards and the sentiment feed together, with a stop and a restart on the way."""
     application = _application(spark, data_dir, workspace, settings)
     replay_in_order(
-        read_table(spark, data_dir, "topic_messages"),
+        stream_table(spark, data_dir, "topic_messages", at_once=True),
         "msg_ts",
         lambda recording: application.start_analysis(RecordedTopics(recording)),
         application.runner.inbox,
@@ -91,4 +104,4 @@ def topic_relay_frames(
     }
     frames = {topic: frame_log(runner.workspace / "frames" / topic) for topic in sources}
     await_all(start_relay(runner, sources[topic], topic, frames[topic]) for topic in sources)
-    return reduce(DataFrame.unionByName, (log.read() for log in frames.values()))
+    return reduce(DataFrame.unionByName, (log.read() for log in frames.values())).drop("msg_ts")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from postpulse.archive import FeedArchive, PostArchive
 from postpulse.operators.decoding import decode_messages, typed_posts
-from postpulse.plans import inputs
 from postpulse.settings import Settings
 from postpulse.sources.folders import workspace_folder
 from postpulse.sources.replay import await_all
@@ -69,5 +68,5 @@ def post_archive_merge(
 ) -> DataFrame:
     """Merge the deliveries, one day of arrival at a time, into an archive of one row per post."""
     archive = PostArchive(workspace_folder(spark, workspace))
-    archive.catch_up(inputs.all_posts(spark, data_dir))
+    archive.catch_up(stream_table(spark, data_dir, "posts", at_once=True))
     return archive.read()

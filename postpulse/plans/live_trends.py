@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators.boards import as_payloads, as_rows
 from postpulse.plans import inputs
 from postpulse.settings import HASHTAG, KINDS, MENTION
 from postpulse.sources.receivers import Receiver, log_receiver
-from postpulse.sources.replay import await_all, replay_in_order
+from postpulse.sources.replay import await_all
 from postpulse.sources.tables import stream_table
 from postpulse.streaming.boards import BoardStore, start_boards
 from postpulse.streaming.runner import Runner
@@ -85,6 +83,5 @@ def stream_hashtag_waves(
     """Cut the use of each hashtag into waves, to see when a topic flares up and dies down."""
     runner = Runner.catching_up(spark, workspace)
     waves = HashtagWaves(runner.workspace / "waves")
-    posts = inputs.all_posts(spark, data_dir).select("ts", "received_at", "text")
-    replay_in_order(posts, "received_at", partial(waves.start, runner), runner.inbox)
+    await_all(waves.start(runner, stream_table(spark, data_dir, "posts")))
     return waves.read()

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.operators import cells, markers, sketches
+from postpulse.operators import cells, events, markers, sketches
 from postpulse.plans import inputs
 from postpulse.sources.replay import await_all, replay_in_order
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import stream_table
 from postpulse.streaming.cell_mood import CellWindows, MoodAlerts
 from postpulse.streaming.runner import Runner
 from postpulse.streaming.serving import marker_layer, start_markers
@@ -34,6 +34,11 @@ def local_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.typical_hashtags(inputs.all_posts(spark, data_dir))
 
 
+def local_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where and when unusually many people post, with each gathering's subject and mood."""
+    return events.gatherings(inputs.all_posts(spark, data_dir), inputs.word_list(spark, data_dir))
+
+
 def approx_area_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many authors shape each cell's mood, and how divided that mood is."""
     return sketches.cell_profiles(inputs.scored_points(spark, data_dir))
@@ -65,28 +70,23 @@ def map_markers_live(spark: SparkSession, data_dir: str, workspace: str | None =
 
 def stream_area_mood(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep the last hour's mood of each cell up to date, in steps of ten minutes."""
-    return _replay_markers(spark, data_dir, workspace, CellWindows)
+    runner = Runner.catching_up(spark, workspace)
+    windows = CellWindows(runner.workspace / "windows")
+    messages = stream_table(spark, data_dir, "map_messages")
+    await_all(windows.start(runner, markers.read_markers(messages)))
+    return windows.read()
 
 
 def stream_mood_alerts(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
     """Raise an alert when a cell's mood turns negative, and clear it when it turns positive."""
-    return _replay_markers(spark, data_dir, workspace, MoodAlerts)
-
-
-def _replay_markers(
-    spark: SparkSession,
-    data_dir: str,
-    workspace: str | None,
-    job_type: type[CellWindows | MoodAlerts],
-) -> DataFrame:
     runner = Runner.catching_up(spark, workspace)
-    job = job_type(runner.workspace / "output")
+    alerts = MoodAlerts(runner.workspace / "alerts")
     replay_in_order(
-        read_table(spark, data_dir, "map_messages"),
+        stream_table(spark, data_dir, "map_messages", at_once=True),
         "msg_ts",
-        lambda messages: job.start(runner, markers.read_markers(messages)),
+        lambda messages: alerts.start(runner, markers.read_markers(messages)),
         runner.inbox,
     )
-    return job.read()
+    return alerts.read()

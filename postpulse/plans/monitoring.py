@@ -5,13 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators import monitoring, sketches
 from postpulse.plans import inputs
-from postpulse.sources.replay import replay_in_order
-from postpulse.sources.tables import read_table
-from postpulse.sources.topics import RecordedTopics
+from postpulse.sources.replay import await_all, replay_in_order
+from postpulse.sources.tables import read_table, stream_table
 from postpulse.streaming import deliveries
 from postpulse.streaming.runner import Runner
 from postpulse.streaming.topic_match import TopicMatch
@@ -44,7 +42,7 @@ def stream_drop_redeliveries(
     runner = Runner.catching_up(spark, workspace)
     passed = deliveries.passed_log(runner.workspace / "passed")
     start = partial(deliveries.start_redelivery_filter, runner, output=passed)
-    posts = inputs.all_posts(spark, data_dir).select(passed.columns)
+    posts = stream_table(spark, data_dir, "posts", at_once=True).select(passed.columns)
     replay_in_order(posts, "received_at", start, runner.inbox)
     return passed.read()
 
@@ -56,8 +54,9 @@ def stream_late_posts(
     runner = Runner.catching_up(spark, workspace)
     late = deliveries.late_log(runner.workspace / "late")
     start = partial(deliveries.start_late_report, runner, output=late)
-    posts = inputs.all_posts(spark, data_dir).select("post_id", "ts", "received_at")
-    replay_in_order(posts, "received_at", start, runner.inbox)
+    posts = stream_table(spark, data_dir, "posts", at_once=True)
+    needed = posts.select("post_id", "ts", "received_at")
+    replay_in_order(needed, "received_at", start, runner.inbox)
     return late.read()
 
 
@@ -66,11 +65,8 @@ def stream_topic_match(
 ) -> DataFrame:
     """Pair the located posts of the two topics, and show which are lost or lag on either."""
     runner = Runner.catching_up(spark, workspace)
-    match = TopicMatch(runner, runner.workspace / "matches")
-
-    def start(recording: DataFrame) -> StreamingQuery:
-        topics, names = RecordedTopics(recording), inputs.TOPICS
-        return match.start(topics.subscribe(names.all_posts), topics.subscribe(names.point_posts))
-
-    replay_in_order(read_table(spark, data_dir, "topic_messages"), "msg_ts", start, runner.inbox)
-    return match.settled()
+    match = TopicMatch(runner.workspace / "matches")
+    topics, names = inputs.post_topics_log(spark, data_dir), inputs.TOPICS
+    sides = topics.subscribe(names.all_posts), topics.subscribe(names.point_posts)
+    await_all(match.start(runner, *sides))
+    return match.read()

@@ -11,10 +11,11 @@ from postpulse.operators import mood
 from postpulse.operators.markers import decode_feed
 from postpulse.operators.scoring import FunctionScorer, emoticon_balance
 from postpulse.plans import inputs
+from postpulse.settings import Settings
 from postpulse.sources.replay import await_all
 from postpulse.sources.tables import read_table, stream_table
 from postpulse.sources.topics import FileTopics
-from postpulse.streaming.enrichment import start_sentiment_feed
+from postpulse.streaming import enrichment
 from postpulse.streaming.runner import Runner
 from postpulse.streaming.serving import RecentFeed
 
@@ -78,10 +79,26 @@ def sentiment_feed_live(
     runner = Runner.catching_up(spark, workspace)
     topics = FileTopics(runner.workspace / "topics")
     messages = inputs.post_topics_log(spark, data_dir).subscribe(inputs.TOPICS.point_posts)
-    await_all(start_sentiment_feed(runner, messages, inputs.word_list(spark, data_dir), topics))
+    scorer = inputs.word_list(spark, data_dir)
+    await_all(enrichment.start_sentiment_feed(runner, messages, scorer, topics))
     return decode_feed(topics.read(inputs.TOPICS.sentiment)).select(*FEED_FIELDS)
 
 
+def whole_text_live(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    settings: Settings = Settings(scored_text="whole"),
+) -> DataFrame:
+    """Archive, score and publish the city's posts from the live feed by their untruncated text."""
+    runner = Runner.catching_up(spark, workspace)
+    archive = enrichment.scored_archive(runner.workspace / "posts")
+    lines, scorer = stream_table(spark, data_dir, "feed_lines"), inputs.word_list(spark, data_dir)
+    topics = FileTopics(runner.workspace / "topics")
+    await_all(enrichment.start_scored_archive(runner, lines, scorer, archive, topics, settings))
+    return archive.read()
+
+
 def recent_sentiment(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep the sentiment feed of the last hour, for a map that forgets old markers."""
     runner = Runner.catching_up(spark, workspace)

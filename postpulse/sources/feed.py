@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.sources.tables import batch_bytes
+from postpulse.sources.tables import file_stream
 
 FEED_TOPIC = "feed"
 
@@ -17,18 +20,37 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """The same rows as `read_feed_files`, from each file as it appears in a folder."""
-    return _as_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark)).text(path))
+    return _as_lines(file_stream(spark).text(path))
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
-    """A line arrives when its file is written. Its id is a hash of the file and the line."""
+    """A line arrives when its file is written. Its id is a hash of its file and its position.
+
+    The position is the first byte of the stretch that a task reads, and the line's number there.
+    Text files have no row index, so the lines are counted in Python, which sees none of the text.
+    """
+
+    @F.pandas_udf("long")
+    def count_within(stretches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        last, counted = None, 0
+        for batch in stretches:
+            numbers = batch.groupby(batch).cumcount() + counted * (batch == last)
+            last, counted = batch.iloc[-1], numbers.iloc[-1] + 1
+            yield numbers
+
+    stretch = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
     return text.select(
-        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
+        F.xxhash64(stretch, count_within.asNondeterministic()(stretch)).alias("line_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("payload"),
     )
 
 
+def without_keep_alives(lines: DataFrame) -> DataFrame:
+    """The feed lines that are not blank."""
+    return lines.where(F.col("payload").rlike(r"[^ \t\r\n]"))
+
+
 def lines_as_messages(lines: DataFrame) -> DataFrame:
     """Feed lines in the shape of topic messages, so that one decoder serves both."""
     return lines.select(

@@ -50,13 +50,20 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def partition_values(self, name: str) -> list[str]:
-        """The values of the subfolders called `<name>=<value>`, sorted as text."""
+    def children(self) -> list[str]:
+        """The names of all that lies directly in the folder, sorted."""
         if not self.exists():
             return []
-        children = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
+    def partition_values(self, name: str) -> list[str]:
+        """The values of the subfolders called `<name>=<value>`, sorted as text."""
         prefix = f"{name}="
-        return sorted(child.removeprefix(prefix) for child in children if child.startswith(prefix))
+        return [child.removeprefix(prefix) for child in self.children() if child.startswith(prefix)]
+
+    def numbered(self, name: str) -> dict[int, Folder]:
+        """The subfolders called `<name>=<number>`, in the order of their numbers."""
+        return {n: self / f"{name}={n}" for n in sorted(map(int, self.partition_values(name)))}
 
     def size(self) -> int:
         """The bytes of all files at or below this path."""
@@ -89,17 +96,26 @@ class Folder:
 
 
 class OwnFolders:
-    """The folders that one object has made. It can remove these and nothing else."""
+    """The folders that one object looks after. It removes only those that it has made itself."""
 
     def __init__(self) -> None:
         self._made: dict[str, Folder] = {}
+        self._inherited: dict[str, tuple[Folder, Folder]] = {}
 
     def add(self, folder: Folder) -> None:
         """Record a folder that the owner has just made."""
         self._made[folder.path] = folder
 
+    def inherit(self, folder: Folder, attic: Folder) -> None:
+        """Record a folder of an earlier run. Once it is not needed, it is kept in `attic`."""
+        self._inherited[folder.path] = folder, attic
+
     def remove_except(self, needed: set[str]) -> None:
-        """Remove every recorded folder whose path is not in `needed`."""
+        """Remove, or put in its attic, every recorded folder whose path is not in `needed`."""
+        for path in sorted(self._inherited.keys() - needed):
+            folder, attic = self._inherited.pop(path)
+            if folder.exists():
+                folder.rename_to(attic.create() / uuid.uuid4().hex)
         for path in sorted(self._made.keys() - needed, reverse=True):
             folder = self._made.pop(path)
             folder._files.delete(folder._location, True)
@@ -140,11 +156,14 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="postpulse-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@lru_cache(maxsize=1)
+def _local_root() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='postpulse-')}"

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.functions import clock
 from postpulse.sources.folders import Folder
+from postpulse.sources.tables import file_stream
 
 Queries = StreamingQuery | Iterable[StreamingQuery] | None
 StartJobs = Callable[[DataFrame], Queries]
@@ -19,42 +19,53 @@ StartJobs = Callable[[DataFrame], Queries]
 _BATCH_ROWS_PER_CORE = 2_000_000
 
 
-def split_rows(rows: DataFrame, number: Column, parent: Folder) -> dict[int, Folder]:
-    """Write the rows, in one pass, to a hidden folder below `parent` for each value of `number`."""
-    folder = parent / f"_slices-{uuid.uuid4().hex}"
-    rows.withColumn("slice", number).write.partitionBy("slice").parquet(folder.path)
-    return {n: folder / f"slice={n}" for n in sorted(map(int, folder.partition_values("slice")))}
+def take_new_files(
+    files: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: Folder
+) -> None:
+    """Call `process(rows, load)` for the files of a stream that `checkpoint` has not seen yet."""
+    writer = files.writeStream.foreachBatch(process).trigger(availableNow=True)
+    await_all(writer.start(checkpointLocation=checkpoint.path))
 
 
-def replay(rows: DataFrame, batch_number: Column, start: StartJobs, inbox: Folder) -> None:
-    """Feed the rows to streaming jobs through `inbox`, one batch per value of `batch_number`.
-
-    `start` is given the stream and must start jobs that stop once they have caught up. It is
-    called for every batch, so each batch after the first resumes from the checkpoint.
-    """
-    reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    if inbox.create().partition_values("slice"):
-        await_all(start(reader.parquet(inbox.path)))
-    for number, folder in split_rows(rows, batch_number, inbox).items():
-        folder.rename_to(inbox / f"slice={number}")
-        await_all(start(reader.parquet(inbox.path)))
+def split_rows(rows: DataFrame, number: Column, folder: Folder) -> dict[int, Folder]:
+    """Write the rows, in one pass, to a part of the new `folder` for each value of `number`."""
+    numbered = rows.withColumn("slice", number).hint("rebalance", "slice")
+    numbered.write.partitionBy("slice").parquet(folder.path)
+    return folder.numbered("slice")
 
 
-def replay_in_order(rows: DataFrame, arrival: str, start: StartJobs, inbox: Folder) -> None:
-    """`replay` the rows by their `arrival` time, from where the last one through `inbox` ended.
+def replay_in_order(files: DataFrame, arrival: str, start: StartJobs, inbox: Folder) -> None:
+    """Feed the files that `inbox` has not had yet to streaming jobs, by the rows' `arrival` time.
 
-    They are cut into stretches of time with about equally many rows: as many as their number asks
-    for on this cluster, and at least two.
+    `files` is a file stream that gives all new files at once. Their rows are cut into stretches of
+    time of about equal size: as many as their number asks for on this cluster, and at least two.
+    `start` is called for each stretch, and must start jobs that stop once they have caught up.
     """
-    time = F.unix_micros(arrival)
-    if played := inbox.partition_values("slice"):
-        rows = rows.where(F.col(arrival) > clock.instant(max(map(int, played))))
+
+    def stage(rows: DataFrame, load: int) -> None:
+        if not (waiting := inbox / "waiting" / f"load={load}").exists():
+            staged = (inbox / "waiting").create() / f"_staged-{uuid.uuid4().hex}"
+            split_rows(rows, _stretch(rows, F.unix_micros(arrival)), staged)
+            staged.rename_to(waiting)
+
+    take_new_files(files, stage, inbox / "checkpoint")
+    played = (inbox / "played").create()
+    reader = file_stream(inbox.spark, at_once=True).schema(files.schema)
+    stream = reader.option("recursiveFileLookup", True).parquet(played.path)
+    if played.children():
+        await_all(start(stream))
+    for load, waiting in (inbox / "waiting").numbered("load").items():
+        for number, stretch in waiting.numbered("slice").items():
+            stretch.rename_to(played / f"{load}-{number}")
+            await_all(start(stream))
+
+
+def _stretch(rows: DataFrame, time: Column) -> Column:
     batch_rows = _BATCH_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     batches = max(2, math.ceil(rows.count() / batch_rows))
     shares = [index / batches for index in range(1, batches)]
-    cuts = rows.agg(F.array_append(F.percentile_approx(time, shares), F.max(time))).first()[0]
-    ends = F.lit(cuts or []).cast("array<bigint>")
-    replay(rows, F.filter(ends, lambda end: time <= end)[0], start, inbox)
+    cuts = F.lit(rows.agg(F.percentile_approx(time, shares)).first()[0] or [])
+    return F.size(F.filter(cuts.cast("array<bigint>"), lambda cut: time > cut))
 
 
 def await_all(queries: Queries) -> None:

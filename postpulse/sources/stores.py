@@ -21,13 +21,13 @@ from pyspark.sql.types import StructType
 from postpulse.functions import clock
 from postpulse.functions.basic import floor_div
 from postpulse.sources.folders import Folder, OwnFolders
-from postpulse.sources.tables import empty_table
+from postpulse.sources.tables import empty_table, file_stream
 
 Note = Mapping[str, Any]
 Merge = Callable[[DataFrame], DataFrame]
 
 # `StateTable.append` gathers the rows of this many batches each time that many have passed.
-GATHER_SPANS = (4, 16, 64, 256, 1024)
+GATHER_SPANS = (4, 16, 64, 256)
 
 _RECORD_FILE = "_batch.json"
 _QUERY_ID = "sql.streaming.queryId"
@@ -43,7 +43,7 @@ class _BatchFolders:
 
     def batch_ids(self) -> list[int]:
         """The batches that are stored, oldest first."""
-        return sorted(map(int, self.folder.partition_values("batch")))
+        return list(self.folder.numbered("batch"))
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch is stored already.
@@ -99,6 +99,11 @@ class AppendLog(_BatchFolders):
         folder = self.folder if batch_id is None else self._batch(batch_id)
         return self._read([folder] if folder.exists() else [])
 
+    def follow(self) -> DataFrame:
+        """All rows as a stream, each with its `batch`."""
+        reader = file_stream(self.folder.spark).schema(f"{self.schema.toDDL()}, batch BIGINT")
+        return reader.parquet(self.folder.create().path)
+
 
 class _Part(NamedTuple):
     """The rows that one batch wrote for one key."""
@@ -113,7 +118,8 @@ class StateTable(_BatchFolders):
     The key is the first column of `partition_by`; its values must be plain names, numbers or
     dates. Each batch records which key folders, its own and older ones, make up the table.
     Folders that this object wrote are removed `grace` batches after they were replaced, which
-    leaves readers time to finish. Folders from earlier runs are never removed.
+    leaves readers time to finish. What earlier runs wrote, or left behind in a crash, is never
+    removed. Once it is replaced it is kept in `_replaced`, which Parquet readers pass over.
     """
 
     def __init__(
@@ -127,10 +133,12 @@ class StateTable(_BatchFolders):
         self._partition_by = partition_by
         self._own = OwnFolders()
         self._recently_needed: deque[set[str]] = deque(maxlen=grace + 1)
+        self._last_written: int | None = None
 
     def next_batch_id(self) -> int:
         """The number for the next batch of a job that has no batch numbers of its own."""
-        return max(self.batch_ids(), default=-1) + 1
+        known = self.batch_ids() if self._last_written is None else [self._last_written]
+        return max(known, default=-1) + 1
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch has been taken in. Its own folder may be gone by now."""
@@ -167,20 +175,6 @@ class StateTable(_BatchFolders):
 
         self._commit(batch_id, rows, kept)
 
-    def upsert(self, batch_id: int, changes: DataFrame, merge: Merge) -> None:
-        """Replace each key that `changes` touches by `merge` of its stored and its new rows.
-
-        The changes must already be merged among themselves.
-        """
-        changes = changes.persist()
-        try:
-            key = F.col(self._partition_by[0]).cast("string")
-            stored = self.keys().intersection(changes.agg(F.collect_set(key)).first()[0])
-            merged = merge(changes.unionByName(self.read(stored))) if stored else changes
-            self.overwrite_keys(batch_id, merged.hint("rebalance", *self._partition_by), stored)
-        finally:
-            changes.unpersist()
-
     def append(
         self,
         batch_id: int,
@@ -192,12 +186,11 @@ class StateTable(_BatchFolders):
         """In one step, drop the stored rows of some keys and add `merge(rows)`.
 
         To keep the files few, the rows of recent batches now and then go through `merge` as well
-        and are written anew: of the last four often, of longer spans rarely.
+        and are written anew: of the last four often, of longer spans rarely, and never all.
         """
         remaining = [part for part in self._parts() if part.key not in drop]
         span = max((span for span in GATHER_SPANS if batch_id % span == 0), default=0)
-        oldest = 0 if span == GATHER_SPANS[-1] else batch_id - span + 1
-        recent = [part for part in remaining if part.batch_id >= oldest]
+        recent = [part for part in remaining if part.batch_id > batch_id - span]
         per_key = Counter(part.key for part in recent)
         gathered = {part for part in recent if per_key[part.key] > 1}
         merged = merge(rows.select(self.columns).unionByName(self._read_parts(gathered)))
@@ -213,20 +206,31 @@ class StateTable(_BatchFolders):
         """Store a batch. `kept` gets the keys that were written and gives the parts that stay."""
         if self.has(batch_id):
             return
+        if not self._recently_needed:
+            self._inherit()
         staged = self._stage(rows, self._partition_by)
         written = staged.partition_values(self._partition_by[0]) if self._partition_by else [""]
         added = [_Part(batch_id, key) for key in written]
         parts = kept(written) + added
         self._publish(staged, batch_id, parts=parts, note=note or {})
+        self._last_written = batch_id
 
         for folder in self._folders_of(batch_id, added):
             self._own.add(folder)
         self._recently_needed.append({folder.path for folder in self._folders_of(batch_id, parts)})
         self._own.remove_except(set().union(*self._recently_needed))
 
+    def _inherit(self) -> None:
+        """Take over what earlier runs left, before the first batch of this one."""
+        current = self._folders_of(self.next_batch_id() - 1, self._parts())
+        left = (name for name in self.folder.children() if name.startswith(("batch=", "_staged-")))
+        for folder in (*current, *(self.folder / name for name in left)):
+            self._own.inherit(folder, self.folder / "_replaced")
+        self._recently_needed.append({folder.path for folder in current})
+
     def _newest(self) -> dict[str, Any]:
-        stored = self.batch_ids()
-        return self._record(stored[-1]) if stored else {"parts": [], "note": {}}
+        newest = self.next_batch_id() - 1
+        return self._record(newest) if newest >= 0 else {"parts": [], "note": {}}
 
     def _parts(self) -> list[_Part]:
         return [_Part(*part) for part in self._newest()["parts"]]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from postpulse.sources.folders import Folder
@@ -37,6 +38,7 @@ SCHEMAS = {
 }
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+_ANY_AGE = f"{10_000 * 366}d"
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -49,15 +51,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, data_dir, name).path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of its files, in no particular order of rows.
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, at_once: bool = False
+) -> DataFrame:
+    """A table as a `file_stream`, in no particular order of rows.
 
-    Jobs that need the order of arrival get it from `replay_in_order` instead.
+    Jobs that need the order of arrival pass it through `replay_in_order`.
     """
     # The file source accepts a single file only when it is named by a pattern.
     pattern = Folder(spark, data_dir) / f"{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern.path)
+    return file_stream(spark, at_once).schema(SCHEMAS[name]).parquet(pattern.path)
+
+
+def file_stream(spark: SparkSession, at_once: bool = False) -> DataStreamReader:
+    """A reader for every file not read before, in batches of `batch_bytes` or all `at_once`.
+
+    By default Spark would pass over a file that is dated a week before the newest, as a file
+    that was moved in may well be.
+    """
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader if at_once else reader.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 def batch_bytes(spark: SparkSession) -> int:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from postpulse.settings import STARTING_POSITIONS, require_choice
 from postpulse.sources.folders import Folder
 from postpulse.sources.stores import AppendLog
-from postpulse.sources.tables import batch_bytes
 
 MAX_FETCH_BYTES = 15 * 2**20
 
@@ -59,12 +58,7 @@ class FileTopics:
     def subscribe(self, topic: str, starting: str = "earliest", group: str = "main") -> DataFrame:
         """The topic as a stream. A `group` that is new to it begins at `starting`."""
         require_choice("starting", starting, STARTING_POSITIONS)
-        spark = self.root.spark
-        stream = (
-            spark.readStream.schema(f"{_PUBLISHED}, batch BIGINT")
-            .option("maxBytesPerTrigger", batch_bytes(spark))
-            .parquet((self.root / topic).create().path)
-        )
+        stream = self._log(topic).follow()
         if starting == "latest":
             stream = stream.where(F.col("batch") > self._joined_after(topic, group))
         return self._as_messages(topic, stream)

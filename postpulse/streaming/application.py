@@ -20,19 +20,36 @@ from postpulse.sources.topics import Topics, TopicSource
 from postpulse.streaming.boards import BOARDS_JOB, BoardStore, start_boards
 from postpulse.streaming.collector import start_collector
 from postpulse.streaming.enrichment import SENTIMENT_JOB, start_sentiment_feed
-from postpulse.streaming.runner import Runner
-from postpulse.streaming.serving import MARKERS_JOB, marker_layer, start_markers
+from postpulse.streaming.map_layers import MapLayers
+from postpulse.streaming.runner import ProcessBatch, Runner
+from postpulse.streaming.serving import (
+    MARKERS_JOB,
+    RecentFeed,
+    frame_log,
+    framed_markers,
+    marker_layer,
+    start_markers,
+    start_relay,
+)
 
 BOARDS_FOLDER = "boards"
 MARKERS_FOLDER = "markers"
+FRAMES_FOLDER = "frames"
+LAYERS_FOLDER = "map-layers"
+RECENT_FOLDER = "last-hour"
 
 
 @dataclass(frozen=True)
 class Application:
-    """Four streaming jobs, each with a checkpoint of its own, so each resumes by itself.
+    """Seven streaming jobs, each with a checkpoint of its own, so each resumes by itself.
 
     feed -> collector -> all-posts topic   -> boards    -> board store and receiver
-                      -> exact-point topic -> sentiment -> sentiment topic -> marker layer
+                      -> exact-point topic -> sentiment -> sentiment topic
+    sentiment topic -> marker layer
+                    -> relay -> frames -> mood of each cell
+                                       -> feed of the last hour -> `on_last_hour`
+
+    Without `live_map`, the relay and the two jobs behind it are left out.
     """
 
     runner: Runner
@@ -40,6 +57,8 @@ class Application:
     scorer: Scorer
     settings: Settings = Settings()
     receiver: Receiver | None = None
+    on_last_hour: ProcessBatch | None = None
+    live_map: bool = True
 
     @cached_property
     def boards(self) -> BoardStore:
@@ -51,6 +70,21 @@ class Application:
         """The stored marker layer."""
         return marker_layer(self.runner.workspace / MARKERS_FOLDER)
 
+    @cached_property
+    def frames(self) -> AppendLog:
+        """The sentiment topic, framed for browsers."""
+        return frame_log(self.runner.workspace / FRAMES_FOLDER)
+
+    @cached_property
+    def map_layers(self) -> MapLayers:
+        """The mood of each cell."""
+        return MapLayers(self.runner.workspace / LAYERS_FOLDER, self.settings.board.slide)
+
+    @cached_property
+    def last_hour(self) -> RecentFeed:
+        """The markers of the last hour."""
+        return RecentFeed(self.runner.workspace / RECENT_FOLDER, slide=self.settings.board.slide)
+
     def run(self, lines: DataFrame | None) -> None:
         """Run all stages on a stream of feed lines, or with None on topics that others fill.
 
@@ -58,6 +92,8 @@ class Application:
         Otherwise each catches up with the one before it, and the call returns when the last has.
         """
         stages = [self.start_analysis, self.start_serving]
+        if self.live_map:
+            stages.append(self.start_map)
         if lines is not None:
             stages.insert(0, lambda: self.start_collection(lines))
         if self.runner.refresh is None:
@@ -84,9 +120,21 @@ class Application:
         ]
 
     def start_serving(self) -> list[StreamingQuery]:
-        """Draw the sentiment topic onto the marker layer."""
-        feed = self.topics.subscribe(self.settings.topics.sentiment, group=MARKERS_JOB)
-        return [start_markers(self.runner, feed, self.markers, self.settings.wire_format)]
+        """Draw the sentiment topic onto the marker layer, and relay it to the live map."""
+        topic = self.settings.topics.sentiment
+        feed = self.topics.subscribe(topic, group=MARKERS_JOB)
+        queries = [start_markers(self.runner, feed, self.markers, self.settings.wire_format)]
+        if self.live_map:
+            queries.append(start_relay(self.runner, self.topics, topic, self.frames))
+        return queries
+
+    def start_map(self) -> list[StreamingQuery]:
+        """Keep the mood of each cell and the feed of the last hour up to date from the frames."""
+        markers = framed_markers(self.frames, self.settings.wire_format)
+        return [
+            self.map_layers.start(self.runner, markers),
+            self.last_hour.start_on_markers(self.runner, markers, self.on_last_hour),
+        ]
 
     def board_panels(self) -> DataFrame:
         """`panel`, `label`, `rank` and `n` for each entry of the current boards."""

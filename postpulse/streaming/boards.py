@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from postpulse.functions import clock
-from postpulse.operators.boards import as_lists, top_tokens
 from postpulse.operators.decoding import decode_messages
 from postpulse.operators.pushes import check_pushes, last_pushed, pushed_boards
 from postpulse.settings import KINDS, LIVE_BOARD, BoardSpec, require_choice
@@ -15,7 +18,7 @@ from postpulse.sources.folders import Folder
 from postpulse.sources.receivers import Receiver, push_board
 from postpulse.sources.stores import StateTable
 from postpulse.streaming.runner import Runner
-from postpulse.streaming.token_window import TokenWindow
+from postpulse.streaming.token_window import Board, TokenWindow
 
 BOARDS_JOB = "boards"
 PUSHES_JOB = "pushes"
@@ -34,6 +37,18 @@ class BoardStore(StateTable):
         schema = "window_end TIMESTAMP, labels ARRAY<STRING>, counts ARRAY<BIGINT>, kind STRING"
         super().__init__(folder, schema, ("kind",), _READER_GRACE)
 
+    def publish(self, batch_id: int, window_end: int | None, boards: Mapping[str, Board]) -> None:
+        """Replace the boards of the given kinds."""
+        lists = [
+            {"labels": [token for token, _ in board], "counts": [n for _, n in board], "kind": kind}
+            for kind, board in boards.items()
+        ]
+        rows = self.folder.spark.range(1, numPartitions=1).select(
+            clock.instant(window_end).alias("window_end"),
+            F.inline(F.from_json(F.lit(json.dumps(lists)), ArrayType(self.schema[1:]))),
+        )
+        self.overwrite_keys(batch_id, rows)
+
     def current(self) -> DataFrame:
         """The boards of the newest window only, without any that was left in place."""
         return self.read(self.newest_keys())
@@ -59,13 +74,12 @@ def start_boards(
 
     def refresh(posts: DataFrame, batch_id: int) -> None:
         window.advance(batch_id, posts, _TIME_COLUMNS[time])
-        boards = as_lists(top_tokens(window.totals(), ["kind"], spec.size), ["kind"])
-        store.overwrite_keys(batch_id, boards.withColumn("window_end", clock.instant(window.end())))
-        published = store.current()
-        runner.show(BOARDS_JOB, batch_id, published)
+        boards = window.boards()
+        store.publish(batch_id, window.end(), boards)
+        runner.show(BOARDS_JOB, batch_id, store.current())
         if receiver:
-            for board in published.take(len(kinds)):
-                push_board(receiver, board["kind"], board["labels"], board["counts"])
+            for kind, board in boards.items():
+                push_board(receiver, kind, *map(list, zip(*board)))
 
     checked = decode_messages(messages, "ts").drop("screen_name")
     if time == "arrival":
@@ -97,6 +111,6 @@ def start_push_intake(runner: Runner, pushes: DataFrame, store: StateTable) -> S
     )
 
     def keep_last(valid: DataFrame, batch_id: int) -> None:
-        store.upsert(batch_id, last_pushed(pushed_boards(valid)), last_pushed)
+        store.overwrite(batch_id, last_pushed(pushed_boards(valid).unionByName(store.read())))
 
     return runner.start_checked(PUSHES_JOB, checked, keep_last)

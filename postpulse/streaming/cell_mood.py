@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,52 +28,59 @@ _CELL = ["cell_x", "cell_y"]
 
 
 class CellWindows:
-    """The mood of each cell in windows of `length` that end at every multiple of `slide`."""
+    """The mood of each cell in windows of `length` that end at every multiple of `slide`.
+
+    A batch stores only its own sums per cell and slide, and reading adds them up to windows. No
+    window is ever closed, so a marker counts however late it comes.
+    """
+
+    _SUMS = ("n", "total", "n_positive", "n_negative")
 
     def __init__(
         self, folder: Folder, length: timedelta = HOUR, slide: timedelta = timedelta(minutes=10)
     ) -> None:
-        self._length = length
+        if not timedelta(0) < slide <= length or length % slide:
+            raise ValueError("the window length must be a positive multiple of its slide")
+        self._slides = length // slide
         self._slide = slide
         schema = (
-            "window_end TIMESTAMP, cell_x BIGINT, cell_y BIGINT, n BIGINT, mean_polarity DOUBLE, "
+            "pane BIGINT, cell_x BIGINT, cell_y BIGINT, n BIGINT, total DECIMAL(38,18), "
             "n_positive BIGINT, n_negative BIGINT, utc_day DATE"
         )
         self._table = StateTable(folder, schema, ("utc_day",))
 
-    def start(
-        self, runner: Runner, markers: DataFrame, patience: timedelta = HOUR
-    ) -> StreamingQuery:
-        """Follow a stream of markers. A window stays open until `patience` after its end."""
-        window = F.window("msg_ts", clock.interval(self._length), clock.interval(self._slide))
-        updates = (
-            markers.withWatermark("msg_ts", clock.interval(patience))
-            .groupBy(window, *_CELL)
-            .agg(
-                F.count("*").alias("n"),
-                mean_of_decimals(F.sum("exact_polarity"), F.count("*")).alias("mean_polarity"),
-                F.count_if(F.col("sentiment").endswith(POSITIVE)).alias("n_positive"),
-                F.count_if(F.col("sentiment").endswith(NEGATIVE)).alias("n_negative"),
-            )
-            .withColumn("window_end", F.col("window.end"))
-            .withColumn("utc_day", clock.utc_day("window_end"))
-            .drop("window")
+    def start(self, runner: Runner, markers: DataFrame) -> StreamingQuery:
+        """Follow a stream of markers."""
+        counted = markers.select(
+            *_CELL,
+            clock.period_index("msg_ts", self._slide).alias("pane"),
+            clock.utc_day("msg_ts").alias("utc_day"),
+            F.lit(1).alias("n"),
+            F.col("exact_polarity").alias("total"),
+            F.col("sentiment").endswith(POSITIVE).cast("int").alias("n_positive"),
+            F.col("sentiment").endswith(NEGATIVE).cast("int").alias("n_negative"),
         )
+        by_pane = partial(self._summed, keys=("pane", "utc_day"))
 
-        def store(rows: DataFrame, batch_id: int) -> None:
-            self._table.upsert(batch_id, rows, self._fullest)
+        def add(rows: DataFrame, batch_id: int) -> None:
+            self._table.append(batch_id, rows, merge=by_pane)
 
-        return runner.start(WINDOWS_JOB, updates, store, "update")
+        return runner.start(WINDOWS_JOB, counted, add)
 
     def read(self) -> DataFrame:
-        """The current values of every window, open or closed."""
-        return self._table.read().drop("utc_day")
+        """The current values of every window."""
+        ends = F.explode(F.sequence(F.col("pane") + 1, F.col("pane") + self._slides))
+        return self._summed(self._table.read().withColumn("end", ends), ("end",)).select(
+            clock.time_of("end", self._slide).alias("window_end"),
+            *_CELL,
+            "n",
+            mean_of_decimals("total", "n").alias("mean_polarity"),
+            "n_positive",
+            "n_negative",
+        )
 
-    @staticmethod
-    def _fullest(rows: DataFrame) -> DataFrame:
-        """A window only gains markers, so its row with the most is its newest."""
-        newest = F.max_by(F.struct(*rows.columns), "n").alias("row")
-        return rows.groupBy("window_end", *_CELL).agg(newest).select("row.*")
+    def _summed(self, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        return rows.groupBy(*keys, *_CELL).agg(*(F.sum(name).alias(name) for name in self._SUMS))
 
 
 class MoodAlerts:
@@ -100,9 +108,9 @@ class MoodAlerts:
         )
 
     def start(self, runner: Runner, markers: DataFrame) -> StreamingQuery:
-        """Follow a stream of markers that comes in order of `msg_ts`, then `msg_id`."""
+        """Follow markers in order of `msg_ts`, then `msg_id`. Those that break it are set aside."""
         needed = markers.select(*_CELL, "msg_ts", "msg_id", "exact_polarity")
-        return runner.start(ALERTS_JOB, needed, self._add)
+        return runner.start_ordered(ALERTS_JOB, needed, self._add, "msg_ts", "msg_id")
 
     def read(self) -> DataFrame:
         """Every `raised` and `cleared` event, with the marker and the mean that caused it."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.operators.decoding import MISSING_FIELD, decode_messages
 from postpulse.operators.posts import is_wanted
 from postpulse.settings import Settings
-from postpulse.sources.feed import lines_as_messages
+from postpulse.sources.feed import lines_as_messages, without_keep_alives
 from postpulse.sources.topics import TopicSink
 from postpulse.streaming.runner import Runner
 
@@ -35,7 +35,7 @@ def start_collector(
         settings.topics.all_posts: F.col("wanted").isNotNull(),
         settings.topics.point_posts: F.col("wanted").isNotNull() & F.col("has_coordinates"),
     }
-    messages = lines_as_messages(lines.where(F.col("payload").rlike(r"[^ \t\r\n]")))
+    messages = lines_as_messages(without_keep_alives(lines))
     checked = decode_messages(messages, "lang", "coordinates", "place").select(
         *messages.columns,
         F.nullif("reject_reason", F.lit(MISSING_FIELD)).alias("reject_reason"),

@@ -1,4 +1,7 @@
-"""Deliveries that come twice or come late. Both jobs need their input in order of arrival."""
+"""Deliveries that come twice or come late.
+
+Both jobs need their batches in order of arrival, and set aside the rows that break it.
+"""
 
 from __future__ import annotations
 
@@ -54,7 +57,8 @@ def start_redelivery_filter(
         passed = output.read(batch_id).withColumnRenamed("received_at", "passed_at")
         remembered.add(batch_id, passed, now)
 
-    return runner.start(FILTER_JOB, posts.select(output.columns), filter_batch)
+    needed = posts.select(output.columns)
+    return runner.start_ordered(FILTER_JOB, needed, filter_batch, "received_at")
 
 
 def first_deliveries(posts: DataFrame, horizon: timedelta = DAY) -> DataFrame:
@@ -130,7 +134,7 @@ def start_late_report(
         F.unix_micros("received_at").alias("arrival"),
         F.unix_micros(F.least("ts", "received_at")).alias("time"),
     )
-    return runner.start(LATE_JOB, timed, report)
+    return runner.start_ordered(LATE_JOB, timed, report, "received_at")
 
 
 def _noted_arrivals(spark: SparkSession, note: Note) -> DataFrame:

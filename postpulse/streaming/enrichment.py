@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.functions.geo import has_point
+from postpulse.functions.geo import exact_point, has_point
 from postpulse.functions.wire import FEED_FIELDS, encode_feed
-from postpulse.operators.decoding import decode_messages
-from postpulse.operators.posts import place_posts, point_posts
+from postpulse.operators.decoding import MALFORMED, decode_messages
+from postpulse.operators.posts import is_wanted, place_posts, point_posts, whole_text
 from postpulse.operators.scoring import Scorer
 from postpulse.settings import Settings
+from postpulse.sources.feed import lines_as_messages, without_keep_alives
 from postpulse.sources.folders import Folder
 from postpulse.sources.stores import AppendLog
 from postpulse.sources.topics import TopicSink
@@ -20,6 +21,7 @@ from postpulse.streaming.runner import ProcessBatch, Runner
 PLACE_JOB = "place-posts"
 POINT_JOB = "point-posts"
 SENTIMENT_JOB = "sentiment"
+ARCHIVE_JOB = "scored-archive"
 NO_POINT = "no_point"
 
 
@@ -76,15 +78,73 @@ def start_sentiment_feed(
         if also:
             scored = scored.persist()
         try:
-            feed = scored.select(encode_feed(settings.wire_format).alias("msg_value"), "msg_ts")
-            topics.publish(settings.topics.sentiment, batch_id, feed)
+            _publish_feed(scored, batch_id, topics, settings)
             runner.show(SENTIMENT_JOB, batch_id, scored.select(*FEED_FIELDS))
             if also:
                 also(scored, batch_id)
         finally:
             scored.unpersist()
 
-    return runner.start_checked(SENTIMENT_JOB, _with_points(messages), publish)
+    if settings.scored_text == "whole":
+        checked = _with_points(messages, "full_text").withColumn("text", whole_text())
+    else:
+        checked = _with_points(messages)
+    return runner.start_checked(SENTIMENT_JOB, checked.drop("full_text"), publish)
+
+
+def scored_archive(folder: Folder) -> AppendLog:
+    """A store for the posts of `start_scored_archive`."""
+    return AppendLog(
+        folder,
+        "line_id BIGINT, post_id BIGINT, ts TIMESTAMP, screen_name STRING, text STRING, "
+        "lon DOUBLE, lat DOUBLE, whole_text STRING, is_extended BOOLEAN, polarity DOUBLE, "
+        "sentiment STRING",
+    )
+
+
+def start_scored_archive(
+    runner: Runner,
+    lines: DataFrame,
+    scorer: Scorer,
+    archive: AppendLog,
+    topics: TopicSink,
+    settings: Settings = Settings(),
+) -> StreamingQuery:
+    """Store the feed's wanted posts with both texts and a score, and publish those with a point.
+
+    Broken lines are set aside, and so are wanted ones without an author or a text.
+    """
+    scored_column = "whole_text" if settings.scored_text == "whole" else "text"
+
+    def store(posts: DataFrame, batch_id: int) -> None:
+        scored = scorer.score(posts, scored_column)
+        archive.append(batch_id, scored.select(archive.columns))
+        _publish_feed(scored.where(F.isnotnull("lon")), batch_id, topics, settings)
+        runner.show(ARCHIVE_JOB, batch_id, archive.read(batch_id))
+
+    messages = lines_as_messages(without_keep_alives(lines))
+    fields = ("post_id", "ts", "lang", "full_text", "coordinates", "place")
+    concerns_us = is_wanted(settings.fence, settings.languages) | (
+        F.col("reject_reason") == MALFORMED
+    )
+    checked = (
+        decode_messages(messages, *fields)
+        .where(concerns_us)
+        .select(
+            *messages.columns,
+            *("reject_reason", "post_id", "ts", "screen_name", "text"),
+            *exact_point().named(),
+            F.col("msg_id").alias("line_id"),
+            whole_text().alias("whole_text"),
+            F.isnotnull("full_text").alias("is_extended"),
+        )
+    )
+    return runner.start_checked(ARCHIVE_JOB, checked, store)
+
+
+def _publish_feed(scored: DataFrame, batch_id: int, topics: TopicSink, settings: Settings) -> None:
+    feed = scored.select(encode_feed(settings.wire_format).alias("msg_value"), "msg_ts")
+    topics.publish(settings.topics.sentiment, batch_id, feed)
 
 
 def _with_points(messages: DataFrame, *columns: str) -> DataFrame:

@@ -17,12 +17,16 @@ from postpulse.operators.joins import shuffle_width
 from postpulse.session import is_local, overridden
 from postpulse.settings import TICK
 from postpulse.sources.folders import Folder, scratch_scope, workspace_folder
-from postpulse.sources.stores import AppendLog
+from postpulse.sources.stores import AppendLog, StateTable
+from postpulse.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 10
 REJECTS = "topic STRING, msg_id BIGINT, msg_value BINARY, msg_ts TIMESTAMP, reject_reason STRING"
+OUT_OF_ORDER = "out_of_order"
+
+_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 ProcessBatch = Callable[[DataFrame, int], None]
 Preview = Callable[[str, int, DataFrame], None]
@@ -84,9 +88,7 @@ class Runner:
         now = F.when(F.lit(self.refresh is not None), F.current_timestamp())
         return stream.unionByName(beats.select(now.alias(time)), allowMissingColumns=True)
 
-    def start(
-        self, job: str, stream: DataFrame, process: ProcessBatch, output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, job: str, stream: DataFrame, process: ProcessBatch) -> StreamingQuery:
         """Call `process(rows, batch_id)` for each batch, which is read once for all its uses."""
 
         def process_cached(rows: DataFrame, batch_id: int) -> None:
@@ -97,7 +99,7 @@ class Runner:
             finally:
                 rows.unpersist()
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(process_cached)
+        writer = stream.writeStream.foreachBatch(process_cached)
         if self.refresh is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -123,6 +125,32 @@ class Runner:
         slim = checked.withColumn("msg_value", F.when(~is_accepted(), F.col("msg_value")))
         return self.start(job, slim, process_accepted)
 
+    def start_ordered(
+        self, job: str, stream: DataFrame, process: ProcessBatch, time: str, *ties: str
+    ) -> StreamingQuery:
+        """`start` for a job that needs its batches in the order of `time`, then of BIGINT `ties`.
+
+        A row that belongs before one of an earlier batch would change what the job has already
+        published. It is stored with the rejects, whole and as JSON, and reported in the log.
+        """
+        place = F.array(F.unix_micros(time), *ties)
+        rejects, progress = self.rejects(job), StateTable(self.state(f"{job}-order"), "id BIGINT")
+
+        def process_in_order(rows: DataFrame, batch_id: int) -> None:
+            if progress.has(batch_id):
+                return
+            reached = F.lit(progress.note().get("reached", [])).cast("array<bigint>")
+            behind = F.coalesce(place < reached, F.lit(False))
+            late, newest = rows.agg(F.count_if(behind), F.greatest(F.max(place), reached)).first()
+            if late:
+                rejects.append(batch_id, _as_rejects(rows.where(behind), job, time))
+                log.warning("%s, batch %d: set aside %s", job, batch_id, {OUT_OF_ORDER: late})
+            process(rows.where(~behind), batch_id)
+            nothing = empty_table(rows.sparkSession, progress.schema)
+            progress.overwrite(batch_id, nothing, {"reached": newest})
+
+        return self.start(job, stream, process_in_order)
+
     def _query_settings(self, stream: DataFrame) -> dict[str, str]:
         """What a query should copy from its session as it starts."""
         spark, settings = stream.sparkSession, {}
@@ -136,6 +164,17 @@ class Runner:
         return settings
 
 
+def _as_rejects(rows: DataFrame, job: str, time: str) -> DataFrame:
+    whole = F.to_json(F.struct("*"), {"timestampFormat": _EXACT_TIME, "timeZone": "UTC"})
+    return rows.select(
+        F.lit(job).alias("topic"),
+        F.xxhash64(whole).alias("msg_id"),
+        whole.cast("binary").alias("msg_value"),
+        F.col(time).alias("msg_ts"),
+        F.lit(OUT_OF_ORDER).alias("reject_reason"),
+    )
+
+
 def advance_window(rows: DataFrame, time: str, slide: timedelta, end: int | None) -> int | None:
     """Where a window ends, in microseconds, once it has seen these rows. It never moves back."""
     newest = F.unix_micros(clock.tick_after(F.max(time), slide))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions import clock
-from postpulse.functions.wire import FEED_FIELDS, event_frame, utf8_text
-from postpulse.operators.markers import decode_feed, styled
+from postpulse.functions.wire import FEED_FIELDS, event_frame, frame_message, utf8_text
+from postpulse.operators.markers import decode_feed, read_markers, styled
 from postpulse.operators.posts import point_posts
 from postpulse.operators.scoring import Scorer
 from postpulse.settings import HOUR, TICK
@@ -46,7 +48,13 @@ def start_markers(
 
 def frame_log(folder: Folder) -> AppendLog:
     """A store for the frames of one topic."""
-    return AppendLog(folder, "topic STRING, msg_id BIGINT, frame STRING")
+    return AppendLog(folder, "topic STRING, msg_id BIGINT, frame STRING, msg_ts TIMESTAMP")
+
+
+def framed_markers(frames: AppendLog, wire_format: str = "tuple") -> DataFrame:
+    """The markers in the frames of the sentiment topic as a stream, as a browser would get them."""
+    messages = frames.follow().withColumn("msg_value", frame_message("frame"))
+    return read_markers(messages, wire_format)
 
 
 def start_relay(
@@ -54,7 +62,7 @@ def start_relay(
 ) -> StreamingQuery:
     """Frame each message of a topic for browsers, unparsed. What is not text is skipped."""
     framed = topics.subscribe(topic, group="relay").select(
-        "topic", "msg_id", event_frame(utf8_text("msg_value")).alias("frame")
+        "topic", "msg_id", event_frame(utf8_text("msg_value")).alias("frame"), "msg_ts"
     )
     return runner.start(
         f"relay-{topic}",
@@ -76,20 +84,35 @@ class RecentFeed:
         self, runner: Runner, posts: DataFrame, scorer: Scorer, emit: ProcessBatch | None = None
     ) -> StreamingQuery:
         """Follow a stream of posts. At each refresh the whole current window goes to `emit`."""
+        needed = posts.select("received_at", "text", "coordinates")
+        return self._start(runner, needed, partial(point_posts, scorer=scorer), emit)
 
+    def start_on_markers(
+        self, runner: Runner, markers: DataFrame, emit: ProcessBatch | None = None
+    ) -> StreamingQuery:
+        """`start` for a stream of markers, which are scored already."""
+        needed = markers.select(F.col("msg_ts").alias("received_at"), *FEED_FIELDS)
+        return self._start(runner, needed, lambda rows: rows, emit)
+
+    def _start(
+        self,
+        runner: Runner,
+        stream: DataFrame,
+        as_feed: Callable[[DataFrame], DataFrame],
+        emit: ProcessBatch | None,
+    ) -> StreamingQuery:
         def refresh(rows: DataFrame, batch_id: int) -> None:
             end = advance_window(rows, "received_at", self._slide, self._rows.now())
             if end is None:
                 return
             inside = rows.where(clock.in_window("received_at", clock.instant(end), self._length))
-            self._rows.add(batch_id, point_posts(inside, scorer), end)
+            self._rows.add(batch_id, as_feed(inside).where(F.isnotnull("lon")), end)
             window = self.read()
             runner.show(RECENT_JOB, batch_id, window)
             if emit:
                 emit(window, batch_id)
 
-        needed = posts.select("received_at", "text", "coordinates")
-        return runner.start(RECENT_JOB, runner.with_heartbeat(needed, "received_at"), refresh)
+        return runner.start(RECENT_JOB, runner.with_heartbeat(stream, "received_at"), refresh)
 
     def read(self) -> DataFrame:
         """The current window: `window_end`, `lon`, `lat`, `polarity` and `sentiment`."""

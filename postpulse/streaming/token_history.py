@@ -1,4 +1,8 @@
-"""Stored histories of tokens: hourly counts, and waves of activity."""
+"""Stored histories of tokens: hourly counts, and waves of activity.
+
+A batch stores only a summary of its own posts, and reading puts the summaries together. So a
+batch costs the same however much is stored, and batches may come in any order.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +16,7 @@ from postpulse.functions import clock
 from postpulse.operators.posts import token_rows
 from postpulse.settings import DAY, HASHTAG, HOUR
 from postpulse.sources.folders import Folder
-from postpulse.sources.scratch import materialize
-from postpulse.sources.stores import AppendLog, StateTable
+from postpulse.sources.stores import StateTable
 from postpulse.streaming.runner import Runner
 
 COUNTS_JOB = "hourly-counts"
@@ -30,19 +33,18 @@ class HourlyCounts:
         self._table = StateTable(folder, schema, ("utc_day",))
 
     def start(self, runner: Runner, posts: DataFrame) -> StreamingQuery:
-        """Add each batch to the counts of its own hours, however old. Only its days change."""
+        """Add each batch to the counts of its own hours, however old."""
 
         def add(rows: DataFrame, batch_id: int) -> None:
             hour = clock.period_start("ts", HOUR).alias("hour_start")
             tokens = token_rows(rows, clock.utc_day("ts").alias("utc_day"), hour)
-            counts = self._summed(tokens.withColumn("n", F.lit(1)))
-            self._table.upsert(batch_id, counts, self._summed)
+            self._table.append(batch_id, tokens.withColumn("n", F.lit(1)), merge=self._summed)
 
         return runner.start(COUNTS_JOB, posts.select("ts", "text"), add)
 
     def read(self) -> DataFrame:
         """`hour_start`, `kind`, `token` and `n`."""
-        return self._table.read().drop("utc_day")
+        return self._summed(self._table.read()).drop("utc_day")
 
     def _summed(self, counts: DataFrame) -> DataFrame:
         return counts.groupBy(*self._KEY).agg(F.sum("n").alias("n"))
@@ -51,51 +53,42 @@ class HourlyCounts:
 class HashtagWaves:
     """The uses of each hashtag, cut into waves wherever more than `gap` passes without one.
 
-    A post counts if it arrives at most `patience` after it was written. A wave is closed once no
-    such post can reach it any more. That is judged by arrival time; a watermark on the posts' own
-    time, as `session_window` needs, could be pushed ahead by a single wrong clock.
+    A post counts if it arrives at most `patience` after it was written. No gap fits inside a
+    period of its own length, so the uses in one such period are stored as one piece of a wave.
+    Even the busiest hashtag thus gives a task only one row per period to put in order.
     """
 
-    _SCHEMA = "token STRING, first_ts TIMESTAMP, last_ts TIMESTAMP, n BIGINT"
-
     def __init__(
         self, folder: Folder, gap: timedelta = timedelta(minutes=30), patience: timedelta = DAY
     ) -> None:
         self._gap = gap
         self._patience = patience
-        self._closed = AppendLog(folder / "closed", self._SCHEMA)
-        self._open = StateTable(folder / "open", self._SCHEMA)
+        schema = "token STRING, first_ts TIMESTAMP, last_ts TIMESTAMP, n BIGINT, utc_day DATE"
+        self._table = StateTable(folder, schema, ("utc_day",))
 
     def start(self, runner: Runner, posts: DataFrame) -> StreamingQuery:
-        """Follow a stream of posts that comes in order of `received_at`."""
+        """Follow a stream of posts."""
+
+        def add(rows: DataFrame, batch_id: int) -> None:
+            times = (F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"))
+            uses = token_rows(rows, *times, clock.utc_day("ts").alias("utc_day"), kinds=(HASHTAG,))
+            self._table.append(batch_id, uses.withColumn("n", F.lit(1)), merge=self._pieces)
+
         in_time = posts.where(F.col("received_at") <= clock.shift("ts", self._patience))
-        return runner.start(WAVES_JOB, in_time.select("ts", "received_at", "text"), self._add)
+        return runner.start(WAVES_JOB, in_time.select("ts", "text"), add)
 
     def read(self) -> DataFrame:
         """All waves so far, open ones included: `token`, `first_ts`, `last_ts` and `n`."""
-        return self._closed.read().unionByName(self._open.read())
-
-    def _add(self, posts: DataFrame, batch_id: int) -> None:
-        now = posts.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        if now is None or self._open.has(batch_id):
-            return
-        # No gap fits inside a period of its own length, so each period's uses are one piece.
-        uses = token_rows(posts, "ts", kinds=(HASHTAG,)).withColumns(
-            {"first_ts": F.col("ts"), "last_ts": F.col("ts"), "n": F.lit(1)}
-        )
-        pieces = self._fused(uses, clock.period_index("ts", self._gap))
-        waves = materialize(self._joined(pieces.unionByName(self._open.read())))
-        over = clock.shift("last_ts", self._gap + self._patience) < clock.instant(now)
-        self._closed.append(batch_id, waves.where(over))
-        self._open.overwrite(batch_id, waves.where(~over))
-
-    def _joined(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("token").orderBy("first_ts")
-        reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = pieces.withColumn("starts", F.col("first_ts") > clock.shift(reached, self._gap))
+        starts = F.col("first_ts") > clock.shift(F.lag("last_ts").over(in_order), self._gap)
+        marked = self._pieces(self._table.read()).withColumn("starts", starts)
         numbered = marked.withColumn("wave", F.count_if("starts").over(in_order))
         return self._fused(numbered, F.col("wave"))
 
+    def _pieces(self, uses: DataFrame) -> DataFrame:
+        pieces = self._fused(uses, clock.period_index("first_ts", self._gap))
+        return pieces.withColumn("utc_day", clock.utc_day("first_ts"))
+
     @staticmethod
     def _fused(pieces: DataFrame, group: Column) -> DataFrame:
         fused = pieces.groupBy("token", group.alias("group")).agg(

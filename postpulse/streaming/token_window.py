@@ -1,90 +1,141 @@
-"""Token totals over a long window that moves every few seconds."""
+"""Exact boards over a long window, at a cost per tick that follows what changed in the tick."""
 
 from __future__ import annotations
 
-from functools import partial
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import clock
 from postpulse.functions.basic import floor_div
+from postpulse.operators.boards import top_tokens
 from postpulse.operators.posts import token_rows
 from postpulse.settings import KINDS, BoardSpec
 from postpulse.sources.folders import Folder
 from postpulse.sources.stores import StateTable
 from postpulse.streaming.runner import advance_window
 
-_SETTLED = "settled"
+LEADERS_PER_PLACE = 10
+
 _SLOTS_PER_WINDOW = 8
+_COUNTS = ("kind", "token", "leaves", "n")
+
+Board = list[tuple[str, int]]
+
+
+@dataclass(frozen=True)
+class _Standing:
+    """The exact totals of the leading tokens of one kind, and a `ceiling` for all other tokens."""
+
+    leaders: dict[str, int]
+    ceiling: int
+
+    def board(self, size: int) -> Board:
+        present = ((token, n) for token, n in self.leaders.items() if n)
+        return sorted(present, key=lambda entry: (-entry[1], entry[0]))[:size]
+
+    def proves_board(self, size: int) -> bool:
+        """Whether no other token can belong on the leaders' board, not even by a tie."""
+        return not self.ceiling or sum(n > self.ceiling for n in self.leaders.values()) >= size
 
 
 class TokenWindow:
-    """A stored ledger of signed counts, whose entries up to the window's end add up to its totals.
+    """The counts of each tick, kept until they leave the window, and the standings that follow.
 
-    An occurrence is entered twice: as +1, due at once, and as -1, due when it leaves the window.
-    Entries that are due collapse into one row per token; the others wait in slots of time. So a
-    batch writes only its own entries, and the totals come from one row per token plus the slot
-    that is now falling due, not from all 43,200 ticks of a day.
+    A tick stores only its own counts. It applies what arrived and what left to the leaders, and
+    raises the ceiling by the most that any other token gained. While the last place of a board
+    stays above the ceiling, that board is exact. Only when it does not is the whole window
+    counted again, which gets rarer as windows grow, since their leaders lead by more.
     """
 
     def __init__(self, folder: Folder, spec: BoardSpec, kinds: tuple[str, ...] = KINDS) -> None:
         self._spec = spec
         self._kinds = kinds
         self._slot_micros = max(1, clock.micros(spec.length) // _SLOTS_PER_WINDOW)
-        self._ledger = StateTable(
-            folder, "kind STRING, token STRING, due BIGINT, n BIGINT, slot STRING", ("slot",)
+        self._counts = StateTable(
+            folder, "kind STRING, token STRING, leaves BIGINT, n BIGINT, slot BIGINT", ("slot",)
         )
 
     def end(self) -> int | None:
         """Where the window ends, in microseconds; None before the first post."""
-        return self._ledger.note().get("end")
+        return self._counts.note().get("end")
+
+    def boards(self) -> dict[str, Board]:
+        """The tokens and counts of each kind that has any, best first."""
+        boards = {kind: own.board(self._spec.size) for kind, own in self._standings().items()}
+        return {kind: board for kind, board in boards.items() if board}
 
     def advance(self, batch_id: int, posts: DataFrame, time: str) -> None:
         """Move the window to the newest `time`, and count the posts that lie inside it."""
-        if self._ledger.has(batch_id):
+        if self._counts.has(batch_id):
             return
-        end = advance_window(posts, time, self._spec.slide, self.end())
+        before = self.end()
+        end = advance_window(posts, time, self._spec.slide, before)
         if end is None:
             return
-        passed = {slot for slot in self._waiting_slots() if int(slot) + self._slot_micros <= end}
-        entries = self._entries(posts, time, end).unionByName(
-            self._ledger.read(passed), allowMissingColumns=True
-        )
-        self._ledger.append(batch_id, entries, passed, partial(self._settle, end=end), {"end": end})
-
-    def totals(self) -> DataFrame:
-        """`kind`, `token` and `n` for every token in the window."""
-        end = self.end() or 0
-        reached = {slot for slot in self._waiting_slots() if int(slot) <= end}
-        return (
-            self._ledger.read(reached | {_SETTLED})
-            .where(F.col("due").isNull() | (F.col("due") <= end))
-            .groupBy("kind", "token")
-            .agg(F.sum("n").alias("n"))
-            .where(F.col("n") > 0)
+        arrived = self._arrivals(posts, time, end)
+        standings = {} if before is None else self._moved_on(arrived, before, end)
+        proven = [own.proves_board(self._spec.size) for own in standings.values()]
+        if not proven or not all(proven):
+            standings = self._recounted(arrived, end)
+        self._counts.append(
+            batch_id,
+            arrived.withColumn("slot", floor_div("leaves", self._slot_micros)),
+            drop={slot for slot in self._counts.keys() if int(slot) < end // self._slot_micros},
+            merge=_in_order_of_leaving,
+            note={"end": end, "standings": {kind: asdict(own) for kind, own in standings.items()}},
         )
 
-    def _waiting_slots(self) -> set[str]:
-        return self._ledger.keys() - {_SETTLED}
+    def _standings(self) -> dict[str, _Standing]:
+        noted = self._counts.note().get("standings", {})
+        return {kind: _Standing(**fields) for kind, fields in noted.items()}
 
-    def _entries(self, posts: DataFrame, time: str, end: int) -> DataFrame:
+    def _arrivals(self, posts: DataFrame, time: str, end: int) -> DataFrame:
+        """Each occurrence inside the window, with the first window end that no longer sees it."""
         inside = posts.where(clock.in_window(time, clock.instant(end), self._spec.length))
         leaves = clock.shift(clock.tick_after(time, self._spec.slide), self._spec.length)
-        both = F.array(
-            F.struct(F.lit(end).cast("long").alias("due"), F.lit(1).alias("n")),
-            F.struct(F.unix_micros(leaves).alias("due"), F.lit(-1).alias("n")),
-        )
-        return token_rows(inside, time, kinds=self._kinds).select("kind", "token", F.inline(both))
-
-    def _settle(self, entries: DataFrame, end: int) -> DataFrame:
-        """Sum up the entries and give each its slot. Those that are due lose their time."""
-        slot_start = floor_div("due", self._slot_micros) * self._slot_micros
-        slot = F.coalesce(slot_start.cast("string"), F.lit(_SETTLED))
-        return (
-            entries.groupBy("kind", "token", F.when(F.col("due") > end, F.col("due")).alias("due"))
+        tokens = token_rows(inside, F.unix_micros(leaves).alias("leaves"), kinds=self._kinds)
+        return tokens.withColumn("n", F.lit(1).cast("long")).select(*_COUNTS)
+
+    def _moved_on(self, arrived: DataFrame, before: int, end: int) -> dict[str, _Standing]:
+        standings = self._standings()
+        slots = {slot for slot in self._counts.keys() if int(slot) <= end // self._slot_micros}
+        left = self._counts.read(slots).where(F.col("leaves").between(before + 1, end))
+        names = json.dumps([token for own in standings.values() for token in own.leaders])
+        is_leader = F.array_contains(F.from_json(F.lit(names), "ARRAY<STRING>"), F.col("token"))
+        largest = (
+            arrived.unionByName(left.withColumn("n", -F.col("n")).select(*_COUNTS))
+            .groupBy("kind", "token")
             .agg(F.sum("n").alias("n"))
-            .where(F.col("n") != 0)
-            .withColumn("slot", slot)
-            .sortWithinPartitions("slot", "due")
+            .groupBy("kind", F.when(is_leader, F.col("token")))
+            .max("n")
         )
+        gain = {(kind, leader): n for kind, leader, n in largest.collect()}
+        return {
+            kind: _Standing(
+                {token: n + gain.get((kind, token), 0) for token, n in own.leaders.items()},
+                own.ceiling + max(0, gain.get((kind, None), 0)),
+            )
+            for kind, own in standings.items()
+        }
+
+    def _recounted(self, arrived: DataFrame, end: int) -> dict[str, _Standing]:
+        followed = LEADERS_PER_PLACE * self._spec.size
+        staying = self._counts.read().where(F.col("leaves") > end).select(*_COUNTS)
+        totals = arrived.unionByName(staying).groupBy("kind", "token").agg(F.sum("n").alias("n"))
+        ranked = top_tokens(totals, ["kind"], followed + 1).collect()
+        return {
+            kind: _Standing(
+                {row.token: row.n for row in ranked if row.kind == kind and row.rank <= followed},
+                sum(row.n for row in ranked if row.kind == kind and row.rank > followed),
+            )
+            for kind in self._kinds
+        }
+
+
+def _in_order_of_leaving(counts: DataFrame) -> DataFrame:
+    """Sorted files let a tick skip all Parquet pages but those that leave in it."""
+    summed = counts.groupBy("kind", "token", "leaves", "slot").agg(F.sum("n").alias("n"))
+    return summed.sortWithinPartitions("slot", "leaves")

@@ -9,90 +9,103 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions import clock
+from postpulse.functions.basic import floor_div
 from postpulse.functions.geo import has_point
 from postpulse.operators.decoding import decode_messages, is_accepted
+from postpulse.operators.joins import Lookup
+from postpulse.settings import DAY
 from postpulse.sources.folders import Folder
-from postpulse.sources.stores import AppendLog
+from postpulse.sources.stores import AppendLog, StateTable
 from postpulse.streaming.runner import Runner
 
 JOB = "topic-match"
+MESSAGES_PER_SALT = 1000
 
 
 class TopicMatch:
     """Pairs the messages of both topics that hold the same post and arrive within `tolerance`.
 
-    This is a watermarked full outer join of two streams. Besides the post, its key holds a slot
-    of time, so the deliveries of a post that keeps coming are spread out and compared only with
-    their neighbours. An exact-point message waits in both slots that a partner could be in.
+    The id and time of every located message are stored by day. A batch is joined with itself and
+    with the stored messages around its own times. There is no watermark, so no message is ever
+    too late to find its partner, and batches may come in any order.
     """
 
-    def __init__(
-        self, runner: Runner, folder: Folder, tolerance: timedelta = timedelta(minutes=10)
-    ) -> None:
-        self._runner = runner
+    def __init__(self, folder: Folder, tolerance: timedelta = timedelta(minutes=10)) -> None:
         self._tolerance = tolerance
-        self._log = AppendLog(
-            folder,
-            "post_id BIGINT, all_msg_id BIGINT, geo_msg_id BIGINT, status STRING, lag_us BIGINT",
+        self._pairs = AppendLog(
+            folder / "pairs", "post_id BIGINT, all_msg_id BIGINT, geo_msg_id BIGINT, lag_us BIGINT"
         )
+        schema = "post_id BIGINT, msg_id BIGINT, time BIGINT, side STRING, day BIGINT"
+        self._messages = StateTable(folder / "messages", schema, ("day",))
 
-    def start(self, all_posts: DataFrame, point_posts: DataFrame) -> StreamingQuery:
-        """Follow both topics. Within each, no message may be more than `tolerance` out of order."""
-        reach, width = self._tolerance, 2 * self._tolerance
-        first_slot = clock.period_index(clock.shift("geo_ts", -reach), width)
-        left = self._side(all_posts, "all").withColumn("slot", clock.period_index("all_ts", width))
-        right = self._side(point_posts, "geo").withColumn(
-            "slot", F.explode(F.array(first_slot, first_slot + 1))
-        )
-        close = F.col("geo_ts").between(F.col("all_ts") - reach, F.col("all_ts") + reach)
-        same = (F.col("all_post_id") == F.col("geo_post_id")) & (left["slot"] == right["slot"])
-        joined = left.join(right, same & close, "full_outer").drop("slot")
-        return self._runner.start(JOB, joined, self._store)
+    def start(self, runner: Runner, all_posts: DataFrame, point_posts: DataFrame) -> StreamingQuery:
+        """Follow both topics."""
+        both = _located(all_posts, "all").unionByName(_located(point_posts, "geo"))
+        return runner.start(JOB, both, self._add)
 
     def read(self) -> DataFrame:
-        """The matches, and the messages whose partner can no longer come."""
-        return self._log.read()
-
-    def settled(self) -> DataFrame:
-        """`read` for streams that have ended: messages that still wait count as unmatched."""
-        rows = self.read()
-        if not self._log.batch_ids():
-            return rows
-        state = self._log.folder.spark.read.format("statestore")
-        for side, name in (("left", "all"), ("right", "geo")):
-            msg_id = f"{name}_msg_id"
-            waiting = (
-                state.load(self._runner.checkpoint(JOB).path, joinSide=side)
-                .select(F.col(f"value.{name}_post_id").alias("post_id"), f"value.{msg_id}")
-                .distinct()
-                .join(self.read(), ["post_id", msg_id], "left_anti")
-                .withColumn("status", F.lit(f"{name}_only"))
-            )
-            rows = rows.unionByName(waiting, allowMissingColumns=True)
-        return rows
-
-    def _side(self, messages: DataFrame, name: str) -> DataFrame:
-        decoded = decode_messages(messages, "post_id", "coordinates")
-        located = decoded.where(is_accepted() & has_point()).dropna(subset="post_id")
-        renamed = located.select("post_id", "msg_id", "msg_ts").toDF(
-            f"{name}_post_id", f"{name}_msg_id", f"{name}_ts"
+        """Each pair, with the `status` both, and each message that has no partner so far."""
+        rows = self._pairs.read().withColumn("status", F.lit("both"))
+        for side in ("all", "geo"):
+            keys = ["post_id", f"{side}_msg_id"]
+            lone = _side(self._messages.read(), side).join(self._pairs.read(), keys, "anti")
+            reported = lone.select(*keys, F.lit(f"{side}_only").alias("status"))
+            rows = rows.unionByName(reported, allowMissingColumns=True)
+        return rows.select("post_id", "all_msg_id", "geo_msg_id", "status", "lag_us")
+
+    def _add(self, new: DataFrame, batch_id: int) -> None:
+        first, last = new.agg(F.min("time"), F.max("time")).first()
+        if first is None or self._messages.has(batch_id):
+            return
+        first, last = first - clock.micros(self._tolerance), last + clock.micros(self._tolerance)
+        days = range(first // clock.micros(DAY), last // clock.micros(DAY) + 1)
+        stored = self._messages.read({day for day in self._messages.keys() if int(day) in days})
+        near = stored.where(F.col("time").between(first, last)).withColumn("is_new", F.lit(False))
+        known = near.unionByName(new.withColumn("is_new", F.lit(True)))
+        self._pairs.append(batch_id, self._new_pairs(known))
+        self._messages.append(
+            batch_id,
+            new,
+            merge=lambda rows: rows.hint("rebalance", "day").sortWithinPartitions("day", "time"),
+        )
+
+    def _new_pairs(self, messages: DataFrame) -> DataFrame:
+        """The join's key holds a slot of time, and a salt where one post crowds a slot."""
+        reach = clock.micros(self._tolerance)
+        width, keys = max(1, 2 * reach), ["post_id", "slot"]
+        left = _side(messages, "all").withColumn("slot", floor_div("all_time", width))
+        first_slot = floor_div(F.col("geo_time") - reach, width)
+        right = _side(messages, "geo").withColumn(
+            "slot", F.explode(F.array(first_slot, first_slot + 1))
         )
-        return renamed.withWatermark(f"{name}_ts", clock.interval(self._tolerance))
-
-    def _store(self, joined: DataFrame, batch_id: int) -> None:
-        # Spark saves the join's state only for a batch that has been computed, repeated or not.
-        joined.count()
-        rows = joined.select(
-            F.coalesce("all_post_id", "geo_post_id").alias("post_id"),
-            "all_msg_id",
-            "geo_msg_id",
-            F.when(F.col("geo_msg_id").isNull(), "all_only")
-            .when(F.col("all_msg_id").isNull(), "geo_only")
-            .otherwise("both")
-            .alias("status"),
-            (F.unix_micros("geo_ts") - F.unix_micros("all_ts")).alias("lag_us"),
+        sizes = left.groupBy(keys).agg(F.ceil(F.count("*") / MESSAGES_PER_SALT).alias("salts"))
+        crowded, salts = Lookup.of(sizes.where(F.col("salts") > 1)), F.coalesce("salts", F.lit(1))
+        left = crowded.join_to(left, keys, "left").select(
+            *left.columns, F.pmod(F.xxhash64("all_msg_id"), salts).alias("salt")
         )
-        # Both slots of a message expire in the same batch. It is unmatched only if both are.
-        lone = F.col("status") == "geo_only"
-        unmatched = rows.where(lone).groupBy(rows.columns).count().where(F.col("count") == 2)
-        self._log.append(batch_id, rows.where(~lone).unionByName(unmatched.drop("count")))
+        right = crowded.join_to(right, keys, "left").select(
+            *right.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+        )
+        lag = (F.col("geo_time") - F.col("all_time")).alias("lag_us")
+        return (
+            left.join(right, [*keys, "salt"])
+            .where((F.abs(lag) <= reach) & (F.col("all_is_new") | F.col("geo_is_new")))
+            .select("post_id", "all_msg_id", "geo_msg_id", lag)
+        )
+
+
+def _located(messages: DataFrame, side: str) -> DataFrame:
+    decoded = decode_messages(messages, "post_id", "coordinates")
+    return decoded.where(is_accepted() & has_point() & F.isnotnull("post_id")).select(
+        "post_id",
+        "msg_id",
+        F.unix_micros("msg_ts").alias("time"),
+        F.lit(side).alias("side"),
+        clock.period_index("msg_ts", DAY).alias("day"),
+    )
+
+
+def _side(messages: DataFrame, side: str) -> DataFrame:
+    """The messages of one side, with its name before every column but `post_id`."""
+    names = {name: f"{side}_{name}" for name in messages.columns if name != "post_id"}
+    return messages.where(F.col("side") == side).withColumnsRenamed(names)

@@ -74,7 +74,7 @@ def generate(seed: int, size: int = 500) -> dict[str, list]:
     random = Random(seed)
     posts = _posts(random, size)
     return {
-        "posts": posts + _last_hour(posts),
+        "posts": posts + _last_hour(posts) + _gatherings(Random(seed)),
         "feed_lines": [(n, *delivery) for n, delivery in enumerate(_deliveries(random, size))],
         "topic_messages": _topic_messages(random, size),
         "map_messages": [(n - 9, _marker(random), at(_time(random))) for n in range(size)],
@@ -133,6 +133,15 @@ def _last_hour(posts: list[dict]) -> list[dict]:
     return [post(10**12 + age, "good #a", 4 * DAY, last - age, point=CITY_POINT) for age in ages]
 
 
+def _gatherings(random: Random) -> list[dict]:
+    """Crowds in quiet hours and cells. The first two touch at a corner."""
+    return [
+        post(9000 + 100 * hour + n, _text(random), hour * HOUR, author=author, point=[x, 51 + x])
+        for hour, x in ((9, -0.01), (10, 0.0), (12, 0.0))
+        for n, author in enumerate(random.sample(_AUTHORS, 9))
+    ]
+
+
 def _deliveries(random: Random, size: int) -> list[tuple]:
     posts = [
         (row["received_at"], payload(row, ensure_ascii=random.random() < 0.5))

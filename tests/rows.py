@@ -110,6 +110,8 @@ def payload(row: dict, **json_options: object) -> str:
         "user": {"screen_name": row["screen_name"]},
         **{name: row[name] for name in ("lang", "text", "coordinates", "place")},
     }
+    if "full_text" in row:
+        fields["extended"] = {"full_text": row["full_text"]}
     return json.dumps(fields, **json_options)
 
 

@@ -8,6 +8,15 @@ from tests.rows import write_tables
 
 JOBS = catalog.jobs()
 EXACT_JOBS = [name for name in JOBS if catalog.has_sql(name)]
+ALWAYS_AS_IF_LARGE = (
+    "area_trending",
+    "bayes_polarity",
+    "hashtag_pairs",
+    "leaderboard_changes",
+    "post_archive_merge",
+    "stream_topic_match",
+    "token_reach",
+)
 
 
 def compare(spark, name, data_dir):
@@ -30,8 +39,13 @@ def test_job_on_a_stored_week(spark, week_dir, name):
     assert compare(spark, name, week_dir) > 0
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", EXACT_JOBS)
+@pytest.mark.parametrize(
+    "name",
+    [
+        pytest.param(name, marks=() if name in ALWAYS_AS_IF_LARGE else pytest.mark.exhaustive)
+        for name in EXACT_JOBS
+    ],
+)
 def test_job_on_its_paths_for_large_tables(spark, odd_dir, nothing_is_small, name):
     assert compare(spark, name, odd_dir) > 0
 

@@ -1,9 +1,12 @@
 """What the live jobs publish, batch by batch and while running side by side."""
 
 import json
+import os
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -11,14 +14,16 @@ from postpulse.operators.boards import as_payloads
 from postpulse.session import overridden
 from postpulse.settings import BoardSpec, Box, Settings, TopicNames
 from postpulse.sources.feed import stream_feed_files
-from postpulse.sources.replay import replay
 from postpulse.sources.topics import FileTopics
-from postpulse.streaming import collector
+from postpulse.streaming import collector, token_window
 from postpulse.streaming.application import Application
 from postpulse.streaming.boards import BOARDS_JOB, BoardStore, start_boards
 from postpulse.streaming.enrichment import SENTIMENT_JOB
 from postpulse.streaming.runner import Runner
-from tests.rows import CITY_POINT, DAY, at, frame, line, message, payload, post, values
+from postpulse.streaming.serving import RECENT_JOB
+from postpulse.streaming.token_window import TokenWindow
+from tests.rows import CITY_POINT, DAY, HOUR, at, frame, line, message, payload, post, values
+from tests.streams import replay
 
 
 def test_boards_fill_up_expire_and_stay_when_the_window_is_empty(spark, folder, runner):
@@ -62,6 +67,51 @@ def test_boards_fill_up_expire_and_stay_when_the_window_is_empty(spark, folder,
     ]
 
 
+def test_boards_stay_exact_although_most_ticks_do_not_count_the_window(spark, folder, monkeypatch):
+    monkeypatch.setattr(token_window, "LEADERS_PER_PLACE", 2)
+    recount, recounts = TokenWindow._recounted, []
+    monkeypatch.setattr(TokenWindow, "_recounted", lambda *own: recounts.append(1) or recount(*own))
+    random, seen, spec = Random(5), [], BoardSpec(timedelta(seconds=12), size=2)
+    for tick in range(14):
+        # Two tokens lead, fall silent and expire, and one that nobody followed overtakes them.
+        tags = ["#a"] * 9 + ["#b"] * 7 if tick < 5 else ["#z"] * 6 + ["#y"] * 6
+        tags += [f"#{random.randrange(9)}" for _ in range(4)]
+        seen.append(tags)
+        window = TokenWindow(folder, spec)
+        window.advance(tick, frame(spark, "posts", [post(tick, " ".join(tags), 2 * tick)]), "ts")
+        counts = Counter(tag for tags in seen[-6:] for tag in tags)
+        board = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:2]
+        assert window.boards() == {"hashtag": board}
+    assert 1 < len(recounts) <= 4
+
+
+def test_feed_files_reach_every_output_of_the_live_map(spark, runner, folder, tmp_path, scorer):
+    (tmp_path / "feed").mkdir()
+    hours = []
+    application = Application(
+        runner,
+        FileTopics(folder / "topics"),
+        scorer,
+        Settings(scored_text="whole"),
+        on_last_hour=lambda window, _: hours.append(values(window, "polarity")),
+    )
+    for files in ({9 * DAY: "good", 9 * DAY - HOUR + 2: "bad"}, {8 * DAY + 2: "okay", 0: ""}):
+        for seconds, whole in files.items():
+            file = tmp_path / "feed" / f"{seconds}.txt"
+            file.write_text(payload(post(1, "awful", point=CITY_POINT, full_text=whole)))
+            os.utime(file, (at(seconds).timestamp(),) * 2)
+        application.run(stream_feed_files(spark, str(tmp_path / "feed")))
+
+    frames = values(application.frames.read(), "msg_ts", "frame")
+    assert len(frames) == 4 and frames[-1][1] == "data:([-0.1276, 51.5072], (0.6, 'positive'))\n\n"
+    assert values(application.map_layers.read()) == [
+        ("all", -13, 5150, 9 * DAY + 2, 4, 0.025, 0, 1, 2, 1, 0),
+        ("day", -13, 5150, 9 * DAY + 2, 3, 0.1 / 3, 0, 1, 1, 1, 0),
+        ("hour", -13, 5150, 9 * DAY + 2, 2, 0.0, 0, 1, 0, 1, 0),
+    ]
+    assert hours == [[(-0.6,), (0.6,)]] * 2
+
+
 def test_settings_rejects_and_previews_reach_every_stage(spark, folder, scorer):
     # The broken line and the post without an author are made up for the test.
     paris = {"point": [2.35, 48.85], "lang": "fr"}
@@ -86,7 +136,7 @@ def test_settings_rejects_and_previews_reach_every_stage(spark, folder, scorer):
         ("trending", "#a", 1, 25, None),
     ]
     assert json.loads(application.topics.read("humeur").first()["msg_value"])["polarity"] == 0.6
-    assert previews == {BOARDS_JOB: 1, SENTIMENT_JOB: 10}
+    assert previews == {BOARDS_JOB: 1, SENTIMENT_JOB: 10, RECENT_JOB: 10}
     broken = runner.rejects(collector.JOB).read()
     assert values(broken, "msg_value", "reject_reason") == [(b'{"id": 23, "te', "malformed")]
     unscored = runner.rejects(SENTIMENT_JOB).read()
@@ -116,7 +166,7 @@ def test_a_live_board_expires_while_the_feed_is_idle(spark, folder, tmp_path, sc
     with ThreadPoolExecutor() as pool:
         running = pool.submit(application.run, stream_feed_files(spark, str(feed)))
         try:
-            wait_for(lambda: len(spark.streams.active) == 4 and application.boards.batch_ids())
+            wait_for(lambda: len(spark.streams.active) == 7 and application.boards.batch_ids())
             (tmp_path / "new.txt").write_text(payload(post(1, "good #a", point=CITY_POINT)))
             (tmp_path / "new.txt").rename(feed / "new.txt")
             wait_for(lambda: len(pushes) > 1 and not application.boards.newest_keys())

@@ -16,15 +16,23 @@ from postpulse.operators.boards import as_rows
 from postpulse.operators.markers import read_markers
 from postpulse.plans import catalog
 from postpulse.sources import stores
-from postpulse.sources.replay import await_all, replay
+from postpulse.sources.replay import await_all
 from postpulse.sources.stores import AppendLog, StateTable
 from postpulse.sources.tables import read_table
 from postpulse.sources.topics import FileTopics, RecordedTopics
-from postpulse.streaming import boards, cell_mood, deliveries, enrichment, serving, token_history
+from postpulse.streaming import (
+    boards,
+    cell_mood,
+    deliveries,
+    enrichment,
+    serving,
+    token_history,
+    topic_match,
+)
 from postpulse.streaming.application import Application
 from postpulse.streaming.runner import Runner
-from postpulse.streaming.topic_match import TopicMatch
 from tests.comparison import assert_matches_sql
+from tests.streams import replay
 
 BATCHES = 4
 CRASHING_BATCHES = (0, 2)
@@ -35,14 +43,14 @@ CRASH = "made-up crash"
 class CrashingRunner(Runner):
     crashed: set = field(default_factory=set)
 
-    def start(self, job, stream, process, output_mode="append"):
+    def start(self, job, stream, process):
         def process_then_crash(rows, batch_id):
             process(rows, batch_id)
             if batch_id in CRASHING_BATCHES and (job, batch_id) not in self.crashed:
                 self.crashed.add((job, batch_id))
                 raise RuntimeError(CRASH)
 
-        return super().start(job, stream, process_then_crash, output_mode)
+        return super().start(job, stream, process_then_crash)
 
 
 @pytest.fixture
@@ -85,8 +93,9 @@ def test_whole_application(play, expect, runner, folder, scorer):
     def application():
         return Application(runner, FileTopics(folder / "topics"), scorer)
 
-    play("feed_lines", lambda lines: application().run(lines), ["received_at"])
-    assert len(runner.crashed) == 4 * len(CRASHING_BATCHES)
+    play("feed_lines", lambda lines: application().run(lines))
+    assert len(runner.crashed) == 7 * len(CRASHING_BATCHES)
+    expect("feed_to_live_map", application().map_layers.read())
     expect("feed_to_dashboard", application().dashboard())
 
 
@@ -131,7 +140,7 @@ def test_recent_feed(play, expect, runner, folder, scorer):
 
 def test_waves(play, expect, runner, folder):
     waves = token_history.HashtagWaves(folder / "waves")
-    play("posts", partial(waves.start, runner), ["received_at"])
+    play("posts", partial(waves.start, runner))
     expect("stream_hashtag_waves", waves.read())
 
 
@@ -150,7 +159,7 @@ def test_late_report(play, expect, runner, folder):
 
 def test_cell_windows(play, expect, runner, folder):
     windows = cell_mood.CellWindows(folder / "windows")
-    play("map_messages", lambda log: windows.start(runner, read_markers(log)), ["msg_ts"])
+    play("map_messages", lambda log: windows.start(runner, read_markers(log)))
     expect("stream_area_mood", windows.read())
 
 
@@ -161,11 +170,12 @@ def test_mood_alerts(play, expect, runner, folder, monkeypatch, many_partitions)
     expect("stream_mood_alerts", alerts.read())
 
 
-def test_topic_match(play, expect, runner, folder):
-    match = TopicMatch(runner, folder / "matches")
-    play("topic_messages", lambda log: match.start(topic(log), topic(log, "posts_geo")), ["msg_ts"])
+def test_topic_match(play, expect, runner, folder, monkeypatch):
+    monkeypatch.setattr(topic_match, "MESSAGES_PER_SALT", 1)
+    match = topic_match.TopicMatch(folder / "matches")
+    play("topic_messages", lambda log: match.start(runner, topic(log), topic(log, "posts_geo")))
     assert match.read().select("status").distinct().count() == 3
-    expect("stream_topic_match", match.settled())
+    expect("stream_topic_match", match.read())
 
 
 @pytest.mark.parametrize("store_type", [AppendLog, partial(StateTable, grace=0)])

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from postpulse.archive import AreaArchive, FeedArchive, PostArchive
 from postpulse.functions import clock
+from postpulse.plans import catalog
 from postpulse.sources import stores
 from postpulse.sources.folders import CHECKPOINT_SETTING, scratch_folder, scratch_scope
 from postpulse.sources.scratch import materialize
 from postpulse.sources.stores import AppendLog, ExpiringTable, StateTable
-from tests.rows import CITY_POINT, DAY, at, frame, line, post, values
+from tests.rows import CITY_POINT, DAY, arrow_table, at, frame, line, marker, post, values
 
 SCHEMA = "n BIGINT, key STRING"
 
@@ -66,15 +68,18 @@ def test_a_state_table_replaces_only_the_named_keys(spark, folder):
     assert reopened.newest_keys() == {"c"}
 
 
-def test_a_state_table_removes_only_its_own_replaced_folders(spark, folder):
+def test_a_state_table_removes_its_own_replaced_folders_and_keeps_all_others(spark, folder):
     StateTable(folder, SCHEMA, ("key",)).overwrite(0, keyed(spark, 0, "a"))
+    (folder / "_staged-before-a-crash").create()
     table = StateTable(folder, SCHEMA, ("key",), grace=1)
     table.overwrite_keys(1, keyed(spark, 1, "a", "kept"))
+    assert table.batch_ids() == [0, 1]
     for batch_id in (2, 3, 4):
         table.overwrite_keys(batch_id, keyed(spark, batch_id, "a"))
-    assert table.batch_ids() == [0, 1, 3, 4]
+    assert folder.children() == ["_replaced", "batch=1", "batch=3", "batch=4"]
     assert (folder / "batch=1").partition_values("key") == ["kept"]
     assert values(table.read()) == [(1, "kept"), (4, "a")]
+    assert len(list(Path(folder.path).glob("_replaced/*/key=a/*.parquet"))) == 1
 
 
 def test_appending_gathers_small_batches_and_loses_no_rows(spark, folder, monkeypatch):
@@ -83,10 +88,28 @@ def test_appending_gathers_small_batches_and_loses_no_rows(spark, folder, monkey
     for batch_id in range(11):
         table.append(batch_id, keyed(spark, batch_id, "a"), merge=lambda rows: rows.coalesce(1))
         files.append(len(table.read().inputFiles()))
-    assert files == [1, 2, 3, 2, 3, 4, 3, 4, 5, 1, 2]
+    assert files == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
     assert values(table.read()) == [(n, "a") for n in range(11)]
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["token_counts_upsert", "stream_area_mood", "stream_hashtag_waves", "post_archive_merge"],
+)
+def test_a_batch_of_one_row_stores_one_row_and_rewrites_nothing(spark, tmp_path, name):
+    workspace, stored = tmp_path / "workspace", []
+    for load, size in enumerate((200, 1)):
+        posts = [post(n, f"#tag{n}", n) for n in range(size)]
+        markers = [marker(n + 1000 * load, 0.5, n, [n / 100, 51.5]) for n in range(size)]
+        for table, rows in (("posts", posts), ("map_messages", markers)):
+            (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+            pq.write_table(arrow_table(table, rows), tmp_path / f"{table}.parquet/{load}.parquet")
+        catalog.jobs()[name](spark, str(tmp_path), workspace=str(workspace))
+        stored.append(set(workspace.rglob("*.parquet")))
+    assert stored[0] < stored[1]
+    assert sum(pq.read_metadata(file).num_rows for file in stored[1] - stored[0]) == 1
+
+
 def test_an_expiring_table_forgets_and_stays_small(spark, folder, monkeypatch):
     monkeypatch.setattr(stores, "GATHER_SPANS", (3, 9))
     table = ExpiringTable(folder, "time TIMESTAMP", "time", timedelta(seconds=16))
@@ -100,16 +123,19 @@ def test_an_expiring_table_forgets_and_stays_small(spark, folder, monkeypatch):
 
 def test_a_backfill_replaces_only_its_own_load(spark, folder):
     # The broken line is made up for the test.
-    lines = [line(post(1, "é", ts=-1, received=5, point=CITY_POINT)), (2, at(5), '{"cut')]
+    lines = [line(post(1, "é", ts=-1, received=5, point=CITY_POINT, full_text="été"))]
+    lines.append((2, at(5), '{"cut'))
     FeedArchive(folder).backfill("2024-03", frame(spark, "feed_lines", [*lines, (9, at(0), "")]))
     FeedArchive(folder).backfill("late", frame(spark, "feed_lines", [line(post(3, "x", ts=-1))]))
     archive = FeedArchive(folder)
     archive.backfill("2024-03", frame(spark, "feed_lines", lines))
-    assert values(archive.posts(), "post_id", "text", "coordinates.coordinates", "utc_day") == [
-        (1, "é", CITY_POINT, date(2024, 3, 8)),
-        (3, "x", None, date(2024, 3, 8)),
+    columns = ("post_id", "text", "full_text", "coordinates.coordinates", "utc_day")
+    assert values(archive.posts(), *columns) == [
+        (1, "é", "été", CITY_POINT, date(2024, 3, 8)),
+        (3, "x", None, None, date(2024, 3, 8)),
     ]
     assert values(archive.quarantine()) == [(2, 5, '{"cut', "malformed", date(2024, 3, 9))]
+    assert values(spark.read.parquet(folder.path), "line_id") == [(1,), (2,), (3,)]
     with pytest.raises(ValueError):
         archive.backfill("../elsewhere", frame(spark, "feed_lines", lines))
 

@@ -7,12 +7,14 @@ import urllib.request
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.sources.feed import read_feed_files
+from postpulse.operators.decoding import MALFORMED, decode_messages
+from postpulse.session import overridden
+from postpulse.sources.feed import read_feed_files, stream_feed_files
 from postpulse.sources.receivers import http_receiver, push_board
 from postpulse.sources.replay import await_all
 from postpulse.sources.topics import FileTopics, KafkaTopics
 from postpulse.streaming.serving import frame_log, start_relay
-from tests.rows import START, values
+from tests.rows import START, frame, payload, post, values
 
 
 def one_message(spark, text):
@@ -64,6 +66,29 @@ def test_feed_files_keep_blank_and_repeated_lines(spark, tmp_path):
     assert values(lines, "payload") == [("",), ('{"text":"é"}',), ('{"text":"é"}',)]
 
 
+def test_equal_lines_get_different_ids_in_tables_and_streams(spark, runner, tmp_path):
+    feed, streamed = tmp_path / "feed", []
+    feed.mkdir()
+    for name in "ab":
+        (feed / name).write_text("same\n\n" * 50)
+    settings = {"spark.sql.files.maxPartitionBytes": "128"}
+    with overridden(spark, settings | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        ids = values(read_feed_files(spark, str(feed)), "line_id")
+        lines = stream_feed_files(spark, str(feed)).select("line_id")
+        await_all(runner.start("ids", lines, lambda rows, _: streamed.extend(values(rows))))
+    assert len(set(ids)) == 200 and sorted(streamed) == ids
+
+
+def test_a_payload_cannot_forge_its_own_end(spark):
+    # The trailing texts are made up for the test.
+    tails = ["", ',{"_end":true}] junk', ',{"_end":0}] junk', ',{"_last":true}] junk']
+    texts = [(payload(post(1, "a")) + tail).encode() for tail in tails]
+    messages = [(n, "posts_all", None, text, START) for n, text in enumerate(texts)]
+    decoded = decode_messages(frame(spark, "topic_messages", messages))
+    reasons = [reason for _, reason in values(decoded, "msg_id", "reject_reason")]
+    assert reasons == [None, MALFORMED, MALFORMED, MALFORMED]
+
+
 def test_a_board_is_posted_whole_as_a_form(monkeypatch):
     sent = []
 

@@ -1,6 +1,10 @@
 """A job with a workspace, run on half of the tables and again on all, equals one run on all."""
 
 import inspect
+import json
+import os
+import time
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +13,7 @@ from postpulse.plans import catalog
 from postpulse.sources import tables
 from tests import odd_tables
 from tests.comparison import assert_matches_sql
-from tests.rows import DAY, HOUR, arrow_table, at
+from tests.rows import DAY, arrow_table, marker, post, values
 
 ARRIVAL = {
     "posts": "received_at",
@@ -18,7 +22,13 @@ ARRIVAL = {
     "topic_messages": "msg_ts",
     "map_messages": "msg_ts",
 }
-ALWAYS = ("token_counts_upsert", "stream_late_posts", "bayes_feed_live", "post_archive_backfill")
+# The jobs that need their input in order of arrival, and its table.
+ORDERED = {
+    "stream_drop_redeliveries": "posts",
+    "stream_late_posts": "posts",
+    "stream_mood_alerts": "map_messages",
+}
+ALWAYS = ("token_counts_upsert", "bayes_feed_live", "post_archive_backfill", *ORDERED)
 JOBS = [
     pytest.param(name, marks=() if name in ALWAYS else pytest.mark.exhaustive)
     for name, job in catalog.jobs().items()
@@ -26,26 +36,74 @@ JOBS = [
 ]
 
 
-def add_half(data_dir, later):
-    """Add the rows that arrived before, or from, one instant. Other tables come whole at first."""
+def add_half(data_dir, later, in_order=True):
+    """Add half of the rows that arrive, in a file that the first makes look 8 days old.
+
+    In order, the halves meet within one instant. Otherwise both span the whole week, and the later
+    half also has all of the first day. Other tables come whole at first.
+    """
     for name, generated in odd_tables.generate(seed=2, size=300).items():
+        rows = arrow_table(name, generated).to_pylist()
+        halves = rows, []
+        if name in ARRIVAL:
+            rows.sort(key=lambda row: (row[ARRIVAL[name]], next(iter(row.values()))))
+            times = [row[ARRIVAL[name]] for row in rows]
+            ties = [n for n in range(1, len(rows)) if times[n - 1] == times[n]]
+            cut, day = min(ties, key=lambda n: abs(n - len(rows) / 2)), len(rows) // 7
+            mixed = rows[day::2], rows[:day] + rows[day + 1 :: 2]
+            halves = (rows[:cut], rows[cut:]) if in_order else mixed
+        file = data_dir / f"{name}.parquet" / f"part-{int(later)}.parquet"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, halves[later]), file)
+        os.utime(file, (time.time() - later * 8 * DAY,) * 2)
+
+
+def run_on_halves(spark, tmp_path, name, in_order):
+    for later in (False, True):
+        add_half(tmp_path / "tables", later, in_order)
+        job = partial(catalog.jobs()[name], workspace=str(tmp_path / "workspace"))
+        result = job(spark, str(tmp_path / "tables"))
+    return result
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "post_archive_merge",
+        "run_all_outputs",
+        "stream_area_mood",
+        "stream_hashtag_waves",
+        "stream_topic_match",
+        "ingest_all_posts",
+        "whole_text_live",
+    ],
+)
+def test_older_and_overlapping_rows_count_in_a_second_run(spark, tmp_path, name):
+    result = run_on_halves(spark, tmp_path, name, in_order=False)
+    assert assert_matches_sql(result, catalog.equivalent_sql(name), str(tmp_path / "tables")) > 0
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_rows_that_come_too_late_for_their_order_are_stored_as_rejects(spark, tmp_path, name):
+    workspace, table = tmp_path / "workspace", ORDERED[name]
+    (tmp_path / f"{table}.parquet").mkdir()
+    for load, arrivals in enumerate([{1: 10}, {2: 9.999999, 3: 10, 4: 11}]):
         rows = [
-            row
-            for row in arrow_table(name, generated).to_pylist()
-            if later == (name in ARRIVAL and row[ARRIVAL[name]] >= at(4 * DAY + HOUR))
+            post(n, received=seconds) if table == "posts" else marker(n, 0.5, seconds)
+            for n, seconds in arrivals.items()
         ]
-        folder = data_dir / f"{name}.parquet"
-        folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"part-{int(later)}.parquet")
+        pq.write_table(arrow_table(table, rows), tmp_path / f"{table}.parquet/{load}.parquet")
+        catalog.jobs()[name](spark, str(tmp_path), workspace=str(workspace))
+    (rejects,) = (workspace / "rejects").iterdir()
+    stored = values(spark.read.parquet(str(rejects)), "msg_ts", "reject_reason", "msg_value")
+    assert [row[:2] for row in stored] == [(9.999999, "out_of_order")]
+    assert json.loads(stored[0][2])["post_id" if table == "posts" else "msg_id"] == 2
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_second_run_takes_in_what_is_new(spark, tmp_path, name):
-    data_dir = tmp_path / "tables"
-    for later in (False, True):
-        add_half(data_dir, later)
-        result = catalog.jobs()[name](spark, str(data_dir), workspace=str(tmp_path / "workspace"))
-    assert assert_matches_sql(result, catalog.equivalent_sql(name), str(data_dir)) > 0
+    result = run_on_halves(spark, tmp_path, name, in_order=True)
+    assert assert_matches_sql(result, catalog.equivalent_sql(name), str(tmp_path / "tables")) > 0
 
 
 @pytest.mark.parametrize("name", ["stream_event_time_boards", "token_counts_upsert"])
