@@ -1,18 +1,70 @@
-"""Cross-validation of the trained model against the word list."""
+"""Measuring scorers: on labelled reviews by cross-validation, and on posts by their smileys."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import plain_words
 from postpulse.models.bayes import class_sizes, training_reviews
 from postpulse.operators.joins import Lookup
-from postpulse.operators.scoring import LexiconScorer
+from postpulse.operators.scoring import LexiconScorer, Scorer
 from postpulse.sources.scratch import materialize_with
 
+HAPPY_SMILEYS = (":)", "\N{GRINNING FACE}")
+SAD_SMILEYS = (":(", "\N{DISAPPOINTED FACE}")
+
+
+def compare_with_smileys(
+    posts: DataFrame,
+    scorers: Mapping[str, Scorer],
+    happy: Sequence[str] = HAPPY_SMILEYS,
+    sad: Sequence[str] = SAD_SMILEYS,
+) -> DataFrame:
+    """For each `scorer` and class: its posts, and how many have only happy or only sad smileys.
+
+    `auc` is the chance that the scorer rates a happy post above a sad one, with ties as half.
+    A polarity has only 201 values, so that follows exactly from one count per value.
+    """
+
+    def holds(smileys: Sequence[str]) -> Column:
+        wanted = F.lit(list(smileys)).cast("array<string>")
+        return F.exists(wanted, lambda smiley: F.contains("text", smiley))
+
+    rows, verdicts = posts.select("text").dropna(), []
+    for index, (name, scorer) in enumerate(scorers.items()):
+        rows = scorer.score(rows, prefix=f"s{index}_")
+        fields = (F.col(f"s{index}_{field}").alias(field) for field in ("polarity", "sentiment"))
+        verdicts.append(F.struct(F.lit(name).alias("scorer"), *fields))
+    lean = (holds(happy).cast("int") - holds(sad).cast("int")).alias("lean")
+    counts = (
+        rows.select(lean, F.inline(F.array(*verdicts)))
+        .groupBy("scorer", "polarity", "sentiment")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("lean") > 0).alias("happy"),
+            F.count_if(F.col("lean") < 0).alias("sad"),
+        )
+    )
+    whole = Window.partitionBy("scorer")
+    beaten = F.sum("sad").over(whole.orderBy("polarity")) - F.col("sad") / 2
+    pairs = F.sum("happy").over(whole).cast("double") * F.sum("sad").over(whole)
+    return (
+        counts.withColumn("wins", F.col("happy") * beaten)
+        .withColumn("auc", F.try_divide(F.sum("wins").over(whole), pairs))
+        .groupBy("scorer", "sentiment")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("happy").alias("n_happy"),
+            F.sum("sad").alias("n_sad"),
+            F.try_divide(F.sum("happy"), F.sum("happy") + F.sum("sad")).alias("happy_share"),
+            F.max("auc").alias("auc"),
+        )
+    )
+
 
 def compare_scorers(reviews: DataFrame, lexicon: LexiconScorer, folds: int = 5) -> DataFrame:
     """The confusion matrix and accuracy of both scorers on each fold of the labelled reviews."""

@@ -9,7 +9,7 @@ from postpulse.models.clusters import cluster_markers
 from postpulse.models.forecast import board_forecasts
 from postpulse.models.stories import hashtag_stories
 from postpulse.models.topics import daily_topics
-from postpulse.models.validation import compare_scorers
+from postpulse.models.validation import compare_scorers, compare_with_smileys
 from postpulse.models.word_weights import as_lexicon, learn_weights, lexicon_store
 from postpulse.plans import inputs
 from postpulse.sources.folders import workspace_folder
@@ -70,6 +70,15 @@ def scorer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_scorers(reviews, inputs.word_list(spark, data_dir))
 
 
+def smiley_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure on the posts themselves how well each scorer agrees with the authors' smileys."""
+    scorers = {
+        "lexicon": inputs.word_list(spark, data_dir),
+        "bayes": BayesScorer(_stored_model(spark, data_dir, None)),
+    }
+    return compare_with_smileys(inputs.english_posts(spark, data_dir), scorers)
+
+
 def learned_lexicon(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Learn word weights from the reviews, and store them in the shape of a lexicon."""
     reviews, lexicon = (read_table(spark, data_dir, name) for name in ("film_reviews", "lexicon"))
