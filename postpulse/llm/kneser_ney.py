@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.arrays import as_lists, list_sizes, offsets_of, owners, text_ranges
 from postpulse.llm.ngrams import Table, context_keys, contexts, earlier, extend
 from postpulse.llm.training import LABELS
-from postpulse.sources.scratch import materialize, materialize_with
+from postpulse.sources.scratch import materialize_with
 from postpulse.sources.shipping import ship_package
 
 DISCOUNT = 0.75
@@ -63,23 +63,22 @@ class KneserNeyPair:
         grams = texts.select("label", "text").mapInArrow(partial(_grams, words=words), schema)
         grams = _add_up(grams, words)
 
-        levels = []
+        repeated = _sum_of(_COUNTS) > 1.5
+        levels, tested = [], F.count_if(repeated)
         while len(words) > 2:
             words = words[1:]
-            grams, found = materialize_with(_continuations(grams, words), size=F.count("*"))
+            grams, found = materialize_with(_continuations(grams, words), tested=tested)
             totals = _add_up(grams, words[:-1]).toDF(*words[:-1], *_TOTALS)
-            candidates = grams.where(_sum_of(_COUNTS) > 1.5).join(totals, words[:-1])
-            levels.append(_level(candidates.where(_is_telling(found["size"])), words))
+            levels.append(_level(grams.where(repeated).join(totals, words[:-1]), words, **found))
 
         words = words[1:]
         sums = {total: F.sum(count) for total, count in zip(_TOTALS, _COUNTS)}
-        grams, found = materialize_with(_continuations(grams, words), size=F.count("*"), **sums)
-        known = materialize(grams.where(_sum_of(_COUNTS) > 1.5))
-        totals = {total: F.lit(found[total] or 0.0) for total in _TOTALS}
-        all_contexts = sum(found[total] or 0.0 for total in _TOTALS)
-        levels.append(_level(known.withColumns(totals).where(_is_telling(all_contexts)), words))
+        grams, found = materialize_with(_continuations(grams, words), tested=tested, **sums)
+        totals = {total: found[total] or 0.0 for total in _TOTALS}
+        known = grams.where(repeated).withColumns({name: F.lit(totals[name]) for name in totals})
+        levels.append(_level(known, words, found["tested"]))
         discounted, rests = zip(*reversed(levels))
-        return cls(_shared(known, words[0], all_contexts), list(discounted), list(rests))
+        return cls(_shared(known, words[0], sum(totals.values())), list(discounted), list(rests))
 
     def probabilities(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """For each word of some consecutive texts, its probability under each label."""
@@ -147,11 +146,11 @@ def _continuations(longer: DataFrame, words: list[str]) -> DataFrame:
     return _add_up(longer.withColumns(shares), words)
 
 
-def _is_telling(observations: float) -> Column:
+def _is_telling(tested: int) -> Column:
     """Whether the two rates differ by `TELLING_RATIO`, and by more than chance would have it.
 
-    The likelihood-ratio statistic must exceed the price of a parameter under the Bayesian
-    information criterion.
+    The likelihood-ratio statistic must exceed the most that chance gives any of the `tested`
+    expressions: the risk inflation criterion of Foster and George, 1994.
     """
     counts, totals = map(F.col, _COUNTS), map(F.col, _TOTALS)
     pooled_rate = _sum_of(_COUNTS) / _sum_of(_TOTALS)
@@ -161,12 +160,12 @@ def _is_telling(observations: float) -> Column:
     )
     scaled = [F.col(count) * F.col(total) for count, total in zip(_COUNTS, reversed(_TOTALS))]
     differ = F.greatest(*scaled) >= TELLING_RATIO * F.least(*scaled)
-    return differ & (statistic > math.log(observations + 1))
+    return differ & (statistic > 2 * math.log(tested + 1))
 
 
-def _level(telling: DataFrame, words: list[str]) -> tuple[Table, Table]:
+def _level(grams: DataFrame, words: list[str], tested: int) -> tuple[Table, Table]:
     """The discounted probability of each telling expression, and what each history has left."""
-    rows = telling.toArrow()
+    rows = grams.where(_is_telling(tested)).toArrow()
     grams, counts, totals = (
         np.column_stack([rows[name].to_numpy() for name in names])
         for names in (words, _COUNTS, _TOTALS)

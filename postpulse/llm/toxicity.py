@@ -35,7 +35,8 @@ class ToxicityModel:
         """Learn from the documents whose `doc_id` has `toxic` 0 or 1 in `labels`.
 
         `sample` bounds the labelled texts that are used, and with them the size of the model.
-        A first fit without a fifth of them is calibrated on that fifth; the final fit uses all.
+        The models keep nothing that few texts share, so they cannot learn those texts by heart,
+        and the same texts serve for the calibration.
 
         Null ids and other labels are ignored, and an id with both labels counts as toxic. Without
         examples of both labels, every text gets the smoothed share of toxic labels as its score.
@@ -52,10 +53,9 @@ class ToxicityModel:
             texts = sample.draw_texts(
                 docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
             )
-            trial = KneserNeyPair.fit(texts.where(~F.col("held_out")), order)
-            value = _likelihoods(docs.sparkSession, trial)["log_ratio"].alias("value")
-            held_out = texts.where("held_out").select(value, "label")
-            return cls(KneserNeyPair.fit(texts, order), Calibration.fit(held_out, population))
+            models = KneserNeyPair.fit(texts, order)
+            value = _likelihoods(docs.sparkSession, models)["log_ratio"].alias("value")
+            return cls(models, Calibration.fit(texts.select(value, "label"), population))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that the whole `text` is toxic. Nothing is shuffled.

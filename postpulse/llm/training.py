@@ -12,7 +12,6 @@ from postpulse.sources.scratch import materialize, materialize_with
 
 LABELS = (0, 1)
 
-_HELD_OUT_ONE_IN = 5
 _RIDGE = 1e-3
 
 
@@ -43,7 +42,7 @@ class SampleBound:
     def draw_texts(self, drawn: DataFrame) -> DataFrame:
         """Distinct, whole values of `text` from drawn rows, at most `text_bytes` per `label`.
 
-        A fifth of them is marked as `held_out`. A text that exceeds the bound alone is left out.
+        A text that exceeds the bound alone is left out.
         """
         texts = materialize(
             drawn.where(F.octet_length("text") <= self.text_bytes)
@@ -53,12 +52,7 @@ class SampleBound:
         so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy("lot"))
         sizes = texts.select("label", "lot", F.octet_length("text").alias("bytes"))
         fitting = sizes.withColumn("bytes", so_far).where(F.col("bytes") <= self.text_bytes)
-        held_out = F.pmod("lot", F.lit(_HELD_OUT_ONE_IN)) == 0
-        return materialize(
-            texts.join(F.broadcast(fitting), ["label", "lot"], "semi").select(
-                "label", "text", held_out.alias("held_out")
-            )
-        )
+        return materialize(texts.join(F.broadcast(fitting), ["label", "lot"], "semi").drop("lot"))
 
 
 @dataclass(frozen=True)
@@ -73,8 +67,8 @@ class Calibration:
         return 1 / (1 + F.exp(-(self.slope * value + self.intercept)))
 
     @classmethod
-    def fit(cls, held_out: DataFrame, population: list[int]) -> Calibration:
-        """Fit on the `value` and `label` of a bounded sample's rows that the model has not seen.
+    def fit(cls, rated: DataFrame, population: list[int]) -> Calibration:
+        """Fit on the `value` and `label` of the rows of a bounded sample.
 
         The rows are weighted back to the label counts of `population`. If they lack a label, or
         the values say nothing, every probability is the smoothed share of label 1, which is
@@ -82,7 +76,7 @@ class Calibration:
         """
         share = (population[1] + 1) / (sum(population) + 3)
         prior = cls(0.0, float(np.log(share / (1 - share))))
-        rows = held_out.select("value", "label").toArrow()
+        rows = rated.select("value", "label").toArrow()
         values, labels = rows["value"].to_numpy(), rows["label"].to_numpy()
         seen = np.bincount(labels, minlength=len(LABELS))
         if not seen.all() or values[labels == 1].mean() - values[labels == 0].mean() < 1e-12:

@@ -20,6 +20,7 @@ from postpulse.sources.shipping import ship_package
 TRAINING_SAMPLE = SampleBound(rows=50_000, text_bytes=2**20)
 MAX_RULES = 2_000_000
 
+_HELD_OUT_ONE_IN = 5
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _RULING = pa.struct({"rule": pa.string(), "verdict": pa.string()})
 
@@ -108,10 +109,11 @@ class UrlModel:
             )
             drawn, population = sample.draw_rows(labelled, "text")
             texts = sample.draw_texts(drawn)
-            models = MarkovPair.fit(texts.where(~F.col("held_out")), max_history)
+            held_out = F.crc32(F.col("text").cast("binary")) % _HELD_OUT_ONE_IN == 0
+            models = MarkovPair.fit(texts.where(~held_out), max_history)
             value = _log_ratio(judged.sparkSession, models, F.col("text")).alias("value")
-            held_out = texts.where("held_out").select(value, "label")
-            return cls(models, Calibration.fit(held_out, population))
+            rated = texts.where(held_out).select(value, "label")
+            return cls(models, Calibration.fit(rated, population))
 
     def judge(
         self, pages: DataFrame, rules: Sequence[Rule] = (), threshold: float = 0.5

@@ -56,7 +56,9 @@ def test_held_out_documents_are_scored_well(spark, week_dir):
     rows = scores.join(read_corpus_table(spark, week_dir, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     right = [row.predicted == row.toxic for row in rows if row.held_out]
-    assert sum(right) >= 0.9 * len(right)
+    assert sum(right) >= 0.95 * len(right)
+    caught = [row.predicted for row in rows if row.held_out and row.toxic]
+    assert sum(caught) > len(caught) / 2
 
 
 def test_the_shards_of_the_stored_documents_are_level(spark, week_dir):
