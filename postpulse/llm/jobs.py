@@ -175,8 +175,8 @@ def _of_kind(spans: Column, kind: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    """The spans as `kind:start:end`, by kind and then by start, joined with commas."""
-    ordered = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
+    """The spans as `kind:start:end`, by kind, start and end, joined with commas."""
+    ordered = F.concat(*(F.sort_array(_of_kind(spans, kind)) for kind in KINDS))
     entries = F.transform(ordered, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(entries, ",")
 
