@@ -158,16 +158,17 @@ class _Block:
 
     def parcels(self, buckets: int) -> dict[int, bytes]:
         """The distinct words by bucket, and under `_POSITIONS` what puts their ids together."""
-        # With the frequent words first, most positions hold small numbers, which compress well.
+        # Small numbers compress well, so words are numbered from 1 by falling frequency. Those
+        # used once come last, in the order of their use, and 0 can stand for the next of them.
         positions, words = np.asarray(self.positions), list(self.numbers)
-        order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
-        order = order[np.argsort(-np.bincount(positions)[order], kind="stable")]
+        uses = np.bincount(positions)
+        order = np.argsort(-uses, kind="stable")
         requests, homes = defaultdict(list), array("I")
         for number in order.tolist():
             word = words[number].encode()
             homes.append(zlib.crc32(word) % buckets)
             requests[homes[-1]].append(word)
-        renumbered = np.argsort(order).astype(np.uint32)[positions]
+        renumbered = np.where(uses > 1, np.argsort(order) + 1, 0).astype(np.uint32)[positions]
         layout = self.doc_ids, *map(_pack_numbers, (self.lengths, homes, renumbered))
         # No UTF-8 text holds the byte FF.
         packed = {bucket: zstandard.compress(b"\xff".join(own)) for bucket, own in requests.items()}
@@ -227,8 +228,11 @@ def _reassemble(parcels: pa.Table) -> pa.Table:
     values = np.concatenate([none, *(_unpack_numbers(values) for _, values in answers)])
     if len(sizes) != len(homes):
         raise RuntimeError("a block lacks some of its words; did the input change during the job?")
+    single = np.flatnonzero(positions == 0)
+    words = positions.astype(np.int32) - 1
+    words[single] = np.arange(len(homes) - len(single), len(homes))
     answer_of_word = np.argsort(np.argsort(homes, kind="stable"))
-    by_position = as_lists(values.astype(np.int32), sizes).take(answer_of_word[positions])
+    by_position = as_lists(values.astype(np.int32), sizes).take(answer_of_word[words])
     first_ids = by_position.offsets.take(offsets_of(lengths))
     ids = pa.ListArray.from_arrays(first_ids, by_position.values)
     return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": ids})
