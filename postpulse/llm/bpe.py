@@ -30,23 +30,25 @@ import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import as_lists, bounded_ranges, list_sizes, offsets_of
 from postpulse.llm.corpus import whole_text
+from postpulse.llm.workers import share
 from postpulse.operators.joins import shuffle_width
-from postpulse.sources.shipping import ship_package
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BLOCK_WORDS = 2_000_000
 MAX_TOKENS = 2**22
 
 _MAX_BUCKETS = 4096
 _REMEMBERED_WORDS = 2**21
-_IDS_AT_ONCE = 2**20
+_IDS_AT_ONCE = 2**18
 _POSITIONS = -1
+_ENCODED = "doc_id BIGINT, ids ARRAY<INT>"
 _PARCELS = "block BINARY, bucket INT, payload BINARY"
 _PARCEL_SCHEMA = pa.schema({"block": pa.binary(), "bucket": pa.int32(), "payload": pa.binary()})
 
@@ -61,7 +63,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_words: int = 2_000_000
+    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """The `doc_id` and token `ids` of each row. Each match of `pattern` is encoded on its own.
 
@@ -73,22 +75,8 @@ def encode(
     The words are dealt over the session's shuffle partitions. A task that meets more than two
     million distinct words forgets the least recent, and encodes them again if they return.
     """
-    _check(ranks)
-    shared = _broadcast(docs.sparkSession, dict(ranks))
-    buckets = min(shuffle_width(docs), _MAX_BUCKETS)
-    split = partial(_split_blocks, pattern=pattern, block_words=block_words, buckets=buckets)
-    anywhere = F.pmod(F.hash("block"), F.lit(buckets))
-    address = F.when(F.col("bucket") == _POSITIONS, anywhere).otherwise(F.col("bucket"))
-    return (
-        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        # A task that is run again must cut the same blocks, in whatever order its rows arrive.
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(split, _PARCELS)
-        .repartitionById(buckets, address)
-        .mapInArrow(partial(_encode_words, ranks=shared), _PARCELS)
-        .groupBy("block")
-        .applyInArrow(_reassemble, "doc_id BIGINT, ids ARRAY<INT>")
-    )
+    blocks = _answered_blocks(docs, ranks, pattern, block_words)
+    return blocks.applyInArrow(_reassemble, _ENCODED)
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -96,19 +84,33 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     No ids give no bytes. A null list, or one with a null or unknown id, gives null.
     """
-    _check(ranks)
-    token_bytes = {"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(list(ranks))}
-    table = _broadcast(encoded.sparkSession, pa.record_batch(token_bytes))
+    table = share(encoded.sparkSession, _token_table(ranks))
 
     @F.arrow_udf("binary")
-    def join_token_bytes(lists: pa.Array) -> pa.Array:
-        (known, tokens), sizes, texts = table.value.columns, list_sizes(lists), []
-        for rows in bounded_ranges(sizes, _IDS_AT_ONCE):
-            pieces = tokens.take(pc.index_in(lists[rows].flatten(), known))
-            texts.append(pc.binary_join(as_lists(pieces, sizes[rows]), b""))
-        return pc.if_else(lists.is_valid(), pa.concat_arrays(texts), None)
+    def decoded(lists: pa.Array) -> pa.Array:
+        return _join_token_bytes(lists, table.value)
+
+    return encoded.withColumn("decoded", decoded("ids"))
+
+
+def round_trip(
+    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_words: int = BLOCK_WORDS
+) -> DataFrame:
+    """`decode(encode(docs))` with one Python worker per task, where that would take two.
+
+    The ids also come `packed` as little-endian 32-bit integers, the form that trainers read.
+    """
+    table = share(docs.sparkSession, _token_table(ranks))
 
-    return encoded.withColumn("decoded", join_token_bytes("ids"))
+    def reassemble_and_decode(parcels: pa.Table) -> pa.Table:
+        encoded = _reassemble(parcels)
+        lists = encoded["ids"].chunk(0)
+        packed = pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists])
+        decoded = _join_token_bytes(lists, table.value)
+        return encoded.append_column("decoded", decoded).append_column("packed", packed)
+
+    blocks = _answered_blocks(docs, ranks, pattern, block_words)
+    return blocks.applyInArrow(reassemble_and_decode, f"{_ENCODED}, decoded BINARY, packed BINARY")
 
 
 def merge_word(word: bytes, ranks: Ranks) -> list[int]:
@@ -138,9 +140,36 @@ def _check(ranks: Ranks) -> None:
         raise ValueError(f"a vocabulary needs all 256 bytes, and at most {MAX_TOKENS} tokens")
 
 
-def _broadcast(spark: SparkSession, vocabulary: object) -> Broadcast:
-    ship_package(spark)
-    return spark.sparkContext.broadcast(vocabulary)
+def _token_table(ranks: Ranks) -> pa.RecordBatch:
+    _check(ranks)
+    return pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
+
+
+def _join_token_bytes(lists: pa.Array, table: pa.RecordBatch) -> pa.Array:
+    sizes, texts = list_sizes(lists), []
+    for rows in bounded_ranges(sizes, _IDS_AT_ONCE):
+        pieces = table["token"].take(pc.index_in(lists[rows].flatten(), table["id"]))
+        texts.append(pc.binary_join(as_lists(pieces, sizes[rows]), b""))
+    return pc.if_else(lists.is_valid(), pa.concat_arrays(texts), None)
+
+
+def _answered_blocks(docs: DataFrame, ranks: Ranks, pattern: str, block_words: int) -> GroupedData:
+    """Both shuffles: each block's positions, together with the ids of its words."""
+    _check(ranks)
+    shared = share(docs.sparkSession, dict(ranks))
+    buckets = min(shuffle_width(docs), _MAX_BUCKETS)
+    split = partial(_split_blocks, pattern=pattern, block_words=block_words, buckets=buckets)
+    anywhere = F.pmod(F.hash("block"), F.lit(buckets))
+    address = F.when(F.col("bucket") == _POSITIONS, anywhere).otherwise(F.col("bucket"))
+    return (
+        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        # A task that is run again must cut the same blocks, in whatever order its rows arrive.
+        .sortWithinPartitions("doc_id", "text")
+        .mapInArrow(split, _PARCELS)
+        .repartitionById(buckets, address)
+        .mapInArrow(partial(_encode_words, ranks=shared), _PARCELS)
+        .groupBy("block")
+    )
 
 
 class _Block:

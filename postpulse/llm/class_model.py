@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from postpulse.llm.arrays import as_lists, list_sizes, sum_lists, text_ranges
 from postpulse.llm.corpus import whole_text
 from postpulse.llm.exchange import class_bigrams, exchange_classes
+from postpulse.llm.workers import prepare_workers, share
 from postpulse.sources.scratch import materialize, materialize_with
-from postpulse.sources.shipping import ship_package
 
 # The counts of this many frequent words are broadcast, and the others joined. No score changes.
 BROADCAST_WORDS = 2**18
@@ -99,7 +99,7 @@ class ClassBigramModel:
         """
         if min(classes, endings) < 1 or single_words < 0:
             raise ValueError("there must be at least one class and one group of endings")
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         texts = docs.select(whole_text().alias("text"))
         counted = texts.mapInArrow(_count_words, "word STRING, count BIGINT").groupBy("word")
         vocabulary, found = materialize_with(
@@ -125,8 +125,7 @@ class ClassBigramModel:
 
         Frequent words are looked up in place, so no word that is shuffled is a frequent one.
         """
-        ship_package(docs.sparkSession)
-        shared = docs.sparkSession.sparkContext.broadcast((self.frequent, self.classes))
+        shared = share(docs.sparkSession, (self.frequent, self.classes))
         parts = materialize(
             docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
             .mapInArrow(partial(_score_in_place, model=shared), _PARTS)

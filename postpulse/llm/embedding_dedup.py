@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import as_lists, list_sizes, offsets_of, sum_lists
 from postpulse.llm.components import spread_least, unite
+from postpulse.llm.workers import prepare_workers
 from postpulse.operators.joins import Lookup
 from postpulse.sources.scratch import materialize, materialize_with
-from postpulse.sources.shipping import ship_package
 
 BLOCK_COMPONENTS = 2**21
 
@@ -52,7 +52,7 @@ def find_near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold must lie between -1 and 1")
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     digest = F.unhex(F.sha2(F.col("embedding").cast("string"), 256))
     rows = vectors.select("vec_id", "embedding", F.when(_is_usable(), digest).alias("digest"))
     distinct, found = materialize_with(

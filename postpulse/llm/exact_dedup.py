@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.corpus import ROW_KEY_TYPE, ascii_lower, keep_marked, row_key, whole_text
+from postpulse.llm.workers import prepare_workers
 from postpulse.operators.joins import Lookup
 from postpulse.sources.scratch import materialize
-from postpulse.sources.shipping import ship_package
 
 Keep = Literal["smallest", "largest"]
 
@@ -44,7 +44,7 @@ def find_copies(
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     by_id = (F.asc_nulls_last if keep == "smallest" else F.desc_nulls_last)("row_key.doc_id")
     runs = materialize(
         docs.select(

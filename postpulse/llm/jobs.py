@@ -7,11 +7,9 @@ Where an operator's output is bulky, the report gives its digest, so that runs c
 
 from __future__ import annotations
 
-import hashlib
 import os
 from importlib import resources
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,10 +149,10 @@ def tokenise(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = bpe.read_ranks(os.path.join(folder, VOCABULARY_FILE))
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.round_trip(docs, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
@@ -165,11 +163,6 @@ def equivalent_sql(job: str) -> str:
     return (resources.files("postpulse.llm") / "sql" / f"{job}.sql").read_text("utf-8")
 
 
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    little_endian = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in little_endian], pa.string())
-
-
 def _of_kind(spans: Column, kind: str) -> Column:
     return F.filter(spans, lambda span: span["kind"] == kind)
 

@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from postpulse.llm.arrays import as_lists, list_sizes, offsets_of, owners, text_ranges
 from postpulse.llm.ngrams import Table, context_keys, contexts, earlier, extend
 from postpulse.llm.training import LABELS
+from postpulse.llm.workers import prepare_workers
 from postpulse.sources.scratch import materialize_with
-from postpulse.sources.shipping import ship_package
 
 DISCOUNT = 0.75
 TELLING_RATIO = 4.0
@@ -57,7 +57,7 @@ class KneserNeyPair:
         """
         if order < 1:
             raise ValueError("the order must be at least 1")
-        ship_package(texts.sparkSession)
+        prepare_workers(texts.sparkSession)
         words = [f"word_{place}" for place in range(order + 1)]
         schema = ", ".join(f"{name} BIGINT" for name in (*words, *_COUNTS))
         grams = texts.select("label", "text").mapInArrow(partial(_grams, words=words), schema)

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from postpulse.llm.arrays import bounded_ranges, offsets_of
 from postpulse.llm.ngrams import Table, contexts, extend
 from postpulse.llm.training import LABELS
+from postpulse.llm.workers import prepare_workers
 from postpulse.sources.scratch import materialize
-from postpulse.sources.shipping import ship_package
 
 _END = 256
 _CHARACTERS_AT_ONCE = 2**18
@@ -46,7 +46,7 @@ class MarkovPair:
         """
         if max_history < 0:
             raise ValueError("a history cannot have a negative length")
-        ship_package(texts.sparkSession)
+        prepare_workers(texts.sparkSession)
         alike = Window.partitionBy("history", "label")
         total, kinds = F.sum("count").over(alike), F.count("*").over(alike)
         weights = materialize(

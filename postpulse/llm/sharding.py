@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.workers import prepare_workers
 from postpulse.operators.joins import Lookup
 from postpulse.operators.ordering import number_rows
 from postpulse.sources.scratch import materialize
-from postpulse.sources.shipping import ship_package
 
 _QUOTAS = pa.schema(
     {"size": pa.int64(), "shards": pa.list_(pa.int32()), "last_ranks": pa.list_(pa.int64())}
@@ -45,7 +45,7 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column) ->
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     members = materialize(
         rows.select(
             F.struct(group.alias("value")).alias("group"),

@@ -26,9 +26,9 @@ from postpulse.functions.basic import bind
 from postpulse.llm.arrays import bounded_ranges, list_sizes, offsets_of, owners
 from postpulse.llm.components import spread_least, unite
 from postpulse.llm.corpus import ROW_KEY_TYPE, ascii_lower, keep_marked, row_key, whole_text
+from postpulse.llm.workers import prepare_workers
 from postpulse.operators.joins import Lookup
 from postpulse.sources.scratch import materialize
-from postpulse.sources.shipping import ship_package
 
 CELL_ROWS = 256
 
@@ -52,7 +52,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """
     if shingle_words < 1 or not 0 <= max_distance < len(_POSITIONS):
         raise ValueError("shingles need a word, and the distance must lie between 0 and 7")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     hashed = docs.select(
         row_key().alias("row_key"), _shingle_hashes(whole_text(), shingle_words).alias("hashes")
     )
@@ -111,7 +111,7 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
 
 def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links `a`, `b` that connect the distinct fingerprints in `node` as all close pairs do."""
-    ship_package(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     return (
         _small_cells(prints.select("node"), max_distance)
         .repartition(*_CELL)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from postpulse.llm.corpus import whole_text
 from postpulse.llm.kneser_ney import KneserNeyPair
 from postpulse.llm.training import LABELS, Calibration, SampleBound
+from postpulse.llm.workers import share
 from postpulse.sources.folders import scratch_scope
-from postpulse.sources.shipping import ship_package
 
 TRAINING_SAMPLE = SampleBound(rows=10_000, text_bytes=16 * 2**20)
 
@@ -76,8 +76,7 @@ class ToxicityModel:
 
 
 def _likelihoods(spark: SparkSession, models: KneserNeyPair) -> dict[str, Column]:
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(models)
+    shared = share(spark, models)
 
     @F.arrow_udf("STRUCT<ordinary: DOUBLE, toxic: DOUBLE>")
     def per_word(texts: pa.Array) -> pa.Array:

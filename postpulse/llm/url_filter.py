@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from postpulse.llm.corpus import ascii_lower, whole_text
 from postpulse.llm.markov import MarkovPair
 from postpulse.llm.training import Calibration, SampleBound
+from postpulse.llm.workers import share
 from postpulse.sources.folders import scratch_scope
-from postpulse.sources.shipping import ship_package
 
 TRAINING_SAMPLE = SampleBound(rows=50_000, text_bytes=2**20)
 MAX_RULES = 2_000_000
@@ -57,8 +57,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for rule in rules:
         by_host[rule.host].append(rule)
     depth = max((host.count(".") + 1 for host in by_host), default=0)
-    ship_package(pages.sparkSession)
-    shared = pages.sparkSession.sparkContext.broadcast(dict(by_host))
+    shared = share(pages.sparkSession, dict(by_host))
 
     def longest_rule(host: str, path: str) -> tuple[str, str] | None:
         labels = host.rsplit(".", depth)
@@ -138,8 +137,7 @@ def _spelling() -> Column:
 
 
 def _log_ratio(spark: SparkSession, models: MarkovPair, spelling: Column) -> Column:
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(models)
+    shared = share(spark, models)
 
     @F.arrow_udf("double")
     def rejected_over_accepted(urls: pa.Array) -> pa.Array:

@@ -2,7 +2,9 @@
 
 import os
 import random
+import struct
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 import regex
@@ -11,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from postpulse.llm import bpe, jobs
-from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashing_columns
+from tests.llm.samples import ODD_DOCUMENTS, bag, documents, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,16 @@ def test_documents_equal_the_library_and_decode_to_themselves(spark, small_batch
     )
 
 
+def test_the_report_gives_the_digests_of_the_librarys_ids(spark, library):
+    def expected(doc_id, text):
+        ids = library(text)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return doc_id, len(ids), sha256(packed).hexdigest(), sha256(text.encode()).hexdigest()
+
+    report = jobs.tokenise(documents(spark, ODD_DOCUMENTS)).drop("ids")
+    assert bag(report) == Counter(expected(doc_id, text or "") for doc_id, text in ODD_DOCUMENTS)
+
+
 def test_a_block_may_hold_no_word_and_a_table_no_row(spark, ranks):
     assert bpe.encode(documents(spark, [(1, None)]), ranks).collect() == [(1, [])]
     assert bpe.decode(bpe.encode(documents(spark, []), ranks), ranks).count() == 0
