@@ -200,8 +200,9 @@ def _ranking_steps(
         F.sum("n").alias("out"), F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards")
     )
     share = (damping * F.col("n") / F.col("out")).alias("share")
-    shares = materialize(
-        Lookup.of(sources).join_to(edges, ["source"]).select("source", "target", share, "shards")
+    shares, found = materialize_with(
+        Lookup.of(sources).join_to(edges, ["source"]).select("source", "target", share, "shards"),
+        edges=F.count("*"),
     )
     returned = shares.select("target", "source", "share").toDF("source", "target", "back")
     as_source = shares.join(returned, ["source", "target"], "left").select(
@@ -223,7 +224,8 @@ def _ranking_steps(
         nodes.select("node", "node", F.lit(None), F.lit(0))
     )
     keys = ["source", "shard"] if most["sharded"] else ["source"]
-    links = links.repartition(shuffle_width(links), *keys).persist()
+    width = min(shuffle_width(links), 1 + found["edges"] // EDGES_PER_SHARD)
+    links = links.repartition(width, *keys).persist()
     try:
         yield nodes, partial(_spread, links=links, keys=keys)
     finally:

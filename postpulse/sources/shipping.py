@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
@@ -29,7 +30,8 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder, name = scratch_folder(spark, "code", lasting=True), f"{_PACKAGE.name}-modules.zip"
+    folder = scratch_folder(spark, "code", lasting=True)
+    name = f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     folder.write_bytes(name, content.getvalue())
     context.addPyFile((folder / name).path)
     _supplied.add(context)
