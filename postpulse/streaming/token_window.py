@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from collections import Counter
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import clock
 from postpulse.functions.basic import floor_div
 from postpulse.operators.boards import top_tokens
+from postpulse.operators.joins import Lookup
 from postpulse.operators.posts import token_rows
 from postpulse.settings import KINDS, BoardSpec
 from postpulse.sources.folders import Folder
@@ -22,32 +24,56 @@ LEADERS_PER_PLACE = 10
 _SLOTS_PER_WINDOW = 8
 _COUNTS = ("kind", "token", "leaves", "n")
 
-Board = list[tuple[str, int]]
+Entry = tuple[str, int]
+Board = list[Entry]
+
+
+def _place(entry: Entry) -> tuple[int, str]:
+    token, n = entry
+    return -n, token
 
 
 @dataclass(frozen=True)
 class _Standing:
-    """The exact totals of the leading tokens of one kind, and a `ceiling` for all other tokens."""
+    """The exact totals of the leading tokens of one kind, and a bound for all other tokens.
+
+    None of the others ranks before a token called `rival` with the total `ceiling`. Where the
+    ceiling is only an estimate from above, the rival has no name.
+    """
 
     leaders: dict[str, int]
-    ceiling: int
+    rival: str = ""
+    ceiling: int = 0
 
     def board(self, size: int) -> Board:
-        present = ((token, n) for token, n in self.leaders.items() if n)
-        return sorted(present, key=lambda entry: (-entry[1], entry[0]))[:size]
+        return sorted(((token, n) for token, n in self.leaders.items() if n), key=_place)[:size]
 
     def proves_board(self, size: int) -> bool:
-        """Whether no other token can belong on the leaders' board, not even by a tie."""
-        return not self.ceiling or sum(n > self.ceiling for n in self.leaders.values()) >= size
+        """Whether no other token can belong on the leaders' board."""
+        bar = _place((self.rival, self.ceiling))
+        return not self.ceiling or sum(_place(entry) < bar for entry in self.board(size)) == size
+
+    def raised(self, gain: int) -> _Standing:
+        """The standing after some other token, of unknown total, has gained this much."""
+        return _Standing(self.leaders, "", self.ceiling + gain) if gain > 0 else self
+
+    def challenged(self, totals: dict[str, int], followed: int) -> _Standing:
+        """The standing after the best of the other tokens that gained are known to have these."""
+        ranked = sorted((self.leaders | totals).items(), key=_place)
+        best_other = min([(self.rival, self.ceiling), *ranked[followed:]], key=_place)
+        return _Standing(dict(ranked[:followed]), *best_other)
 
 
 class TokenWindow:
     """The counts of each tick, kept until they leave the window, and the standings that follow.
 
-    A tick stores only its own counts. It applies what arrived and what left to the leaders, and
-    raises the ceiling by the most that any other token gained. While the last place of a board
-    stays above the ceiling, that board is exact. Only when it does not is the whole window
-    counted again, which gets rarer as windows grow, since their leaders lead by more.
+    A tick stores only its own counts, and takes the first of three ways that proves its boards:
+
+    1. Apply what arrived and what left to the leaders, and raise the ceiling by the most that any
+       other token gained. This reads nothing else, and lasts the longer the larger the window is.
+    2. Where the field is too close for that, look up the totals of the tokens that arrived. This
+       scans the stored counts, but shuffles only those tokens.
+    3. Count the whole window again.
     """
 
     def __init__(self, folder: Folder, spec: BoardSpec, kinds: tuple[str, ...] = KINDS) -> None:
@@ -76,9 +102,8 @@ class TokenWindow:
         if end is None:
             return
         arrived = self._arrivals(posts, time, end)
-        standings = {} if before is None else self._moved_on(arrived, before, end)
-        proven = [own.proves_board(self._spec.size) for own in standings.values()]
-        if not proven or not all(proven):
+        standings = None if before is None else self._moved_on(arrived, before, end)
+        if standings is None:
             standings = self._recounted(arrived, end)
         self._counts.append(
             batch_id,
@@ -99,42 +124,56 @@ class TokenWindow:
         tokens = token_rows(inside, F.unix_micros(leaves).alias("leaves"), kinds=self._kinds)
         return tokens.withColumn("n", F.lit(1).cast("long")).select(*_COUNTS)
 
-    def _moved_on(self, arrived: DataFrame, before: int, end: int) -> dict[str, _Standing]:
-        standings = self._standings()
+    def _moved_on(self, arrived: DataFrame, before: int, end: int) -> dict[str, _Standing] | None:
+        """The new standings by the first or second way; None if neither proves the boards."""
+        gain, size = self._gains(arrived, before, end), self._spec.size
+        moved = {
+            kind: replace(own, leaders={t: n + gain[kind, t] for t, n in own.leaders.items()})
+            for kind, own in self._standings().items()
+        }
+        standings = {kind: own.raised(gain[kind, None]) for kind, own in moved.items()}
+        doubtful = [kind for kind, own in standings.items() if not own.proves_board(size)]
+        if doubtful and all(moved[kind].rival for kind in doubtful):
+            tokens = Lookup.of(arrived.select("token").distinct())
+            earlier = tokens.join_to(self._staying(end), ["token"], "semi")
+            standings = self._challenged(moved, arrived.unionByName(earlier))
+        return standings if all(own.proves_board(size) for own in standings.values()) else None
+
+    def _recounted(self, arrived: DataFrame, end: int) -> dict[str, _Standing]:
+        unknown = dict.fromkeys(self._kinds, _Standing({}))
+        return self._challenged(unknown, arrived.unionByName(self._staying(end)))
+
+    def _gains(self, arrived: DataFrame, before: int, end: int) -> Counter[tuple[str, str | None]]:
+        """By kind and token, what each leader gained; under None, the most that any other did."""
         slots = {slot for slot in self._counts.keys() if int(slot) <= end // self._slot_micros}
         left = self._counts.read(slots).where(F.col("leaves").between(before + 1, end))
-        names = json.dumps([token for own in standings.values() for token in own.leaders])
+        names = json.dumps([token for own in self._standings().values() for token in own.leaders])
         is_leader = F.array_contains(F.from_json(F.lit(names), "ARRAY<STRING>"), F.col("token"))
         largest = (
-            arrived.unionByName(left.withColumn("n", -F.col("n")).select(*_COUNTS))
-            .groupBy("kind", "token")
-            .agg(F.sum("n").alias("n"))
+            _totals(arrived.unionByName(left.withColumn("n", -F.col("n")).select(*_COUNTS)))
             .groupBy("kind", F.when(is_leader, F.col("token")))
             .max("n")
         )
-        gain = {(kind, leader): n for kind, leader, n in largest.collect()}
-        return {
-            kind: _Standing(
-                {token: n + gain.get((kind, token), 0) for token, n in own.leaders.items()},
-                own.ceiling + max(0, gain.get((kind, None), 0)),
-            )
-            for kind, own in standings.items()
-        }
+        return Counter({(kind, leader): n for kind, leader, n in largest.collect()})
 
-    def _recounted(self, arrived: DataFrame, end: int) -> dict[str, _Standing]:
+    def _staying(self, end: int) -> DataFrame:
+        return self._counts.read().where(F.col("leaves") > end).select(*_COUNTS)
+
+    def _challenged(
+        self, standings: dict[str, _Standing], counts: DataFrame
+    ) -> dict[str, _Standing]:
         followed = LEADERS_PER_PLACE * self._spec.size
-        staying = self._counts.read().where(F.col("leaves") > end).select(*_COUNTS)
-        totals = arrived.unionByName(staying).groupBy("kind", "token").agg(F.sum("n").alias("n"))
-        ranked = top_tokens(totals, ["kind"], followed + 1).collect()
+        best = top_tokens(_totals(counts), ["kind"], followed + 1).collect()
         return {
-            kind: _Standing(
-                {row.token: row.n for row in ranked if row.kind == kind and row.rank <= followed},
-                sum(row.n for row in ranked if row.kind == kind and row.rank > followed),
-            )
-            for kind in self._kinds
+            kind: own.challenged({row.token: row.n for row in best if row.kind == kind}, followed)
+            for kind, own in standings.items()
         }
 
 
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("kind", "token").agg(F.sum("n").alias("n"))
+
+
 def _in_order_of_leaving(counts: DataFrame) -> DataFrame:
     """Sorted files let a tick skip all Parquet pages but those that leave in it."""
     summed = counts.groupBy("kind", "token", "leaves", "slot").agg(F.sum("n").alias("n"))

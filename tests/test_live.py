@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators.boards import as_payloads
@@ -67,22 +68,31 @@ def test_boards_fill_up_expire_and_stay_when_the_window_is_empty(spark, folder,
     ]
 
 
-def test_boards_stay_exact_although_most_ticks_do_not_count_the_window(spark, folder, monkeypatch):
+def overtaken(tick, random):
+    """Two tokens lead, fall silent and expire, and two that nobody followed take their places."""
+    tags = ["#a"] * 9 + ["#b"] * 7 if tick < 5 else ["#z"] * 6 + ["#y"] * 6
+    return tags + [f"#{random.randrange(9)}" for _ in range(4)]
+
+
+def level(tick, random):
+    """Nearly all tokens are used once, so that their names decide."""
+    return [f"#{random.randrange(400)}" for _ in range(8)]
+
+
+@pytest.mark.parametrize("tags_of", [overtaken, level])
+def test_boards_stay_exact_although_few_ticks_count_the_window(spark, folder, monkeypatch, tags_of):
     monkeypatch.setattr(token_window, "LEADERS_PER_PLACE", 2)
     recount, recounts = TokenWindow._recounted, []
     monkeypatch.setattr(TokenWindow, "_recounted", lambda *own: recounts.append(1) or recount(*own))
     random, seen, spec = Random(5), [], BoardSpec(timedelta(seconds=12), size=2)
     for tick in range(14):
-        # Two tokens lead, fall silent and expire, and one that nobody followed overtakes them.
-        tags = ["#a"] * 9 + ["#b"] * 7 if tick < 5 else ["#z"] * 6 + ["#y"] * 6
-        tags += [f"#{random.randrange(9)}" for _ in range(4)]
-        seen.append(tags)
+        seen.append(tags_of(tick, random))
         window = TokenWindow(folder, spec)
-        window.advance(tick, frame(spark, "posts", [post(tick, " ".join(tags), 2 * tick)]), "ts")
+        window.advance(tick, frame(spark, "posts", [post(0, " ".join(seen[-1]), 2 * tick)]), "ts")
         counts = Counter(tag for tags in seen[-6:] for tag in tags)
         board = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:2]
         assert window.boards() == {"hashtag": board}
-    assert 1 < len(recounts) <= 4
+    assert len(recounts) <= 4
 
 
 def test_feed_files_reach_every_output_of_the_live_map(spark, runner, folder, tmp_path, scorer):
