@@ -46,6 +46,7 @@ MAX_TOKENS = 2**22
 
 _MAX_BUCKETS = 4096
 _REMEMBERED_WORDS = 2**21
+_WORDS_AT_ONCE = 2**16
 _IDS_AT_ONCE = 2**18
 _POSITIONS = -1
 _ENCODED = "doc_id BIGINT, ids ARRAY<INT>"
@@ -102,12 +103,11 @@ def round_trip(
     """
     table = share(docs.sparkSession, _token_table(ranks))
 
-    def reassemble_and_decode(parcels: pa.Table) -> pa.Table:
-        encoded = _reassemble(parcels)
-        lists = encoded["ids"].chunk(0)
-        packed = pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists])
-        decoded = _join_token_bytes(lists, table.value)
-        return encoded.append_column("decoded", decoded).append_column("packed", packed)
+    def reassemble_and_decode(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for encoded in _reassemble(parcels):
+            packed = [ids.values.to_numpy().astype("<u4").tobytes() for ids in encoded["ids"]]
+            decoded = _join_token_bytes(encoded["ids"], table.value)
+            yield encoded.append_column("decoded", decoded).append_column("packed", packed)
 
     blocks = _answered_blocks(docs, ranks, pattern, block_words)
     return blocks.applyInArrow(reassemble_and_decode, f"{_ENCODED}, decoded BINARY, packed BINARY")
@@ -248,23 +248,26 @@ def _encode_words(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterat
         yield pa.record_batch([batch["block"], batch["bucket"], payloads], schema=_PARCEL_SCHEMA)
 
 
-def _reassemble(parcels: pa.Table) -> pa.Table:
-    """Step 3. Look up the ids of the word at each position of one block."""
-    layout, *answers = map(pickle.loads, parcels.sort_by("bucket")["payload"].to_pylist())
-    doc_ids, (lengths, homes, positions) = layout[0], map(_unpack_numbers, layout[1:])
-    none = np.empty(0, np.uint32)
+def _reassemble(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Step 3. Look up the ids of the word at each position of one block, a few texts at a time."""
+    payloads = pa.Table.from_batches(parcels).sort_by("bucket")["payload"]
+    (doc_ids, *layout), *answers = map(pickle.loads, payloads.to_pylist())
+    lengths, homes, words = map(_unpack_numbers, layout)
+    none = np.empty(0, np.int32)
     sizes = np.concatenate([none, *(_unpack_numbers(sizes) for sizes, _ in answers)])
     values = np.concatenate([none, *(_unpack_numbers(values) for _, values in answers)])
     if len(sizes) != len(homes):
         raise RuntimeError("a block lacks some of its words; did the input change during the job?")
-    single = np.flatnonzero(positions == 0)
-    words = positions.astype(np.int32) - 1
+    ids_of_word = as_lists(values, sizes).take(np.argsort(np.argsort(homes, kind="stable")))
+
+    single, starts = np.flatnonzero(words == 0), offsets_of(lengths)
+    words -= 1
     words[single] = np.arange(len(homes) - len(single), len(homes))
-    answer_of_word = np.argsort(np.argsort(homes, kind="stable"))
-    by_position = as_lists(values.astype(np.int32), sizes).take(answer_of_word[words])
-    first_ids = by_position.offsets.take(offsets_of(lengths))
-    ids = pa.ListArray.from_arrays(first_ids, by_position.values)
-    return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": ids})
+    for rows in bounded_ranges(lengths + 1, _WORDS_AT_ONCE):
+        by_position = ids_of_word.take(words[starts[rows.start] : starts[rows.stop]])
+        first_ids = by_position.offsets.take(offsets_of(lengths[rows]))
+        ids = pa.ListArray.from_arrays(first_ids, by_position.values)
+        yield pa.record_batch({"doc_id": pa.array(doc_ids[rows], pa.int64()), "ids": ids})
 
 
 def _pack_numbers(numbers: Iterable[int]) -> bytes:
@@ -275,4 +278,4 @@ def _pack_numbers(numbers: Iterable[int]) -> bytes:
 
 def _unpack_numbers(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+    return planes.T.copy().view("<i4").ravel()
