@@ -12,7 +12,9 @@ from postpulse.llm.corpus import whole_text
 from postpulse.llm.kneser_ney import KneserNeyPair
 from postpulse.llm.training import LABELS, Calibration, SampleBound
 from postpulse.llm.workers import share
+from postpulse.operators.joins import Lookup
 from postpulse.sources.folders import scratch_scope
+from postpulse.sources.scratch import materialize
 
 TRAINING_SAMPLE = SampleBound(rows=10_000, text_bytes=16 * 2**20)
 
@@ -34,28 +36,25 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the documents whose `doc_id` has `toxic` 0 or 1 in `labels`.
 
-        `sample` bounds the labelled texts that are used, and with them the size of the model.
-        The models keep nothing that few texts share, so they cannot learn those texts by heart,
-        and the same texts serve for the calibration.
+        `sample` bounds the texts that the language models learn from, and with them their size.
+        The calibration covers every labelled text, and counts copies once. The sampled texts may
+        take part in it, since the models keep nothing that few texts share.
 
         Null ids and other labels are ignored, and an id with both labels counts as toxic. Without
         examples of both labels, every text gets the smoothed share of toxic labels as its score.
         """
         label = F.col("toxic").cast("int")
         with scratch_scope():
-            labelled = (
+            labelled = Lookup.of(
                 labels.where(F.isnotnull("doc_id") & label.isin(*LABELS))
                 .groupBy("doc_id")
                 .agg(F.max(label).alias("label"))
                 .join(docs.select("doc_id").distinct(), "doc_id", "semi")
             )
-            drawn, population = sample.draw_rows(labelled, "doc_id")
-            texts = sample.draw_texts(
-                docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
-            )
-            models = KneserNeyPair.fit(texts, order)
-            value = _likelihoods(docs.sparkSession, models)["log_ratio"].alias("value")
-            return cls(models, Calibration.fit(texts.select(value, "label"), population))
+            texts = docs.select("doc_id", whole_text().alias("text"))
+            drawn = F.broadcast(sample.draw_rows(labelled.rows, "doc_id"))
+            models = KneserNeyPair.fit(sample.draw_texts(texts.join(drawn, "doc_id")), order)
+            return cls(models, Calibration.fit(_rate_labelled(texts, labelled, models)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that the whole `text` is toxic. Nothing is shuffled.
@@ -75,6 +74,21 @@ class ToxicityModel:
         return scored.where(F.col("score") < threshold).select("row.*")
 
 
+def _rate_labelled(texts: DataFrame, labelled: Lookup, models: KneserNeyPair) -> DataFrame:
+    """The `label` of each distinct labelled text, and its log-likelihood ratio as `value`.
+
+    Labels that can be broadcast pick their texts before the scoring. More labels than that are
+    joined to the scores instead, so the texts are never shuffled.
+    """
+    value = _likelihoods(texts.sparkSession, models)["log_ratio"].alias("value")
+    content = F.xxhash64("text").alias("content")
+    if labelled.is_small:
+        rated = labelled.join_to(texts, ["doc_id"]).select("label", content, value)
+    else:
+        rated = labelled.join_to(materialize(texts.select("doc_id", content, value)), ["doc_id"])
+    return rated.groupBy("label", "content").agg(F.min("value").alias("value"))
+
+
 def _likelihoods(spark: SparkSession, models: KneserNeyPair) -> dict[str, Column]:
     shared = share(spark, models)
 

@@ -8,11 +8,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.sources.scratch import materialize, materialize_with
+from postpulse.sources.scratch import materialize
 
 LABELS = (0, 1)
 
 _RIDGE = 1e-3
+# The bins of a calibration are 1 / 256 of their value wide, but no finer than near a millionth.
+_BINS_PER_NAT = 256
+_FINEST_SCALE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -22,22 +25,21 @@ class SampleBound:
     rows: int
     text_bytes: int
 
-    def draw_rows(self, labelled: DataFrame, key: str) -> tuple[DataFrame, list[int]]:
-        """At most `rows` rows of each `label`, drawn by the hash of `key`, and how many each has.
+    def draw_rows(self, labelled: DataFrame, key: str) -> DataFrame:
+        """At most `rows` rows of each `label`, drawn by the hash of `key` from a stored table.
 
         Only lots low enough to give about twice that many rows are sorted.
         """
-        counts = {f"label_{label}": F.count_if(F.col("label") == label) for label in LABELS}
-        stored, found = materialize_with(labelled, **counts)
-        population = [found[name] for name in counts]
+        sizes = dict(labelled.groupBy("label").count().collect())
         lot = F.xxhash64(key) / float(2**64) + 0.5
         drawn = (
-            stored.where((F.col("label") == label) & (lot * size <= 2 * self.rows + 100))
+            labelled.where(F.col("label") == label)
+            .where(lot * sizes.get(label, 0) <= 2 * self.rows + 100)
             .orderBy(lot, key)
             .limit(self.rows)
-            for label, size in zip(LABELS, population)
+            for label in LABELS
         )
-        return materialize(DataFrame.unionByName(*drawn)), population
+        return materialize(DataFrame.unionByName(*drawn))
 
     def draw_texts(self, drawn: DataFrame) -> DataFrame:
         """Distinct, whole values of `text` from drawn rows, at most `text_bytes` per `label`.
@@ -67,23 +69,28 @@ class Calibration:
         return 1 / (1 + F.exp(-(self.slope * value + self.intercept)))
 
     @classmethod
-    def fit(cls, rated: DataFrame, population: list[int]) -> Calibration:
-        """Fit on the `value` and `label` of the rows of a bounded sample.
+    def fit(cls, rated: DataFrame) -> Calibration:
+        """Fit on the `value` and `label` of all rows, however many there are.
 
-        The rows are weighted back to the label counts of `population`. If they lack a label, or
-        the values say nothing, every probability is the smoothed share of label 1, which is
-        below one half when there are no labels at all.
+        Spark reduces them to the count and mean of each label in narrow logarithmic bins. Values
+        between -100 and 100 fall into fewer than 10,000 of those.
+
+        If the rows lack a label, or the values say nothing, every probability is the smoothed
+        share of label 1, which is below one half when there are no labels at all.
         """
-        share = (population[1] + 1) / (sum(population) + 3)
-        prior = cls(0.0, float(np.log(share / (1 - share))))
-        rows = rated.select("value", "label").toArrow()
-        values, labels = rows["value"].to_numpy(), rows["label"].to_numpy()
-        seen = np.bincount(labels, minlength=len(LABELS))
-        if not seen.all() or values[labels == 1].mean() - values[labels == 0].mean() < 1e-12:
-            return prior
-        weights = (np.array(population) / sum(population) / seen * len(labels))[labels]
-        centre, spread = values.mean(), values.std()
-        slope, intercept = _logistic_regression((values - centre) / spread, labels, weights)
+        place = F.round(_BINS_PER_NAT * F.asinh(F.col("value") / _FINEST_SCALE))
+        bins = rated.groupBy("label", place.alias("bin")).agg(
+            F.avg("value").alias("value"), F.count("*").alias("count")
+        )
+        table = bins.toArrow().sort_by([("label", "ascending"), ("bin", "ascending")])
+        values, labels, counts = (table[name].to_numpy() for name in ("value", "label", "count"))
+        seen = np.bincount(labels, counts, len(LABELS))
+        means = np.bincount(labels, counts * values, len(LABELS)) / np.maximum(seen, 1)
+        if not seen.all() or means[1] - means[0] < 1e-12:
+            return cls(0.0, float(np.log((seen[1] + 1) / (seen[0] + 2))))
+        centre = np.average(values, weights=counts)
+        spread = np.sqrt(np.average((values - centre) ** 2, weights=counts))
+        slope, intercept = _logistic_regression((values - centre) / spread, labels, counts)
         return cls(float(slope / spread), float(intercept - slope * centre / spread))
 
 

@@ -16,6 +16,7 @@ from postpulse.llm.markov import MarkovPair
 from postpulse.llm.training import Calibration, SampleBound
 from postpulse.llm.workers import share
 from postpulse.sources.folders import scratch_scope
+from postpulse.sources.scratch import materialize
 
 TRAINING_SAMPLE = SampleBound(rows=50_000, text_bytes=2**20)
 MAX_RULES = 2_000_000
@@ -95,24 +96,24 @@ class UrlModel:
         """Learn from the rows whose `url` has the `verdict` allow or block; others are ignored.
 
         The verdicts may come from `apply_rules` or from lists kept by hand. A repeated URL counts
-        once. `sample` bounds the URLs that are used, and with them the size of the model. A fifth
-        of them is held out for the calibration. Without examples of both verdicts, every URL
-        gets the smoothed share of blocked ones as its probability.
+        once. A fifth of the URLs is held out, and `sample` bounds how many of the others the models
+        learn from, and with that their size. The calibration covers all URLs that the models have
+        not seen. Without both verdicts among those, every URL gets the smoothed share of blocked
+        ones as its probability.
         """
         label = (F.col("verdict") == "block").cast("int").alias("label")
         with scratch_scope():
-            labelled = (
+            labelled = materialize(
                 judged.where(F.col("verdict").isin("allow", "block"))
                 .select(_spelling().alias("text"), label)
                 .distinct()
             )
-            drawn, population = sample.draw_rows(labelled, "text")
-            texts = sample.draw_texts(drawn)
             held_out = F.crc32(F.col("text").cast("binary")) % _HELD_OUT_ONE_IN == 0
-            models = MarkovPair.fit(texts.where(~held_out), max_history)
+            learned = sample.draw_texts(sample.draw_rows(labelled.where(~held_out), "text"))
+            models = MarkovPair.fit(learned, max_history)
+            unseen = labelled.join(F.broadcast(learned.select("text")), "text", "anti")
             value = _log_ratio(judged.sparkSession, models, F.col("text")).alias("value")
-            rated = texts.where(held_out).select(value, "label")
-            return cls(models, Calibration.fit(rated, population))
+            return cls(models, Calibration.fit(unseen.select(value, "label")))
 
     def judge(
         self, pages: DataFrame, rules: Sequence[Rule] = (), threshold: float = 0.5

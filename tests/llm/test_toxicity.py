@@ -8,7 +8,8 @@ import pytest
 
 from postpulse.llm.kneser_ney import DISCOUNT, KneserNeyPair, hash_words
 from postpulse.llm.toxicity import ToxicityModel
-from postpulse.llm.training import SampleBound
+from postpulse.llm.training import Calibration, SampleBound
+from postpulse.operators import joins
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 
 # Made-up insults. The last is harmless in its single words, and offends only as a phrase.
@@ -83,7 +84,28 @@ def test_without_documents_nothing_is_toxic(spark):
 def test_the_training_sample_respects_both_bounds(spark):
     rows = [(at % 2, f"{at:010}") for at in range(200)] + [(0, "x" * 999)]
     labelled, bound = spark.createDataFrame(rows, "label INT, text STRING"), SampleBound(50, 205)
-    drawn, population = bound.draw_rows(labelled, "text")
-    assert population == [101, 100]
+    drawn = bound.draw_rows(labelled, "text")
     assert dict(drawn.groupBy("label").count().collect()) == {0: 50, 1: 50}
     assert dict(bound.draw_texts(drawn).groupBy("label").count().collect()) == {0: 20, 1: 20}
+
+
+def test_the_calibration_recovers_the_curve_that_drew_the_labels(spark):
+    rng = np.random.default_rng(15)
+    values = rng.normal(0, 1e-3, 200_000)
+    labels = rng.random(len(values)) < 1 / (1 + np.exp(1.5 - 2000 * values))
+    rated = spark.createDataFrame(pa.table({"value": values, "label": labels.astype(np.int32)}))
+    fitted = Calibration.fit(rated)
+    assert (fitted.slope, fitted.intercept) == pytest.approx((2000, -1.5), rel=0.02)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_the_calibration_covers_the_texts_beyond_the_sample(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    short = [(f"c{at} grobnik", 1) for at in range(60)] + [(f"c{at} fine", 0) for at in range(60)]
+    # Too long for the sample, but with the words of the toxic texts. The copies count once.
+    padded = [(f"c{at} grobnik" + " " * 2000, 0) for at in range(20)]
+    texts, marks = zip(*short, *padded, *padded[:1] * 500)
+    labels = spark.createDataFrame(list(enumerate(marks)), LABELS)
+    docs = documents(spark, list(enumerate(texts)))
+    model = ToxicityModel.fit(docs, labels, sample=SampleBound(1000, 1000))
+    assert model.score(docs.where("doc_id = 0")).first().score == pytest.approx(0.75, abs=0.01)
