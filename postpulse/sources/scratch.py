@@ -12,14 +12,15 @@ from postpulse.sources.folders import OwnFolders, scratch_folder
 _stored: WeakKeyDictionary[DataFrame, OwnFolders] = WeakKeyDictionary()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute the rows now, write them to the shared scratch space and read them from there.
 
     This cuts the lineage, survives the loss of executors, and gives the optimizer the true size
-    of the result in place of an estimate that grows with every join.
+    of the result in place of an estimate that grows with every join. A `lasting` result outlives
+    the enclosing `scratch_scope`.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    folder = scratch_folder(spark, "rows", lasting)
     rows.write.mode("append").parquet(folder.path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _stored.setdefault(stored, OwnFolders()).add(folder)
