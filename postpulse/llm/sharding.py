@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from postpulse.llm.workers import prepare_workers
 from postpulse.operators.joins import Lookup
 from postpulse.operators.ordering import number_rows
+from postpulse.sources.folders import scratch_scope
 from postpulse.sources.scratch import materialize
 
+_SLOT_ORDER = ("group", "row.doc_id")
 _QUOTAS = pa.schema(
     {"size": pa.int64(), "shards": pa.list_(pa.int32()), "last_ranks": pa.list_(pa.int64())}
 )
@@ -43,17 +45,39 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column) ->
     slot each. A group that outweighs a shard's fair share is still not split, but its rows are
     numbered by many tasks. Columns called `shard` or `slot` are replaced. No rows give no rows.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
-    prepare_workers(rows.sparkSession)
     members = materialize(
-        rows.select(
-            F.struct(group.alias("value")).alias("group"),
-            F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-            F.monotonically_increasing_id().alias("tie"),
-            F.struct("*").alias("row"),
-        )
+        _members(rows, group, size).withColumn("tie", F.monotonically_increasing_id())
     )
+    placed = number_rows(_with_shard(members, shards), ["shard"], [*_SLOT_ORDER, "tie"])
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("rank") - 1)
+    return placed.select(row.alias("row")).select("row.*")
+
+
+def write_shards(rows: DataFrame, path: str, shards: int, group: Column, size: Column) -> None:
+    """Write whole rows as Parquet, into a folder `shard=<n>` for each shard of `assign_shards`.
+
+    Many tasks write one shard, however large it or one of its groups is. Its files, read in the
+    order of their numbers, give the rows in the order of their slots. A shard without rows gets
+    no folder, a column called `shard` is replaced, and `path` must not exist yet.
+    """
+    members = _members(rows, group, size).withColumn("row", F.col("row").dropFields("shard"))
+    with scratch_scope():
+        ordered = _with_shard(members, shards).orderBy("shard", *_SLOT_ORDER)
+        ordered.select("row.*", "shard").write.partitionBy("shard").parquet(path)
+
+
+def _members(rows: DataFrame, group: Column, size: Column) -> DataFrame:
+    return rows.select(
+        F.struct(group.alias("value")).alias("group"),
+        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
+        F.struct("*").alias("row"),
+    )
+
+
+def _with_shard(members: DataFrame, shards: int) -> DataFrame:
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
+    prepare_workers(members.sparkSession)
     groups = materialize(members.groupBy("group").agg(F.sum("size").alias("size")))
     quotas = Lookup.of(
         groups.groupBy("size")
@@ -68,11 +92,7 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column) ->
     ranked = quotas.join_to(number_rows(groups, ["size"], ["group"]), ["size"])
     served = F.size(F.filter("last_ranks", lambda last: last < F.col("rank")))
     homes = Lookup.of(ranked.select("group", F.get("shards", served).alias("shard")))
-    placed = number_rows(
-        homes.join_to(members, ["group"]), ["shard"], ["group", "row.doc_id", "tie"]
-    )
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("rank") - 1)
-    return placed.select(row.alias("row")).select("row.*")
+    return homes.join_to(members, ["group"])
 
 
 def _plan_quotas(histogram: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:

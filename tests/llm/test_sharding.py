@@ -4,12 +4,15 @@ import heapq
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from postpulse.llm.sharding import _deal, assign_shards
-from tests.llm.samples import with_clashing_columns
+from postpulse.llm.sharding import _deal, assign_shards, write_shards
+from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 
 SCHEMA = "doc_id BIGINT, group STRING, size BIGINT"
 LOADS = st.lists(st.integers(0, 300), min_size=1, max_size=8)
@@ -54,6 +57,24 @@ def test_groups_stay_together_and_loads_equal_the_sequential_rule(spark, small_b
     assert hot == list(range(hot[0], hot[0] + 300))
 
 
+def test_shard_files_hold_whole_rows_in_the_order_of_their_slots(spark, many_partitions, tmp_path):
+    rng, path = random.Random(17), str(tmp_path / "shards")
+    rows = [(at, prose(rng, 40) if at % 3 else "a copy") for at in range(300)] + ODD_DOCUMENTS
+    docs = with_clashing_columns(documents(spark, rows)).withColumn("shard", F.lit("old"))
+    rule = 3, F.xxhash64("text"), F.octet_length("text")
+    write_shards(docs, path, *rule)
+
+    written = [
+        (file.parent.name, row["doc_id"], row["text"], row["row"])
+        for file in sorted(tmp_path.glob("shards/shard=*/*.parquet"))
+        for row in pq.ParquetFile(file).read().to_pylist()
+    ]
+    placed = assign_shards(docs, *rule).sort("shard", "slot").collect()
+    assert written == [(f"shard={row.shard}", row.doc_id, row.text, "mine") for row in placed]
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(docs.limit(0), path, *rule)
+
+
 def test_no_rows_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert assign_shards(empty, 3, F.col("group"), F.col("size")).count() == 0
