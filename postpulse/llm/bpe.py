@@ -20,7 +20,7 @@ import pickle
 import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache, partial
 from itertools import count
 
@@ -49,11 +49,11 @@ _REMEMBERED_WORDS = 2**21
 _WORDS_AT_ONCE = 2**16
 _IDS_AT_ONCE = 2**18
 _POSITIONS = -1
-_ENCODED = "doc_id BIGINT, ids ARRAY<INT>"
 _PARCELS = "block BINARY, bucket INT, payload BINARY"
 _PARCEL_SCHEMA = pa.schema({"block": pa.binary(), "bucket": pa.int32(), "payload": pa.binary()})
 
 Ranks = Mapping[bytes, int]
+Key = tuple[int | None, ...]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -64,9 +64,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_words: int = BLOCK_WORDS
+    docs: DataFrame,
+    ranks: Ranks,
+    pattern: str = SPLIT_PATTERN,
+    block_words: int = BLOCK_WORDS,
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """The `doc_id` and token `ids` of each row. Each match of `pattern` is encoded on its own.
+    """The BIGINT `keys` and the token `ids` of each row. Each match of `pattern` is encoded alone.
 
     There are no special tokens. A null or empty text has no ids. A word of n bytes takes
     n log n steps, so texts and words may be very long. Repeated rows and null ids are encoded
@@ -76,8 +80,12 @@ def encode(
     The words are dealt over the session's shuffle partitions. A task that meets more than two
     million distinct words forgets the least recent, and encodes them again if they return.
     """
-    blocks = _answered_blocks(docs, ranks, pattern, block_words)
-    return blocks.applyInArrow(_reassemble, _ENCODED)
+
+    def reassemble(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _reassemble(parcels, keys)
+
+    blocks = _answered_blocks(docs, ranks, pattern, block_words, keys)
+    return blocks.applyInArrow(reassemble, _encoded_schema(keys))
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -95,7 +103,11 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
 
 def round_trip(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_words: int = BLOCK_WORDS
+    docs: DataFrame,
+    ranks: Ranks,
+    pattern: str = SPLIT_PATTERN,
+    block_words: int = BLOCK_WORDS,
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """`decode(encode(docs))` with one Python worker per task, where that would take two.
 
@@ -104,13 +116,14 @@ def round_trip(
     table = share(docs.sparkSession, _token_table(ranks))
 
     def reassemble_and_decode(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for encoded in _reassemble(parcels):
+        for encoded in _reassemble(parcels, keys):
             packed = [ids.values.to_numpy().astype("<u4").tobytes() for ids in encoded["ids"]]
             decoded = _join_token_bytes(encoded["ids"], table.value)
             yield encoded.append_column("decoded", decoded).append_column("packed", packed)
 
-    blocks = _answered_blocks(docs, ranks, pattern, block_words)
-    return blocks.applyInArrow(reassemble_and_decode, f"{_ENCODED}, decoded BINARY, packed BINARY")
+    blocks = _answered_blocks(docs, ranks, pattern, block_words, keys)
+    schema = f"{_encoded_schema(keys)}, decoded BINARY, packed BINARY"
+    return blocks.applyInArrow(reassemble_and_decode, schema)
 
 
 def merge_word(word: bytes, ranks: Ranks) -> list[int]:
@@ -153,7 +166,13 @@ def _join_token_bytes(lists: pa.Array, table: pa.RecordBatch) -> pa.Array:
     return pc.if_else(lists.is_valid(), pa.concat_arrays(texts), None)
 
 
-def _answered_blocks(docs: DataFrame, ranks: Ranks, pattern: str, block_words: int) -> GroupedData:
+def _encoded_schema(keys: Sequence[str]) -> str:
+    return ", ".join([*(f"`{key}` BIGINT" for key in keys), "ids ARRAY<INT>"])
+
+
+def _answered_blocks(
+    docs: DataFrame, ranks: Ranks, pattern: str, block_words: int, keys: Sequence[str]
+) -> GroupedData:
     """Both shuffles: each block's positions, together with the ids of its words."""
     _check(ranks)
     shared = share(docs.sparkSession, dict(ranks))
@@ -162,9 +181,9 @@ def _answered_blocks(docs: DataFrame, ranks: Ranks, pattern: str, block_words: i
     anywhere = F.pmod(F.hash("block"), F.lit(buckets))
     address = F.when(F.col("bucket") == _POSITIONS, anywhere).otherwise(F.col("bucket"))
     return (
-        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        docs.select(*(F.col(key).cast("long") for key in keys), whole_text().alias("text"))
         # A task that is run again must cut the same blocks, in whatever order its rows arrive.
-        .sortWithinPartitions("doc_id", "text")
+        .sortWithinPartitions(*keys, "text")
         .mapInArrow(split, _PARCELS)
         .repartitionById(buckets, address)
         .mapInArrow(partial(_encode_words, ranks=shared), _PARCELS)
@@ -176,12 +195,12 @@ class _Block:
     """Some documents, as the number of the word at each position."""
 
     def __init__(self) -> None:
-        self.doc_ids: list[int | None] = []
+        self.keys: list[Key] = []
         self.lengths, self.positions = array("I"), array("I")
         self.numbers: dict[str, int] = defaultdict(count().__next__)
 
-    def add(self, doc_id: int | None, words: list[str]) -> None:
-        self.doc_ids.append(doc_id)
+    def add(self, key: Key, words: list[str]) -> None:
+        self.keys.append(key)
         self.lengths.append(len(words))
         self.positions.extend(map(self.numbers.__getitem__, words))
 
@@ -198,7 +217,7 @@ class _Block:
             homes.append(zlib.crc32(word) % buckets)
             requests[homes[-1]].append(word)
         renumbered = np.where(uses > 1, np.argsort(order) + 1, 0).astype(np.uint32)[positions]
-        layout = self.doc_ids, *map(_pack_numbers, (self.lengths, homes, renumbered))
+        layout = self.keys, *map(_pack_numbers, (self.lengths, homes, renumbered))
         # No UTF-8 text holds the byte FF.
         packed = {bucket: zstandard.compress(b"\xff".join(own)) for bucket, own in requests.items()}
         return {_POSITIONS: pickle.dumps(layout), **packed}
@@ -207,12 +226,12 @@ class _Block:
 def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_words: int) -> Iterator[_Block]:
     split, block = regex.compile(pattern).findall, _Block()
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            block.add(doc_id, split(text.as_py()))
-            if len(block.positions) + len(block.doc_ids) >= block_words:
+        for *key, text in zip(*batch.columns):
+            block.add(tuple(value.as_py() for value in key), split(text.as_py()))
+            if len(block.positions) + len(block.keys) >= block_words:
                 yield block
                 block = _Block()
-    if block.doc_ids:
+    if block.keys:
         yield block
 
 
@@ -248,10 +267,10 @@ def _encode_words(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterat
         yield pa.record_batch([batch["block"], batch["bucket"], payloads], schema=_PARCEL_SCHEMA)
 
 
-def _reassemble(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reassemble(parcels: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Step 3. Look up the ids of the word at each position of one block, a few texts at a time."""
     payloads = pa.Table.from_batches(parcels).sort_by("bucket")["payload"]
-    (doc_ids, *layout), *answers = map(pickle.loads, payloads.to_pylist())
+    (key_values, *layout), *answers = map(pickle.loads, payloads.to_pylist())
     lengths, homes, words = map(_unpack_numbers, layout)
     none = np.empty(0, np.int32)
     sizes = np.concatenate([none, *(_unpack_numbers(sizes) for sizes, _ in answers)])
@@ -267,7 +286,8 @@ def _reassemble(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_position = ids_of_word.take(words[starts[rows.start] : starts[rows.stop]])
         first_ids = by_position.offsets.take(offsets_of(lengths[rows]))
         ids = pa.ListArray.from_arrays(first_ids, by_position.values)
-        yield pa.record_batch({"doc_id": pa.array(doc_ids[rows], pa.int64()), "ids": ids})
+        columns = (pa.array(column, pa.int64()) for column in zip(*key_values[rows]))
+        yield pa.record_batch([*columns, ids], names=[*keys, "ids"])
 
 
 def _pack_numbers(numbers: Iterable[int]) -> bytes:

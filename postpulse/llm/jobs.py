@@ -8,6 +8,7 @@ Where an operator's output is bulky, the report gives its digest, so that runs c
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -142,19 +143,22 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenise(_documents(spark, data_dir)).drop("ids")
 
 
-def tokenise(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The `ids` of each document, after the columns of `token_round_trip`.
+def tokenise(
+    docs: DataFrame, tokenizer_dir: str | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The columns of `token_round_trip`, each document's `ids`, and its BIGINT columns `carry`.
 
     The vocabulary lies in `tokenizer_dir`, by default the folder that `TOKENIZER_DIR` names.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = bpe.read_ranks(os.path.join(folder, VOCABULARY_FILE))
-    return bpe.round_trip(docs, ranks).select(
+    return bpe.round_trip(docs, ranks, keys=["doc_id", *carry]).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
+        *carry,
     )
 
 
