@@ -8,11 +8,18 @@ sources are allowed, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.llm import exact_dedup, jobs, mixing, simhash
 from postpulse.llm.corpus import read_corpus_table
-from postpulse.sources.scratch import materialize
+from postpulse.llm.files import version_of, with_stored_position
+from postpulse.session import build_session
+from postpulse.sources.folders import Folder, scratch_scope
+from postpulse.sources.scratch import discard, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text as token `ids`, and decode them again for a digest to check against."""
-    return jobs.tokenise(docs)
+    """Encode each text as token `ids`, and decode them again for a digest to check against.
+
+    `position` keeps the order in which the texts were stored, which is that of the mixture.
+    """
+    return jobs.tokenise(with_stored_position(docs), carry=["position"])
 
 
 STAGES = [
@@ -50,8 +60,49 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read from there."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to `documents`. Each result is written as Parquet and read from there.
+
+    A finished stage frees its intermediate tables and the result of the stage before it, so the
+    scratch space never holds more than two copies of the corpus.
+    """
+    docs, superseded = read_corpus_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = materialize(stage(spark, docs, sf_dir), lasting=True)
+        discard(*superseded)
+        superseded = [docs]
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, workspace: str) -> str:
+    """`run`, but keep each result in `workspace`, and skip the stages that are finished there.
+
+    Returns the folder of the last result. The folders are `<workspace>/<version>/<stage>`, and
+    each appears whole, by one rename. The version stands for the input files, so results of other
+    documents or labels are never taken for current ones. Nothing in `workspace` is removed.
+    """
+    docs, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    results = Folder(spark, workspace) / version_of(docs, labels)
+    for name, stage in STAGES:
+        result = results / name
+        if not result.exists():
+            staged = results / f"_staged-{uuid.uuid4().hex}"
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(staged.path)
+            staged.rename_to(result)
+        docs = spark.read.parquet(result.path)
+    return result.path
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print the folder that holds the token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--workspace", required=True, help="gets the result of each stage")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args(argv)
+    print(run_resumable(build_session(args.local), args.data, args.workspace))
+
+
+if __name__ == "__main__":
+    main()
