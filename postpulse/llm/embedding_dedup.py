@@ -15,6 +15,7 @@ distinct vectors; it spreads evenly over the tiles, whatever the data.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,8 @@ BLOCK_COMPONENTS = 2**21
 
 _TILE = ["dimensions", "low", "high"]
 _QUANTISED = "STRUCT<codes: ARRAY<TINYINT>, scale: DOUBLE, error: DOUBLE>"
-_PRODUCTS_AT_ONCE = 2**20
+# A tile is worked through in patches whose products fit into a processor's cache.
+_PATCH_ROWS, _PATCH_COLUMNS = 256, 1024
 # Sums of this many int8 products stay below 2**24, so float32 arithmetic gives them exactly.
 _EXACT_IN_FLOAT32 = 2**24 // 127**2
 # Covers the rounding of the few float32 operations that turn a product into a bound.
@@ -132,8 +134,8 @@ def _search_tiles(distinct: DataFrame, components: int, threshold: float) -> Dat
 def _screen(tile: pa.Table, threshold: float) -> pa.Table:
     """The vectors of a tile that are in a pair which may reach the threshold."""
     suspect = np.zeros(len(tile), bool)
-    for row, partners in _possible_pairs(tile, threshold):
-        suspect[row] = suspect[partners] = True
+    for rows, columns, _ in _possible_pairs(tile, threshold):
+        suspect[rows] = suspect[columns] = True
     return tile.select([*_TILE, "block", "node"]).filter(suspect)
 
 
@@ -145,17 +147,32 @@ def _recompute(tile: pa.Table, threshold: float) -> pa.Table:
     squares = (values * values).sum(axis=1)
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for row, partners in _possible_pairs(tile, threshold):
-        products = (values[partners] * values[row]).sum(axis=1)
-        linked = partners[products / np.sqrt(squares[partners] * squares[row]) >= threshold]
-        links[row] += copies[linked].sum()
-        links[linked] += copies[row]
-        unite(roots, np.full(len(linked), row), linked)
+    for rows, columns, possible in _possible_pairs(tile, threshold):
+        linked = np.zeros_like(possible)
+        for alike, partners in _by_partners(possible):
+            left, right = rows[alike], columns[partners]
+            lengths = np.sqrt(np.outer(squares[left], squares[right]))
+            linked[np.ix_(alike, partners)] = values[left] @ values[right].T / lengths >= threshold
+        links[rows] += linked @ copies[columns]
+        links[columns] += copies[rows] @ linked
+        left, right = np.nonzero(linked & (roots[rows, None] != roots[columns]))
+        unite(roots, rows[left], columns[right])
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
-def _possible_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
-    """Each row of the low block, with the later rows of the high block that the bound admits."""
+def _by_partners(possible: np.ndarray) -> Iterator[tuple[list[int], np.ndarray]]:
+    """The rows that have the same partners, so that a group of near copies takes one product."""
+    alike = defaultdict(list)
+    for row, partners in enumerate(possible):
+        alike[partners.tobytes()].append(row)
+    return ((rows, np.flatnonzero(possible[rows[0]])) for rows in alike.values())
+
+
+def _possible_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per patch: rows of the low block, later ones of the high, and the pairs the bound admits.
+
+    Most rows are ruled out at once, by their best product and the largest error in the patch.
+    """
     quantised = tile["quantised"].combine_chunks()
     codes = _matrix(quantised.field("codes"))
     real = np.float32 if codes.shape[1] <= _EXACT_IN_FLOAT32 else np.float64
@@ -165,19 +182,21 @@ def _possible_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[int, np.
     blocks = tile["block"].to_numpy()
     low_end = np.searchsorted(blocks, tile["low"][0].as_py(), "right")
     high_start = np.searchsorted(blocks, tile["high"][0].as_py())
-    step = max(1, _PRODUCTS_AT_ONCE // len(tile))
-    for start in range(0, low_end, step):
-        rows = slice(start, min(start + step, low_end))
-        columns = slice(max(start, high_start), None)
-        bound = codes[rows] @ codes[columns].T
-        bound *= scale[rows, None]
-        bound *= scale[columns]
-        bound += np.outer(reach[rows], reach[columns])
-        possible = bound >= 1 + threshold - _ROUNDING_SLACK
-        for row in np.flatnonzero(possible.any(axis=1)):
-            partners = columns.start + np.flatnonzero(possible[row])
-            if len(later := partners[partners > start + row]):
-                yield start + row, later
+    needed = 1 + threshold - _ROUNDING_SLACK
+    for top in range(0, low_end, _PATCH_ROWS):
+        down = slice(top, min(top + _PATCH_ROWS, low_end))
+        for first in range(max(top, high_start), len(tile), _PATCH_COLUMNS):
+            across = slice(first, first + _PATCH_COLUMNS)
+            products = codes[down] @ codes[across].T
+            products *= scale[across]
+            best = products.max(axis=1) * scale[down] + reach[down] * reach[across].max()
+            if not len(hopeful := np.flatnonzero(best >= needed)):
+                continue
+            rows, columns = top + hopeful, first + np.arange(products.shape[1])
+            bound = products[hopeful] * scale[rows, None] + np.outer(reach[rows], reach[across])
+            possible = (bound >= needed) & (rows[:, None] < columns)
+            in_row, in_column = possible.any(axis=1), possible.any(axis=0)
+            yield rows[in_row], columns[in_column], possible[in_row].compress(in_column, axis=1)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

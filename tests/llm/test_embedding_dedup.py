@@ -61,6 +61,23 @@ def test_links_and_classes_equal_brute_force(spark, many_partitions):
     assert bag(found) == brute_force(rows, 0.9)
 
 
+def test_large_groups_of_near_copies_span_many_patches(spark):
+    rng = np.random.default_rng(16)
+    vectors = rng.normal(size=(6000, 12))
+    vectors[:2000] = vectors[0] + rng.normal(size=(2000, 12)) * 0.01
+    vectors[2000:3000] = vectors[2000] + rng.normal(size=(1000, 12)) * 0.3
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = [np.flatnonzero(units @ unit >= 0.9) for unit in units]
+    least, before = np.arange(len(units)), None
+    while not np.array_equal(least, before):
+        least, before = np.array([least[partners].min() for partners in linked]), least
+
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": vectors.tolist()})
+    assert bag(find_near_vectors(spark.createDataFrame(table))) == Counter(
+        (at, len(partners) - 1, least[at], least[at] == at) for at, partners in enumerate(linked)
+    )
+
+
 VECTORS = st.lists(st.floats(-1e6, 1e6), min_size=5, max_size=5).filter(any)
 
 
