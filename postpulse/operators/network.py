@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text
 from postpulse.operators import graph
-from postpulse.operators.joins import Lookup
+from postpulse.operators.joins import Lookup, shuffle_width
+from postpulse.operators.tokens import PAIR_BLOCK, pair_blocks
 from postpulse.sources.scratch import materialize
 
 
@@ -116,7 +117,9 @@ def hashtag_chains(posts: DataFrame) -> DataFrame:
 
     # A mention is paired with its post's hashtags only if the account takes up any new one later.
     adopters = Lookup.of(first_uses.rows.groupBy("account").agg(F.max("first_ts").alias("until")))
-    addressed = tagged.select("author", "ts", "tokens", F.explode("mentioned").alias("account"))
+    addressed = _spread_long_posts(tagged).select(
+        "author", "ts", "tokens", F.explode("mentioned").alias("account")
+    )
     shown = (
         adopters.join_to(addressed, ["account"])
         .where(F.col("ts") < F.col("until"))
@@ -132,3 +135,15 @@ def hashtag_chains(posts: DataFrame) -> DataFrame:
     return graph.with_roots(forest, ["token"], "account", "parent").select(
         "token", "account", "first_ts", "parent", F.col("root").alias("origin"), "depth"
     )
+
+
+def _spread_long_posts(tagged: DataFrame) -> DataFrame:
+    """Cut posts with many pairs of `tokens` and `mentioned` into blocks, and shuffle only those."""
+    is_long = F.size("tokens").cast("long") * F.size("mentioned") > PAIR_BLOCK**2
+    blocks = (
+        tagged.where(is_long)
+        .withColumn("tokens", F.explode(pair_blocks("tokens")))
+        .withColumn("mentioned", F.explode(pair_blocks("mentioned")))
+        .repartition(shuffle_width(tagged), *tagged.columns)
+    )
+    return tagged.where(~is_long).unionByName(blocks)

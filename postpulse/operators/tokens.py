@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import text
@@ -49,6 +49,12 @@ def reach(posts: DataFrame) -> DataFrame:
     )
 
 
+def pair_blocks(items: str) -> Column:
+    """An array that is not empty, cut into pieces of at most `PAIR_BLOCK` items."""
+    starts = F.sequence(F.lit(1), F.size(items), F.lit(PAIR_BLOCK))
+    return F.transform(starts, lambda start: F.slice(items, start, PAIR_BLOCK))
+
+
 def frequent_pairs(rows: DataFrame, items: ColumnOrName, min_rows: int = 2) -> DataFrame:
     """The pairs of different `items` (an array of strings) that share at least `min_rows` rows.
 
@@ -76,10 +82,8 @@ def frequent_pairs(rows: DataFrame, items: ColumnOrName, min_rows: int = 2) -> D
         .where(F.size("items") > 1)
     )
 
-    starts = F.sequence(F.lit(1), F.size("items"), F.lit(PAIR_BLOCK))
-    blocks = F.transform(starts, lambda start: F.slice("items", start, PAIR_BLOCK))
     block_pairs = (
-        trimmed.select("weight", blocks.alias("blocks"))
+        trimmed.select("weight", pair_blocks("items").alias("blocks"))
         .select("*", F.posexplode("blocks").alias("index", "left"))
         .withColumn("right", F.explode(F.slice("blocks", F.col("index") + 1, F.size("blocks"))))
         .groupBy("left", "right")

@@ -85,6 +85,16 @@ def test_a_hashtag_spreads_from_the_latest_mention_strictly_before(check):
     check("hashtag_spread", expected, posts=posts)
 
 
+def test_a_very_long_post_shows_each_of_its_hashtags_to_each_account(check):
+    listing = " ".join(f"#t{at} @u{at}" for at in range(130))
+    takers = {"#t0": "u129", "#t64": "u63", "#t129": "u0"}
+    posts = [post(1, listing, 0, author="ann")]
+    posts += [post(2, token, 5, author=account) for token, account in takers.items()]
+    expected = [(f"#t{at}", "ann", 0, None, "ann", 0) for at in range(130)]
+    expected += [(token, account, 5, "ann", "ann", 1) for token, account in takers.items()]
+    check("hashtag_spread", sorted(expected), posts=posts)
+
+
 def test_an_authors_busiest_day_leaves_out_its_own_end(check):
     posts = [post(1, "good #a", 7), post(2, None, DAY + 7), post(2, "@b @b", DAY + 7, author="ANN")]
     posts += [post(3, None, 7, author="bo"), post(4, None, DAY + 7 - INSTANT, author="bo")]
