@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +47,8 @@ class Lookup:
 
         A table of at most `BROADCAST_BYTES` is broadcast. A larger one is shuffled, and the
         `HOT_KEYS` most frequent keys of `facts` are salted: their rows stay spread over as many
-        tasks as they came from. No other key can hold more than 1 / `HOT_KEYS` of the rows.
+        tasks as they came from. So do the rows with a null in their key, which match nothing.
+        No other key can hold more than 1 / `HOT_KEYS` of the rows.
         """
         keys = list(keys)
         if self.is_small:
@@ -55,7 +58,9 @@ class Lookup:
         frequent = facts.groupBy(keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
         hot = F.broadcast(materialize(frequent.select(*keys, F.lit(ways).alias("_ways"))))
         salts = F.coalesce("_ways", F.lit(1))
-        spread = facts.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
+        origin, keyless = F.spark_partition_id(), reduce(or_, map(F.isnull, keys))
+        salt = F.when(keyless, origin).otherwise(origin % salts)
+        spread = facts.join(hot, keys, "left").withColumn("_salt", salt)
         copied = self.rows.join(hot, keys, "left").withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
         )

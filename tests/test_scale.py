@@ -47,6 +47,14 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, nothing_is_small):
         assert largest_share(skewed.join(keys.rows, "key")) > 0.66
 
 
+def test_a_salted_join_spreads_the_rows_without_a_key(spark, skewed, nothing_is_small):
+    keys = Lookup.of(spark.range(100).toDF("key"))
+    mostly_null = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert largest_share(keys.join_to(mostly_null, ["key"], "left")) < 0.5
+        assert largest_share(mostly_null.join(keys.rows, "key", "left")) > 0.66
+
+
 def test_a_lookup_is_measured_by_its_content(spark):
     wide = spark.range(10).select(F.repeat(F.lit("x"), 1000).alias("text"))
     assert Lookup.of(wide).measured["bytes"] >= 10_000
