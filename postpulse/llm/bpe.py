@@ -41,6 +41,21 @@ from postpulse.operators.joins import shuffle_width
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that were assigned after Unicode 16.0, the version that tiktoken splits by.
+_NEWER_CHARACTERS = (
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168"
+    "\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed"
+    "\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 BLOCK_WORDS = 2_000_000
 MAX_TOKENS = 2**22
 
@@ -126,6 +141,23 @@ def round_trip(
     return blocks.applyInArrow(reassemble_and_decode, schema)
 
 
+def split_words(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> Iterator[list[str]]:
+    """The matches of `pattern` in each text, with the letters and digits of Unicode 16.0.
+
+    The `regex` module knows later ones too. A text that holds any is cut where it would be cut
+    with an unassigned character in their places.
+    """
+    splitter = regex.compile(pattern)
+    newer = pc.match_substring_regex(texts, _NEWER_CHARACTERS).to_pylist()
+    for value, has_newer in zip(texts, newer):
+        text = value.as_py()
+        if has_newer:
+            masked = regex.sub(_NEWER_CHARACTERS, _NEVER_ASSIGNED, text)
+            yield [text[match.start() : match.end()] for match in splitter.finditer(masked)]
+        else:
+            yield splitter.findall(text)
+
+
 def merge_word(word: bytes, ranks: Ranks) -> list[int]:
     """The ids of one word: merge the neighbours of lowest rank, leftmost first, while any do."""
     if word in ranks:
@@ -224,10 +256,11 @@ class _Block:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_words: int) -> Iterator[_Block]:
-    split, block = regex.compile(pattern).findall, _Block()
+    block = _Block()
     for batch in batches:
-        for *key, text in zip(*batch.columns):
-            block.add(tuple(value.as_py() for value in key), split(text.as_py()))
+        *keys, texts = batch.columns
+        for *key, words in zip(*(key.to_pylist() for key in keys), split_words(texts, pattern)):
+            block.add(tuple(key), words)
             if len(block.positions) + len(block.keys) >= block_words:
                 yield block
                 block = _Block()

@@ -3,11 +3,12 @@
 import os
 import random
 import struct
+import sys
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
-import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
@@ -30,7 +31,7 @@ def library(ranks):
 
 
 def encode_text(text, ranks):
-    words = regex.findall(bpe.SPLIT_PATTERN, text)
+    [words] = bpe.split_words(pa.array([text]))
     return [token for word in words for token in bpe.merge_word(word.encode(), ranks)]
 
 
@@ -39,10 +40,19 @@ def test_splitting_and_merging_equal_the_library(ranks, library, text):
     assert encode_text(text, ranks) == library(text)
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_has_the_class_that_the_library_gives_it(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    plain = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=plain, special_tokens={})
+    [matches] = bpe.split_words(pa.array([everything]), pattern)
+    assert set(matches) == set(bytes(matcher.encode_ordinary(everything)).decode())
+
+
 def test_documents_equal_the_library_and_decode_to_themselves(spark, small_batches, ranks, library):
     rng = random.Random(5)
     rows = [(at, f"It's {prose(rng, rng.randrange(200))}  <|endoftext|>\n\n") for at in range(80)]
-    rows += ODD_DOCUMENTS
+    rows += [*ODD_DOCUMENTS, (80, "a\U000323b0's 1\U00011de0'll \uffff\ua7ce't")]
     encoded = bpe.encode(with_clashing_columns(documents(spark, rows)), ranks, block_words=500)
     found = bpe.decode(encoded, ranks).collect()
     assert Counter((doc_id, *ids, text) for doc_id, ids, text in found) == Counter(
