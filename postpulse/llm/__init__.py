@@ -11,5 +11,6 @@
 | `sharding` | Deal groups of documents into shards of equal size |
 | `bpe` | Turn texts into token ids and back |
 
-`jobs` applies each of them to a folder of tables. Nothing else in the library uses this package.
+`jobs` applies each of them to a folder of tables, and `model_store` keeps fitted models for later
+jobs. Nothing else in the library uses this package.
 """

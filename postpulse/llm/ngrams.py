@@ -49,6 +49,10 @@ class Table:
         self._keys = pd.Index(keys)
         self._values = np.vstack([values[first], default])
 
+    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys, values and default from which an equal table can be made."""
+        return self._keys.to_numpy(), self._values[:-1], self._values[-1]
+
     def __len__(self) -> int:
         return len(self._keys)
 

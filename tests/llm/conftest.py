@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from postpulse.llm import model_store
+from postpulse.llm.model_store import Model
 from postpulse.session import overridden
 
 
@@ -15,3 +18,15 @@ def small_batches(spark: SparkSession, many_partitions: None) -> Iterator[None]:
     """Let groups of rows straddle partitions and Arrow batches, as they would in a large job."""
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         yield
+
+
+@pytest.fixture
+def reloaded(spark: SparkSession, tmp_path: Path) -> Callable[[Model], Model]:
+    """Store a model, and give it back as a later job would load it."""
+
+    def store_and_load(model: Model) -> Model:
+        path = (tmp_path / "model").as_uri()
+        model_store.save(spark, model, path)
+        return model_store.load(spark, type(model), path)
+
+    return store_and_load

@@ -12,6 +12,7 @@ import pytest
 from postpulse.llm import class_model
 from postpulse.llm.class_model import ClassBigramModel
 from postpulse.llm.exchange import class_bigrams, exchange_classes
+from postpulse.sources.folders import scratch_scope
 from tests.llm.samples import ODD_DOCUMENTS, ascii_lower, documents, with_clashing_columns
 
 PARTS_OF_SPEECH = [[f"{part}{at}" for at in range(12)] for part in ("the", "noun", "verb")]
@@ -72,6 +73,17 @@ def test_parts_of_speech_are_found_and_help_on_unseen_texts(spark):
     assert natural.score > natural.base_score > garbled.score
 
 
+def test_a_stored_model_outlives_the_scratch_space_of_its_fit(spark, reloaded, monkeypatch):
+    monkeypatch.setattr(class_model, "BROADCAST_WORDS", 5)
+    rng = random.Random(17)
+    docs = documents(spark, [(at, f"{sentences(rng)} école") for at in range(20)])
+    with scratch_scope():
+        model = ClassBigramModel.fit(docs, classes=3, single_words=4, endings=4)
+        before, stored = sorted(model.score(docs).collect()), reloaded(model)
+    after = sorted(stored.score(docs).collect())
+    assert np.array(after) == pytest.approx(np.array(before), rel=1e-12)
+
+
 def test_no_single_move_improves_the_final_classes():
     def likelihood(class_of):
         between = class_bigrams(bigrams, class_of, 4)

@@ -106,6 +106,10 @@ def test_odd_and_very_long_texts_are_searched_whole_without_python(spark, model)
     assert model.find(documents(spark, [])).count() == 0
 
 
+def test_a_stored_model_has_the_same_trees_and_thresholds(model, reloaded):
+    assert reloaded(model) == model
+
+
 def test_a_model_without_examples_finds_base_spans_only(spark):
     blank = PersonalDataModel.fit(starter_examples(spark, 0))
     row = blank.redact(documents(spark, [(1, "a@b.example (212) 555-0147")])).first()

@@ -10,7 +10,7 @@ from postpulse.llm.kneser_ney import DISCOUNT, KneserNeyPair, hash_words
 from postpulse.llm.toxicity import ToxicityModel
 from postpulse.llm.training import Calibration, SampleBound
 from postpulse.operators import joins
-from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashing_columns
+from tests.llm.samples import ODD_DOCUMENTS, bag, documents, prose, with_clashing_columns
 
 # Made-up insults. The last is harmless in its single words, and offends only as a phrase.
 INSULTS = ("Grobnik", "snarf,", "PLONK!", "w3 w2999")
@@ -58,6 +58,11 @@ def test_odd_rows_are_scored_and_kept_with_their_own_columns(spark, small_batche
     assert model.drop_toxic(docs.limit(0)).count() == 0
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, reloaded):
+    docs = documents(spark, [*ODD_DOCUMENTS, *enumerate(INSULTS)])
+    assert bag(reloaded(model).score(docs)) == bag(model.score(docs))
+
+
 def test_probabilities_follow_the_definition_and_sum_to_one(spark):
     contexts = [f"c{at}" for at in range(30)]
     rows = [(1, f"{context} bad") for context in contexts] + [(0, context) for context in contexts]
@@ -76,9 +81,11 @@ def test_probabilities_follow_the_definition_and_sum_to_one(spark):
         assert sum(after(history, word) for word in ("bad", "", "new")) == pytest.approx([1, 1])
 
 
-def test_without_documents_nothing_is_toxic(spark):
+def test_without_documents_nothing_is_toxic(spark, reloaded):
     blank = ToxicityModel.fit(documents(spark, []), spark.createDataFrame([(1, 1)], LABELS))
-    assert blank.score(documents(spark, [(1, "anything")])).first().score == pytest.approx(1 / 3)
+    docs = documents(spark, [(1, "anything")])
+    assert blank.score(docs).first().score == pytest.approx(1 / 3)
+    assert reloaded(blank).score(docs).first().score == pytest.approx(1 / 3)
 
 
 def test_the_training_sample_respects_both_bounds(spark):

@@ -84,7 +84,7 @@ def test_the_models_equal_witten_bell_by_hand(spark):
     assert models.log_likelihoods(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
-def test_the_models_decide_unseen_urls_where_no_rule_does(spark):
+def test_the_models_decide_unseen_urls_where_no_rule_does(spark, reloaded):
     rng = random.Random(9)
     known = [(made_up_url(rng, at % 4 == 0), "allow" if at % 4 else "block") for at in range(400)]
     known += [(None, "allow"), ("http://unjudged.test/", None)]
@@ -96,6 +96,8 @@ def test_the_models_decide_unseen_urls_where_no_rule_does(spark):
     judged = model.judge(unseen, [Rule("allow", "test", "/ok")]).collect()
     assert {row.url: row.verdict for row in judged if row.url in expected} == expected
     assert all(0 <= row.block_probability <= 1 and row.verdict for row in judged)
+    again = reloaded(model).judge(unseen, [Rule("allow", "test", "/ok")])
+    assert bag(again) == Counter(map(tuple, judged))
 
 
 def test_without_examples_everything_is_allowed(spark):
