@@ -123,7 +123,8 @@ class ClassBigramModel:
         A null or empty text has one token, its end. Repeated rows and null ids are scored like
         any other. Other columns are ignored, and no rows give no rows.
 
-        Frequent words are looked up in place, so no word that is shuffled is a frequent one.
+        The frequent short words of training are looked up in place, and the others are joined.
+        Should one of those be common here, such as a long link, adaptive execution splits it.
         """
         shared = share(docs.sparkSession, (self.frequent, self.classes))
         parts = materialize(
