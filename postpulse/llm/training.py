@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.operators.ordering import with_preceding
 from postpulse.sources.scratch import materialize
 
 LABELS = (0, 1)
@@ -44,16 +45,17 @@ class SampleBound:
     def draw_texts(self, drawn: DataFrame) -> DataFrame:
         """Distinct, whole values of `text` from drawn rows, at most `text_bytes` per `label`.
 
-        A text that exceeds the bound alone is left out.
+        A text that exceeds the bound alone is left out. One drawn id may bring any number of texts,
+        so their sizes are added up by many tasks.
         """
         texts = materialize(
             drawn.where(F.octet_length("text") <= self.text_bytes)
             .select("label", "text", F.xxhash64(F.lit(1), "text").alias("lot"))
             .distinct()
         )
-        so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy("lot"))
         sizes = texts.select("label", "lot", F.octet_length("text").alias("bytes"))
-        fitting = sizes.withColumn("bytes", so_far).where(F.col("bytes") <= self.text_bytes)
+        summed = with_preceding(sizes, ["label"], ["lot"], F.sum, F.col("bytes"), "before")
+        fitting = summed.where(F.zeroifnull("before") + F.col("bytes") <= self.text_bytes)
         return materialize(texts.join(F.broadcast(fitting), ["label", "lot"], "semi").drop("lot"))
 
 

@@ -88,7 +88,7 @@ def test_without_documents_nothing_is_toxic(spark, reloaded):
     assert reloaded(blank).score(docs).first().score == pytest.approx(1 / 3)
 
 
-def test_the_training_sample_respects_both_bounds(spark):
+def test_the_training_sample_respects_both_bounds(spark, many_partitions):
     rows = [(at % 2, f"{at:010}") for at in range(200)] + [(0, "x" * 999)]
     labelled, bound = spark.createDataFrame(rows, "label INT, text STRING"), SampleBound(50, 205)
     drawn = bound.draw_rows(labelled, "text")
