@@ -7,7 +7,8 @@ every source has then had more than t w - 1 and fewer than t w + 1 of them.
 
 With whole-numbered weights the schedule repeats after as many slots as the weights add up to.
 One period is worked out from the weights alone, and every block finds its slot from that by
-arithmetic. The documents are handled by DataFrame functions only.
+arithmetic. The calling process takes one heap step per slot of that period, and writes the slots
+to a table piece by piece. The documents are handled by DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -16,15 +17,20 @@ import heapq
 import json
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.operators.joins import Lookup, shuffle_width
+from postpulse.sources.folders import scratch_folder
 from postpulse.sources.scratch import materialize, materialize_with
 
+# The longest period for fractional weights. That of whole-numbered weights has no bound.
 MAX_PERIOD = 100_000
 
 # As a key of the weights: all the sources that have no weight of their own, taken as one.
@@ -34,6 +40,7 @@ Weights = Mapping[str | None, float]
 
 _NO_LANE = -1
 _PILES_PER_PARTITION = 8
+_SLOTS_PER_WRITE = 2**17
 
 
 def schedule(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0) -> DataFrame:
@@ -54,7 +61,7 @@ def schedule(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int =
         raise ValueError("a block must hold a document")
     turns = whole_turns(weights)
     period = sum(turns.values())
-    lanes, slots = _period_tables(docs.sparkSession, turns)
+    lanes = _lane_table(docs.sparkSession, turns)
 
     unwanted = F.col("source").isin(list(weights.keys() - {OTHERS, *turns}))
     others = F.when(unwanted | F.lit(OTHERS not in turns), _NO_LANE).otherwise(len(turns) - 1)
@@ -65,24 +72,30 @@ def schedule(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int =
     )
     supply = Lookup.of(rows.groupBy("lane").agg(F.count("*").alias("supply")), all=F.sum("supply"))
 
+    block, share = F.col("block"), F.col("turns")
+    # With billions of documents, a block's number times the period exceeds a BIGINT.
+    start = block.cast("decimal(19, 0)") * period
+    deadline = _div(start + period + share - 1, share)
+    lacking = lanes.join(supply.rows, "lane", "left").withColumn(
+        "block", _div(F.coalesce("supply", F.lit(0)), F.lit(block_rows))
+    )
+    last_deadline = lacking.agg(F.max(deadline)).first()[0] or 0
+    slots = _slot_table(docs.sparkSession, list(turns.values()), min(period, last_deadline))
+
     def with_slot(blocks: DataFrame) -> DataFrame:
         timed = blocks.withColumn("turn", F.col("block") % F.col("turns"))
         slot = _div(F.col("block"), F.col("turns")) * period + F.col("phase")
-        return timed.join(F.broadcast(slots), ["lane", "turn"], "left").withColumn("slot", slot)
+        return slots.join_to(timed, ["lane", "turn"], "left").withColumn("slot", slot)
 
-    lacking = lanes.join(supply.rows, "lane", "left").withColumn(
-        "block", _div(F.coalesce("supply", F.lit(0)), F.lit(block_rows))
-    )
     end = with_slot(lacking).agg(F.min("slot")).first()[0] or 0
 
-    block, share = F.col("block"), F.col("turns")
     numbered = _number_in_lanes(rows, supply, seed).join(F.broadcast(lanes), "lane", "left")
     placed = with_slot(numbered.withColumn("block", _div(F.col("nth"), F.lit(block_rows))))
     added = {
         "weight": F.try_divide(share, F.lit(period)),
         "block": F.when(share.isNotNull(), block),
-        "release": _div(block * period, share),
-        "deadline": _div((block + 1) * period + share - 1, share),
+        "release": _div(start, share),
+        "deadline": deadline,
         "slot": F.col("slot"),
         "position": F.col("slot") * block_rows + F.col("nth") % block_rows,
         "selected": F.coalesce(F.col("slot") < end, F.lit(False)),
@@ -104,8 +117,9 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None,
     """Weights that hold back large sources, and ask no source for more than it has.
 
     A source of n documents weighs n up to the mean size m, and m (n / m) ** exponent above it.
-    Sources that are too small for one slot in `MAX_PERIOD` are pooled as `OTHERS`, so at most
-    that many weights come back, however many sources there are.
+    The weights are numbers of documents, so in blocks of one, every source up to the mean size is
+    kept whole. Whole sources with a share below 1 / `MAX_PERIOD` are pooled as `OTHERS`, with the
+    sum of their sizes. One that is held back is never pooled: its surplus would displace theirs.
     """
     if not 0 <= exponent <= 1:
         raise ValueError("the exponent must lie between 0 and 1")
@@ -113,17 +127,18 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None,
     if found["mean"] is None:
         return {}
     tempered = F.ceil(found["mean"] * F.pow(F.col("count") / found["mean"], exponent))
-    targets = sizes.select("source", F.least("count", tempered).alias("target"))
-    scale = min(1.0, MAX_PERIOD / targets.agg(F.sum("target")).first()[0])
-    own = F.when(F.col("target") * scale >= 1, F.col("source"))
-    return dict(targets.groupBy(own).agg(F.floor(F.sum("target") * scale)).collect())
+    targets, target = sizes.withColumn("target", F.least("count", tempered)), F.col("target")
+    total = targets.agg(F.sum(target)).first()[0]
+    own = F.when((target * MAX_PERIOD >= total) | (target < F.col("count")), F.col("source"))
+    return dict(targets.groupBy(own).agg(F.sum(target)).collect())
 
 
 def whole_turns(weights: Weights) -> dict[str | None, int]:
     """How many slots of a period each source gets, by name, with `OTHERS` last.
 
-    Weights such as 3 or 0.125 are met exactly. Those that would need more than `MAX_PERIOD` slots
-    are rounded to that many, and one that would vanish in this is refused.
+    Whole numbers of any size are met exactly, and so are fractions such as 0.125. Fractions that
+    would need more than `MAX_PERIOD` slots are rounded to that many, and a weight that would
+    vanish in this is refused.
     """
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
@@ -131,46 +146,46 @@ def whole_turns(weights: Weights) -> dict[str | None, int]:
     exact = [Fraction(str(weights[name])) for name in names]
     total = sum(exact)
     shares = [weight / total for weight in exact]
-    period = min(MAX_PERIOD, math.lcm(*(share.denominator for share in shares)))
+    period = math.lcm(*(share.denominator for share in shares))
+    if any(weight.denominator > 1 for weight in exact):
+        period = min(MAX_PERIOD, period)
     turns = {name: round(share * period) for name, share in zip(names, shares)}
     if not all(turns.values()):
         raise ValueError(f"a weight is too small for one slot in {MAX_PERIOD}")
     return turns
 
 
-def one_period(turns: Sequence[int]) -> list[tuple[int, int]]:
+def one_period(turns: Sequence[int]) -> Iterator[tuple[int, int]]:
     """Earliest deadline first: the (source, block) in each slot of a period."""
     period = sum(turns)
     ready: list[tuple[int, int, int]] = []
     releases = defaultdict(list, {0: [(source, 0) for source in range(len(turns))]})
-    order = []
     for slot in range(period):
         for source, block in releases.pop(slot, ()):
             deadline = -(-(block + 1) * period // turns[source])
             heapq.heappush(ready, (deadline, source, block))
         _, source, block = heapq.heappop(ready)
-        order.append((source, block))
+        yield source, block
         release = (block + 1) * period // turns[source]
         releases[max(release, slot + 1)].append((source, block + 1))
-    return order
 
 
-def _period_tables(
-    spark: SparkSession, turns: Mapping[str | None, int]
-) -> tuple[DataFrame, DataFrame]:
-    """The numbered `lane` of each source, and the `phase` in the period of each lane's `turn`."""
-
-    def numbered(records: list[dict], fields: str, number: str) -> DataFrame:
-        values = F.from_json(F.lit(json.dumps(records)), f"ARRAY<STRUCT<{fields}>>")
-        rows = spark.range(1, numPartitions=1).select(F.posexplode(values).alias(number, "record"))
-        return rows.select(number, "record.*")
-
+def _lane_table(spark: SparkSession, turns: Mapping[str | None, int]) -> DataFrame:
+    """The numbered `lane` of each `source`, and its `turns` in a period."""
     sources = [{"source": name, "turns": count} for name, count in turns.items()]
-    order = [{"lane": lane, "turn": turn} for lane, turn in one_period(list(turns.values()))]
-    return (
-        materialize(numbered(sources, "source: STRING, turns: BIGINT", "lane")),
-        materialize(numbered(order, "lane: INT, turn: BIGINT", "phase")),
-    )
+    values = F.from_json(F.lit(json.dumps(sources)), "ARRAY<STRUCT<source: STRING, turns: BIGINT>>")
+    rows = spark.range(1, numPartitions=1).select(F.posexplode(values).alias("lane", "record"))
+    return materialize(rows.select("lane", "record.*"))
+
+
+def _slot_table(spark: SparkSession, turns: Sequence[int], length: int) -> Lookup:
+    """The `phase` in the period of each `lane`'s `turn`, for the first `length` slots."""
+    folder, order = scratch_folder(spark, "slots"), islice(one_period(turns), length)
+    for first in range(0, max(length, 1), _SLOTS_PER_WRITE):
+        lane, turn = np.fromiter(islice(order, _SLOTS_PER_WRITE), (np.int64, 2)).T
+        piece = {"lane": lane.astype(np.int32), "turn": turn, "phase": first + np.arange(len(lane))}
+        spark.createDataFrame(pa.table(piece)).coalesce(1).write.mode("append").parquet(folder.path)
+    return Lookup.of(spark.read.parquet(folder.path))
 
 
 def _number_in_lanes(rows: DataFrame, supply: Lookup, seed: int) -> DataFrame:

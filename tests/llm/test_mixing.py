@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from functools import reduce
 
 import pytest
 from hypothesis import given
@@ -75,7 +76,46 @@ def test_tempered_weights_hold_back_a_large_source_and_pool_tiny_ones(spark, mon
     assert sources == slot_by_slot(weights, weights | {"hot": 400})
     assert Counter(sources[:300]) == weights
     monkeypatch.setattr(mixing, "MAX_PERIOD", 150)
-    assert mixing.tempered_weights(docs) == {"hot": 100, "b": 29, "c": 20, mixing.OTHERS: 1}
+    assert mixing.tempered_weights(docs) == {"hot": 200, "b": 58, "c": 40, mixing.OTHERS: 2}
+
+
+def test_small_sources_of_uneven_sizes_stay_whole_in_a_large_corpus(spark):
+    small = {"a": 20_011, "b": 19_997, "c": 91, "d": 7, "e": 3, "f": 1}
+    parts = (
+        spark.range(size).selectExpr("id AS doc_id", f"'{name}' AS source")
+        for name, size in {**small, "hot": 200_000}.items()
+    )
+    docs = reduce(lambda first, second: first.union(second), parts)
+    weights = mixing.tempered_weights(docs)
+    chosen = mixing.schedule(docs, weights).where("selected").toPandas()
+    kept = Counter(chosen.source)
+    assert {name: kept[name] for name in small} == small
+    assert kept["hot"] >= weights["hot"] == 82_827
+    assert len(chosen) > mixing.MAX_PERIOD
+    assert sorted(chosen.position) == list(range(len(chosen)))
+    assert ((chosen.release <= chosen.slot) & (chosen.slot < chosen.deadline)).all()
+
+
+def test_a_long_period_is_earliest_deadline_first(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 50)
+    monkeypatch.setattr(mixing, "_SLOTS_PER_WRITE", 64, raising=False)
+    sizes = {"a": 101, "b": 37, "c": 11, "d": 5}
+    sources = [row.source for row in mixing.mix(corpus(spark, sizes), sizes).collect()]
+    assert Counter(sources) == sizes
+    assert sources == slot_by_slot(sizes, sizes)
+
+
+def test_a_source_that_is_held_back_is_not_pooled_with_whole_ones(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 2)
+    docs = corpus(spark, {"a": 20, "b": 20, "c": 3, "d": 1, "e": 1})
+    assert mixing.tempered_weights(docs) == {"a": 14, "b": 14, mixing.OTHERS: 5}
+
+
+def test_huge_whole_weights_are_met_exactly(spark):
+    weights, sizes = {"a": 2 * 10**18 + 1, "b": 10**18}, {"a": 20, "b": 7}
+    assert mixing.whole_turns(weights) == weights
+    sources = [row.source for row in mixing.mix(corpus(spark, sizes), weights).collect()]
+    assert sources == slot_by_slot(weights, sizes)
 
 
 def test_unusable_weights_are_refused():
