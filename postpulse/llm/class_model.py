@@ -6,9 +6,10 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and o
 Spark counts every token and every pair of neighbours in the training texts, and the vocabulary
 stays a table of any size.
 
-Exchange clustering assigns the classes. It moves units: each of the most frequent words is a
-unit, and the rarer words move together with those of the same hashed ending. So every word has a
-class, even one never seen, and the matrix that is clustered has a size fixed by the parameters.
+Exchange clustering assigns the classes, in two steps. The first moves units in a matrix of fixed
+size: each of the most frequent words is a unit, and the rarer words start out together with those
+of the same hashed ending. In the second, each of those rarer words moves by its own neighbours, in
+Spark. Only a word never seen takes its class from its ending.
 Transitions are smoothed by Witten-Bell, and emissions by adding one, with one unknown word in
 each class.
 """
@@ -28,11 +29,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm import word_exchange
 from postpulse.llm.arrays import as_lists, list_sizes, sum_lists, text_ranges
 from postpulse.llm.corpus import whole_text
 from postpulse.llm.exchange import class_bigrams, exchange_classes
 from postpulse.llm.workers import prepare_workers, share
-from postpulse.sources.scratch import materialize, materialize_with
+from postpulse.sources.scratch import discard, materialize, materialize_with
 
 # The counts of this many frequent words are broadcast, and the others joined. No score changes.
 BROADCAST_WORDS = 2**18
@@ -40,12 +42,12 @@ BROADCAST_WORDS = 2**18
 _BROADCAST_WORD_BYTES = 64
 _ENDING_CHARACTERS = 3
 _END = ""
-_PARTS = "doc_id BIGINT, n_tokens BIGINT, log_classes DOUBLE, log_counts DOUBLE, rare ARRAY<STRING>"
+_PARTS = "doc_id BIGINT, n_tokens BIGINT, sequence BINARY, log_counts DOUBLE, rare ARRAY<STRING>"
 
 
 @dataclass(frozen=True)
 class Units:
-    """What the clustering moves: single frequent words, then groups of words by their ending."""
+    """What is clustered first: single frequent words, then groups of words by their ending."""
 
     words: pa.Array
     endings: int
@@ -64,30 +66,39 @@ class Units:
 
 @dataclass(frozen=True)
 class WordClasses:
-    """The class of each unit, and what a step between two classes adds to a log10 probability.
+    """The `count` and `class` of each `word` in training, and the class of each unit for others.
 
-    A step holds the transition, and the denominator of the second class's emissions.
+    A step between two classes adds to a log10 probability. It holds the transition, and the
+    denominator of the second class's emissions.
     """
 
+    vocabulary: DataFrame
     units: Units
     class_of: np.ndarray
     log_steps: np.ndarray
 
     def of(self, words: pa.Array) -> np.ndarray:
-        """The class of each word."""
-        return self.class_of[self.units.of(words)]
+        """The class of each word. This runs a Spark job, so it cannot be called in a task."""
+        asked = self.vocabulary.sparkSession.createDataFrame(pa.table({"word": words}))
+        known = self.vocabulary.join(asked, "word", "semi").toArrow()
+        own = known["class"].take(pc.index_in(words, known["word"])).fill_null(-1).to_numpy()
+        return np.where(own >= 0, own, self.class_of[self.units.of(words)])
 
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """The `count` of each `word` in training, their sum and number, and the word classes."""
+    """The numbers of tokens and distinct words in training, the frequent words, and the classes."""
 
-    vocabulary: DataFrame
     tokens: int
     distinct: int
     frequent: pa.RecordBatch
     classes: WordClasses
 
+    @property
+    def vocabulary(self) -> DataFrame:
+        """The `count` and `class` of each `word` in training."""
+        return self.classes.vocabulary
+
     @classmethod
     def fit(
         cls, docs: DataFrame, classes: int = 64, single_words: int = 2048, endings: int = 1024
@@ -95,25 +106,43 @@ class ClassBigramModel:
         """Learn from the whole `text` of every row; a null text is empty.
 
         The clustered matrix takes 8 (single_words + endings)² bytes, in each task that counts and
-        in the calling process. A model fitted on no rows knows no word.
+        in the calling process. While the other words move, their classes are broadcast, at a byte
+        each for up to 256 classes. A model fitted on no rows knows no word.
         """
         if min(classes, endings) < 1 or single_words < 0:
             raise ValueError("there must be at least one class and one group of endings")
         prepare_workers(docs.sparkSession)
         texts = docs.select(whole_text().alias("text"))
         counted = texts.mapInArrow(_count_words, "word STRING, count BIGINT").groupBy("word")
-        vocabulary, found = materialize_with(
+        counts, found = materialize_with(
             counted.agg(F.sum("count").alias("count")), tokens=F.sum("count"), distinct=F.count("*")
         )
-        frequent = _most_frequent(vocabulary, max(BROADCAST_WORDS, single_words))
+        tokens, distinct = found["tokens"] or 0, found["distinct"]
+        blocks = word_exchange.count_blocks(distinct, tokens)
+        numbered = materialize(word_exchange.number_words(counts, blocks))
+        frequent = _most_frequent(numbered, max(BROADCAST_WORDS, single_words))
         units = Units(pa.array(frequent["word"][:single_words].to_pylist(), pa.string()), endings)
 
         bigrams = _unit_bigrams(texts, units)
         class_of = exchange_classes(bigrams, classes)
-        class_sizes = np.bincount(class_of, _unit_sizes(vocabulary, units), classes)
-        log_steps = _log_steps(class_bigrams(bigrams, class_of, classes), class_sizes)
-        fitted = WordClasses(units, class_of, log_steps)
-        return cls(vocabulary, found["tokens"] or 0, found["distinct"], frequent, fitted)
+        settled, ids = len(units.words), frequent["id"].to_numpy()
+        settled_bigrams = class_bigrams(bigrams[:settled, :settled], class_of[:settled], classes)
+
+        passages = _passages(texts, frequent["word"])
+        contexts = word_exchange.store_contexts(passages, numbered, blocks, ids, settled)
+        start = word_exchange.classes_by_id(
+            numbered, blocks, classes, lambda words: class_of[units.of(words)]
+        )
+        by_id, between = word_exchange.exchange_words(contexts, blocks, start, settled_bigrams)
+        vocabulary = materialize(_with_classes(numbered, by_id))
+        discard(counts, numbered, contexts)
+
+        sizes = vocabulary.groupBy("class").count().toArrow()
+        class_sizes = np.bincount(sizes["class"].to_numpy(), sizes["count"].to_numpy(), classes)
+        fitted = WordClasses(vocabulary, units, class_of, _log_steps(between, class_sizes))
+        listed = {name: frequent[name] for name in ("word", "count")}
+        listed["class"] = by_id[ids].astype(np.int64)
+        return cls(tokens, distinct, pa.record_batch(listed), fitted)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """A row for each input row, with the log10 probability of its whole text as `score`.
@@ -126,20 +155,30 @@ class ClassBigramModel:
         The frequent short words of training are looked up in place, and the others are joined.
         Should one of those be common here, such as a long link, adaptive execution splits it.
         """
-        shared = share(docs.sparkSession, (self.frequent, self.classes))
+        units, class_of, steps = self.classes.units, self.classes.class_of, self.classes.log_steps
+        shared = share(docs.sparkSession, (self.frequent, units, class_of, len(steps)))
+
+        @F.arrow_udf("double")
+        def log_classes(sequences: pa.Array, joined: pa.Array) -> pa.Array:
+            return pa.array(map(partial(_sum_steps, steps), sequences, joined), pa.float64())
+
         parts = materialize(
             docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
             .mapInArrow(partial(_score_in_place, model=shared), _PARTS)
             .withColumn("row", F.monotonically_increasing_id())
         )
         rare = (
-            parts.select("row", F.explode("rare").alias("word"))
+            parts.select("row", F.posexplode("rare").alias("nth", "word"))
             .join(self.vocabulary, "word")
             .groupBy("row")
-            .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
+            .agg(
+                F.count("*").alias("known"),
+                F.sum(F.log10(F.col("count") + 1)).alias("log_rare"),
+                F.collect_list(F.struct("nth", "class")).alias("joined"),
+            )
         )
         n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.col("log_rare")
-        score = log_counts + F.col("log_classes")
+        score = log_counts + log_classes("sequence", "joined")
         base_score = log_counts - n_tokens * math.log10(self.tokens + self.distinct + 1)
         return (
             parts.withColumn("rare", F.size("rare"))
@@ -180,7 +219,7 @@ def _most_frequent(vocabulary: DataFrame, words: int) -> pa.RecordBatch:
     enough = histogram["count"][histogram["words"].cumsum() >= words]
     likely = short.where(F.col("count") >= int(max(enough, default=0)))
     table = likely.orderBy(F.desc("count"), "word").limit(words).toArrow()
-    return pa.record_batch({name: table[name].combine_chunks() for name in ("word", "count")})
+    return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
 
 
 def _unit_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
@@ -203,15 +242,41 @@ def _unit_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
     return bigrams.reshape(len(units), -1)
 
 
-def _unit_sizes(vocabulary: DataFrame, units: Units) -> np.ndarray:
-    """How many distinct words each unit holds."""
+def _passages(texts: DataFrame, frequent: pa.Array) -> DataFrame:
+    """Some texts per row, as `codes`: places in `frequent`, continued by the row's `rare` words."""
+    shared = share(texts.sparkSession, frequent)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, tokens, _ in _tokens(batch):
+                listed = pc.index_in(tokens.dictionary, shared.value).fill_null(-1).to_numpy()
+                codes = np.where(listed < 0, len(shared.value) + np.cumsum(listed < 0) - 1, listed)
+                packed = word_exchange.pack(codes[tokens.indices.to_numpy()])
+                rare = tokens.dictionary.filter(listed < 0)
+                yield pa.record_batch({"codes": [packed], "rare": as_lists(rare, [len(rare)])})
+
+    return texts.mapInArrow(encode, "codes BINARY, rare ARRAY<STRING>")
+
+
+def _with_classes(numbered: DataFrame, by_id: np.ndarray) -> DataFrame:
+    shared = share(numbered.sparkSession, by_id)
 
     @F.arrow_udf("long")
-    def unit_of(words: pa.Array) -> pa.Array:
-        return pa.array(units.of(words))
+    def class_of(ids: pa.Array) -> pa.Array:
+        return pa.array(shared.value[ids.to_numpy()], pa.int64())
 
-    sizes = vocabulary.groupBy(unit_of("word").alias("unit")).count().toArrow()
-    return np.bincount(sizes["unit"].to_numpy(), sizes["count"].to_numpy(), len(units))
+    return numbered.select("word", "count", class_of("id").alias("class"))
+
+
+def _sum_steps(log_steps: np.ndarray, packed: pa.BinaryScalar, joined: pa.ListScalar) -> float:
+    """The steps of one text, after each known `nth` rare word has been given its own `class`."""
+    classes = len(log_steps)
+    marked = np.frombuffer(packed.as_py(), np.min_scalar_type(2 * classes))
+    sequence = marked % classes
+    if joined.is_valid:
+        nth, own = (field.to_numpy() for field in joined.values.flatten())
+        sequence[np.flatnonzero(marked >= classes)[nth]] = own
+    return log_steps[np.roll(sequence, 1), sequence].sum()
 
 
 def _log_steps(between: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
@@ -225,21 +290,26 @@ def _log_steps(between: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
 def _score_in_place(
     batches: Iterator[pa.RecordBatch], model: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """All of each text's score but the counts of its `rare` words, which are listed instead."""
-    frequent, classes = model.value
+    """The counts of each text's frequent words, its `rare` words, and its `sequence` of classes.
+
+    There, a rare word has the class of its ending, and is marked by adding the number of classes.
+    """
+    frequent, units, class_of, classes = model.value
     for batch in batches:
         for rows, tokens, sizes in _tokens(batch):
             places = tokens.indices.to_numpy()
-            sequence = classes.of(tokens.dictionary)[places]
             listed = pc.index_in(tokens.dictionary, frequent["word"])
             counts = frequent["count"].take(listed).fill_null(0).to_numpy()[places]
             rare_sizes = sum_lists(counts == 0, sizes).astype(np.int64)
-            steps = classes.log_steps[np.roll(sequence, 1), sequence]
+            own = frequent["class"].take(listed).fill_null(-1).to_numpy()
+            marked = np.where(own >= 0, own, classes + class_of[units.of(tokens.dictionary)])
+            sequence = marked.astype(np.min_scalar_type(2 * classes))[places]
+            sequences = np.split(sequence, np.cumsum(sizes)[:-1])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows],
                     "n_tokens": sizes.astype(np.int64),
-                    "log_classes": sum_lists(steps, sizes),
+                    "sequence": [part.tobytes() for part in sequences],
                     "log_counts": sum_lists(np.log10(counts + 1), sizes),
                     "rare": as_lists(tokens.dictionary.take(places[counts == 0]), rare_sizes),
                 }

@@ -29,6 +29,42 @@ def class_bigrams(bigrams: np.ndarray, class_of: np.ndarray, classes: int) -> np
     return membership.T @ bigrams @ membership
 
 
+def log_likelihood(between: np.ndarray) -> float:
+    """The part of the training texts' log likelihood that depends on the classes, in nats."""
+    pairs, firsts, seconds = (
+        _growth(0, part).sum() for part in (between, between.sum(axis=1), between.sum(axis=0))
+    )
+    return pairs - firsts - seconds
+
+
+def best_classes(neighbours: np.ndarray, class_of: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """Where each of many words would gain most, if all others stayed in their classes.
+
+    A row of `neighbours` counts the classes after a word, then those before it. The two sides are
+    rated apart, although they meet in a few cells of `between`, so the gains are close estimates.
+    """
+    cells, sizes = np.vstack([between.T, between]), between.sum(axis=0)
+    words, columns = np.nonzero(neighbours)
+    counts, frequency = neighbours[words, columns], neighbours[:, : len(between)].sum(axis=1)
+
+    # Most words share their few small counts, so each distinct count is rated once.
+    frequencies, frequency_at = np.unique(frequency, return_inverse=True)
+    gains = (-2 * _growth(sizes, frequencies[:, None]))[frequency_at]
+    kinds, kind_at = np.unique(counts * len(cells) + columns, return_inverse=True)
+    growths = _growth(cells[kinds % len(cells)], kinds[:, None] // len(cells))
+    entries = np.bincount(words, minlength=len(neighbours))
+    starts = np.cumsum(entries) - entries
+    for size in np.unique(entries[entries > 0]):
+        alike = np.flatnonzero(entries == size)
+        gains[alike] += growths[kind_at[starts[alike] + np.arange(size)[:, None]]].sum(axis=0)
+
+    kept = _growth(cells[columns, class_of[words]] - counts, counts)
+    staying = np.bincount(words, kept, len(neighbours))
+    staying = staying - 2 * _growth(sizes[class_of] - frequency, frequency)
+    gains[np.arange(len(gains)), class_of] = staying
+    return np.where(gains.max(axis=1) > staying, gains.argmax(axis=1), class_of)
+
+
 def _move(unit: int, bigrams: np.ndarray, class_of: np.ndarray, between: np.ndarray) -> float:
     """Put a unit into its best class, updating `class_of` and `between`. Returns the gain."""
     old, repeats = class_of[unit], bigrams[unit, unit]
@@ -58,7 +94,7 @@ def _move(unit: int, bigrams: np.ndarray, class_of: np.ndarray, between: np.ndar
     return gains[new] - gains[old]
 
 
-def _growth(counts: np.ndarray, more: np.ndarray | float) -> np.ndarray:
+def _growth(counts: np.ndarray | float, more: np.ndarray | float) -> np.ndarray:
     """By how much n log n grows when `more` is added to each of the counts."""
     grown = counts + more
     return grown * np.log(np.maximum(grown, 1)) - counts * np.log(np.maximum(counts, 1))

@@ -11,7 +11,7 @@ import pytest
 
 from postpulse.llm import class_model
 from postpulse.llm.class_model import ClassBigramModel
-from postpulse.llm.exchange import class_bigrams, exchange_classes
+from postpulse.llm.exchange import best_classes, class_bigrams, exchange_classes, log_likelihood
 from postpulse.sources.folders import scratch_scope
 from tests.llm.samples import ODD_DOCUMENTS, ascii_lower, documents, with_clashing_columns
 
@@ -28,6 +28,7 @@ def tokens(text):
 
 def test_scores_equal_counting_by_hand(spark, small_batches, monkeypatch):
     monkeypatch.setattr(class_model, "BROADCAST_WORDS", 25)
+    monkeypatch.setattr("postpulse.llm.word_exchange.BLOCK_WORDS", 20)
     rng, size = random.Random(10), 5
     training = [(at, sentences(rng)) for at in range(50)] + ODD_DOCUMENTS
     rows = [*training, (500, "unseen words THE1 noun2 " + "y" * 100)]
@@ -73,6 +74,22 @@ def test_parts_of_speech_are_found_and_help_on_unseen_texts(spark):
     assert natural.score > natural.base_score > garbled.score
 
 
+def test_rarer_words_with_one_ending_are_placed_by_their_own_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "BROADCAST_WORDS", 8)
+    rng = random.Random(18)
+    nouns, verbs = ([f"{part}{at}ing" for at in range(9)] for part in ("noun", "verb"))
+    rows = [(at, f"the {rng.choice(nouns)} is {rng.choice(verbs)}") for at in range(200)]
+    rows.append((200, "the oncething is oncedoing"))
+    model = ClassBigramModel.fit(documents(spark, rows), classes=5, single_words=3, endings=4)
+    parts = ([*nouns, "oncething"], [*verbs, "oncedoing"])
+    found = [set(model.classes.of(pa.array(part))) for part in parts]
+    assert [len(own) for own in found] == [1, 1] and found[0] != found[1]
+
+    texts = [(1, "the oncething is oncedoing"), (2, "the oncedoing is oncething")]
+    natural, swapped = sorted(model.score(documents(spark, texts)).collect())
+    assert natural.score > swapped.score + 1
+
+
 def test_a_stored_model_outlives_the_scratch_space_of_its_fit(spark, reloaded, monkeypatch):
     monkeypatch.setattr(class_model, "BROADCAST_WORDS", 5)
     rng = random.Random(17)
@@ -97,6 +114,22 @@ def test_no_single_move_improves_the_final_classes():
         assert likelihood(np.where(np.arange(20) == unit, target, best)) <= likelihood(best) + 1e-6
 
 
+def test_proposed_moves_gain_nearly_as_much_as_the_best_ones():
+    rng = np.random.default_rng(19)
+    sequence, class_of = rng.integers(300, size=3000), rng.integers(4, size=300)
+    bigrams, membership = np.zeros((300, 300)), np.eye(4)[class_of]
+    sequence = sequence[(class_of[sequence] == np.roll(class_of[sequence], 1)) | (sequence % 2 > 0)]
+    np.add.at(bigrams, (np.roll(sequence, 1), sequence), 1)
+    between = class_bigrams(bigrams, class_of, 4)
+    gains = np.zeros((300, 4))
+    for word, target in np.ndindex(gains.shape):
+        moved = class_bigrams(bigrams, np.where(np.arange(300) == word, target, class_of), 4)
+        gains[word, target] = log_likelihood(moved) - log_likelihood(between)
+    neighbours = np.hstack([bigrams @ membership, bigrams.T @ membership]).astype(np.int64)
+    proposed = best_classes(neighbours, class_of, between)
+    assert gains[np.arange(300), proposed].sum() > 0.9 * gains.max(axis=1).sum() > 0
+
+
 def test_a_model_of_no_rows_knows_no_word(spark):
     model = ClassBigramModel.fit(documents(spark, []), classes=2, single_words=4, endings=2)
     row = model.score(documents(spark, [(1, "a b")])).first()
